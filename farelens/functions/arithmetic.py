@@ -2,7 +2,7 @@
 
 Ticket amounts are written with two decimals. Counted in hundredths they are whole numbers, which doubles
 add exactly and in any order. A single division of two whole numbers is correctly rounded, so a rate or a
-share that lies exactly on a limit compares as equal to it. Amounts with more decimals are not rounded.
+share that lies exactly on a limit compares as equal to it. Finer amounts keep eight decimals.
 
 Amounts are given as column names or SQL expressions.
 """
@@ -19,24 +19,26 @@ SAMPLE_FACTOR = 10
 
 
 def _hundredths(amount: str) -> str:
-    scaled = f"({amount}) * 100D"
-    return f"if(abs({scaled} - rint({scaled})) <= 1e-12 * abs({scaled}), rint({scaled}), {scaled})"
+    return f"rint(({amount}) * 1e8) / 1e6"
 
 
 def plain_sum(amount: str, over: WindowSpec | None = None) -> Column:
     """The sum over a group or a window. It skips nulls, and is 0 where there is nothing to add."""
-    total = F.expr(f"sum({amount})")
-    return F.zeroifnull(total if over is None else total.over(over))
+    if over is None:
+        return F.expr(f"coalesce(sum({amount}), 0D)")
+    return F.zeroifnull(F.expr(f"sum({amount})").over(over))
 
 
 def exact_sum(amount: str, over: WindowSpec | None = None) -> Column:
     """Like ``plain_sum``, but exact for amounts with up to two decimals."""
-    return plain_sum(_hundredths(amount), over) / 100
+    if over is None:
+        return F.expr(f"coalesce(sum({_hundredths(amount)}), 0D) / 100D")
+    return plain_sum(_hundredths(amount), over) / 100.0
 
 
 def exact_add(first: str, second: str) -> Column:
     """The sum of two amounts; exactly 0 where they cancel."""
-    return F.expr(f"({_hundredths(first)} + {_hundredths(second)}) / 100")
+    return F.expr(f"({_hundredths(first)} + {_hundredths(second)}) / 100D")
 
 
 def share(part: str, whole: str) -> Column:
@@ -45,8 +47,13 @@ def share(part: str, whole: str) -> Column:
 
 
 def per_day(amount: str, days: str = "days") -> Column:
-    """A sampled amount scaled up to all tickets and spread over the days, safe to compare with a limit."""
-    return F.expr(f"try_divide({_hundredths(amount)} * {SAMPLE_FACTOR}, 100D * {days})")
+    """A sampled amount scaled up to all tickets and spread over the days."""
+    return F.expr(f"try_divide(({amount}) * {SAMPLE_FACTOR}D, {days})")
+
+
+def pax_per_day(passengers: str, days: str = "days") -> Column:
+    """``per_day`` for passengers, safe to compare with a limit."""
+    return per_day(_hundredths(passengers), f"100D * {days}")
 
 
 def distance_bucket(miles: Column | str, size: Column | float) -> Column:

@@ -10,9 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-# The quantifiers are possessive, so that matching takes linear time and no stack, however long the field.
-_FIELD_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
-_QUOTED_START = r'\A"((?:[^"]++|"")*+)"'
+# A quote that is never closed runs to the end of the line. The repeated groups are possessive, so that
+# matching takes linear time and no stack, however long the field.
+_FIELD_AND_COMMA = r'((?:"[^"]*+")*+(?:"[^"]*|[^,]*+)),'
+_QUOTED_START = r'\A"((?:[^"]++|"")*+)"?'
 
 
 def bare_line(line: Column) -> Column:
@@ -34,6 +35,10 @@ def split_fields(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The text that a field stands for."""
-    inner = F.replace(F.regexp_replace(field, _QUOTED_START, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    """The text that a field stands for. One plain pair of quotes needs no regular expression."""
+    inside = F.replace(F.regexp_extract(field, _QUOTED_START, 1), F.lit('""'), F.lit('"'))
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(F.locate('"', field, 2) == F.length(field), F.replace(field, F.lit('"')))
+        .otherwise(F.concat(inside, F.regexp_replace(field, _QUOTED_START, "")))
+    )

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from farelens.functions.arithmetic import exact_sum, per_day, plain_sum, share
+from farelens.functions.arithmetic import exact_sum, pax_per_day, per_day, plain_sum, share
 
 # How each measure is added up. Density-adjusted amounts have no short decimal form to keep exact.
 MEASURES = {
@@ -21,20 +20,34 @@ MEASURES = {
 }
 
 
-class Prices(NamedTuple):
-    """One price seen three ways: as ticketed, with ancillary fees, and also adjusted for seat density."""
+class Prices:
+    """One price seen three ways: as ticketed, with ancillary fees, and also adjusted for seat density.
 
-    base: Column
-    total: Column
-    adjusted: Column
+    The formulas stay SQL text until they are needed, which builds a wide plan many times faster than columns do.
+    """
 
-    def per(self, divisor: Column | str) -> Prices:
+    def __init__(self, base: str, total: str, adjusted: str):
+        self._views = (base, total, adjusted)
+
+    @property
+    def base(self) -> Column:
+        return F.expr(self._views[0])
+
+    @property
+    def total(self) -> Column:
+        return F.expr(self._views[1])
+
+    @property
+    def adjusted(self) -> Column:
+        return F.expr(self._views[2])
+
+    def per(self, divisor: str) -> Prices:
         """Each view divided by one quantity, such as a fare by a distance."""
-        return Prices(*(F.try_divide(price, divisor) for price in self))
+        return self.against(Prices(divisor, divisor, divisor))
 
     def against(self, benchmark: Prices) -> Prices:
         """Each view divided by the same view of a benchmark; 1 is parity."""
-        return Prices(*map(F.try_divide, self, benchmark))
+        return Prices(*(f"try_divide({own}, {other})" for own, other in zip(self._views, benchmark._views)))
 
     def as_fares(self, prefix: str) -> dict[str, Column]:
         return self._named(prefix, "fare_pax", "total_fare_pax", "adj_fare_pax")
@@ -49,7 +62,7 @@ class Prices(NamedTuple):
         return self._named(prefix, "yield_premium", "total_yield_premium", "total_flight_yield_premium")
 
     def _named(self, prefix: str, *suffixes: str) -> dict[str, Column]:
-        return {f"{prefix}_{suffix}": price for suffix, price in zip(suffixes, self)}
+        return {f"{prefix}_{suffix}": F.expr(view) for suffix, view in zip(suffixes, self._views)}
 
 
 @dataclass(frozen=True)
@@ -70,7 +83,7 @@ class Totals:
         }
 
     def pax_day(self) -> Column:
-        return per_day(self.prefix + "passengers")
+        return pax_per_day(self.prefix + "passengers")
 
     def daily_traffic(self, prefix: str) -> dict[str, Column]:
         """Daily passengers, plain and density-adjusted."""
@@ -84,7 +97,7 @@ class Totals:
 
     def mean_miles(self) -> Column:
         """The distance of the average passenger."""
-        return self._ratio("pax_miles", "passengers")
+        return F.expr(self._ratio("pax_miles", "passengers"))
 
     def fares(self) -> Prices:
         """Revenue per passenger."""
@@ -108,10 +121,10 @@ class Totals:
         The adjusted view differs from that of ``yields`` where a group mixes both distances and cabins,
         because the mean distance is weighted by plain passengers.
         """
-        return self.fares().per(self.mean_miles())
+        return self.fares().per(self._ratio("pax_miles", "passengers"))
 
-    def _ratio(self, top: str, bottom: str) -> Column:
-        return F.expr(f"try_divide({self.prefix}{top}, {self.prefix}{bottom})")
+    def _ratio(self, top: str, bottom: str) -> str:
+        return f"try_divide({self.prefix}{top}, {self.prefix}{bottom})"
 
 
 # The measures of the row itself.

@@ -38,13 +38,14 @@ def market_segments(
             share("on_ulccs", "passengers").alias("ulcc_share"),
         )
     )
-    count, *moments = pairs.selectExpr("count(*)", *(f"array(avg({x}), stddev_pop({x}))" for x in COORDINATES)).first()
-    if count == 0:
-        return pairs.withColumn("segment", F.lit(0))
+    moments = pairs.selectExpr(*(f"array(avg({x}), coalesce(stddev_pop({x}), 0))" for x in COORDINATES)).first()
     standardised = [
-        (F.expr(coordinate) - mean) / spread if spread > MIN_SPREAD else F.lit(0.0)
+        (F.expr(coordinate) - mean) / spread
         for coordinate, (mean, spread) in zip(COORDINATES, moments)
+        if spread > MIN_SPREAD
     ]
+    if not standardised:
+        return pairs.withColumn("segment", F.lit(0))
     points = pairs.withColumn("features", array_to_vector(F.array(*standardised)))
     models = (
         KMeans(k=segments, seed=seed, tol=5e-3, maxIter=200, predictionCol="segment").fit(points)

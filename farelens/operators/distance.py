@@ -48,11 +48,12 @@ def with_metro_bucket_totals(rows: DataFrame, facts: DataFrame, *scope: str) ->
 
 
 def with_origin_premiums(rows: DataFrame, facts: DataFrame, *scope: str) -> DataFrame:
-    """Attach the carrier's premium at the origin: in the row's own band, and averaged over all bands."""
-    at_origin = Window.partitionBy(*scope, "origin", "carrier")
+    """Attach the band's totals, and the carrier's premium at the origin: in that band and over all bands."""
+    at_origin = Window.partitionBy("origin", "carrier", *scope)
     weighted = plain_sum(f"adj_pax_miles * {ORIGIN_PREMIUM}", at_origin)
-    average = F.try_divide(weighted, plain_sum("adj_pax_miles", at_origin)).alias(ORIGIN_AVERAGE)
-    premiums = _origin_bands(facts, *scope).select(*scope, *ORIGIN_BAND, *ORIGIN_BAND_METRICS, average)
+    average = F.try_divide(weighted, plain_sum("adj_pax_miles", at_origin))
+    bands = _compared_with_band(totals_by(facts, *scope, *ORIGIN_BAND), facts, *scope)
+    premiums = bands.withColumn(ORIGIN_AVERAGE, average).drop(*OWN.names)
     return rows.join(premiums, [*scope, *ORIGIN_BAND], "left")
 
 
@@ -165,10 +166,6 @@ def _metro_bucket_totals(facts: DataFrame, *scope: str) -> DataFrame:
     return totals_by(distinct, *scope, "metro_distance_bucket", into=IN_METRO_BUCKET)
 
 
-def _origin_bands(facts: DataFrame, *scope: str) -> DataFrame:
-    return _compared_with_band(totals_by(facts, *scope, *ORIGIN_BAND), facts, *scope)
-
-
 def _compared_with_band(bands: DataFrame, facts: DataFrame, *scope: str) -> DataFrame:
     own, benchmark = OWN.yields().adjusted, IN_BUCKET.yields().adjusted
     metrics = zip(ORIGIN_BAND_METRICS, (own, benchmark, F.try_divide(own, benchmark)))

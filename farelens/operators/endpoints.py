@@ -6,6 +6,7 @@ then see one row per carrier. In this family a value that cannot be worked out i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -96,19 +97,20 @@ def endpoint_ex_ulcc(facts: DataFrame) -> DataFrame:
 def endpoint_all_roles(facts: DataFrame) -> DataFrame:
     """Per fact: every endpoint metric, for each of its four endpoints."""
     facts = materialize(facts.select(*FACT_KEY, *METRO_PAIR, "ulcc", "days", *OWN.names))
-    return with_endpoint_totals(facts, facts).select(*FACT_KEY, *aliased(endpoint_columns()))
-
-
-def with_endpoint_totals(rows: DataFrame, facts: DataFrame, *scope: str) -> DataFrame:
-    """Attach what ``endpoint_columns`` need. Spark drops the join of a role whose columns go unused."""
-    for role in ROLES:
-        totals = EndpointMetrics(role).totals(facts, *scope, role)
-        rows = rows.join(totals, [*scope, role, "carrier", "ulcc"], "left")
-    return rows
-
-
-def endpoint_columns() -> dict[str, Column]:
-    return {name: column for role in ROLES for name, column in EndpointMetrics(role).all_columns().items()}
+    rows, columns = attach_endpoints(facts, facts, ROLES)
+    return rows.withColumns(columns).select(*FACT_KEY, *columns)
+
+
+def attach_endpoints(
+    rows: DataFrame, facts: DataFrame, roles: Sequence[str], *scope: str
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Attach to ``rows`` the totals of ``facts`` at their endpoints. Also returns the metrics that these allow."""
+    columns = {}
+    for role in roles:
+        metrics = EndpointMetrics(role)
+        rows = rows.join(metrics.totals(facts, role, *scope), [role, *scope, "carrier", "ulcc"], "left")
+        columns |= metrics.all_columns()
+    return rows, columns
 
 
 def _once_per_role(facts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.functions.arithmetic import aliased, exact_add, exact_sum, per_day
+from farelens.functions.arithmetic import aliased, exact_add, exact_sum, pax_per_day, per_day
 from farelens.functions.calendar import is_calendar_quarter, quarter_days, quarter_number
 from farelens.functions.tickets import has_invalid_carrier, is_usable
 from farelens.functions.totals import OWN, Totals
@@ -55,6 +55,15 @@ def analysis_days(sources: DataFrame) -> DataFrame:
     return sources.agg(F.zeroifnull(F.sum("days")).alias("analysis_days"))
 
 
+def condense(tickets: DataFrame) -> DataFrame:
+    """A far smaller ticket table with the same periods, flows and facts: one record per source and fact key."""
+    return tickets.groupBy("source_id", *FACT_KEY).agg(
+        F.min("line_no").alias("line_no"),
+        *(F.min_by(name, "line_no").alias(name) for name in ("ticket_year", "ticket_quarter")),
+        *(exact_sum(name).alias(name) for name in ("passengers", "market_fare")),
+    )
+
+
 def drop_invalid_carriers(
     tickets: DataFrame, invalid_carriers: Sequence[str] = PLACEHOLDER_CARRIERS
 ) -> DataFrame:
@@ -120,8 +129,10 @@ def with_measures(sums: DataFrame) -> DataFrame:
 
 def with_daily_rates(rows: DataFrame) -> DataFrame:
     """Add the daily rate of every sample sum that the rows have."""
-    present = set(rows.columns)
-    return rows.withColumns({rate: per_day(total) for rate, total in DAILY_RATES.items() if total in present})
+    present = {rate: total for rate, total in DAILY_RATES.items() if total in rows.columns}
+    return rows.withColumns(
+        {rate: pax_per_day(total) if total == "passengers" else per_day(total) for rate, total in present.items()}
+    )
 
 
 def airport_metros(metro_areas: DataFrame, *scope: str) -> DataFrame:

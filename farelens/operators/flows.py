@@ -11,11 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelens.functions.arithmetic import exact_add, exact_sum, per_day, share
+from farelens.functions.arithmetic import exact_add, exact_sum, pax_per_day, share
 from farelens.functions.tickets import airport_pair
 from farelens.keys import AIRPORT_PAIR, MARKET, PERIOD
 from farelens.operators.facts import drop_invalid_carriers, source_periods
 from farelens.settings import PLACEHOLDER_CARRIERS, FlowLimits
+from farelens.storage import materialize
 
 
 def directional_flows(tickets: DataFrame, invalid_carriers: Sequence[str] = PLACEHOLDER_CARRIERS) -> DataFrame:
@@ -26,7 +27,7 @@ def directional_flows(tickets: DataFrame, invalid_carriers: Sequence[str] = PLAC
         .groupBy("source_id", *MARKET)
         .agg(exact_sum("passengers").alias("passengers"))
         .join(source_periods(tickets), "source_id", "left")
-        .select("source_id", *MARKET, per_day("passengers").alias("pax_day"))
+        .select("source_id", *MARKET, pax_per_day("passengers").alias("pax_day"))
     )
 
 
@@ -44,7 +45,7 @@ def compare_directions(pair_sums: DataFrame, sources: DataFrame, limits: FlowLim
     A pair is flagged when it exceeds both limits. The fraction is taken of the left direction, and counts
     as exceeded where that direction is empty.
     """
-    diff, relative = per_day("gap"), share("gap", "left_passengers")
+    diff, relative = pax_per_day("gap"), share("gap", "left_passengers")
     lopsided = (F.col("left_passengers") == 0) | (F.abs(relative) > limits.fraction)
     return (
         pair_sums.join(sources.select("source_id", "days"), "source_id", "left")
@@ -53,8 +54,8 @@ def compare_directions(pair_sums: DataFrame, sources: DataFrame, limits: FlowLim
             "source_id",
             *AIRPORT_PAIR,
             F.concat_ws("-", *AIRPORT_PAIR).alias("route"),
-            per_day("right_passengers").alias("right_pax_day"),
-            per_day("left_passengers").alias("left_pax_day"),
+            pax_per_day("right_passengers").alias("right_pax_day"),
+            pax_per_day("left_passengers").alias("left_pax_day"),
             diff.alias("diff_pax_day"),
             relative.alias("relative_diff"),
             ((F.abs(diff) > limits.quantity) & lopsided).alias("flagged"),
@@ -68,13 +69,7 @@ def flow_pairs(
     invalid_carriers: Sequence[str] = PLACEHOLDER_CARRIERS,
 ) -> DataFrame:
     """Both directions of every route in every source, and whether they differ suspiciously."""
-    pair_sums = (
-        drop_invalid_carriers(tickets, invalid_carriers)
-        .where("origin <> dest")
-        .groupBy("source_id", *airport_pair())
-        .agg(*direction_sums())
-    )
-    return compare_directions(pair_sums, source_periods(tickets), limits)
+    return compare_directions(_pair_sums(tickets, invalid_carriers), source_periods(tickets), limits)
 
 
 def flow_imbalances(pairs: DataFrame) -> DataFrame:
@@ -100,15 +95,20 @@ def flow_summary(
     invalid_carriers: Sequence[str] = PLACEHOLDER_CARRIERS,
 ) -> DataFrame:
     """Per source: its period, its number of routes, and how many of them are flagged."""
+    sources = materialize(source_periods(tickets))
     counts = (
-        flow_pairs(tickets, limits, invalid_carriers)
+        compare_directions(_pair_sums(tickets, invalid_carriers), sources, limits)
         .groupBy("source_id")
         .agg(F.count("*").alias("pair_count"), F.count_if("flagged").alias("flagged_count"))
     )
     return (
-        source_periods(tickets)
-        .select("source_id", *PERIOD)
+        sources.select("source_id", *PERIOD)
         .join(counts, "source_id", "left")
         .fillna(0, ["pair_count", "flagged_count"])
         .withColumn("flagged_percent", F.expr("rint(try_divide(10000 * flagged_count, pair_count)) / 100"))
     )
+
+
+def _pair_sums(tickets: DataFrame, invalid_carriers: Sequence[str]) -> DataFrame:
+    flown = drop_invalid_carriers(tickets, invalid_carriers).where("origin <> dest")
+    return flown.groupBy("source_id", *airport_pair()).agg(*direction_sums())

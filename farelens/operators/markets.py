@@ -65,7 +65,7 @@ def with_route_totals(facts: DataFrame, *scope: str) -> DataFrame:
 
     All three groups nest in a metro pair, so one shuffle serves them.
     """
-    pair = (*scope, *METRO_PAIR)
+    pair = (*METRO_PAIR, *scope)
     return facts.repartition(*pair).withColumns(
         IN_MARKET.sums(Window.partitionBy(*pair, *MARKET))
         | IN_METRO.sums(Window.partitionBy(*pair))

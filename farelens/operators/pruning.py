@@ -14,18 +14,19 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.functions.arithmetic import exact_sum, per_day, share
+from farelens.functions.arithmetic import exact_sum, pax_per_day, share
 from farelens.keys import MARKET, METRO_PAIR
 from farelens.settings import PruningLimits
 from farelens.storage import materialize
 
+VERDICT = ("outcome", "removed_in_round")
 SURVIVES = "removed_in_round IS NULL"
 SWEEPS_PER_SHUFFLE = 2
 
 
-def carrier_floor(facts: DataFrame, floor: float) -> DataFrame:
+def carrier_floor(facts: DataFrame, floor: float | Column) -> DataFrame:
     """Keep the facts with at least ``floor`` passengers a day."""
-    return facts.where(per_day("passengers") >= floor)
+    return facts.where(pax_per_day("passengers") >= floor)
 
 
 def market_floor(facts: DataFrame, floor: float) -> DataFrame:
@@ -47,22 +48,28 @@ def share_filter(facts: DataFrame, limits: PruningLimits) -> DataFrame:
     )
 
 
-def prune_thin_traffic(facts: DataFrame, limits: PruningLimits = PruningLimits()) -> DataFrame:
+def prune_thin_traffic(facts: DataFrame, limits: PruningLimits = PruningLimits(), *scope: str) -> DataFrame:
     """The facts that survive pruning. Pruning them again changes nothing."""
-    return audit(facts, limits).where(SURVIVES).select(facts.columns)
+    return sweep_until_stable(facts, limits, *scope).where(SURVIVES).drop(*VERDICT)
 
 
-def audit(facts: DataFrame, limits: PruningLimits, *scope: str) -> DataFrame:
-    """Prune without dropping rows: add each fact's ``outcome`` and ``removed_in_round``.
+def audit(facts: DataFrame, limits: PruningLimits) -> DataFrame:
+    """Every fact with its verdict from ``sweep_until_stable``. The carrier floor counts as sweep 0."""
+    facts = materialize(facts)
+    too_small = facts.where(pax_per_day("passengers") < limits.carrier_floor)
+    verdict = {"outcome": F.lit("carrier_floor"), "removed_in_round": F.lit(0)}
+    return too_small.withColumns(verdict).unionByName(sweep_until_stable(facts, limits))
 
-    The outcome is the limit that removed the fact, or ``kept`` or ``exempt``. The carrier floor applies once,
-    as sweep 0. Facts that differ in the ``scope`` columns never affect each other.
+
+def sweep_until_stable(facts: DataFrame, limits: PruningLimits, *scope: str) -> DataFrame:
+    """The facts that reach the carrier floor, each with the verdict of the other limits.
+
+    ``outcome`` is the limit that removed the fact, or ``kept`` or ``exempt``; ``removed_in_round`` is the number
+    of the removing sweep. Facts that differ in the ``scope`` columns never affect each other.
     """
-    pair = (*scope, *METRO_PAIR)
-    too_small = per_day("passengers") < limits.carrier_floor
-    pending = facts.withColumns(
-        {"outcome": F.when(too_small, "carrier_floor"), "removed_in_round": F.when(too_small, 0)}
-    )
+    pair = (*METRO_PAIR, *scope)
+    undecided = {"outcome": F.lit("kept"), "removed_in_round": F.lit(None).cast("int")}
+    pending = carrier_floor(facts, limits.carrier_floor).withColumns(undecided)
     decided = []
     for first in count(1, SWEEPS_PER_SHUFFLE):
         swept = pending.repartition(*pair)
@@ -92,12 +99,12 @@ def _settles_in_two_sweeps(limits: PruningLimits) -> bool:
 
 def _sweep(facts: DataFrame, limits: PruningLimits, number: int, scope: tuple[str, ...]) -> DataFrame:
     """Apply the market floor, the metro floor and the shares, each to what the step before has left."""
-    busy_market = per_day("market_total") >= limits.market_floor
+    busy_market = pax_per_day("market_total") >= limits.market_floor
     in_market, in_metro, exempt = _share_tests(limits)
     outcome = (
         F.when(~F.expr(SURVIVES), F.col("outcome"))
         .when(~busy_market, "market_floor")
-        .when(per_day("metro_total") < limits.metro_floor, "metro_floor")
+        .when(pax_per_day("metro_total") < limits.metro_floor, "metro_floor")
         .when(in_market & in_metro, "kept")
         .when(exempt, "exempt")
         .when(~in_market, "market_share")
@@ -110,23 +117,23 @@ def _sweep(facts: DataFrame, limits: PruningLimits, number: int, scope: tuple[st
         .withColumns(_metro_totals("in_busy_market", *scope))
         .withColumn("outcome", outcome)
         .withColumn("removed_in_round", F.coalesce("removed_in_round", removed_now))
-        .select(facts.columns)
+        .drop("market_total", "in_busy_market", "metro_total", "carrier_total")
     )
 
 
 def _group_floor(facts: DataFrame, group: tuple[str, ...], floor: float) -> DataFrame:
     total = exact_sum("passengers", Window.partitionBy(*group))
-    return facts.withColumn("group_total", total).where(per_day("group_total") >= floor).drop("group_total")
+    return facts.withColumn("group_total", total).where(pax_per_day("group_total") >= floor).drop("group_total")
 
 
 def _market_total(passengers: str, *scope: str) -> dict[str, Column]:
-    return {"market_total": exact_sum(passengers, Window.partitionBy(*scope, *METRO_PAIR, *MARKET))}
+    return {"market_total": exact_sum(passengers, Window.partitionBy(*METRO_PAIR, *scope, *MARKET))}
 
 
 def _metro_totals(passengers: str, *scope: str) -> dict[str, Column]:
     return {
-        "metro_total": exact_sum(passengers, Window.partitionBy(*scope, *METRO_PAIR)),
-        "carrier_total": exact_sum(passengers, Window.partitionBy(*scope, *METRO_PAIR, "carrier")),
+        "metro_total": exact_sum(passengers, Window.partitionBy(*METRO_PAIR, *scope)),
+        "carrier_total": exact_sum(passengers, Window.partitionBy(*METRO_PAIR, *scope, "carrier")),
     }
 
 
@@ -138,5 +145,5 @@ def _share_tests(limits: PruningLimits) -> tuple[Column, Column, Column]:
     return (
         (share("passengers", "market_total") >= limits.min_market_share).eqNullSafe(True),
         (share("carrier_total", "metro_total") >= limits.min_metro_share).eqNullSafe(True),
-        per_day("passengers") > limits.exempt_above,
+        pax_per_day("passengers") > limits.exempt_above,
     )

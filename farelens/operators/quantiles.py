@@ -8,6 +8,8 @@ map side, so a group with billions of rows reaches a task as a few hundred bins
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,7 +50,7 @@ def exact_quantiles(
             exact_sum("in_bin", group.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)).alias("below"),
             *(exact_sum(name, group).alias(name) for name in totals),
         )
-        .where(F.exists(F.lit(list(levels.values())), lambda level: (starts_at < level) & (ends_at >= level)))
+        .where(reduce(or_, ((starts_at < level) & (ends_at >= level) for level in levels.values())))
         .drop("in_bin")
     )
 

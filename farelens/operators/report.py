@@ -29,6 +29,7 @@ _INTERNAL_NAMES = {
     "nonstop_miles": "miles",
     "carrier_origin_metro_share": "carrier_origin_metro_market_share",
 }
+_REPORT_ROLES = ("origin", "origin_metro", "dest_metro")
 _INPUTS = (*ROUTE, "ulcc", "days", *OWN.names)
 
 
@@ -49,55 +50,31 @@ def enrich(facts: DataFrame, settings: Settings, *scope: str) -> DataFrame:
     Totals and benchmarks include the facts that are not. Facts that differ in the ``scope`` columns are
     analysed apart, so quarterly facts can be enriched in one go with the scope ``period``.
     """
-    totalled = markets.with_route_totals(facts.select(*scope, *_INPUTS), *scope)
-    metro_bucket = distance.mean_distance_bucket(IN_METRO, settings.bucket_size)
-    banded = distance.with_distance_bucket(totalled, settings.bucket_size)
-    facts = materialize(banded.withColumn("metro_distance_bucket", metro_bucket))
+    rows, metrics = _reportable(facts, settings, endpoints.ROLES, scope)
+    return rows.withColumns(metrics).select(*scope, *ROUTE, *metrics)
 
-    rows = facts.where(_report_tests(settings.report)["kept"])
-    for attach in (
-        endpoints.with_endpoint_totals,
-        distance.with_origin_premiums,
-        distance.with_bucket_totals,
-        distance.with_metro_bucket_totals,
-    ):
-        rows = attach(rows, facts, *scope)
-    return rows.select(*scope, *ROUTE, *aliased(_metric_columns()))
-
-
-def blend_populations(
-    facts: DataFrame, settings: Settings, *scope: str, metrics: Sequence[str] | None = None
-) -> DataFrame:
+
+def blend_populations(facts: DataFrame, settings: Settings, *scope: str) -> DataFrame:
     """Like ``enrich``, but with yields and premiums worked out over the survivors of pruning alone.
 
-    These are null for a fact that is pruned, or that is too small to report among the survivors.
+    These come last, and are null for a fact that is pruned or too small to report among the survivors.
     """
-    audited = pruning.audit(facts.select(*scope, *_INPUTS), settings.pruning, *scope)
-    populations = F.expr(f"explode(if({pruning.SURVIVES}, array(false, true), array(false)))")
-    enriched = enrich(audited.withColumn("pruned", populations), settings, *scope, "pruned")
-    if metrics is None:
-        metrics = sorted(enriched.drop(*scope, "pruned", *ROUTE).columns, key=_is_of_survivors)
-    picks = [F.expr(f"max(if(pruned = {_is_of_survivors(name)}, {name}, NULL)) AS {name}") for name in metrics]
-    return (
-        enriched.groupBy(*scope, *ROUTE)
-        .agg(F.expr("bool_or(NOT pruned) AS reported"), *picks)
-        .where("reported")
-        .drop("reported")
-    )
+    rows, metrics = _reportable(_populations(facts, settings, scope), settings, endpoints.ROLES, (*scope, "pruned"))
+    return _blend(rows, {name: metrics[name] for name in sorted(metrics, key=_is_of_survivors)}, scope)
 
 
 def market_report(facts: DataFrame, settings: Settings, *scope: str) -> DataFrame:
-    """The 52 published columns, for each carrier, route and distance that is large enough to report."""
+    """The 52 published columns of ``blend_populations``."""
     names = [_INTERNAL_NAMES.get(name, name) for name in COLUMNS]
-    blended = blend_populations(facts, settings, *scope, metrics=[name for name in names if name not in ROUTE])
+    rows, metrics = _reportable(_populations(facts, settings, scope), settings, _REPORT_ROLES, (*scope, "pruned"))
+    blended = _blend(rows, {name: metrics[name] for name in names if name not in ROUTE}, scope)
     return blended.select(*scope, *names).toDF(*scope, *COLUMNS)
 
 
 def pruning_effect(facts: DataFrame, settings: Settings) -> DataFrame:
     """Per metro pair: its facts, traffic, yield and distance band before (full) and after (kept) pruning."""
-    audited = pruning.audit(facts.select(*_INPUTS), settings.pruning)
     sums, shown = {}, {}
-    for side, counted in (("full", "true"), ("kept", pruning.SURVIVES)):
+    for side, counted in (("full", "NOT pruned"), ("kept", "pruned")):
         totals = Totals(f"{side}_")
         sums |= totals.sums(where=counted) | {f"{side}_facts": F.count_if(F.expr(counted))}
         shown |= {
@@ -106,7 +83,43 @@ def pruning_effect(facts: DataFrame, settings: Settings) -> DataFrame:
             f"{side}_total_yield": totals.yields_at_mean_distance().total,
             f"{side}_bucket": distance.mean_distance_bucket(totals, settings.bucket_size),
         }
-    return audited.groupBy(*METRO_PAIR, "days").agg(*aliased(sums)).select(*METRO_PAIR, *aliased(shown))
+    pairs = _populations(facts, settings, ()).groupBy(*METRO_PAIR, "days").agg(*aliased(sums))
+    return pairs.select(*METRO_PAIR, *aliased(shown))
+
+
+def _populations(facts: DataFrame, settings: Settings, scope: Sequence[str]) -> DataFrame:
+    """All facts, and the survivors of pruning once more with ``pruned`` set."""
+    facts = materialize(facts.select(*scope, *_INPUTS))
+    survivors = pruning.prune_thin_traffic(facts, settings.pruning, *scope)
+    return facts.withColumn("pruned", F.lit(False)).unionByName(survivors.withColumn("pruned", F.lit(True)))
+
+
+def _reportable(
+    facts: DataFrame, settings: Settings, roles: Sequence[str], scope: Sequence[str]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The facts to report with the totals of all their groups attached, and the metrics over those totals."""
+    totalled = markets.with_route_totals(facts.select(*scope, *_INPUTS), *scope)
+    metro_bucket = distance.mean_distance_bucket(IN_METRO, settings.bucket_size)
+    banded = distance.with_distance_bucket(totalled, settings.bucket_size)
+    facts = materialize(banded.withColumn("metro_distance_bucket", metro_bucket))
+
+    rows = facts.where(_report_tests(settings.report)["kept"])
+    rows, endpoint_metrics = endpoints.attach_endpoints(rows, facts, roles, *scope)
+    rows = distance.with_origin_premiums(rows, facts, *scope)
+    rows = distance.with_metro_bucket_totals(rows, facts, *scope)
+    return rows, _route_metrics() | endpoint_metrics | _distance_metrics()
+
+
+def _blend(rows: DataFrame, metrics: dict[str, Column], scope: Sequence[str]) -> DataFrame:
+    """Fold each fact's two rows into one, taking every metric from its population."""
+    picks = (F.expr(f"max(if(pruned = {_is_of_survivors(name)}, {name}, NULL)) AS {name}") for name in metrics)
+    return (
+        rows.withColumns(metrics)
+        .groupBy(*scope, *ROUTE)
+        .agg(F.expr("bool_or(NOT pruned) AS reported"), *picks)
+        .where("reported")
+        .drop("reported")
+    )
 
 
 def _report_tests(limits: ReportLimits) -> dict[str, Column]:
@@ -121,10 +134,7 @@ def _report_tests(limits: ReportLimits) -> dict[str, Column]:
     }
 
 
-def _metric_columns() -> dict[str, Column]:
-    def attached(*names: str) -> dict[str, Column]:
-        return {name: F.col(name) for name in names}
-
+def _route_metrics() -> dict[str, Column]:
     return (
         OWN.daily_traffic("carrier")
         | markets.carrier_fare_columns()
@@ -133,8 +143,15 @@ def _metric_columns() -> dict[str, Column]:
         | markets.carrier_metro_columns(CARRIER_IN_METRO)
         | markets.metro_columns()
         | markets.metro_premium_columns(CARRIER_IN_METRO)
-        | endpoints.endpoint_columns()
-        | attached("distance_bucket")
+    )
+
+
+def _distance_metrics() -> dict[str, Column]:
+    def attached(*names: str) -> dict[str, Column]:
+        return {name: F.col(name) for name in names}
+
+    return (
+        attached("distance_bucket")
         | distance.distance_premium_columns()
         | attached("metro_distance_bucket")
         | distance.metro_distance_premium_columns()

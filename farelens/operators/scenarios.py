@@ -49,32 +49,33 @@ def settings_scenarios(tickets: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def pruning_scenarios(tickets: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per profile: how much survives pruning under its limits and metros, and how many sweeps that takes."""
-    sums = _valid_per_profile(route_sums(tickets, invalid_carriers=()), profiles)
-    sums = sums.select("profile", *MARKET, "carrier", "passengers", "days", *settings_json.PRUNING_COLUMNS)
-    facts = assign_metros(sums, settings_json.metro_areas(profiles), "profile")
+    sums = materialize(route_sums(tickets, invalid_carriers=()).select(*MARKET, "carrier", "passengers", "days"))
+    carriers = sums.groupBy("carrier").agg(F.count("*").alias("facts"), F.sum(OWN.pax_day()).alias("pax_day"))
+    before = (
+        _valid_per_profile(carriers, profiles)
+        .groupBy("profile")
+        .agg(F.sum("facts").alias("full_facts"), F.sum("pax_day").alias("full_pax_day"))
+    )
+    limited = _valid_per_profile(sums, profiles).select("profile", *sums.columns, *settings_json.PRUNING_COLUMNS)
+    facts = assign_metros(limited, settings_json.metro_areas(profiles), "profile")
     survives = F.expr(pruning.SURVIVES)
-    pairs = (
-        pruning.audit(facts, PruningLimits.from_columns(), "profile")
-        .groupBy("profile", *METRO_PAIR, "days")
+    after = (
+        pruning.sweep_until_stable(facts, PruningLimits.from_columns(), "profile")
+        .groupBy("profile", *METRO_PAIR)
         .agg(
-            F.count("*").alias("facts"),
-            exact_sum("passengers").alias("traffic"),
-            F.count_if(survives).alias("kept_facts"),
-            exact_sum(f"if({pruning.SURVIVES}, passengers, NULL)").alias("kept_traffic"),
-            F.count_distinct(F.when(survives, F.col("origin")), "dest").alias("kept_markets"),
+            F.count_if(survives).alias("facts"),
+            F.sum(F.when(survives, OWN.pax_day())).alias("pax_day"),
+            F.count_distinct(F.when(survives, F.col("origin")), "dest").alias("markets"),
             F.max("removed_in_round").alias("last_sweep"),
         )
+        .groupBy("profile")
+        .agg(
+            *(F.sum(name).alias(f"kept_{name}") for name in ("facts", "pax_day", "markets")),
+            F.count_if(F.col("facts") > 0).alias("kept_metro_pairs"),
+            F.max("last_sweep").alias("removing_rounds"),
+        )
     )
-    outcomes = pairs.groupBy("profile").agg(
-        F.sum("facts").alias("full_facts"),
-        F.sum(per_day("traffic")).alias("full_pax_day"),
-        F.sum("kept_facts").alias("kept_facts"),
-        F.sum(per_day("kept_traffic")).alias("kept_pax_day"),
-        F.sum("kept_markets").alias("kept_markets"),
-        F.count_if(F.col("kept_facts") > 0).alias("kept_metro_pairs"),
-        F.max("last_sweep").alias("removing_rounds"),
-    )
-    return profiles.select("profile").join(outcomes, "profile", "left").fillna(0)
+    return profiles.select("profile").join(before, "profile", "left").join(after, "profile", "left").fillna(0)
 
 
 def _per_profile(sums: DataFrame, profiles: DataFrame) -> DataFrame:

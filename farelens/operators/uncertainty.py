@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect
 from itertools import accumulate
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,10 +18,11 @@ from farelens.storage import materialize
 MARGIN_FACTOR = 1.96 * math.sqrt(1 - 1 / SAMPLE_FACTOR)
 
 RESAMPLES = 200
-_RESAMPLES_PER_ROW = 10
+# A draw takes ten bits of a hash, so one hash and one probe of the aggregate serve six resamples.
+_BITS_PER_DRAW = 10
+_DRAWS_PER_HASH = 64 // _BITS_PER_DRAW
 # Identical records are drawn one by one up to this number; beyond it their total draw is close to normal.
 _SINGLE_DRAWS = 30
-_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(12)))
 
 
 def sampling_error(usable: DataFrame, days: Column) -> DataFrame:
@@ -94,35 +97,38 @@ def yield_confidence_intervals(
 
 
 def _resampled_yields(points: DataFrame, group: tuple[str, ...], resamples: int, seed: int) -> DataFrame:
-    """One ``resampled`` yield per group and resample. A row feeds several resamples, to save hash probes."""
-    slots = range(_RESAMPLES_PER_ROW)
+    """At least ``resamples`` rows per group, each with the ``resampled`` yield of one resample."""
     singly = f"copies <= {_SINGLE_DRAWS}"
-    draws = (
+    levels = 2**_BITS_PER_DRAW
+    times = {
+        f"times_{draw}": F.expr(
+            f"rint(mean + spread * get(deviates, start + int(bits >>> {draw * _BITS_PER_DRAW} & {levels - 1})))"
+        )
+        for draw in range(_DRAWS_PER_HASH)
+    }
+    yields = (F.expr(f"try_divide(sum({drawn} * market_fare), sum({drawn} * pax_miles))") for drawn in times)
+    return (
         points.withColumn("copy", F.expr(f"explode(sequence(1, if({singly}, copies, 1)))"))
         .withColumns(
             {
-                "expected": F.expr(f"if({singly}, 1, copies)"),
+                "mean": F.expr(f"double(if({singly}, 1, copies))"),
+                "spread": F.expr(f"sqrt(if({singly}, 1, copies))"),
+                "start": F.expr(f"if({singly}, 0, {levels})"),
                 "record": F.xxhash64(F.lit(seed), *group, "market_fare", "pax_miles", "copy"),
             }
         )
-        .withColumn("first", F.explode(F.lit(list(range(0, resamples, _RESAMPLES_PER_ROW)))))
-        .withColumns({f"random_{slot}": F.expr(f"xxhash64(record, first + {slot})") for slot in slots})
-        .withColumns({f"times_{slot}": _poisson("expected", f"random_{slot}") for slot in slots})
-    )
-    ratios = [F.expr(f"try_divide(sum(times_{slot} * market_fare), sum(times_{slot} * pax_miles))") for slot in slots]
-    return (
-        draws.groupBy(*group, "first")
-        .agg(F.array(*ratios).alias("yields"))
+        .withColumn("hash_no", F.expr(f"explode(sequence(1, {math.ceil(resamples / _DRAWS_PER_HASH)}))"))
+        .withColumns({"bits": F.xxhash64("record", "hash_no"), "deviates": _deviates(levels)})
+        .withColumns(times)
+        .groupBy(*group, "hash_no")
+        .agg(F.array(*yields).alias("yields"))
         .select(*group, F.explode("yields").alias("resampled"))
     )
 
 
-def _poisson(mean: str, random: str) -> Column:
-    """A Poisson draw from 64 random bits: by inversion for a mean of 1, by Box-Muller for a large one."""
-    first, second = f"((shiftrightunsigned({random}, 32) + 0.5D) / {2**32}D)", f"({random} & {2**32 - 1})"
-    small = " ".join(f"WHEN {first} < {reach!r}D THEN {times}D" for times, reach in enumerate(_POISSON_CDF))
-    normal = f"sqrt(-2 * ln({first})) * cos(2 * pi() * {second} / {2**32}D)"
-    return F.expr(
-        f"CASE WHEN {mean} > 1 THEN greatest(0D, rint({mean} + sqrt({mean}) * {normal})) "
-        f"{small} ELSE {len(_POISSON_CDF)}D END"
-    )
+def _deviates(levels: int) -> Column:
+    """Evenly spaced quantiles with mean 0 and variance 1: first of Poisson(1), then of a normal distribution."""
+    chances = [(level + 0.5) / levels for level in range(levels)]
+    poisson_cdf = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(12)))
+    deviates = [bisect(poisson_cdf, chance) - 1 for chance in chances] + list(map(NormalDist().inv_cdf, chances))
+    return F.split(F.lit(",".join(map(str, deviates))), ",").cast("array<double>")

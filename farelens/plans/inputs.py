@@ -28,8 +28,9 @@ def read_quarterly(spark: SparkSession, folder: str) -> DataFrame:
 WITH_FACTS = """
 WITH RECURSIVE
 records AS (
-    SELECT * REPLACE (nullif(passengers, 'NaN') AS passengers, nullif(market_fare, 'NaN') AS market_fare,
-                      nullif(miles, 'NaN') AS miles)
+    SELECT * REPLACE (if(isnan(passengers), NULL, passengers) AS passengers,
+                      if(isnan(market_fare), NULL, market_fare) AS market_fare,
+                      if(isnan(miles), NULL, miles) AS miles)
     FROM tickets),
 sources AS (
     SELECT source_id,

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelens.keys import FACT_KEY
+from farelens.keys import FACT_KEY, METRO_PAIR
 from farelens.operators import pruning, report
 from farelens.plans.facts import FACT_COLUMNS, SELECT_FACT_COLUMNS
 from farelens.plans.inputs import GROUP_RATIOS, WITH_FACTS, read_facts
@@ -52,8 +52,8 @@ PRUNE_THIN_TRAFFIC_SQL = f"{WITH_SURVIVORS} {SELECT_FACT_COLUMNS} FROM survivors
 
 def pruning_audit(spark: SparkSession, folder: str, limits: PruningLimits = STRICT_PRUNING) -> DataFrame:
     """For every fact, the limit that removed it and in which sweep, or why it stayed."""
-    audited = pruning.audit(read_facts(spark, folder), limits)
-    return audited.select(*FACT_KEY, "pax_day", "outcome", "removed_in_round")
+    facts = read_facts(spark, folder).select(*FACT_KEY, *METRO_PAIR, "passengers", "days", "pax_day")
+    return pruning.audit(facts, limits).select(*FACT_KEY, "pax_day", *pruning.VERDICT)
 
 
 PRUNING_AUDIT_SQL = f"""{WITH_FACTS},

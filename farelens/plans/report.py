@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens.functions.calendar import year_and_quarter
 from farelens.operators import report
-from farelens.operators.facts import build_facts
+from farelens.operators.facts import build_facts, condense
 from farelens.operators.flows import flow_summary
 from farelens.plans import distance, markets
 from farelens.plans.endpoints import SELECT_ENDPOINT_ALL_ROLES
@@ -52,6 +52,7 @@ def report_from_files(
 def publish_report(tickets: DataFrame, settings: Settings, output: str) -> DataFrame:
     """Log each source's uneven flows, write the report to ``output`` in place of an earlier one, and return it."""
     report_csv.check_report_path(tickets.sparkSession, output)
+    tickets = materialize(condense(tickets))
     for source in flow_summary(tickets, settings.flows, settings.invalid_carriers).collect():
         log.log(
             logging.WARNING if source.flagged_count else logging.INFO,

@@ -126,10 +126,10 @@ def parse_lines(lines: DataFrame) -> ParsedFiles:
     cells = (
         lookup(lines.withColumn("text", bare_line(F.col("line_text"))), _layouts(lines), ["file_id"])
         .where(is_header | (F.col("missing_columns").isNull() & (text != "")))
-        # As the output of a generator the line is split once, and not again for every filter pushed down.
-        .withColumn("fields", F.explode(F.array(split_fields(text))))
-        .withColumns({name: unquote(F.get("fields", f"{name}_at")) for name in RECORD})
-        .withColumns({name: _unless_missing(name, kind) for _, name, kind in NEEDED_HEADERS})
+        .withColumn("fields", split_fields(text))
+        # As the output of a generator the cells are cut once, and not again for every filter pushed down.
+        .withColumn("cells", F.explode(F.array(F.transform("places", lambda place: unquote(F.get("fields", place))))))
+        .withColumns({name: _cell(number, kind) for number, (_, name, kind) in enumerate(NEEDED_HEADERS)})
         .withColumn("fault", F.when(is_header, F.col("missing_columns")).otherwise(_line_fault()))
     )
     is_ticket = ~is_header & F.col("fault").isNull()
@@ -159,18 +159,19 @@ def _layouts(lines: DataFrame) -> DataFrame:
         )
         .withColumn("names", F.transform(split_fields(F.col("header")), unquote))
     )
-    missing = F.array_except(F.lit([header for header, _, _ in NEEDED_HEADERS]), "names")
+    needed = F.lit([header for header, _, _ in NEEDED_HEADERS])
     return headers.select(
         "file_id",
         "header_line",
         F.size("names").alias("width"),
-        F.nullif(F.array_join(missing, ","), F.lit("")).alias("missing_columns"),
-        *(F.expr(f"int(array_position(names, '{header}')) - 1 AS {name}_at") for header, name, _ in NEEDED_HEADERS),
+        F.nullif(F.array_join(F.array_except(needed, "names"), ","), F.lit("")).alias("missing_columns"),
+        F.transform(needed, lambda header: F.array_position("names", header).cast("int") - 1).alias("places"),
     )
 
 
-def _unless_missing(name: str, kind: str) -> Column:
-    cell = F.col(name)
+def _cell(number: int, kind: str) -> Column:
+    """The text of one of the needed cells, or null if it stands for a missing value."""
+    cell = F.col("cells")[number]
     return F.when(~cell.isin(*MISSING_NUMBERS) if kind in NUMBER_FORMATS else cell != "", cell)
 
 

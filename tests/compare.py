@@ -1,15 +1,21 @@
-"""Compare tables regardless of row order."""
+"""Assertions on whole tables and on the plans behind them."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from farelens.sources.tables import SCHEMAS
 
+# Products of two tables, Python on the executors, and a window over the whole table.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|windowspecdefinition\(specifiedwindow")
+
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
@@ -34,6 +40,23 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert not differing, f"{differing} in {found}"
 
 
+@contextmanager
+def assert_scalable_plans(spark: SparkSession) -> Iterator[None]:
+    """Check the physical plan of every DataFrame that is checkpointed or collected within the block."""
+    frame = type(spark.range(0))
+    with (
+        mock.patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint) as checkpoints,
+        mock.patch.object(frame, "collect", autospec=True, side_effect=frame.collect) as collects,
+    ):
+        yield
+    for call in checkpoints.call_args_list + collects.call_args_list:
+        assert not UNSCALABLE.findall(physical_plan(call.args[0]))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
 def _same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, (float, int)):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-10)
