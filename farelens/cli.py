@@ -52,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
 
     report = commands.add_parser("report", help="write the market report from quarterly CSV files")
     report.add_argument("output", help="folder for the report, ending in .csv; an earlier report is replaced")
-    report.add_argument("inputs", nargs="+", help="CSV files of one quarter each, folders of them, or patterns")
+    report.add_argument("inputs", nargs="+", help="CSV files of one quarter each, or glob patterns")
     report.add_argument("--settings", type=Path, required=True, help="settings document in JSON")
     report.add_argument("--loaded", help="new folder in which to keep the typed tickets and the bad lines")
     report.set_defaults(command=_report)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 SAMPLE_FACTOR = 10
 
 
-def _hundredths(amount: str) -> str:
+def hundredths(amount: str) -> str:
+    """SQL for an amount counted in hundredths."""
     return f"rint(({amount}) * 1e8) / 1e6"
 
 
@@ -32,18 +33,18 @@ def plain_sum(amount: str, over: WindowSpec | None = None) -> Column:
 def exact_sum(amount: str, over: WindowSpec | None = None) -> Column:
     """Like ``plain_sum``, but exact for amounts with up to two decimals."""
     if over is None:
-        return F.expr(f"coalesce(sum({_hundredths(amount)}), 0D) / 100D")
-    return plain_sum(_hundredths(amount), over) / 100.0
+        return F.expr(f"coalesce(sum({hundredths(amount)}), 0D) / 100D")
+    return plain_sum(hundredths(amount), over) / 100.0
 
 
 def exact_add(first: str, second: str) -> Column:
     """The sum of two amounts; exactly 0 where they cancel."""
-    return F.expr(f"({_hundredths(first)} + {_hundredths(second)}) / 100D")
+    return F.expr(f"({hundredths(first)} + {hundredths(second)}) / 100D")
 
 
 def share(part: str, whole: str) -> Column:
     """One amount over another, safe to compare with a limit. Null where ``whole`` is 0."""
-    return F.expr(f"try_divide({_hundredths(part)}, {_hundredths(whole)})")
+    return F.expr(f"try_divide({hundredths(part)}, {hundredths(whole)})")
 
 
 def per_day(amount: str, days: str = "days") -> Column:
@@ -53,7 +54,7 @@ def per_day(amount: str, days: str = "days") -> Column:
 
 def pax_per_day(passengers: str, days: str = "days") -> Column:
     """``per_day`` for passengers, safe to compare with a limit."""
-    return per_day(_hundredths(passengers), f"100D * {days}")
+    return per_day(hundredths(passengers), f"100D * {days}")
 
 
 def distance_bucket(miles: Column | str, size: Column | float) -> Column:

@@ -30,12 +30,11 @@ def reporting_anomalies(quarterly: DataFrame, threshold: float = 5.0, min_record
     """
     own_history, rivals = Window.partitionBy("carrier"), Window.partitionBy("period")
     measurable = F.col("record_count") >= min_records
+    common_shift = {name: F.zeroifnull(F.median(F.when(measurable, F.col(name))).over(rivals)) for name in SIGNALS}
     shifts = materialize(
         _signals(quarterly)
         .withColumns({name: F.col(name) - F.median(name).over(own_history) for name in SIGNALS})
-        .withColumns(
-            {name: F.col(name) - F.zeroifnull(F.median(F.when(measurable, F.col(name))).over(rivals)) for name in SIGNALS}
-        )
+        .withColumns({name: F.col(name) - common_shift[name] for name in SIGNALS})
     )
     typical = [F.expr(f"approx_percentile(abs({name}) * sqrt(record_count), 0.5) AS {name}") for name in SIGNALS]
     scores = [
@@ -77,7 +76,7 @@ def _signals(quarterly: DataFrame) -> DataFrame:
     route = Window.partitionBy(*both_ways, "carrier", "origin_metro")
     round_trip = Window.partitionBy(*both_ways, "period", "carrier")
     rival_fare = F.try_divide(*(exact_sum(name, pair) - F.col(name) for name in ("total_revenue", "passengers")))
-    outbound = "CASE WHEN origin_metro < dest_metro THEN records WHEN origin_metro > dest_metro THEN -records ELSE 0 END"
+    net_outbound = F.expr("sum(records * (int(origin_metro < dest_metro) - int(origin_metro > dest_metro)))")
     return (
         cells.join(sizes, ["period", "carrier"])
         .withColumns({"metro_x": F.least(*METRO_PAIR), "metro_y": F.greatest(*METRO_PAIR)})
@@ -86,7 +85,7 @@ def _signals(quarterly: DataFrame) -> DataFrame:
             {
                 "fare_gap": F.ln(F.try_divide("total_revenue", "passengers")) - F.ln(rival_fare),
                 "usual_share": F.sum("records").over(route) / F.col("all_records"),
-                "unmatched": F.abs(F.sum(F.expr(outbound)).over(round_trip)) / F.sum("records").over(round_trip),
+                "unmatched": F.abs(net_outbound.over(round_trip)) / F.sum("records").over(round_trip),
             }
         )
         .groupBy("period", "carrier", "record_count")

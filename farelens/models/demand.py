@@ -4,25 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from farelens.functions.arithmetic import plain_sum
+from farelens.functions.calendar import QUARTERS_PER_YEAR
 from farelens.functions.totals import OWN
 from farelens.keys import METRO_PAIR
 from farelens.models.least_squares import fit_linear
 from farelens.operators.facts import totals_by, traffic_by
 from farelens.storage import literal_table, materialize
 
-SEASONS = 4
 # A metro's seasonal swing counts half once it would have this many daily passengers in that season.
 PRIOR_PAX_DAY = 100.0
 
 
 def gravity_demand_model(facts: DataFrame) -> DataFrame:
     """Per metro pair: the traffic that its metros' sizes and its distance predict, and actual over expected."""
-    pairs = totals_by(facts, *METRO_PAIR, "days").where("origin_metro <> dest_metro AND passengers > 0 AND pax_miles > 0")
-    pairs = materialize(pairs.select(*METRO_PAIR, OWN.pax_day().alias("pax_day"), OWN.mean_miles().alias("mean_miles")))
+    pairs = materialize(
+        totals_by(facts, *METRO_PAIR, "days")
+        .where("origin_metro <> dest_metro AND passengers > 0 AND pax_miles > 0")
+        .select(*METRO_PAIR, OWN.pax_day().alias("pax_day"), OWN.mean_miles().alias("mean_miles"))
+    )
     origins = pairs.groupBy("origin_metro").agg(F.sum("pax_day").alias("origin_size"))
     dests = pairs.groupBy("dest_metro").agg(F.sum("pax_day").alias("dest_size"))
     sized = materialize(pairs.join(origins, "origin_metro").join(dests, "dest_metro"))
@@ -47,55 +50,59 @@ def forecast_traffic(quarterly: DataFrame) -> DataFrame:
     traffic = traffic.withColumn("flown", F.expr("greatest(pax_day, 0D)"))
     totals = dict(traffic.groupBy("period").agg(F.sum("flown")).collect())
     latest = max(totals, default=0)
-    totals = {period: total for period, total in totals.items() if period < latest}
+    totals.pop(latest, None)
 
-    seasons = _seasonal_indexes(traffic.where(F.col("period") < latest), totals)
+    # The latest period gets no network total, so its traffic drops out of the shares.
     listed = [{"period": period, "network": total} for period, total in totals.items()]
     rows = traffic.join(literal_table(traffic.sparkSession, listed, "period bigint, network double"), "period", "left")
+    seasons = _seasonal_indexes(traffic.where(F.col("period") < latest), totals)
     for end in METRO_PAIR:
         rows = rows.join(seasons.toDF(end, f"{end}_index"), end)
-
-    def season_of(period: object) -> str:
-        return " * ".join(f"{end}_index[int(pmod({period}, {SEASONS}))]" for end in METRO_PAIR)
-
-    typical_share = F.pow(plain_sum(f"sqrt(try_divide(flown, network * {season_of('period')}))") / max(len(totals), 1), 2)
+    mean_root = plain_sum(f"sqrt(try_divide(flown, network * {_pair_season('period')}))") / max(len(totals), 1)
+    forecast = mean_root**2 * F.expr(f"max({_pair_season(latest)})") * _network_forecast(totals, latest)
     return (
         rows.groupBy(*METRO_PAIR)
         .agg(
             F.min("period").alias("first_period"),
             plain_sum(f"if(period = {max(totals, default=latest)}, pax_day, NULL)").alias("previous_pax_day"),
             plain_sum(f"if(period = {latest}, pax_day, NULL)").alias("actual_pax_day"),
-            (typical_share * F.max(F.expr(season_of(latest))) * _network_forecast(totals, latest)).alias("forecast_pax_day"),
+            forecast.alias("forecast_pax_day"),
         )
         .where(F.col("first_period") < latest)
         .drop("first_period")
     )
 
 
-def forecast_errors(forecasts: DataFrame) -> DataFrame:
+def forecast_errors(forecasts: DataFrame) -> Row:
     """The mean absolute error of ``forecast_traffic``, and of repeating the previous period."""
     return forecasts.selectExpr(
         "avg(abs(forecast_pax_day - actual_pax_day)) AS model_error",
         "avg(abs(previous_pax_day - actual_pax_day)) AS baseline_error",
-    )
+    ).first()
 
 
 def _seasonal_indexes(history: DataFrame, totals: Mapping[int, float]) -> DataFrame:
     """Per metro, an array: its traffic in each season over what the network's seasons alone would give it."""
     overall = sum(totals.values()) or 1.0
     indexes = []
-    for season in range(SEASONS):
-        part = sum(total for period, total in totals.items() if period % SEASONS == season) / overall
-        observed = plain_sum(f"if(pmod(period, {SEASONS}) = {season}, flown, NULL)")
+    for season in range(QUARTERS_PER_YEAR):
+        part = sum(total for period, total in totals.items() if period % QUARTERS_PER_YEAR == season) / overall
+        observed = plain_sum(f"if(pmod(period, {QUARTERS_PER_YEAR}) = {season}, flown, NULL)")
         indexes.append((observed + PRIOR_PAX_DAY) / (F.sum("flown") * part + PRIOR_PAX_DAY))
     return history.withColumn("metro", F.explode(F.array(*METRO_PAIR))).groupBy("metro").agg(F.array(*indexes))
 
 
+def _pair_season(period: str | int) -> str:
+    """SQL for the product of both metros' seasonal indexes in a period."""
+    return " * ".join(f"{end}_index[int(pmod({period}, {QUARTERS_PER_YEAR}))]" for end in METRO_PAIR)
+
+
 def _network_forecast(totals: Mapping[int, float], period: int) -> float:
     """The same quarter a year earlier, grown at the past yearly rate; without it, the mean of the last year."""
-    if period - SEASONS not in totals:
-        recent = [totals[earlier] for earlier in sorted(totals)[-SEASONS:]]
+    a_year_before = {earlier + QUARTERS_PER_YEAR: total for earlier, total in totals.items() if total}
+    if period not in a_year_before:
+        recent = [totals[earlier] for earlier in sorted(totals)[-QUARTERS_PER_YEAR:]]
         return sum(recent) / max(len(recent), 1)
-    repeated = [later for later in totals if totals.get(later - SEASONS)]
-    before = sum(totals[later - SEASONS] for later in repeated)
-    return totals[period - SEASONS] * (sum(totals[later] for later in repeated) / before if before else 1.0)
+    compared = totals.keys() & a_year_before.keys()
+    growth = sum(map(totals.get, compared)) / sum(map(a_year_before.get, compared)) if compared else 1.0
+    return a_year_before[period] * growth

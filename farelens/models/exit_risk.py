@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.arithmetic import exact_sum, per_day, plain_sum
@@ -54,7 +55,7 @@ def predict_exits(quarterly: DataFrame, service_floor: float = SERVICE_FLOOR) ->
     return scored.select(*ROUTE, F.col("pax_day").alias("previous_pax_day"), "exited", "exit_risk")
 
 
-def ranking_quality(predictions: DataFrame, steps: int = 10_000) -> DataFrame:
+def ranking_quality(predictions: DataFrame, steps: int = 10_000) -> Row:
     """The chance that an exit got a higher risk than a route that stayed (``auc``); chance alone gives 0.5.
 
     Risks are counted into ``steps`` equal bins, within which they tie, so no task sorts the predictions.
@@ -62,10 +63,9 @@ def ranking_quality(predictions: DataFrame, steps: int = 10_000) -> DataFrame:
     bins = predictions.groupBy(F.floor(F.col("exit_risk") * steps).alias("bin")).agg(
         F.count_if("exited").alias("exits"), F.expr("count_if(NOT exited) AS stays")
     )
-    outranked = F.expr("sum(stays) OVER (ORDER BY bin) - stays / 2")
-    return bins.withColumn("outranked", outranked).selectExpr(
-        "try_divide(sum(exits * outranked), double(sum(exits)) * sum(stays)) AS auc"
-    )
+    _, exits, stays = np.array(sorted(bins.collect()), dtype=float).reshape(-1, 3).T
+    comparisons = exits.sum() * stays.sum()
+    return Row(auc=float(exits @ (stays.cumsum() - stays / 2) / comparisons) if comparisons else None)
 
 
 def _route_histories(quarterly: DataFrame, service_floor: float) -> DataFrame:

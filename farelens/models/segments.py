@@ -19,13 +19,9 @@ MIN_SPREAD = 1e-12
 
 
 def market_segments(
-    facts: DataFrame, segments: int = 6, starts: int = 2, service_floor: float = SERVICE_FLOOR
+    facts: DataFrame, segments: int = 6, seed: int = 0, service_floor: float = SERVICE_FLOOR
 ) -> DataFrame:
-    """Cluster the regularly flown metro pairs by size, distance, fare and ULCC share.
-
-    Uses k-means on standardised coordinates. It can settle in a poor optimum, so the best of several
-    seeded ``starts`` is kept.
-    """
+    """Cluster the regularly flown metro pairs by k-means on standardised size, distance, fare and ULCC share."""
     pairs = materialize(
         facts.groupBy(*METRO_PAIR, "days")
         .agg(*aliased(OWN.sums()), exact_sum("if(ulcc, passengers, NULL)").alias("on_ulccs"))
@@ -47,8 +43,5 @@ def market_segments(
     if not standardised:
         return pairs.withColumn("segment", F.lit(0))
     points = pairs.withColumn("features", array_to_vector(F.array(*standardised)))
-    models = (
-        KMeans(k=segments, seed=seed, tol=5e-3, maxIter=200, predictionCol="segment").fit(points)
-        for seed in range(starts)
-    )
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    model = KMeans(k=segments, seed=seed, tol=5e-3, maxIter=200, predictionCol="segment").fit(points)
+    return model.transform(points).drop("features")

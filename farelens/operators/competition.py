@@ -11,6 +11,7 @@ from farelens.keys import MARKET, METRO_PAIR
 from farelens.operators.distance import IN_BUCKET, ORIGIN_BAND, with_bucket_totals, with_distance_bucket
 from farelens.operators.facts import totals_by, traffic_by
 from farelens.operators.markets import IN_METRO, with_metro_totals
+from farelens.operators.rivalry import head_to_head
 from farelens.settings import BUCKET_SIZE, SERVICE_FLOOR
 from farelens.storage import materialize
 
@@ -125,32 +126,26 @@ def hub_premiums(facts: DataFrame, bucket_size: float = BUCKET_SIZE) -> DataFram
 
 
 def carrier_overlap(facts: DataFrame, service_floor: float = SERVICE_FLOOR) -> DataFrame:
-    """Per carrier and rival: the metro pairs that both serve, the traffic at stake and who charges more.
-
-    Carriers meet only after they are summed to one row per metro pair and cut to those that serve it. The
-    matches are added up in the task that finds them, so what is shuffled is no larger than the result.
-    """
-    carriers = totals_by(facts, *METRO_PAIR, "carrier", "days").where(OWN.pax_day() >= service_floor)
-    served = materialize(carriers.select(*METRO_PAIR, "carrier", "days", "passengers", "total_revenue"))
-    rivals = served.select(*METRO_PAIR, F.col("carrier").alias("rival"), OWN.fares().total.alias("rival_fare"))
-    networks = served.groupBy("carrier").agg(exact_sum("passengers").alias("network"))
+    """Per carrier and rival: the metro pairs that both serve, the traffic at stake and who charges more."""
+    carriers = totals_by(facts, *METRO_PAIR, "carrier", "days").withColumns(
+        {"pax_day": OWN.pax_day(), "paid": per_day("total_revenue"), "fare": OWN.fares().total, "serves": F.lit(1.0)}
+    )
+    served = materialize(carriers.where(F.col("pax_day") >= service_floor).drop(*OWN.names))
+    networks = served.groupBy("carrier").agg(F.sum("pax_day").alias("network"))
+    products = {
+        "shared_pax_day": ("pax_day", "serves"),
+        "paid": ("paid", "serves"),
+        "at_rival_fares": ("pax_day", "fare"),
+    }
     return (
-        served.join(rivals, list(METRO_PAIR))
-        .where("carrier <> rival")
-        .groupBy("carrier", "rival", "days")
-        .agg(
-            F.count("*").alias("shared_pairs"),
-            exact_sum("passengers").alias("shared"),
-            exact_sum("total_revenue").alias("paid"),
-            plain_sum("passengers * rival_fare").alias("at_rival_fares"),
-        )
+        head_to_head(served, METRO_PAIR, products)
         .join(networks, "carrier")
         .select(
             "carrier",
             "rival",
-            "shared_pairs",
-            per_day("shared").alias("shared_pax_day"),
-            share("shared", "network").alias("exposure"),
+            F.col("meetings").alias("shared_pairs"),
+            "shared_pax_day",
+            F.try_divide("shared_pax_day", "network").alias("exposure"),
             F.try_divide("paid", "at_rival_fares").alias("fare_ratio"),
         )
     )

@@ -7,7 +7,6 @@ trace and can simply be repeated. Sources must be offered whole.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -117,8 +116,8 @@ class CurrentQuarters:
         """The route sums of the current sources."""
         folders = self._versions.committed()
         in_use = self.sources().groupBy("version").agg(F.collect_list("source_id")).collect()
-        parts = (
-            self._spark.read.schema(self.ROUTES).parquet(f"{folders[version]}/routes").where(F.col("source_id").isin(ids))
-            for version, ids in in_use
-        )
-        return reduce(DataFrame.unionByName, parts, empty_table(self._spark, self.ROUTES))
+        routes = empty_table(self._spark, self.ROUTES)
+        for version, source_ids in in_use:
+            stored = self._spark.read.schema(self.ROUTES).parquet(f"{folders[version]}/routes")
+            routes = routes.unionByName(stored.where(F.col("source_id").isin(source_ids)))
+        return routes

@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.arithmetic import aliased, exact_sum, per_day, plain_sum, share
-from farelens.functions.calendar import year_and_quarter
+from farelens.functions.calendar import QUARTERS_PER_YEAR, year_and_quarter
 from farelens.functions.totals import OWN
 from farelens.keys import MARKET, METRO_PAIR
 from farelens.operators.facts import totals_by, with_daily_rates
 from farelens.settings import SERVICE_FLOOR
 from farelens.storage import materialize
 
-QUARTERS_PER_YEAR = 4
-
 
 def year_over_year_markets(quarterly: DataFrame) -> DataFrame:
     """Per period and market: traffic and fare against the same quarter a year earlier."""

@@ -10,7 +10,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.functions.arithmetic import SAMPLE_FACTOR, exact_sum, per_day, plain_sum
+from farelens.functions.arithmetic import SAMPLE_FACTOR, exact_sum, hundredths, per_day, plain_sum
 from farelens.keys import MARKET
 from farelens.storage import materialize
 
@@ -106,11 +106,13 @@ def _resampled_yields(points: DataFrame, group: tuple[str, ...], resamples: int,
         )
         for draw in range(_DRAWS_PER_HASH)
     }
-    yields = (F.expr(f"try_divide(sum({drawn} * market_fare), sum({drawn} * pax_miles))") for drawn in times)
+    yields = (F.expr(f"try_divide(sum({drawn} * paid), sum({drawn} * flown))") for drawn in times)
     return (
         points.withColumn("copy", F.expr(f"explode(sequence(1, if({singly}, copies, 1)))"))
         .withColumns(
             {
+                "paid": F.expr(hundredths("market_fare")),
+                "flown": F.expr(hundredths("pax_miles")),
                 "mean": F.expr(f"double(if({singly}, 1, copies))"),
                 "spread": F.expr(f"sqrt(if({singly}, 1, copies))"),
                 "start": F.expr(f"if({singly}, 0, {levels})"),

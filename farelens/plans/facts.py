@@ -6,14 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.calendar import year_and_quarter
+from farelens.functions.totals import MEASURES
 from farelens.keys import FACT_KEY, METRO_PAIR, PERIOD
 from farelens.operators import facts
 from farelens.operators.distance import with_distance_bucket
 from farelens.plans.inputs import WITH_FACTS, read_facts, read_quarterly, read_usable
 from farelens.sources.tables import read_standing_settings, read_tickets
+from farelens.sources.versioned import PartitionedTable
 from farelens.storage import save_table, scratch_path
 
 FACT_COLUMNS = (*FACT_KEY, *METRO_PAIR, *facts.DAILY_RATES)
+_QUARTERLY_SCHEMA = ", ".join(
+    [
+        "period_year int, period_quarter int, period bigint, days bigint, record_count bigint, ulcc boolean",
+        *(f"{name} string" for name in ("origin", "dest", "carrier", *METRO_PAIR)),
+        *(f"{name} double" for name in ("miles", *MEASURES, *facts.DAILY_RATES)),
+    ]
+)
 SELECT_FACT_COLUMNS = """
 SELECT origin, dest, carrier, miles, origin_metro, dest_metro,
        p AS pax_day, a AS adj_pax_day, r AS revenue_day, t AS total_revenue_day"""
@@ -30,16 +39,19 @@ def build_facts(spark: SparkSession, folder: str, output: str | None = None) ->
 BUILD_FACTS_SQL = f"{WITH_FACTS} {SELECT_FACT_COLUMNS} FROM facts"
 
 
+def quarterly_table(spark: SparkSession, root: str) -> PartitionedTable:
+    """The table that ``quarterly_facts`` keeps at ``root``. Trends and models can start from its rows."""
+    return PartitionedTable(spark, root, _QUARTERLY_SCHEMA, PERIOD)
+
+
 def quarterly_facts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The facts of each quarter, stored at ``output`` with one partition per period.
 
     A run replaces the periods that its tickets cover and leaves the others as they are.
     """
-    output = output or scratch_path(spark, "quarterly_facts")
-    table = read_quarterly(spark, folder).select("*", *year_and_quarter("period"))
-    writer = table.hint("rebalance", *PERIOD).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(output, mode="overwrite", partitionBy=list(PERIOD))
-    return spark.read.schema(table.schema).parquet(output).select(*PERIOD, *FACT_COLUMNS)
+    table = quarterly_table(spark, output or scratch_path(spark, "quarterly_facts"))
+    table.replace(read_quarterly(spark, folder).select("*", *year_and_quarter("period")))
+    return table.read().select(*PERIOD, *FACT_COLUMNS)
 
 
 QUARTERLY_FACTS_SQL = f"""{WITH_FACTS}

@@ -28,10 +28,20 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
-def file_uri(spark: SparkSession, path: str) -> str:
-    """A path as Spark spells it in ``_metadata.file_path``."""
-    filesystem, location = _locate(spark, path)
-    return _locate(spark, filesystem.makeQualified(location).toString())[1].toUri().toString()
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers skip the path, as they do markers and checksums."""
+    return path.rsplit("/", 1)[-1].startswith(("_", "."))
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The full path of a file, or those of the files in a folder that are not hidden."""
+    pattern = literal(path) if is_file(spark, path) else f"{literal(path)}/*"
+    return [found for found in glob(spark, pattern) if not is_hidden(found)]
+
+
+def file_uri(spark: SparkSession, full_path: str) -> str:
+    """A path from ``glob`` as Spark spells it in ``_metadata.file_path``."""
+    return _locate(spark, full_path)[1].toUri().toString()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

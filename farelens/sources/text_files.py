@@ -14,21 +14,30 @@ from farelens.storage import literal_table, save_table, scratch_path
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> dict[int, str]:
-    """Number from 1 the files that the paths name. A path is a file, a folder of files or a glob pattern.
-
-    A file that is named twice gets two numbers, and so counts twice.
-    """
+    """Number from 1 the files that paths or glob patterns name. One that is named twice counts twice."""
     if not paths:
         raise ValueError("At least one input file is needed")
-    return dict(enumerate((file for path in paths for file in _files_at(spark, path)), start=1))
+    files = []
+    for path in paths:
+        matches = filesystem.glob(spark, filesystem.literal(path)) or filesystem.glob(spark, path)
+        visible = [match for match in matches if not filesystem.is_hidden(match)]
+        if not visible:
+            raise FileNotFoundError(f"No input file at {path} (names that start with _ or . cannot be read)")
+        files += visible
+    return dict(enumerate(files, start=1))
 
 
 def read_lines(spark: SparkSession, files: Mapping[int, str]) -> DataFrame:
-    """The ``file_id``, ``file_path``, ``line_no`` and ``line_text`` of files given by their ids."""
-    listing = [{"file_id": key, "file_path": filesystem.file_uri(spark, path)} for key, path in files.items()]
+    """The ``file_id``, ``file_path``, ``line_no`` and ``line_text`` of files given by their ids.
+
+    A folder stands for one file that was delivered in parts, which follow each other in name order.
+    """
+    parts = [(file_id, part) for file_id, path in files.items() for part in filesystem.data_files(spark, path)]
+    listing = [{"file_id": file_id, "file_path": filesystem.file_uri(spark, part)} for file_id, part in parts]
     ids = literal_table(spark, listing, "file_id bigint, file_path string")
-    blocks = scan_blocks(spark.read, [filesystem.literal(path) for path in sorted(set(files.values()))])
-    return number_lines(blocks, lambda paths: paths.join(ids, "file_path"))
+    known_id = F.coalesce("file_id", F.raise_error(F.concat(F.lit("Read a file that is not listed: "), "file_path")))
+    blocks = scan_blocks(spark.read, sorted({filesystem.literal(part) for _, part in parts}))
+    return number_lines(blocks, lambda paths: paths.join(ids, "file_path", "left").withColumn("file_id", known_id))
 
 
 def scan_blocks(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
@@ -39,7 +48,7 @@ def scan_blocks(reader: DataFrameReader | DataStreamReader, paths: str | list[st
 
 
 def number_lines(blocks: DataFrame, add_file_id: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Number the lines from ``scan_blocks`` from 1 within each file, without shuffling them.
+    """Number the lines from ``scan_blocks`` from 1 within each ``file_id``, without shuffling them.
 
     A line's number is its place in its block plus the lines of the blocks before it. The places are stored
     first, because a second scan may cut the files differently once executors have come or gone.
@@ -48,21 +57,7 @@ def number_lines(blocks: DataFrame, add_file_id: Callable[[DataFrame], DataFrame
     block = ["file_path", "block_start"]
     placed = blocks.withColumn("place", F.monotonically_increasing_id())
     placed = save_table(placed, scratch_path(blocks.sparkSession, "lines"))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start"))
-    shifts = (
-        placed.groupBy(*block)
-        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-        .select(*block, (lines_so_far - F.col("last_place")).alias("shift"))
-    )
-    numbered = lookup(placed, add_file_id(shifts), block)
-    return numbered.selectExpr("file_id", "file_path", "place + shift AS line_no", "line_text")
-
-
-def _files_at(spark: SparkSession, path: str) -> list[str]:
-    found = []
-    for match in filesystem.glob(spark, filesystem.literal(path)) or filesystem.glob(spark, path):
-        inside = f"{filesystem.literal(match)}/[^_.]*"
-        found += [match] if filesystem.is_file(spark, match) else filesystem.glob(spark, inside)
-    if not found:
-        raise FileNotFoundError(f"No input file at {path}")
-    return found
+    sizes = placed.groupBy(*block).agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy(*block))
+    shifts = add_file_id(sizes).select("file_id", *block, (lines_so_far - F.col("last_place")).alias("shift"))
+    return lookup(placed, shifts, block).selectExpr("file_id", "file_path", "place + shift AS line_no", "line_text")

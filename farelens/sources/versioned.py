@@ -59,6 +59,31 @@ class Versions:
         return reader.option("basePath", self.root).parquet(*map(filesystem.literal, folders)).drop("attempt")
 
 
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A table in which a write replaces, all at once, just the partitions that it has rows for."""
+
+    spark: SparkSession
+    root: str
+    schema: str
+    partitions: Sequence[str]
+
+    def replace(self, rows: DataFrame) -> None:
+        with Versions(self.spark, self.root).commit() as folder:
+            rows.hint("rebalance", *self.partitions).write.partitionBy(*self.partitions).parquet(folder)
+
+    def read(self) -> DataFrame:
+        """The newest version of every partition. A filter on the partition columns skips the other files."""
+        versions = Versions(self.spark, self.root)
+        pattern = "/".join(f"{name}=*" for name in self.partitions)
+        newest = {
+            partition.removeprefix(folder): partition
+            for folder in versions.committed().values()
+            for partition in filesystem.glob(self.spark, f"{filesystem.literal(folder)}/{pattern}")
+        }
+        return versions.read(list(newest.values()), self.schema).drop("version")
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A keyed table whose writes cost only as much as the rows that change.

@@ -16,7 +16,8 @@ class TicketIngest:
     """Loads each arriving file exactly once, by its own header. No file or line can stop the stream.
 
     Files must appear whole, for instance by being moved into the landing folder. ``file_id`` derives a file's
-    id from the column ``file_path``; the default is a hash of it.
+    id from the column ``file_path``; the default is a hash of it. Paths that get the same id are the parts of
+    one file and must be in the same batch, so move their folder in at once and leave ``files_per_batch`` unset.
     """
 
     def __init__(self, spark: SparkSession, root: str, file_id: Column | None = None):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens.sources.tables import SCHEMAS
 
-# Products of two tables, Python on the executors, and a window over the whole table.
+# Products of two tables, Python per row or group, and a window over the whole table.
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|windowspecdefinition\(specifiedwindow")
 
 

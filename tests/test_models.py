@@ -95,7 +95,7 @@ def test_fares_are_predicted_well_from_earlier_periods_alone(medium, quarterly,
         WHERE period = {LATEST} AND p > 0 AND r > 0 AND miles > 0"""
     expected = query(medium, statement).fetchall()
     assert_same_rows(predictions.select(*FACT_KEY, "pax_day", "actual_fare").collect(), expected)
-    errors = fares.fare_prediction_errors(predictions).first()
+    errors = fares.fare_prediction_errors(predictions)
     assert errors.model_error <= 0.75 * errors.baseline_error
     columns = [*FACT_KEY, "predicted_fare"]
     assert_same_rows(fares.predict_fares(tampered).select(columns).collect(), predictions.select(columns).collect())
@@ -107,7 +107,7 @@ def test_traffic_is_forecast_well_from_earlier_periods_alone(medium, quarterly,
         SELECT origin_metro, dest_metro, sum(if(period = {LATEST} - 1, p, 0)), sum(if(period = {LATEST}, p, 0))
         FROM quarterly GROUP BY 1, 2 HAVING min(period) < {LATEST}"""
     assert_same_rows(forecasts.drop("forecast_pax_day").collect(), query(medium, statement).fetchall())
-    errors = demand.forecast_errors(forecasts).first()
+    errors = demand.forecast_errors(forecasts)
     assert errors.model_error <= 0.8 * errors.baseline_error
     columns = [*METRO_PAIR, "forecast_pax_day"]
     assert_same_rows(demand.forecast_traffic(tampered).select(columns).collect(), forecasts.select(columns).collect())
@@ -125,7 +125,7 @@ def test_exits_are_ranked_well_from_earlier_periods_alone(medium, quarterly, tam
     gaps = np.subtract.outer(routes.exit_risk[routes.exited].to_numpy(), routes.exit_risk[~routes.exited].to_numpy())
     auc = (1 + np.sign(gaps).mean()) / 2
     assert auc >= 0.78 and routes.exit_risk.between(0, 1).all()
-    assert exit_risk.ranking_quality(predictions).first().auc == pytest.approx(auc, abs=1e-3)
+    assert exit_risk.ranking_quality(predictions).auc == pytest.approx(auc, abs=1e-3)
     risks = by_key(exit_risk.predict_exits(tampered), *exit_risk.ROUTE)
     assert [risks[row[:3]].exit_risk for row in routes.itertuples(index=False)] == pytest.approx(list(routes.exit_risk))
 

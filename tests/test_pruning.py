@@ -66,7 +66,8 @@ def test_the_audit_agrees_with_pruning_by_hand(random_facts, limits, sweeps):
     assert max(sweep for _, sweep in expected.values()) >= sweeps
     audited = by_key(pruning.audit(random_facts, limits), *FACT_KEY)
     assert len(audited) == random_facts.count()
-    found = {key: (row.outcome, row.removed_in_round) for key, row in audited.items() if row.removed_in_round is not None}
+    verdicts = {key: (row.outcome, row.removed_in_round) for key, row in audited.items()}
+    found = {key: verdict for key, verdict in verdicts.items() if verdict not in (("kept", None), ("exempt", None))}
     assert found == {tuple(fact[key] for key in FACT_KEY): verdict for fact, verdict in expected.items()}
 
 

@@ -123,7 +123,8 @@ def test_a_report_replaces_an_earlier_report_and_nothing_else(spark, quarter, tm
     assert [row["Carrier"] for row in written_rows(output)] == ["NEW"]
 
     (output / "notes.txt").write_text("keep me")
-    for path in (str(output), quarter):
+    spark.range(3).write.csv(str(tmp_path / "other.csv"), header=True)
+    for path in (str(output), quarter, str(tmp_path / "other.csv")):
         with pytest.raises(ValueError, match="other than an earlier report"):
             report_csv.write_report_csv(keys_only(spark, []), path)
     assert (output / "notes.txt").exists()

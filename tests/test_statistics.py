@@ -45,8 +45,9 @@ def test_a_lookup_too_large_to_broadcast_splits_its_heavy_key(spark):
 
 
 def test_approximate_quantiles_stay_within_their_rank_error(spark, medium):
-    statement = "SELECT carrier, 200 * floor(miles / 200) + 100, list(fare_pax ORDER BY fare_pax) FROM priced GROUP BY ALL"
-    exact = connect(medium).execute(f"{jobs.WITH_PRICED} {statement}").fetchall()
+    statement = """
+        SELECT carrier, 200 * floor(miles / 200) + 100, list(fare_pax ORDER BY fare_pax) FROM priced GROUP BY ALL"""
+    exact = connect(medium).execute(jobs.WITH_PRICED + statement).fetchall()
     found = by_key(jobs.approx_fare_quantiles(spark, medium), "carrier", "distance_bucket")
     assert len(found) == len(exact)
     for carrier, bucket, fares in exact:

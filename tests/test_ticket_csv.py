@@ -101,7 +101,7 @@ def test_loading_stores_tickets_quarantine_and_rejections(spark, tmp_path, caplo
     (landing / "a ñ#1.csv").write_text(f"{HEADER}\n{GOOD}\nsee remark\n")
     (landing / "b.csv.gz").write_bytes(gzip.compress(f"{HEADER}\r\n\r\n{GOOD}".encode("utf-8-sig")))
     (landing / "c.csv").write_text(f"{HEADER.removesuffix(',NONSTOP_MILES')}\n{GOOD}\n")
-    files = list_files(spark, [str(landing), str(tmp_path / "*" / "*.gz")])
+    files = list_files(spark, [str(tmp_path / "*" / "*"), str(tmp_path / "*" / "*.gz")])
 
     loaded = load_ticket_files(spark, files, str(tmp_path / "loaded"))
     record = (2023, 1, "AAA", "BBB", "QZ", 2.0, 214.5, 740.0)
@@ -113,12 +113,14 @@ def test_loading_stores_tickets_quarantine_and_rejections(spark, tmp_path, caplo
     assert "c.csv: it lacks NONSTOP_MILES" in caplog.text
 
 
-def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
-    for name in ("a", "b"):
-        (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 2001)))
+def test_lines_keep_their_numbers_across_blocks_and_parts(spark, tmp_path):
+    (tmp_path / "parts").mkdir()
+    for name, numbers in {"parts/a": range(1, 900), "parts/b": range(900, 2001), "whole": range(1, 2001)}.items():
+        (tmp_path / name).write_text("".join(f"{number}\n" for number in numbers))
+    (tmp_path / "parts" / "_SUCCESS").touch()
     spark.conf.set("spark.sql.files.maxPartitionBytes", 1500)
     try:
-        lines = read_lines(spark, list_files(spark, [str(tmp_path)]))
+        lines = read_lines(spark, list_files(spark, [str(tmp_path / "*")]))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     expected = [(file_id, number, str(number)) for file_id in (1, 2) for number in range(1, 2001)]
