@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions.arithmetic import exact_sum, per_day, plain_sum
 from farelens.keys import MARKET
+from farelens.operators.facts import periods_in
 from farelens.settings import SERVICE_FLOOR
 from farelens.storage import materialize
 
@@ -35,7 +36,7 @@ def predict_exits(quarterly: DataFrame, service_floor: float = SERVICE_FLOOR) ->
     both outcomes, the risk simply falls with the route's average traffic.
     """
     routes = materialize(_route_histories(quarterly, service_floor))
-    periods = sorted(period for (period,) in routes.select("period").distinct().collect())
+    periods = periods_in(routes)
     latest = max(periods, default=0)
     served = (
         routes.where(F.col("pax_day") >= service_floor)

@@ -58,6 +58,7 @@ def with_origin_premiums(rows: DataFrame, facts: DataFrame, *scope: str) -> Data
 
 
 def distance_premium_columns() -> dict[str, Column]:
+    """The band's yields, and the row's and its market's against them."""
     benchmark = IN_BUCKET.yields()
     return (
         benchmark.as_yields("distance_bucket")
@@ -67,6 +68,7 @@ def distance_premium_columns() -> dict[str, Column]:
 
 
 def metro_distance_premium_columns() -> dict[str, Column]:
+    """The yields of the metro pair's band, and the row's and its metro pair's against them."""
     benchmark = IN_METRO_BUCKET.yields()
     return (
         benchmark.as_yields("metro_distance_bucket")
@@ -76,6 +78,7 @@ def metro_distance_premium_columns() -> dict[str, Column]:
 
 
 def yield_mile_columns() -> dict[str, Column]:
+    """The row's daily adjusted passenger miles times its premium at the origin."""
     weighted_miles = per_day("adj_pax_miles") * F.col(ORIGIN_PREMIUM)
     return {"yield_premium_miles": weighted_miles, "yield_miles_1000": weighted_miles / 1000}
 

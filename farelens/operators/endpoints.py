@@ -50,12 +50,15 @@ class EndpointMetrics:
         )
 
     def carrier_columns(self) -> dict[str, Column]:
+        """The carrier's own traffic, fares and yields."""
         return _zero_filled(_levels(self.carrier, f"carrier_{self.label}"))
 
     def total_columns(self) -> dict[str, Column]:
+        """The traffic, fares and yields of all carriers."""
         return _zero_filled(_levels(self.everyone, self.label))
 
     def premium_columns(self) -> dict[str, Column]:
+        """The carrier's share and yields against those of all carriers."""
         return _zero_filled(_premiums(self.carrier, self.everyone, f"carrier_{self.label}"))
 
     def ex_ulcc_columns(self) -> dict[str, Column]:

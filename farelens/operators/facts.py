@@ -183,6 +183,11 @@ def quarterly_facts(tickets: DataFrame, settings: Settings, sources: DataFrame |
     return facts_from_sums(consolidate(dated, "period", "days"), settings)
 
 
+def periods_in(quarterly: DataFrame) -> list[int]:
+    """The periods that have rows, in order. There are no more of them than sources."""
+    return sorted(period for (period,) in quarterly.select("period").distinct().collect())
+
+
 def totals_by(facts: DataFrame, *keys: str | Column, into: Totals = OWN) -> DataFrame:
     """Add up the measures per group. Include ``days`` in the keys to derive daily rates afterwards."""
     return facts.groupBy(*keys).agg(*aliased(into.sums()))

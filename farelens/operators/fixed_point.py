@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farelens.storage import materialize
 
-STEPS_PER_CHECKPOINT = 8
+STEPS_PER_CHECKPOINT = 10
 
 
 def solve_fixed_point(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-10) -> DataFrame:

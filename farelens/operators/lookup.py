@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from farelens.storage import materialize
 
-BROADCAST_BYTES = 64 * 2**20
-ROWS_PER_TASK = 2_000_000
+BROADCAST_BYTES = 128 * 2**20
+ROWS_PER_TASK = 500_000
 # Beyond this many keys, none can hold more than a ten-thousandth of the rows; those join unsalted.
 SALTED_KEYS = 10_000
 

@@ -19,6 +19,7 @@ CARRIER_IN_METRO = Totals("carrier_metro_")
 
 
 def carrier_fare_columns() -> dict[str, Column]:
+    """The row's own fares and yields."""
     fares = OWN.fares()
     return fares.as_fares("carrier") | fares.per("miles").as_yields("carrier")
 
@@ -30,15 +31,18 @@ def market_columns() -> dict[str, Column]:
 
 
 def market_premium_columns() -> dict[str, Column]:
+    """The row's share and fares against its market."""
     premiums = OWN.fares().against(IN_MARKET.fares())
     return {"carrier_market_share": OWN.share_of(IN_MARKET)} | premiums.as_fare_premiums("carrier_market")
 
 
 def carrier_metro_columns(carrier: Totals) -> dict[str, Column]:
+    """Traffic and yields from a carrier's totals in a metro pair."""
     return carrier.daily_traffic("carrier_metro") | carrier.yields().as_yields("carrier_metro")
 
 
 def metro_columns() -> dict[str, Column]:
+    """The traffic, fares and yields of the whole metro pair."""
     return (
         IN_METRO.daily_traffic("metro")
         | IN_METRO.fares().as_fares("metro")
@@ -53,10 +57,12 @@ def metro_premium_columns(carrier: Totals) -> dict[str, Column]:
 
 
 def with_market_totals(rows: DataFrame) -> DataFrame:
+    """Add ``IN_MARKET``."""
     return rows.withColumns(IN_MARKET.sums(Window.partitionBy(*MARKET)))
 
 
 def with_metro_totals(rows: DataFrame) -> DataFrame:
+    """Add ``IN_METRO``."""
     return rows.withColumns(IN_METRO.sums(Window.partitionBy(*METRO_PAIR)))
 
 

@@ -1,13 +1,14 @@
 """Exact weighted quantiles per group, without ever sorting a group.
 
-The first pass counts each group into logarithmic bins and finds the bin in which each quantile falls. The
-second pass reads only the rows of those bins and orders their distinct values. Both passes aggregate on the
-map side, so a group with billions of rows reaches a task as a few hundred bins and one narrow slice.
+The first pass counts each group into logarithmic bins and finds the bin in which each quantile falls. Where
+that bin holds a single value, as in most thin groups, it is the answer. The second pass keeps only the rows of
+the remaining bins and orders their distinct values. Both passes aggregate on the map side, so a group with
+billions of rows reaches a task as a few hundred bins and one narrow slice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions.arithmetic import exact_sum, share
 from farelens.operators.lookup import lookup
+from farelens.storage import materialize
 
 # Values in one bin lie within about 6% of each other.
 BINS_PER_E_FOLD = 16
@@ -35,32 +37,40 @@ def exact_quantiles(
     the group's sum of each SQL expression in ``sums``, which saves callers another pass over the rows.
     """
     totals = {"total_weight": weight, **(sums or {})}
-    group = Window.partitionBy(*keys)
     binned = rows.withColumn("bin", F.expr(f"floor(sign({value}) * log1p(abs({value})) * {BINS_PER_E_FOLD})"))
-
-    starts_at, ends_at = share("below", "total_weight"), share("below + in_bin", "total_weight")
-    targets = (
-        binned.groupBy(*keys, "bin")
-        .agg(*(exact_sum(amount).alias(name) for name, amount in totals.items()))
-        .withColumn("in_bin", F.col("total_weight"))
-        .select(
-            *keys,
-            "bin",
-            "in_bin",
-            exact_sum("in_bin", group.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)).alias("below"),
-            *(exact_sum(name, group).alias(name) for name in totals),
-        )
-        .where(reduce(or_, ((starts_at < level) & (ends_at >= level) for level in levels.values())))
-        .drop("in_bin")
+    bin_key = [*keys, "bin"]
+    histogram = binned.groupBy(*bin_key).agg(
+        F.expr(f"if(min({value}) = max({value}), min({value}), NULL) AS only_value"),
+        *(exact_sum(amount).alias(name) for name, amount in totals.items()),
     )
-
-    in_order = Window.partitionBy(*keys, "bin").orderBy(value)
-    reached = share("below + so_far", "total_weight")
-    return (
-        lookup(binned, targets, [*keys, "bin"])
-        .groupBy(*keys, "bin", "below", *totals, value)
+    targets = materialize(_bins_with_a_quantile(histogram, keys, list(totals), levels.values()))
+    ordered_values = (
+        lookup(binned, targets.where("only_value IS NULL").select(*bin_key), bin_key)
+        .groupBy(*bin_key, value)
         .agg(exact_sum(weight).alias("at_value"))
-        .withColumn("so_far", exact_sum("at_value", in_order))
+        .withColumn("so_far", exact_sum("at_value", Window.partitionBy(*bin_key).orderBy(value)))
+    )
+    reached = share("below + coalesce(so_far, in_bin)", "total_weight")
+    candidate = F.coalesce("only_value", value)
+    return (
+        targets.join(ordered_values, bin_key, "left")
         .groupBy(*keys, *totals)
-        .agg(*(F.min(F.when(reached >= level, F.col(value))).alias(name) for name, level in levels.items()))
+        .agg(*(F.min(F.when(reached >= level, candidate)).alias(name) for name, level in levels.items()))
     )
+
+
+def _bins_with_a_quantile(
+    histogram: DataFrame, keys: Sequence[str], totals: Sequence[str], levels: Iterable[float]
+) -> DataFrame:
+    """Each with the weight ``in_bin``, the weight ``below`` it, and the totals of its whole group."""
+    group = Window.partitionBy(*keys)
+    lower_bins = group.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    starts_at, ends_at = share("below", "total_weight"), share("below + in_bin", "total_weight")
+    return histogram.select(
+        *keys,
+        "bin",
+        "only_value",
+        F.col("total_weight").alias("in_bin"),
+        exact_sum("total_weight", lower_bins).alias("below"),
+        *(exact_sum(name, group).alias(name) for name in totals),
+    ).where(reduce(or_, ((starts_at < level) & (ends_at >= level) for level in levels)))

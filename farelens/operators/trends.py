@@ -11,18 +11,26 @@ from farelens.functions.arithmetic import aliased, exact_sum, per_day, plain_sum
 from farelens.functions.calendar import QUARTERS_PER_YEAR, year_and_quarter
 from farelens.functions.totals import OWN
 from farelens.keys import MARKET, METRO_PAIR
-from farelens.operators.facts import totals_by, with_daily_rates
+from farelens.operators.facts import periods_in, totals_by, with_daily_rates
 from farelens.settings import SERVICE_FLOOR
 from farelens.storage import materialize
 
 
 def year_over_year_markets(quarterly: DataFrame) -> DataFrame:
-    """Per period and market: traffic and fare against the same quarter a year earlier."""
-    markets = totals_by(quarterly, "period", *MARKET, "days").select(
-        "period", *MARKET, OWN.pax_day().alias("pax_day"), OWN.fares().total.alias("total_fare_pax")
+    """Per period and market: traffic and fare against the same quarter a year earlier.
+
+    Only periods are compared that both have facts: a missing delivery is not a vanished market.
+    """
+    figures = {"pax_day": OWN.pax_day(), "total_fare_pax": OWN.fares().total}
+    markets = materialize(totals_by(quarterly, "period", *MARKET, "days").select("period", *MARKET, *aliased(figures)))
+    a_year_before = markets.selectExpr(
+        f"period + {QUARTERS_PER_YEAR} AS period", *MARKET, *(f"{name} AS prior_{name}" for name in figures)
     )
+    periods = periods_in(markets)
+    comparable = F.col("period").isin([period for period in periods if period - QUARTERS_PER_YEAR in periods])
     return (
-        _beside_earlier(markets, MARKET, QUARTERS_PER_YEAR)
+        markets.where(comparable)
+        .join(a_year_before.where(comparable), ["period", *MARKET], "full")
         .fillna(0.0, ["pax_day", "prior_pax_day"])
         .select(
             *year_and_quarter("period"),
@@ -71,32 +79,34 @@ def trailing_year_shares(quarterly: DataFrame, sources: DataFrame) -> DataFrame:
 def route_entries_exits(quarterly: DataFrame, service_floor: float = SERVICE_FLOOR) -> DataFrame:
     """Carriers that serve a market in one quarter and sell no ticket there in the next, or the reverse.
 
-    The figures describe the quarter in which the carrier was present.
+    The figures describe the quarter in which the carrier was present. A quarter without any facts is a missing
+    delivery, and shows neither entries nor exits.
     """
-    routes = (
-        totals_by(quarterly.repartition("period", *MARKET), "period", *MARKET, "carrier", "days")
-        .withColumn("market_total", exact_sum("passengers", Window.partitionBy("period", *MARKET)))
+    sums = totals_by(quarterly, "period", *MARKET, "carrier", "days")
+    routes = materialize(sums.select("period", *MARKET, "carrier", "days", "passengers", "revenue"))
+    periods, period = periods_in(routes), F.col("period")
+    history = Window.partitionBy(*MARKET, "carrier").orderBy("period")
+    absences = {
+        name: (period + step).isin(periods) & ~F.lead(period, step).over(history).eqNullSafe(period + step)
+        for name, step in (("absent_before", -1), ("absent_after", 1))
+    }
+    return (
+        routes.repartition(*MARKET)
+        .withColumns(absences | {"market_total": exact_sum("passengers", Window.partitionBy(*MARKET, "period"))})
+        .where(OWN.pax_day() >= service_floor)
+        .withColumn("change_kind", F.explode(F.lit(["entry", "exit"])))
+        .where("if(change_kind = 'entry', absent_before, absent_after)")
+        .withColumn("period", F.expr("if(change_kind = 'entry', period, period + 1)"))
         .select(
-            "period",
+            *year_and_quarter("period"),
             *MARKET,
             "carrier",
+            "change_kind",
             OWN.pax_day().alias("pax_day"),
             OWN.fares().base.alias("fare_pax"),
             share("passengers", "market_total").alias("market_share"),
         )
     )
-    return (
-        _beside_earlier(routes, (*MARKET, "carrier"), 1)
-        .where("pax_day IS NULL OR prior_pax_day IS NULL")
-        .select(
-            *year_and_quarter("period"),
-            *MARKET,
-            "carrier",
-            F.expr("if(pax_day IS NULL, 'exit', 'entry') AS change_kind"),
-            *(F.coalesce(name, f"prior_{name}").alias(name) for name in ("pax_day", "fare_pax", "market_share")),
-        )
-        .where(F.col("pax_day") >= service_floor)
-    )
 
 
 def ulcc_entry_effect(quarterly: DataFrame, service_floor: float = SERVICE_FLOOR) -> DataFrame:
@@ -179,19 +189,3 @@ def _with_previous_quarter(rows: DataFrame, keys: Sequence[str], *names: str) ->
     history = Window.partitionBy(*keys).orderBy("period")
     adjacent = F.lag("period").over(history) == F.col("period") - 1
     return rows.withColumns({f"prior_{name}": F.when(adjacent, F.lag(name).over(history)) for name in names})
-
-
-def _beside_earlier(rows: DataFrame, keys: Sequence[str], quarters: int) -> DataFrame:
-    """Pair each period's rows with those some quarters earlier, keeping keys that occur on either side.
-
-    Only periods are compared that both have rows: a missing delivery is not a vanished route.
-    """
-    rows = materialize(rows)
-    figures = [name for name in rows.columns if name not in ("period", *keys)]
-    earlier = rows.selectExpr(
-        f"period + {quarters} AS period", *keys, *(f"{name} AS prior_{name}" for name in figures)
-    )
-    comparable = rows.select("period").distinct().join(earlier.select("period").distinct(), "period")
-    comparable = materialize(comparable)
-    now, before = (side.join(comparable, "period", "left_semi") for side in (rows, earlier))
-    return now.join(before, ["period", *keys], "full")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from farelens.functions.arithmetic import SAMPLE_FACTOR, exact_sum, hundredths, per_day, plain_sum
 from farelens.keys import MARKET
-from farelens.storage import materialize
 
 # Half the width of a 95% interval in standard errors, times the correction for a finite population.
 MARGIN_FACTOR = 1.96 * math.sqrt(1 - 1 / SAMPLE_FACTOR)
@@ -71,14 +70,12 @@ def yield_confidence_intervals(
     neither on row order nor on partitioning, and a retried task repeats them.
     """
     group = ("origin", "carrier")
-    points = materialize(
-        usable.where("passengers > 0 AND miles > 0 AND market_fare IS NOT NULL")
-        .groupBy(*group, "market_fare", F.expr("passengers * miles AS pax_miles"))
-        .agg(F.count("*").alias("copies"))
-    )
-    observed = points.groupBy(*group).agg(
-        F.sum("copies").alias("record_count"),
-        (exact_sum("market_fare * copies") / exact_sum("pax_miles * copies")).alias("base_yield"),
+    flown = usable.where("passengers > 0 AND miles > 0 AND market_fare IS NOT NULL")
+    flown = flown.withColumn("pax_miles", F.expr("passengers * miles"))
+    points = flown.groupBy(*group, "market_fare", "pax_miles").agg(F.count("*").alias("copies"))
+    observed = flown.groupBy(*group).agg(
+        F.count("*").alias("record_count"),
+        F.try_divide(exact_sum("market_fare"), exact_sum("pax_miles")).alias("base_yield"),
         F.expr("min(market_fare / pax_miles) AS lowest"),
         F.expr("max(market_fare / pax_miles) AS highest"),
     )

@@ -16,7 +16,11 @@ served AS (
 
 
 def market_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    """How concentrated each metro pair is, and who leads it."""
+    """How concentrated each metro pair is, and who leads it.
+
+    Few competitors usually explain high fares. ``hhi`` is 10000 for a monopoly and 10000 / n for n equal carriers.
+    Only carriers with passengers count.
+    """
     return competition.market_concentration(read_facts(spark, folder))
 
 
@@ -32,7 +36,11 @@ FROM carriers GROUP BY ALL"""
 
 
 def carrier_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """One line per carrier: network size, traffic share, reliance on fees and distance-neutral yield."""
+    """One line per carrier: network size, traffic share, reliance on fees and distance-neutral yield.
+
+    A ``yield_index`` above 1 means that the carrier earns more than others would on the same mix of distances.
+    ``base_revenue_share`` is the part of its revenue that comes from fares rather than fees.
+    """
     return competition.carrier_scorecard(read_facts(spark, folder))
 
 
@@ -47,7 +55,11 @@ FROM facts JOIN {PER_BUCKET} band USING (distance_bucket) GROUP BY carrier"""
 
 
 def hub_premiums(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each airport's leading carrier earns more there than elsewhere, distance for distance."""
+    """Whether each airport's leading carrier earns more there than elsewhere, distance for distance.
+
+    A ``hub_premium`` well above 1 together with a large ``leader_share`` marks a fortress hub. It is null for a
+    leader that flies from nowhere else.
+    """
     return competition.hub_premiums(read_facts(spark, folder))
 
 
@@ -73,7 +85,11 @@ FROM hubs"""
 
 
 def carrier_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each carrier's traffic meets each rival, and who charges more where they meet."""
+    """How much of each carrier's traffic meets each rival, and who charges more where they meet.
+
+    Carriers meet in a metro pair where each has a passenger a day. ``exposure`` shows whose price moves matter to
+    the carrier; a ``fare_ratio`` above 1 means that its passengers would pay less with the rival.
+    """
     return competition.carrier_overlap(read_facts(spark, folder))
 
 
@@ -86,7 +102,10 @@ WHERE own.carrier <> other.carrier GROUP BY 1, 2"""
 
 
 def ulcc_yield_gap(spark: SparkSession, folder: str) -> DataFrame:
-    """Per distance band, other carriers' yields where ultra-low-cost carriers compete and where they do not."""
+    """Per distance band, other carriers' yields where ultra-low-cost carriers compete and where they do not.
+
+    A metro pair is contested once they hold 1% of it. A ``yield_ratio`` under 1 is the pressure that they exert.
+    """
     return competition.ulcc_yield_gap(read_facts(spark, folder))
 
 
@@ -104,7 +123,10 @@ WHERE NOT ulcc GROUP BY 1"""
 
 
 def metro_airport_split(spark: SparkSession, folder: str) -> DataFrame:
-    """In metros with several airports, how traffic divides and which airport is cheaper to the same places."""
+    """In metros with several airports, how traffic divides and which airport is cheaper to the same places.
+
+    ``fare_index`` holds the destinations equal, so an airport does not look cheap merely for flying short routes.
+    """
     return competition.metro_airport_split(read_facts(spark, folder))
 
 
@@ -119,7 +141,10 @@ GROUP BY 1, 2"""
 
 
 def top_destinations(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten largest destinations of every origin metro."""
+    """The ten largest destinations of every origin metro.
+
+    ``cumulative_share`` shows how much of the metro's traffic depends on them. Trips within a metro are left out.
+    """
     return competition.top_destinations(read_facts(spark, folder))
 
 
@@ -133,7 +158,11 @@ QUALIFY traffic_rank <= 10"""
 
 
 def route_opportunities(spark: SparkSession, folder: str) -> DataFrame:
-    """For each carrier, the twenty largest metro pairs that it could serve from metros where it already is."""
+    """For each carrier, the twenty largest metro pairs that it could serve from metros where it already is.
+
+    These are the routes that it could open without a new station. Only pairs with ten passengers a day qualify, and
+    ``rival_count`` says how crowded they are.
+    """
     return competition.route_opportunities(read_facts(spark, folder))
 
 
@@ -155,7 +184,10 @@ QUALIFY opportunity_rank <= 20"""
 
 
 def cheapest_carrier_after_fees(spark: SparkSession, folder: str) -> DataFrame:
-    """Per market, whether the carrier with the lowest fare is still the cheapest once fees are added."""
+    """Per market, whether the carrier with the lowest fare is still the cheapest once fees are added.
+
+    Reported fares flatter carriers that charge for extras. A carrier is compared once it has a passenger a day.
+    """
     return competition.cheapest_carrier_after_fees(read_facts(spark, folder))
 
 

@@ -13,7 +13,10 @@ PER_BUCKET = f"(SELECT distance_bucket, {GROUP_RATIOS} FROM facts GROUP BY 1)"
 
 
 def bucket_yields(spark: SparkSession, folder: str, size: float = BUCKET_SIZE) -> DataFrame:
-    """The benchmark yields of each distance band."""
+    """The benchmark yields of each distance band.
+
+    Yield falls steeply with distance, so only trips of similar length can be compared.
+    """
     return distance.bucket_yields(read_facts(spark, folder), size)
 
 

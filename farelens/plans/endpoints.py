@@ -58,7 +58,10 @@ ENDPOINT_PREMIUMS_SQL = WITH_FACTS + _SELECT_PREMIUMS
 
 
 def endpoint_ex_ulcc(spark: SparkSession, folder: str) -> DataFrame:
-    """Endpoint benchmarks, shares and premiums with the ultra-low-cost carriers left out of the comparison."""
+    """Endpoint benchmarks, shares and premiums with the ultra-low-cost carriers left out of the comparison.
+
+    Their low fares make every other carrier at the airport look dear. Their own rows stay, filled with 0.
+    """
     return endpoints.endpoint_ex_ulcc(read_facts(spark, folder))
 
 

@@ -15,7 +15,10 @@ def scan_tickets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_ticket_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per raw file, before a run: missing columns, tickets, unreadable lines and records of other quarters."""
+    """Per raw file, before a run: missing columns, tickets, unreadable lines and records of other quarters.
+
+    A rejected or misdated file changes every daily rate, so it is cheaper to find it here than in the report.
+    """
     return _parsed(spark, folder).file_checks()
 
 

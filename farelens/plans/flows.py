@@ -60,7 +60,10 @@ FROM pairs GROUP BY ALL HAVING bool_or(flagged)"""
 
 
 def flow_summary(spark: SparkSession, folder: str, limits: FlowLimits = FlowLimits()) -> DataFrame:
-    """Per source: how many of its routes have suspiciously uneven directions."""
+    """Per source: how many of its routes have suspiciously uneven directions.
+
+    Most travellers come back, so a file with many such routes has probably lost records. No ticket is dropped.
+    """
     return flows.flow_summary(read_tickets(spark, folder), limits)
 
 

@@ -21,7 +21,11 @@ airports AS MATERIALIZED (
 
 
 def airport_centrality(spark: SparkSession, folder: str) -> DataFrame:
-    """Each airport's weight in the whole passenger network, beyond its own traffic."""
+    """Each airport's weight in the whole passenger network, beyond its own traffic.
+
+    It is the share of time that a traveller who follows the passenger flows at random would spend there (PageRank),
+    so the scores add up to 1.
+    """
     return network.airport_centrality(route_sums(read_tickets(spark, folder)))
 
 
@@ -39,7 +43,11 @@ SELECT airport, out_links, in_links, centrality FROM ranks JOIN airports USING (
 
 
 def balance_airport_flows(spark: SparkSession, folder: str) -> DataFrame:
-    """Market traffic corrected so that each airport's departures and arrivals come to agree."""
+    """Market traffic corrected so that each airport's departures and arrivals come to agree.
+
+    Over time as many people leave an airport as reach it, so a gap is sampling noise or lost records.
+    ``adjustment`` shows which markets had to move most.
+    """
     return network.balance_airport_flows(route_sums(read_tickets(spark, folder)))
 
 
@@ -54,7 +62,11 @@ SELECT * EXCLUDE (step), balanced_pax_day / pax_day AS adjustment FROM fitted WH
 
 
 def cheapest_routings(spark: SparkSession, folder: str) -> DataFrame:
-    """From each carrier's main airport, the cheapest chain of its own routes to every airport in reach."""
+    """From each carrier's main airport, the cheapest chain of its own routes to every airport in reach.
+
+    It shows how far and at what price a carrier's network carries its home passengers. A route is usable from one
+    passenger a day, at its average fare with fees.
+    """
     return network.cheapest_routings(read_facts(spark, folder))
 
 
@@ -76,7 +88,10 @@ FROM chains GROUP BY ALL"""
 
 
 def split_ticket_savings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each market's fare against the cheapest pair of trips through a third airport."""
+    """Each market's fare against the cheapest pair of trips through a third airport.
+
+    A ``fare_ratio`` under 1 marks a route priced above what two separate tickets cost.
+    """
     return network.split_ticket_savings(read_facts(spark, folder))
 
 

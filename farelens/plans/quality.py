@@ -11,7 +11,11 @@ from farelens.storage import scratch_path
 
 
 def source_periods(spark: SparkSession, folder: str) -> DataFrame:
-    """Which quarter and how many days each file contributes, and the analysis length that results."""
+    """Which quarter and how many days each file contributes, and the analysis length that results.
+
+    A file's first line decides its quarter, so a large ``off_period_count`` warns that it was misjudged. Expected
+    files that never came have no records and no days.
+    """
     return quality.source_coverage(read_tickets(spark, folder), read_table(spark, folder, "ticket_sources"))
 
 
@@ -64,7 +68,11 @@ FROM mileages GROUP BY 1, 2 HAVING mileage_count > 1 OR min_miles <= 0"""
 
 
 def repeated_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Per file, how much traffic comes from lines loaded twice and from identical records."""
+    """Per file, how much traffic comes from lines loaded twice and from identical records.
+
+    The report counts every row. A repeated line is a loading fault, while identical records on different lines can
+    be real parties that paid the same.
+    """
     return quality.repeated_records(read_tickets(spark, folder))
 
 
@@ -82,7 +90,11 @@ FROM numbered GROUP BY 1"""
 
 
 def reissue_differences(spark: SparkSession, folder: str) -> DataFrame:
-    """The records that a corrected delivery of a quarter adds and removes."""
+    """The records that a corrected delivery of a quarter adds and removes.
+
+    Each delivery is compared with the one received before it for the same quarter, to see what a correction touched
+    before it replaces anything.
+    """
     return quality.reissue_differences(read_tickets(spark, folder), read_table(spark, folder, "ticket_sources"))
 
 

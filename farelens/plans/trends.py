@@ -12,7 +12,10 @@ from farelens.storage import materialize
 
 
 def year_over_year_markets(spark: SparkSession, folder: str) -> DataFrame:
-    """The growth of traffic and fares in each market against the same quarter a year earlier."""
+    """The growth of traffic and fares in each market against the same quarter a year earlier.
+
+    Comparing like quarters removes the seasons. A new market has no ``pax_ratio``, and a vanished one has 0.
+    """
     return trends.year_over_year_markets(read_quarterly(spark, folder))
 
 
@@ -30,7 +33,10 @@ GROUP BY 1, 2, 3, 4"""
 
 
 def trailing_year_shares(spark: SparkSession, folder: str) -> DataFrame:
-    """Each carrier's share and yield per origin metro over the latest four quarters, as of every quarter."""
+    """Each carrier's share and yield per origin metro over the latest four quarters, as of every quarter.
+
+    Four quarters cancel the seasons. ``window_days`` shows where a window is short, or holds a quarter twice.
+    """
     tickets = read_tickets(spark, folder)
     sources = materialize(dated_sources(tickets))
     quarterly = quarterly_facts(tickets, read_standing_settings(spark, folder), sources)
@@ -52,7 +58,11 @@ FROM windows w JOIN quarterly q ON w.period - q.period BETWEEN 0 AND 3 GROUP BY
 
 
 def route_entries_exits(spark: SparkSession, folder: str) -> DataFrame:
-    """Carriers entering and leaving markets from one quarter to the next."""
+    """Carriers entering and leaving markets from one quarter to the next.
+
+    A change needs a passenger a day on one side and no ticket at all on the other, so a thin route that flickers in
+    and out of the sample does not count.
+    """
     return trends.route_entries_exits(read_quarterly(spark, folder))
 
 
@@ -73,7 +83,11 @@ WHERE absent_in IN (SELECT period FROM routes)
 
 
 def ulcc_entry_effect(spark: SparkSession, folder: str) -> DataFrame:
-    """How other carriers' fares move when ultra-low-cost carriers enter, against pairs without them."""
+    """How other carriers' fares move when ultra-low-cost carriers enter, against pairs without them.
+
+    The untouched pairs show what seasons and inflation did anyway. A ``relative_effect`` of 0.9 means that the
+    entry took 10% off.
+    """
     return trends.ulcc_entry_effect(read_quarterly(spark, folder))
 
 
@@ -97,7 +111,11 @@ WHERE ulcc_serves"""
 
 
 def fare_change_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    """Each carrier's quarterly change in average fare, split into prices and route mix."""
+    """Each carrier's quarterly change in average fare, split into prices and route mix.
+
+    An average fare also rises when a carrier merely flies longer routes. ``price_index`` is the real change on the
+    routes that it kept; times ``mix_index`` it gives ``fare_ratio``.
+    """
     return trends.fare_change_breakdown(read_quarterly(spark, folder))
 
 
@@ -118,7 +136,11 @@ JOIN periods USING (period) LEFT JOIN matched USING (period, carrier)"""
 
 
 def traffic_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated passengers and revenue with all subtotals by year, origin metro and carrier."""
+    """Estimated passengers and revenue with all subtotals by year, origin metro and carrier.
+
+    A dashboard can pick any level without adding up, which distinct markets would not allow. A null stands for all
+    values. Tickets count in the year of travel, whichever file brought them.
+    """
     return rollup.traffic_rollup(read_tickets(spark, folder), read_standing_settings(spark, folder))
 
 

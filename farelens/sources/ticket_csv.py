@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farelens.functions.csv_fields import bare_line, has_open_quote, split_fields, unquote
 from farelens.keys import PERIOD, RECORD
 from farelens.operators.lookup import lookup
-from farelens.sources.tables import RECORD_SCHEMA
+from farelens.sources.tables import RECORD_SCHEMA, nan_as_null
 from farelens.sources.text_files import read_lines
 
 log = logging.getLogger(__name__)
@@ -121,26 +121,27 @@ def load_ticket_files(spark: SparkSession, files: Mapping[int, str], output: str
 
 def parse_lines(lines: DataFrame) -> ParsedFiles:
     """Parse a table of ``file_id``, ``line_no`` and ``line_text``, each file by its own header."""
-    text = F.col("text")
-    is_header = F.col("line_no") == F.col("header_line")
-    cells = (
+    is_header, is_ticket = F.expr("line_no = header_line"), F.expr("kind = 'ticket'")
+    kind = F.when(is_header, "header").when(F.col("fault").isNull(), "ticket").otherwise("bad")
+    return ParsedFiles(
         lookup(lines.withColumn("text", bare_line(F.col("line_text"))), _layouts(lines), ["file_id"])
-        .where(is_header | (F.col("missing_columns").isNull() & (text != "")))
-        .withColumn("fields", split_fields(text))
-        # As the output of a generator the cells are cut once, and not again for every filter pushed down.
-        .withColumn("cells", F.explode(F.array(F.transform("places", lambda place: unquote(F.get("fields", place))))))
-        .withColumns({name: _cell(number, kind) for number, (_, name, kind) in enumerate(NEEDED_HEADERS)})
+        .where(is_header | F.expr("missing_columns IS NULL AND text <> ''"))
+        .withColumn("fields", split_fields(F.col("text")))
+        .withColumn("cells", F.transform("places", lambda place: unquote(F.get("fields", place))))
         .withColumn("fault", F.when(is_header, F.col("missing_columns")).otherwise(_line_fault()))
-    )
-    is_ticket = ~is_header & F.col("fault").isNull()
-    return ParsedFiles(
-        cells.select(
+        # Spark pushes no filter below a generator, where a filter on the kind would parse the line again.
+        .withColumn("kind", F.explode(F.array(kind)))
+        .select(
             *lines.drop("line_text").columns,
-            *(F.when(is_ticket, F.col(name).try_cast(kind)).alias(name) for _, name, kind in NEEDED_HEADERS),
+            *(
+                F.when(is_ticket, F.expr(f"try_cast(nullif(cells[{place}], '') AS {data_type})")).alias(name)
+                for place, (_, name, data_type) in enumerate(NEEDED_HEADERS)
+            ),
             "fault",
             F.when(~is_ticket, F.col("line_text")).alias("line_text"),
-            F.when(is_header, "header").when(is_ticket, "ticket").otherwise("bad").alias("kind"),
+            "kind",
         )
+        .transform(nan_as_null)
     )
 
 
@@ -169,21 +170,15 @@ def _layouts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _cell(number: int, kind: str) -> Column:
-    """The text of one of the needed cells, or null if it stands for a missing value."""
-    cell = F.col("cells")[number]
-    return F.when(~cell.isin(*MISSING_NUMBERS) if kind in NUMBER_FORMATS else cell != "", cell)
-
-
 def _line_fault() -> Column:
     """Why a data line cannot be read, or null if it can."""
     fault = F.when(has_open_quote(F.col("text")), "unbalanced quotes")
-    fault = fault.when(F.size("fields") > F.col("width"), "more fields than the header")
-    for header, name, kind in NEEDED_HEADERS:
-        if kind in NUMBER_FORMATS:
-            cell = F.col(name)
-            readable = cell.rlike(NUMBER_FORMATS[kind])
-            if kind == "int":
-                readable &= cell.try_cast(kind).isNotNull()
-            fault = fault.when(cell.isNotNull() & ~readable, f"{header} is not a valid number")
+    fault = fault.when(F.expr("size(fields) > width"), "more fields than the header")
+    for place, (header, _, data_type) in enumerate(NEEDED_HEADERS):
+        if data_type in NUMBER_FORMATS:
+            cell = F.expr(f"cells[{place}]")
+            readable = cell.rlike(NUMBER_FORMATS[data_type])
+            if data_type == "int":
+                readable &= cell.try_cast(data_type).isNotNull()
+            fault = fault.when(~(readable | cell.isin(*MISSING_NUMBERS)), f"{header} is not a valid number")
     return fault
