@@ -77,15 +77,17 @@ def endpoint_all_roles(spark: SparkSession, folder: str) -> DataFrame:
     return endpoints.endpoint_all_roles(read_facts(spark, folder))
 
 
+# Outer joins keep their order. As inner joins, DuckDB may join the roles with each other by carrier alone.
 _JOIN_ROLE = r"""
-JOIN (SELECT endpoint AS {role}, carrier,
-             COLUMNS('^(|carrier_)endpoint(_.*(?:day|pax|yield|share|premium))$') AS '\1{role}\2'
-      FROM metrics WHERE endpoint_role = '{role}') at_{role} USING ({role}, carrier)"""
+LEFT JOIN (
+    SELECT endpoint AS {role}, carrier,
+           COLUMNS('^(|carrier_)endpoint(_.*(?:day|pax|yield|share|premium))$') AS '\1{role}\2'
+    FROM metrics WHERE endpoint_role = '{role}') at_{role} USING ({role}, carrier)"""
 SELECT_ENDPOINT_ALL_ROLES = f"""
 SELECT * EXCLUDE (origin_metro, dest_metro) FROM (
     WITH metrics AS (
-        FROM ({_SELECT_CARRIER_METRICS}) NATURAL JOIN ({_SELECT_TOTALS})
-        NATURAL JOIN ({_SELECT_PREMIUMS}) NATURAL JOIN ({_SELECT_EX_ULCC}))
+        FROM ({_SELECT_CARRIER_METRICS}) NATURAL LEFT JOIN ({_SELECT_TOTALS})
+        NATURAL LEFT JOIN ({_SELECT_PREMIUMS}) NATURAL LEFT JOIN ({_SELECT_EX_ULCC}))
     FROM (SELECT origin, dest, carrier, miles, origin_metro, dest_metro FROM facts)
     {"".join(_JOIN_ROLE.format(role=role) for role in endpoints.ROLES)})"""
 ENDPOINT_ALL_ROLES_SQL = WITH_FACTS + SELECT_ENDPOINT_ALL_ROLES

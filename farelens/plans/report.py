@@ -90,18 +90,18 @@ _SELECT_ENRICHED = f"""
 SELECT * EXCLUDE (adj_pax_miles_day)
 FROM (SELECT origin, dest, carrier, miles, origin_metro, dest_metro, p AS carrier_pax_day, a AS carrier_adj_pax_day
       FROM facts JOIN ({_SELECT_REPORT_FILTER}) USING (origin, dest, carrier, miles) WHERE kept)
-NATURAL JOIN ({markets.SELECT_CARRIER_FARES})
-NATURAL JOIN ({markets.SELECT_MARKET_METRICS})
-NATURAL JOIN ({markets.SELECT_MARKET_PREMIUMS})
-NATURAL JOIN ({markets.SELECT_CARRIER_METRO_METRICS})
-NATURAL JOIN ({markets.SELECT_METRO_METRICS})
-NATURAL JOIN ({markets.SELECT_METRO_PREMIUMS})
-NATURAL JOIN ({SELECT_ENDPOINT_ALL_ROLES})
-NATURAL JOIN ({distance.SELECT_DISTANCE_PREMIUMS})
-NATURAL JOIN ({distance.SELECT_METRO_DISTANCE_PREMIUMS})
-NATURAL JOIN ({distance.SELECT_ORIGIN_DISTANCE_PREMIUM})
-NATURAL JOIN ({distance.SELECT_ORIGIN_AVERAGE_PREMIUM})
-NATURAL JOIN ({distance.SELECT_YIELD_MILES})"""
+NATURAL LEFT JOIN ({markets.SELECT_CARRIER_FARES})
+NATURAL LEFT JOIN ({markets.SELECT_MARKET_METRICS})
+NATURAL LEFT JOIN ({markets.SELECT_MARKET_PREMIUMS})
+NATURAL LEFT JOIN ({markets.SELECT_CARRIER_METRO_METRICS})
+NATURAL LEFT JOIN ({markets.SELECT_METRO_METRICS})
+NATURAL LEFT JOIN ({markets.SELECT_METRO_PREMIUMS})
+NATURAL LEFT JOIN ({SELECT_ENDPOINT_ALL_ROLES})
+NATURAL LEFT JOIN ({distance.SELECT_DISTANCE_PREMIUMS})
+NATURAL LEFT JOIN ({distance.SELECT_METRO_DISTANCE_PREMIUMS})
+NATURAL LEFT JOIN ({distance.SELECT_ORIGIN_DISTANCE_PREMIUM})
+NATURAL LEFT JOIN ({distance.SELECT_ORIGIN_AVERAGE_PREMIUM})
+NATURAL LEFT JOIN ({distance.SELECT_YIELD_MILES})"""
 ENRICH_SQL = WITH_FACTS + _SELECT_ENRICHED
 
 

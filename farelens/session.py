@@ -14,6 +14,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The report alone generates more classes than the default of 100, and would compile many of them twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column doubles the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
