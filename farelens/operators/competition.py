@@ -94,7 +94,7 @@ def hub_premiums(facts: DataFrame, bucket_size: float = BUCKET_SIZE) -> DataFram
     Both sides are revenue over the revenue expected from their distance bands.
     """
     bands = materialize(totals_by(with_distance_bucket(facts, bucket_size), *ORIGIN_BAND, "days"))
-    stations = (
+    stations = materialize(
         with_bucket_totals(bands, bands)
         .withColumn("expected", F.col("pax_miles") * IN_BUCKET.yields().total)
         .groupBy("origin", "carrier", "days")

@@ -119,10 +119,13 @@ def split_ticket_savings(facts: DataFrame, service_floor: float = SERVICE_FLOOR)
     markets = legs.select(*MARKET)
     for end in MARKET:
         markets = markets.join(legs.groupBy(end).agg(F.count("*").alias(f"{end}_legs")), end)
-    from_origin = markets.where("origin_legs <= dest_legs").join(first, "origin").join(second, ["via_airport", "dest"])
-    from_dest = markets.where("origin_legs > dest_legs").join(second, "dest").join(first, ["origin", "via_airport"])
+    # A fixed number of tasks, since Spark would size them by the few markets and not by their many candidates.
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    from_origin = markets.where("origin_legs <= dest_legs").repartition(tasks, "origin").join(first, "origin")
+    from_dest = markets.where("origin_legs > dest_legs").repartition(tasks, "dest").join(second, "dest")
     splits = (
-        from_origin.unionByName(from_dest)
+        from_origin.join(second, ["via_airport", "dest"])
+        .unionByName(from_dest.join(first, ["origin", "via_airport"]))
         .groupBy(*MARKET)
         .agg(
             F.count("*").alias("via_count"),

@@ -1,26 +1,28 @@
 """Exact weighted quantiles per group, without ever sorting a group.
 
-The first pass counts each group into logarithmic bins and finds the bin in which each quantile falls. Where
-that bin holds a single value, as in most thin groups, it is the answer. The second pass keeps only the rows of
-the remaining bins and orders their distinct values. Both passes aggregate on the map side, so a group with
-billions of rows reaches a task as a few hundred bins and one narrow slice.
+The first pass counts each group into logarithmic slices and keeps those in which a quantile falls. Where such
+a slice holds a single value, as in most thin groups, that is the answer. A slice with too many rows for one
+task is counted into finer ones, as often as it takes. The last pass orders only the values in what remains.
+Every pass aggregates on the map side.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.functions.arithmetic import exact_sum, share
+from farelens.functions.arithmetic import exact_add, exact_sum, share
 from farelens.operators.lookup import lookup
 from farelens.storage import materialize
 
-# Values in one bin lie within about 6% of each other.
+# The values in one of the first slices lie within about 6% of each other.
 BINS_PER_E_FOLD = 16
+PARTS_PER_SPLIT = 4096
+MAX_SLICE_ROWS = 1_000_000
 
 
 def exact_quantiles(
@@ -30,47 +32,64 @@ def exact_quantiles(
     levels: Mapping[str, float],
     weight: str = "1",
     sums: Mapping[str, str] | None = None,
+    max_slice_rows: int = MAX_SLICE_ROWS,
 ) -> DataFrame:
     """Per group: for each of ``levels``, the smallest value at which the running weight reaches that share.
 
-    Keys and values must not be null and weights must be positive. The result also has ``total_weight``, and
-    the group's sum of each SQL expression in ``sums``, which saves callers another pass over the rows.
+    Keys and values must not be null and weights must be positive. The result also has ``row_count``,
+    ``total_weight`` and the sum of each SQL expression in ``sums``, which saves callers another pass.
     """
-    totals = {"total_weight": weight, **(sums or {})}
     binned = rows.withColumn("bin", F.expr(f"floor(sign({value}) * log1p(abs({value})) * {BINS_PER_E_FOLD})"))
     bin_key = [*keys, "bin"]
-    histogram = binned.groupBy(*bin_key).agg(
-        F.expr(f"if(min({value}) = max({value}), min({value}), NULL) AS only_value"),
-        *(exact_sum(amount).alias(name) for name, amount in totals.items()),
-    )
-    targets = materialize(_bins_with_a_quantile(histogram, keys, list(totals), levels.values()))
-    ordered_values = (
-        lookup(binned, targets.where("only_value IS NULL").select(*bin_key), bin_key)
-        .groupBy(*bin_key, value)
+    extent = [
+        F.min(value).alias("lowest"),
+        F.max(value).alias("highest"),
+        F.count("*").alias("slice_rows"),
+        exact_sum(weight).alias("slice_weight"),
+    ]
+
+    def rows_in(some_slices: DataFrame) -> DataFrame:
+        bounds = some_slices.select(*bin_key, "slice", "lowest", "highest")
+        return lookup(binned, bounds, bin_key).where(f"{value} BETWEEN lowest AND highest")
+
+    sums, group = sums or {}, Window.partitionBy(*keys)
+    totals = {"row_count": F.sum("slice_rows").over(group), "total_weight": exact_sum("slice_weight", group)}
+    totals |= {name: exact_sum(name, group) for name in sums}
+    bins = binned.groupBy(*bin_key).agg(*extent, *(exact_sum(amount).alias(name) for name, amount in sums.items()))
+    slices = _holding_a_quantile(bins.withColumns(totals | {"below": F.lit(0.0)}), keys, levels.values())
+
+    too_large = F.expr(f"lowest < highest AND slice_rows > {max_slice_rows}")
+    while not slices.where(too_large).isEmpty():
+        part = F.expr(f"floor(({value} - lowest) / (highest - lowest) * {PARTS_PER_SPLIT}) AS part")
+        parts = rows_in(slices.where(too_large)).groupBy("slice", part).agg(*extent).drop("part")
+        parts = parts.join(slices.select("slice", *bin_key, "below", *totals), "slice")
+        slices = _holding_a_quantile(parts.unionByName(slices.where(~too_large)), ["slice"], levels.values())
+
+    in_order = (
+        rows_in(slices.where("lowest < highest"))
+        .groupBy("slice", value)
         .agg(exact_sum(weight).alias("at_value"))
-        .withColumn("so_far", exact_sum("at_value", Window.partitionBy(*bin_key).orderBy(value)))
+        .withColumn("so_far", exact_sum("at_value", Window.partitionBy("slice").orderBy(value)))
     )
-    reached = share("below + coalesce(so_far, in_bin)", "total_weight")
-    candidate = F.coalesce("only_value", value)
+    reached, candidate = share("below + coalesce(so_far, slice_weight)", "total_weight"), F.coalesce(value, "lowest")
     return (
-        targets.join(ordered_values, bin_key, "left")
+        slices.join(in_order, "slice", "left")
         .groupBy(*keys, *totals)
         .agg(*(F.min(F.when(reached >= level, candidate)).alias(name) for name, level in levels.items()))
     )
 
 
-def _bins_with_a_quantile(
-    histogram: DataFrame, keys: Sequence[str], totals: Sequence[str], levels: Iterable[float]
-) -> DataFrame:
-    """Each with the weight ``in_bin``, the weight ``below`` it, and the totals of its whole group."""
-    group = Window.partitionBy(*keys)
-    lower_bins = group.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    starts_at, ends_at = share("below", "total_weight"), share("below + in_bin", "total_weight")
-    return histogram.select(
-        *keys,
-        "bin",
-        "only_value",
-        F.col("total_weight").alias("in_bin"),
-        exact_sum("total_weight", lower_bins).alias("below"),
-        *(exact_sum(name, group).alias(name) for name in totals),
-    ).where(reduce(or_, ((starts_at < level) & (ends_at >= level) for level in levels)))
+def _holding_a_quantile(slices: DataFrame, parent: Sequence[str], levels: Collection[float]) -> DataFrame:
+    """Keep and number the slices in which a quantile falls.
+
+    ``below`` comes in as the weight under what the slices were cut from, and leaves as the weight under each.
+    """
+    lower_siblings = Window.partitionBy(*parent).orderBy("lowest").rowsBetween(Window.unboundedPreceding, -1)
+    starts_at, ends_at = share("below", "total_weight"), share("below + slice_weight", "total_weight")
+    return materialize(
+        slices.withColumn("in_siblings", exact_sum("slice_weight", lower_siblings))
+        .withColumn("below", exact_add("below", "in_siblings"))
+        .where(reduce(or_, ((starts_at < level) & (ends_at >= level) for level in levels)))
+        .withColumn("slice", F.monotonically_increasing_id())
+        .drop("in_siblings")
+    )

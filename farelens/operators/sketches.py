@@ -1,7 +1,9 @@
-"""One-pass summaries of usable tickets, for questions that do not need every digit."""
+"""Answers from summaries of a fixed size, however many tickets there are. These operators take usable tickets."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,14 @@ from farelens.functions.arithmetic import exact_sum, share
 from farelens.keys import MARKET
 from farelens.operators.distance import with_distance_bucket
 from farelens.operators.distributions import priced_tickets
+from farelens.operators.lookup import lookup
 from farelens.settings import BUCKET_SIZE
 from farelens.storage import materialize
 
 FARE_LEVELS = {"fare_p10": 0.1, "fare_p50": 0.5, "fare_p90": 0.9, "fare_p99": 0.99}
 # 2^14 HyperLogLog registers: a standard error of 0.8% from at most 16 kB.
 SKETCH_BITS = 14
+COUNTERS_PER_HEAVY_MARKET = 32
 
 
 def approx_fare_quantiles(usable: DataFrame, bucket_size: float = BUCKET_SIZE, accuracy: int = 1000) -> DataFrame:
@@ -49,15 +53,21 @@ def network_breadth(sketches: DataFrame) -> DataFrame:
 
 
 def heavy_markets(usable: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """The markets that carry at least ``min_share`` of all passengers.
+    """The markets that carry at least ``min_share`` of all passengers, with their exact passengers.
 
-    One counter per market is summed on the map side and spills when memory runs short. That bounds memory
-    as a frequent-items sketch would, costs less than handing every ticket to one, and has no error.
+    Markets are first hashed onto a fixed number of counters, however many markets there are. A heavy market
+    fills its counter by itself, and at most ``1 / min_share`` counters can be that full. A second pass sums
+    only the markets on those counters.
     """
-    markets = materialize(
-        usable.where("passengers > 0").groupBy(*MARKET).agg(exact_sum("passengers").alias("passenger_estimate"))
-    )
-    total = markets.agg(exact_sum("passenger_estimate")).scalar()
-    return markets.withColumn("total_passengers", total).where(
-        share("passenger_estimate", "total_passengers") >= min_share
+    counter = F.pmod(F.xxhash64(*MARKET), F.lit(math.ceil(COUNTERS_PER_HEAVY_MARKET / min_share)))
+    flown = usable.where("passengers > 0").withColumn("counter", counter)
+    estimate = exact_sum("passengers").alias("passenger_estimate")
+    is_heavy = share("passenger_estimate", "total_passengers") >= min_share
+    counters = materialize(flown.groupBy("counter").agg(estimate))
+    full = counters.withColumn("total_passengers", counters.agg(exact_sum("passenger_estimate")).scalar())
+    return (
+        lookup(flown, full.where(is_heavy).drop("passenger_estimate"), ["counter"])
+        .groupBy(*MARKET)
+        .agg(estimate, F.max("total_passengers").alias("total_passengers"))
+        .where(is_heavy)
     )

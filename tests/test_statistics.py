@@ -15,11 +15,13 @@ from tests.builders import Ticket, by_key, table, tickets
 from tests.compare import assert_same_rows, connect, physical_plan
 
 
-def test_quantiles_equal_those_of_a_full_sort(spark):
+@pytest.mark.parametrize("max_slice_rows", [1000, 5])
+def test_quantiles_equal_those_of_a_full_sort(spark, max_slice_rows):
     draw = random.Random(5)
     groups = {
         "wide": [(draw.choice((-1, 1)) * 10 ** draw.uniform(-30, 30), draw.randint(1, 900) / 100) for _ in range(500)],
         "narrow": [(100 + draw.random() / 1000, 1.0) for _ in range(500)],
+        "clustered": [(100 + draw.random() / 1e6, 0.3) for _ in range(300)] + [(101.0, 0.7)] * 100,
         "on_the_limits": [(float(value), 0.1) for value in range(-2, 8)],
         "single": [(0.0, 3.0)],
     }
@@ -31,8 +33,8 @@ def test_quantiles_equal_those_of_a_full_sort(spark):
         needed = [Fraction(str(level)) * running[-1] for level in levels.values()]
         expected.append((name, *(next(v for v, so_far in zip(values, running) if so_far >= need) for need in needed)))
     rows = table(spark, "name string, x double, w double", [(n, *p) for n, points in groups.items() for p in points])
-    found = exact_quantiles(rows, ["name"], "x", levels, "w").select("name", *levels).collect()
-    assert sorted(map(tuple, found)) == sorted(expected)
+    found = exact_quantiles(rows, ["name"], "x", levels, "w", max_slice_rows=max_slice_rows).select("name", *levels)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
 def test_a_lookup_too_large_to_broadcast_splits_its_heavy_key(spark):
