@@ -69,14 +69,14 @@ SORT_ORDER = ("origin_metro", "destination_metro", "carrier", "origin", "destina
 
 # Standard double quoting, with padded codes kept as they are.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
 
 
 def check_report_path(spark: SparkSession, path: str) -> None:
     """Refuse a path that does not end in ``.csv``, or that holds anything but an earlier report."""
     if not path.endswith(".csv"):
         raise ValueError(f"The report path must end in .csv: {path}")
-    parts = filesystem.data_files(spark, path)
-    if parts and not _is_report(spark, parts):
+    if not _is_replaceable(spark, path):
         raise ValueError(f"The report path holds something other than an earlier report: {path}")
 
 
@@ -99,7 +99,10 @@ def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(filesystem.literal(path), schema, multiLine=True, **_DIALECT).toDF(*COLUMNS)
 
 
-def _is_report(spark: SparkSession, parts: list[str]) -> bool:
-    if not all(re.search(r"/part-[^/]*\.csv$", part) for part in parts):
+def _is_replaceable(spark: SparkSession, path: str) -> bool:
+    """Whether the path is free, or a folder with only the files of a CSV output that has the report's header."""
+    names = [entry.rsplit("/", 1)[1] for entry in filesystem.glob(spark, f"{filesystem.literal(path)}/*")]
+    if filesystem.is_file(spark, path) or not all(map(_WRITTEN_BY_SPARK.fullmatch, names)):
         return False
-    return spark.read.text(filesystem.literal(parts[0])).take(1) == [(",".join(HEADERS),)]
+    parts = filesystem.data_files(spark, path)
+    return not parts or spark.read.text(filesystem.literal(parts[0])).take(1) == [(",".join(HEADERS),)]

@@ -22,7 +22,9 @@ def spark() -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Tests run many tiny queries, which the optimising JIT compiler only slows down.
+            # Tests run many tiny queries, so plan descriptions, class loading and the optimising JIT dominate.
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
         }
     )

@@ -122,12 +122,12 @@ def test_a_report_replaces_an_earlier_report_and_nothing_else(spark, quarter, tm
         report_csv.write_report_csv(keys_only(spark, [("A", "B", carrier, "A", "B")]), str(output))
     assert [row["Carrier"] for row in written_rows(output)] == ["NEW"]
 
-    (output / "notes.txt").write_text("keep me")
+    (output / "_notes.txt").write_text("keep me")
     spark.range(3).write.csv(str(tmp_path / "other.csv"), header=True)
     for path in (str(output), quarter, str(tmp_path / "other.csv")):
         with pytest.raises(ValueError, match="other than an earlier report"):
             report_csv.write_report_csv(keys_only(spark, []), path)
-    assert (output / "notes.txt").exists()
+    assert (output / "_notes.txt").exists()
 
 
 def test_supplying_every_source_again_changes_nothing(spark, small):
