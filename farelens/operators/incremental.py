@@ -1,7 +1,7 @@
 """Stored route sums that follow deliveries, without ever rereading an earlier one.
 
-A run writes its sums and its record of sources into one new version, so a run that stops midway leaves no
-trace and can simply be repeated. Sources must be offered whole.
+A run writes its sums and its record of sources into one new version, so a run that stops midway changes
+nothing and can simply be repeated. Sources must be offered whole.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ class RouteTotals:
 
     def merge(self, tickets: DataFrame) -> bool:
         """Add the sources in ``tickets`` that are not merged yet. Returns whether there were any."""
-        known = self.sources()
-        new = materialize(source_periods(tickets).join(known, "source_id", "left_anti"))
+        stored = self._stored()
+        new = materialize(source_periods(tickets).join(stored["sources"], "source_id", "left_anti"))
         if new.isEmpty():
             return False
         arrived = lookup(usable_tickets(tickets, self._invalid_carriers), new.select("source_id"), ["source_id"])
@@ -47,7 +47,7 @@ class RouteTotals:
             .withColumnsRenamed(_SUM_NAMES)
             .drop("source_id")
             .withColumn("source_count", F.lit(1))
-            .unionByName(self._versions.read_latest("totals", self.TOTALS))
+            .unionByName(stored["totals"])
             .groupBy(*FACT_KEY)
             .agg(
                 *(F.sum(name).alias(name) for name in ("record_count", "source_count")),
@@ -56,22 +56,26 @@ class RouteTotals:
         )
         with self._versions.commit() as folder:
             totals.write.parquet(f"{folder}/totals")
-            known.unionByName(new).write.parquet(f"{folder}/sources")
+            stored["sources"].unionByName(new).write.parquet(f"{folder}/sources")
         return True
 
     def sources(self) -> DataFrame:
         """The merged sources with their periods and days."""
-        return self._versions.read_latest("sources", self.SOURCES)
+        return self._stored()["sources"]
 
     def read(self) -> DataFrame:
         """The totals, with daily rates over the days of all merged sources."""
+        stored = self._stored()
         return (
-            self._versions.read_latest("totals", self.TOTALS)
-            .withColumn("analysis_days", analysis_days(self.sources()).scalar())
+            stored["totals"]
+            .withColumn("analysis_days", analysis_days(stored["sources"]).scalar())
             .withColumn("pax_day", per_day("passenger_sum", "analysis_days"))
             .withColumn("revenue_day", per_day("fare_sum", "analysis_days"))
         )
 
+    def _stored(self) -> dict[str, DataFrame]:
+        return self._versions.read_latest(totals=self.TOTALS, sources=self.SOURCES)
+
 
 class CurrentQuarters:
     """Route sums by period, each from the latest delivery of that period alone."""
@@ -110,12 +114,12 @@ class CurrentQuarters:
 
     def sources(self) -> DataFrame:
         """The current source of each period, and the version that holds its sums."""
-        return self._versions.read_latest("sources", self.SOURCES)
+        return self._versions.read_latest(sources=self.SOURCES)["sources"]
 
     def read(self) -> DataFrame:
         """The route sums of the current sources."""
-        folders = self._versions.committed()
         in_use = self.sources().groupBy("version").agg(F.collect_list("source_id")).collect()
+        folders = self._versions.committed()
         routes = empty_table(self._spark, self.ROUTES)
         for version, source_ids in in_use:
             stored = self._spark.read.schema(self.ROUTES).parquet(f"{folders[version]}/routes")

@@ -22,7 +22,8 @@ from farelens.storage import materialize
 # The values in one of the first slices lie within about 6% of each other.
 BINS_PER_E_FOLD = 16
 PARTS_PER_SPLIT = 4096
-MAX_SLICE_ROWS = 1_000_000
+# Splitting costs a pass over all rows, so it waits until a slice's values could take a few hundred megabytes.
+MAX_SLICE_ROWS = 10_000_000
 
 
 def exact_quantiles(

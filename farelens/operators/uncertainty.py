@@ -94,7 +94,11 @@ def yield_confidence_intervals(
 
 
 def _resampled_yields(points: DataFrame, group: tuple[str, ...], resamples: int, seed: int) -> DataFrame:
-    """At least ``resamples`` rows per group, each with the ``resampled`` yield of one resample."""
+    """At least ``resamples`` rows per group, each with the ``resampled`` yield of one resample.
+
+    How often a row is drawn is its mean plus its spread times a deviate, which some bits of a hash pick from
+    ``_deviates``: from the Poisson half for a single record, from the normal half for a heap of copies.
+    """
     singly = f"copies <= {_SINGLE_DRAWS}"
     levels = 2**_BITS_PER_DRAW
     times = {

@@ -44,12 +44,13 @@ class Versions:
         yield folder
         filesystem.create_marker(self.spark, f"{folder}/{MARKER}")
 
-    def read_latest(self, table: str, schema: str) -> DataFrame:
-        """The table in the subfolder ``table`` of the newest version; empty before the first version."""
+    def read_latest(self, **schemas: str) -> dict[str, DataFrame]:
+        """The tables in the named subfolders, all from the same newest version; empty before the first."""
         folders = list(self.committed().values())
         if not folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(f"{filesystem.literal(folders[-1])}/{table}")
+            return {name: empty_table(self.spark, schema) for name, schema in schemas.items()}
+        newest = filesystem.literal(folders[-1])
+        return {name: self.spark.read.schema(schema).parquet(f"{newest}/{name}") for name, schema in schemas.items()}
 
     def read(self, folders: Sequence[str], schema: str) -> DataFrame:
         """The rows in some of the folders as one table, with the ``version`` that each came from."""

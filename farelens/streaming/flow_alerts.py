@@ -72,4 +72,4 @@ class LiveFlowAlerts(RunningSums):
             untouched.unionByName(judged.where("flagged").drop("flagged")).write.parquet(f"{folder}/open")
 
     def read(self) -> DataFrame:
-        return self.alerts.read_latest("open", self.ALERTS)
+        return self.alerts.read_latest(open=self.ALERTS)["open"]
