@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -78,6 +79,19 @@ def test_an_overtaken_leader_leaves_no_row_behind(spark, root, deliver):
     assert_same_rows(leaders.collect(), [("A", "B", 20.0, 2, "AA", 0.5, 0.5), ("A", "D", 10.0, 1, "ZZ", 1.0, 1.0)])
 
 
+def test_a_running_stream_keeps_its_rows_when_its_tables_are_compacted(spark, landing, root):
+    live = LiveMarketLeaders(spark, root)
+    live.sums, live.leaders = replace(live.sums, compact_every=2), replace(live.leaders, compact_every=2)
+    for number, dest in enumerate("BCDB"):
+        pq.write_table(arrow_tickets([Ticket("A", dest, "ZZ", 10)]), landing / f"{number}.parquet")
+    stream = live.start(stream_tickets(spark, str(landing), files_per_batch=1), every="100 milliseconds")
+    try:
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert dict(live.read().select("dest", "passenger_sum").collect()) == {"B": 20, "C": 10, "D": 10}
+
+
 def test_late_tickets_are_credited_to_their_own_quarter(spark, settings, root, deliver):
     live = LiveQuarterTraffic(spark, root, settings)
     deliver(live, arrow_tickets([Ticket("A", "B", "AA", 1, 100), Ticket("A", "B", "ZZ", 2, None, ticket_quarter=2)]))
