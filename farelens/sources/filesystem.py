@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -44,7 +45,17 @@ def file_uri(spark: SparkSession, full_path: str) -> str:
     return _locate(spark, full_path)[1].toUri().toString()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; it is an error if the file exists."""
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file; it is an error if the file exists."""
     filesystem, location = _locate(spark, path)
-    filesystem.create(location, False).close()
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
+
+
+def read_file(spark: SparkSession, path: str, max_bytes: int) -> bytes:
+    """The content of a small file; it is an error if the file is larger than ``max_bytes``."""
+    filesystem, location = _locate(spark, path)
+    if filesystem.getFileStatus(location).getLen() > max_bytes:
+        raise ValueError(f"{path} is larger than {max_bytes} bytes")
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes())

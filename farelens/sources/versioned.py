@@ -42,7 +42,7 @@ class Versions:
         number = self.next_number() if number is None else number
         folder = f"{self.root}/version={number}/attempt=a{uuid.uuid4().hex}"
         yield folder
-        filesystem.create_marker(self.spark, f"{folder}/{MARKER}")
+        filesystem.create_file(self.spark, f"{folder}/{MARKER}")
 
     def read_latest(self, **schemas: str) -> dict[str, DataFrame]:
         """The tables in the named subfolders, all from the same newest version; empty before the first."""
