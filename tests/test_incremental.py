@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows
 
 
 def stopping_before_the_commit():
-    return mock.patch("farelens.sources.filesystem.create_marker", side_effect=InterruptedError)
+    return mock.patch("farelens.sources.filesystem.create_file", side_effect=InterruptedError)
 
 
 def test_each_source_is_merged_once_despite_repeats_and_stops(spark, tmp_path):
