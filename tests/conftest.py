@@ -43,6 +43,11 @@ def medium() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd(small: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The small tables with odd rows added."""
