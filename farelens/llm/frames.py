@@ -38,3 +38,17 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose key is not in the column ``doc`` of ``unwanted``."""
     keys = broadcast_if_small(stash(unwanted.select("doc"), "unwanted"))
     return keyed_rows(docs).join(keys, "doc", "left_anti").select("row.*")
+
+
+def bounded_sample(rows: DataFrame, hashed: Column, size: int) -> DataFrame:
+    """The ``size`` rows with the lowest 64-bit hash, in that order: a sample that does not depend on partitioning."""
+    # Twice the needed share of the hash range passes to the sort, so that each task offers only a few rows.
+    share = 2 * (size + 10) / max(rows.count(), 1)
+    return rows.where(hashed / 2.0**64 + 0.5 <= share).orderBy(hashed).limit(size)
+
+
+def merge_small_partitions(rows: DataFrame, partition_bytes: int) -> DataFrame:
+    """Join input partitions, without a shuffle, until they hold ``partition_bytes`` or cores would stand idle."""
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    wanted = max(estimate // partition_bytes + 1, 2 * rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.coalesce(min(wanted, 2**31 - 1))

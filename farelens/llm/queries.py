@@ -6,13 +6,139 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm import byte_bpe, quality, toxicity
+from farelens.llm.decontamination import contamination
+from farelens.llm.html_extraction import BlockClassifier, extract_main_text
+from farelens.llm.jaccard import JaccardJoin
 from farelens.llm.labels import held_out, training_labels
+from farelens.llm.line_dedup import dedup_lines
+from farelens.llm.pivot_search import PivotIndex
+from farelens.llm.positional_index import PositionalIndex
+from farelens.llm.segments import Similarity
 from farelens.llm.tables import read_table
 from farelens.llm.token_counts import UnigramCounter, count_tokens
+from farelens.llm.url_filter import Rule, judge_urls
 from farelens.llm.vocabulary import tokenizer_file
+from farelens.llm.word_segmentation import word_counts
 
 BPE_RANKS = "byte_bpe_50k.tiktoken"
 SCORED_PIECES = "piece_bpe_32k.model"
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE vec_id IS NOT NULL AND len(embedding) = len([x FOR x IN embedding IF isfinite(x)])
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 10
+"""
+
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
+    FROM texts WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id
+), links AS (
+    SELECT one, other
+    FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+          FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL)
+    JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 90 * (a.size + b.size - shared)
+), reached AS (
+    SELECT doc_id, doc_id AS via FROM documents
+    UNION SELECT doc_id, other FROM reached JOIN links ON via = one
+)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(via) AS component_id
+FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY ALL
+"""
+
+BENCHMARK_OVERLAP_SQL = r"""
+WITH texts AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
+), widths AS (
+    SELECT DISTINCT least(len(words), 13) AS width FROM texts WHERE is_item AND len(words) > 0
+), windows AS (
+    SELECT is_item, id, width, unnest(range(1, len(words) - width + 2)) AS start,
+        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
+    FROM texts JOIN widths ON NOT is_item OR width = least(len(words), 13)
+), hits AS (
+    SELECT id, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+        string_agg(DISTINCT item, ',' ORDER BY item) AS items
+    FROM (SELECT d.id, b.id::VARCHAR AS item, unnest(range(d.start, d.start + d.width)) AS word
+          FROM windows d JOIN windows b USING (phrase) WHERE b.is_item AND NOT d.is_item)
+    GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+    sha256(coalesce(items, '')) AS items_sha256, coalesce(20 * hits.n_hit >= len(words), false) AS contaminated
+FROM texts LEFT JOIN hits USING (id) WHERE NOT is_item
+"""
+
+
+def nearest_vectors(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For each id divisible by 100, the other embeddings with the highest inner product, in steps of 1/1024."""
+    finite = F.forall("embedding", lambda part: F.abs(part) < float("inf"))
+    steps = F.transform("embedding", lambda part: F.floor(1024 * part))
+    vectors = read_table(spark, folder, "embeddings").where(finite).select("vec_id", steps.alias("vector"))
+    return PivotIndex.build(vectors).search(vectors.where("vec_id % 100 = 0"), k)
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of each web page, without its menus, adverts and other boilerplate."""
+    pages = read_table(spark, folder, "pages")
+    return extract_main_text(pages, BlockClassifier.fit(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the runs of lines that came earlier in the corpus, and how many lines it lost."""
+    return dedup_lines(read_table(spark, folder, "documents").select("doc_id", "text"), count_as="n_deleted_lines")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under links of 0.9 or more in the Jaccard index of three-word shingles."""
+    join = JaccardJoin.build(read_table(spark, folder, "documents"), Similarity(shingle_words=3, threshold=0.9))
+    return join.components().select("doc_id", "n_shingles", "component_id")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow each page's url. The words that names are split into are counted in the pages' own text."""
+    pages = read_table(spark, folder, "pages")
+    vocabulary = word_counts(pages.select(F.regexp_replace("html", "<[^<>]*>", " ").alias("text")))
+    return judge_urls(pages, URL_RULES, vocabulary)
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words lie in 13-word windows of benchmark items, and a digest of those items."""
+    index = PositionalIndex.build(read_table(spark, folder, "documents"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return contamination(index, read_table(spark, folder, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,6 +42,18 @@ def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) ->
         yield from map(batch.slice, starts, sizes)
 
 
+def regroup(batches: Iterable[pa.RecordBatch], rows: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """Join many small batches into few of about ``rows`` rows."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (count := count + batch.num_rows + 1) > rows:
+            yield pa.concat_batches(held)
+            held, count = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def map_batches(rows: DataFrame, work: Callable, schema: str | StructType) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
     supply_library(rows.sparkSession)
