@@ -39,7 +39,7 @@ PRIOR_WEIGHTS = {
 # Log odds. The classifier's are clipped, so that clear markup outweighs them.
 _TEXT_LIMIT = 3.0
 _ASIDE = -12.0
-_ALL_LINKS = -10.0
+_ALL_LINKS = -7.0
 _LANDMARKS = {NO_LANDMARK: 0.0, NAMED_CONTENT: 2.0, MAIN: 3.5, ARTICLE: 6.0}
 _ADJACENT = 1.5
 _SAME_PARENT = 0.75
