@@ -1,50 +1,74 @@
-"""Attach per-key values to ticket-sized tables, whatever their size and skew."""
+"""Attach per-key values to large tables, whatever their size and skew."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StringType
 
 from farelens.storage import materialize
 
 BROADCAST_BYTES = 128 * 2**20
 ROWS_PER_TASK = 500_000
-# Beyond this many keys, none can hold more than a ten-thousandth of the rows; those join unsalted.
-SALTED_KEYS = 10_000
-
-
-def lookup(
-    records: DataFrame,
-    values: DataFrame,
-    keys: Sequence[str],
-    broadcast_bytes: int = BROADCAST_BYTES,
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
-    """Inner-join ``records`` with ``values``, which has a few rows per key at most.
-
-    Left to itself, Spark would start shuffling the records before it learns how small ``values`` is. So
-    ``values`` is computed and measured first. If it fits, it is broadcast and the records stay where they
-    are. Otherwise both sides are shuffled, with every heavy key split over many tasks.
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A computed table of ``values`` and its measured size.
+
+    Left to itself, Spark would start shuffling the records before it learns how small the values are. Knowing
+    that they fit, we broadcast them and the records stay where they are. Otherwise both sides are shuffled, with
+    every heavy key split over many tasks.
     """
-    values = materialize(values)
-    if (values.agg(F.sum(_row_bytes(values))).first()[0] or 0) <= broadcast_bytes:
-        return records.join(F.broadcast(values), list(keys))
-    return _salted_join(records, values, list(keys), rows_per_task)
-
-
-def _row_bytes(rows: DataFrame) -> Column:
-    """Roughly what a row of numbers and strings takes in memory."""
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    return F.expr(" + ".join([f"{8 * (len(rows.columns) + 1)}L", *texts]))
-
-
-def _salted_join(records: DataFrame, values: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame:
-    tasks = records.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("salts"))
-    heavy = F.broadcast(materialize(tasks.where("salts > 1").orderBy(F.desc("salts")).limit(SALTED_KEYS)))
-    salts = F.coalesce("salts", F.lit(1))
-    # Salting by input partition also splits records that are copies of each other.
-    spread = records.join(heavy, keys, "left").withColumn("salt", F.spark_partition_id() % salts)
-    copied = values.join(heavy, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("salts").join(copied.drop("salts"), [*keys, "salt"]).drop("salt")
+
+    values: DataFrame
+    fits_broadcast: bool
+
+    @classmethod
+    def of(cls, values: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> Lookup:
+        """Compute and measure ``values``."""
+        values = materialize(values)
+        return cls(values, _fits(values, broadcast_bytes))
+
+    def part(self, select: Callable[[DataFrame], DataFrame]) -> Lookup:
+        """Some of the rows or columns, which need no new measurement."""
+        return replace(self, values=select(self.values))
+
+    def attach(
+        self, records: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
+    ) -> DataFrame:
+        """Join ``records`` with the values; ``how`` is inner or left."""
+        keys = list(keys)
+        if self.fits_broadcast:
+            return records.join(F.broadcast(self.values), keys, how)
+        tasks = records.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("salts"))
+        heavy = Lookup.of(tasks.where("salts > 1"))
+        heavy_keys = F.broadcast(heavy.values) if heavy.fits_broadcast else heavy.values
+        salts = F.coalesce("salts", F.lit(1))
+        # Salting by input partition also splits records that are copies of each other.
+        spread = records.join(heavy_keys, keys, "left").withColumn("salt", F.spark_partition_id() % salts)
+        copied = self.values.join(heavy_keys, keys, "left")
+        copied = copied.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return spread.drop("salts").join(copied.drop("salts"), [*keys, "salt"], how).drop("salt")
+
+
+def lookup(records: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``records`` with ``values``, which has a few rows per key at most. See ``Lookup``."""
+    return Lookup.of(values).attach(records, keys, how)
+
+
+def _fits(rows: DataFrame, most_bytes: int) -> bool:
+    """Whether the rows take at most about so much memory. Lists and maps take a few times their printed length."""
+    least_row_bytes = 8 * (len(rows.columns) + 1)
+    sizes = [f"{least_row_bytes}L"]
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType):
+            sizes.append(f"coalesce(octet_length({field.name}), 0)")
+        elif not isinstance(field.dataType, AtomicType):
+            sizes.append(f"4L * coalesce(octet_length(string({field.name})), 0)")
+    # Measuring stops at the number of rows that is too many whatever they hold.
+    enough = rows.selectExpr(f"{' + '.join(sizes)} AS bytes").coalesce(1).limit(most_bytes // least_row_bytes + 1)
+    return (enough.agg(F.sum("bytes")).first()[0] or 0) <= most_bytes

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelens.operators import sketches, uncertainty
-from farelens.operators.lookup import lookup
+from farelens.operators.lookup import Lookup, lookup
 from farelens.operators.quantiles import exact_quantiles
 from farelens.plans import statistics as jobs
 from tests.builders import Ticket, by_key, table, tickets
@@ -37,12 +37,13 @@ def test_quantiles_equal_those_of_a_full_sort(spark, max_slice_rows):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
-def test_a_lookup_too_large_to_broadcast_splits_its_heavy_key(spark):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_too_large_to_broadcast_splits_its_heavy_key(spark, how):
     records = spark.range(0, 3000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id % 50) AS key", "id")
     values = spark.range(40).selectExpr("id AS key", "string(id) AS label")
-    salted = lookup(records, values, ["key"], broadcast_bytes=100, rows_per_task=200)
+    salted = Lookup.of(values, broadcast_bytes=100).attach(records, ["key"], how, rows_per_task=200)
     assert "salt" in physical_plan(salted)
-    assert_same_rows(salted.collect(), records.join(values, "key").collect())
+    assert_same_rows(salted.collect(), records.join(values, "key", how).collect())
     assert "salt" not in physical_plan(lookup(records, values, ["key"]))
 
 
