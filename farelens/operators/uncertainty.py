@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from bisect import bisect
 from itertools import accumulate
-from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +19,8 @@ RESAMPLES = 200
 # A draw takes ten bits of a hash, so one hash and one probe of the aggregate serve six resamples.
 _BITS_PER_DRAW = 10
 _DRAWS_PER_HASH = 64 // _BITS_PER_DRAW
-# Identical records are drawn one by one up to this number; beyond it their total draw is close to normal.
-_SINGLE_DRAWS = 30
+# A heap of identical records is dealt out to tasks in chunks of this many.
+_COPIES_PER_CHUNK = 1000
 
 
 def sampling_error(usable: DataFrame, days: Column) -> DataFrame:
@@ -96,32 +95,25 @@ def yield_confidence_intervals(
 def _resampled_yields(points: DataFrame, group: tuple[str, ...], resamples: int, seed: int) -> DataFrame:
     """At least ``resamples`` rows per group, each with the ``resampled`` yield of one resample.
 
-    How often a row is drawn is its mean plus its spread times a deviate, which some bits of a hash pick from
-    ``_deviates``: from the Poisson half for a single record, from the normal half for a heap of copies.
+    How often a copy of a record is drawn is a Poisson quantile that some bits of its hash pick.
     """
-    singly = f"copies <= {_SINGLE_DRAWS}"
     levels = 2**_BITS_PER_DRAW
     times = {
-        f"times_{draw}": F.expr(
-            f"rint(mean + spread * get(deviates, start + int(bits >>> {draw * _BITS_PER_DRAW} & {levels - 1})))"
-        )
+        f"times_{draw}": F.expr(f"get(quantiles, int(bits >>> {draw * _BITS_PER_DRAW} & {levels - 1}))")
         for draw in range(_DRAWS_PER_HASH)
     }
     yields = (F.expr(f"try_divide(sum({drawn} * paid), sum({drawn} * flown))") for drawn in times)
     return (
-        points.withColumn("copy", F.expr(f"explode(sequence(1, if({singly}, copies, 1)))"))
+        _numbered_copies(points)
         .withColumns(
             {
                 "paid": F.expr(hundredths("market_fare")),
                 "flown": F.expr(hundredths("pax_miles")),
-                "mean": F.expr(f"double(if({singly}, 1, copies))"),
-                "spread": F.expr(f"sqrt(if({singly}, 1, copies))"),
-                "start": F.expr(f"if({singly}, 0, {levels})"),
                 "record": F.xxhash64(F.lit(seed), *group, "market_fare", "pax_miles", "copy"),
             }
         )
         .withColumn("hash_no", F.expr(f"explode(sequence(1, {math.ceil(resamples / _DRAWS_PER_HASH)}))"))
-        .withColumns({"bits": F.xxhash64("record", "hash_no"), "deviates": _deviates(levels)})
+        .withColumns({"bits": F.xxhash64("record", "hash_no"), "quantiles": _poisson_quantiles(levels)})
         .withColumns(times)
         .groupBy(*group, "hash_no")
         .agg(F.array(*yields).alias("yields"))
@@ -129,9 +121,18 @@ def _resampled_yields(points: DataFrame, group: tuple[str, ...], resamples: int,
     )
 
 
-def _deviates(levels: int) -> Column:
-    """Evenly spaced quantiles with mean 0 and variance 1: first of Poisson(1), then of a normal distribution."""
-    chances = [(level + 0.5) / levels for level in range(levels)]
-    poisson_cdf = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(12)))
-    deviates = [bisect(poisson_cdf, chance) - 1 for chance in chances] + list(map(NormalDist().inv_cdf, chances))
-    return F.split(F.lit(",".join(map(str, deviates))), ",").cast("array<double>")
+def _numbered_copies(points: DataFrame) -> DataFrame:
+    """One row per ``copy`` of each record. Its first chunk stays where it is; any further ones are shuffled."""
+    size = _COPIES_PER_CHUNK
+    further = points.where(f"copies > {size}").selectExpr("*", f"explode(sequence({size}, copies - 1, {size})) AS skip")
+    # A fixed number of tasks, since Spark would size them by the few chunks and not by their many copies.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = points.withColumn("skip", F.lit(0)).union(further.repartition(tasks, *further.columns))
+    return chunks.withColumn("copy", F.expr(f"explode(sequence(skip + 1, least(skip + {size}, copies)))"))
+
+
+def _poisson_quantiles(levels: int) -> Column:
+    """Evenly spaced quantiles of Poisson(1)."""
+    cdf = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(12)))
+    quantiles = [bisect(cdf, (level + 0.5) / levels) for level in range(levels)]
+    return F.split(F.lit(",".join(map(str, quantiles))), ",").cast("array<double>")
