@@ -3,6 +3,7 @@
 Ticket amounts are written with two decimals. Counted in hundredths they are whole numbers, which doubles
 add exactly and in any order. A single division of two whole numbers is correctly rounded, so a rate or a
 share that lies exactly on a limit compares as equal to it. Finer amounts keep eight decimals.
+This holds for amounts and sums up to 2e13; larger ones are rounded to the 16 digits of a double.
 
 Amounts are given as column names or SQL expressions.
 """
@@ -19,8 +20,9 @@ SAMPLE_FACTOR = 10
 
 
 def hundredths(amount: str) -> str:
-    """SQL for an amount counted in hundredths."""
-    return f"rint(({amount}) * 1e8) / 1e6"
+    """SQL for an amount counted in hundredths: a whole number whenever the amount has two decimals at most."""
+    whole = f"rint(({amount}) * 1e2)"
+    return f"if({whole} / 1e2 = ({amount}), {whole}, rint(({amount}) * 1e8) / 1e6)"
 
 
 def plain_sum(amount: str, over: WindowSpec | None = None) -> Column:
