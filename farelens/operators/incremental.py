@@ -37,7 +37,7 @@ class RouteTotals:
 
     def merge(self, tickets: DataFrame) -> bool:
         """Add the sources in ``tickets`` that are not merged yet. Returns whether there were any."""
-        stored = self._stored()
+        number, stored = self._versions.next_number(), self._stored()
         new = materialize(source_periods(tickets).join(stored["sources"], "source_id", "left_anti"))
         if new.isEmpty():
             return False
@@ -54,7 +54,7 @@ class RouteTotals:
                 *(exact_sum(name).alias(name) for name in _SUM_NAMES.values()),
             )
         )
-        with self._versions.commit() as folder:
+        with self._versions.commit(number) as folder:
             totals.write.parquet(f"{folder}/totals")
             stored["sources"].unionByName(new).write.parquet(f"{folder}/sources")
         return True
@@ -97,6 +97,7 @@ class CurrentQuarters:
         latest_first = Window.partitionBy(*PERIOD).orderBy(
             F.desc_nulls_last("received_at"), F.desc("source_id"), F.desc_nulls_last("version")
         )
+        number = self._versions.next_number()
         candidates = self.sources().unionByName(deliveries(tickets, delivery_log), allowMissingColumns=True)
         current = materialize(
             candidates.withColumn("place", F.row_number().over(latest_first)).where("place = 1").drop("place")
@@ -106,7 +107,6 @@ class CurrentQuarters:
             return False
         arrived = lookup(usable_tickets(tickets, self._invalid_carriers), new, ["source_id"])
         routes = consolidate(arrived, *PERIOD, "source_id").withColumnsRenamed(_SUM_NAMES)
-        number = self._versions.next_number()
         with self._versions.commit(number) as folder:
             routes.write.partitionBy(*PERIOD).parquet(f"{folder}/routes")
             current.fillna({"version": number}).write.parquet(f"{folder}/sources")
@@ -117,11 +117,10 @@ class CurrentQuarters:
         return self._versions.read_latest(sources=self.SOURCES)["sources"]
 
     def read(self) -> DataFrame:
-        """The route sums of the current sources."""
+        """The route sums of the current sources, of which there is one per period."""
         in_use = self.sources().groupBy("version").agg(F.collect_list("source_id")).collect()
-        folders = self._versions.committed()
         routes = empty_table(self._spark, self.ROUTES)
         for version, source_ids in in_use:
-            stored = self._spark.read.schema(self.ROUTES).parquet(f"{folders[version]}/routes")
+            stored = self._spark.read.schema(self.ROUTES).parquet(f"{self._versions.folder(version)}/routes")
             routes = routes.unionByName(stored.where(F.col("source_id").isin(source_ids)))
         return routes

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     filesystem, location = _locate(spark, path)
     return filesystem.isFile(location)
@@ -52,6 +58,15 @@ def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.write(content)
 
 
+def publish_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a small file appear whole, or raise ``FileExistsError`` if it is there already."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    create_file(spark, draft, content)
+    filesystem, location = _locate(spark, path)
+    if filesystem.exists(location) or not filesystem.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"Another job has written {path}")
+
+
 def read_file(spark: SparkSession, path: str, max_bytes: int) -> bytes:
     """The content of a small file; it is an error if the file is larger than ``max_bytes``."""
     filesystem, location = _locate(spark, path)

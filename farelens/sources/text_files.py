@@ -1,43 +1,45 @@
-"""Text files as tables of numbered lines. Large files are read and numbered in parallel blocks."""
+"""Text files as tables of lines. Large files are read in parallel blocks."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import re
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from farelens.operators.lookup import lookup
 from farelens.sources import filesystem
-from farelens.storage import literal_table, save_table, scratch_path
+from farelens.storage import literal_table
+
+# How Spark and Hadoop name the parts of one output.
+_PART = re.compile(r"/part-([mr]-)?[0-9]{5}[^/]*\Z")
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> dict[int, str]:
-    """Number from 1 the files that paths or glob patterns name. One that is named twice counts twice."""
+    """Number from 1 the files that paths or glob patterns name. One that is named twice counts twice.
+
+    A folder stands for the files in it, unless they are all named like ``part-00000``: it is then one file that
+    was delivered in parts, which follow each other in name order.
+    """
     if not paths:
         raise ValueError("At least one input file is needed")
     files = []
     for path in paths:
         matches = filesystem.glob(spark, filesystem.literal(path)) or filesystem.glob(spark, path)
-        visible = [match for match in matches if not filesystem.is_hidden(match)]
-        if not visible:
+        found = [file for match in matches if not filesystem.is_hidden(match) for file in _files_at(spark, match)]
+        if not found:
             raise FileNotFoundError(f"No input file at {path} (names that start with _ or . cannot be read)")
-        files += visible
+        files += found
     return dict(enumerate(files, start=1))
 
 
-def read_lines(spark: SparkSession, files: Mapping[int, str]) -> DataFrame:
-    """The ``file_id``, ``file_path``, ``line_no`` and ``line_text`` of files given by their ids.
-
-    A folder stands for one file that was delivered in parts, which follow each other in name order.
-    """
+def scan_files(spark: SparkSession, files: Mapping[int, str]) -> tuple[DataFrame, DataFrame]:
+    """``scan_blocks`` over files given by their ids, and the ``file_id`` of each ``file_path`` in it."""
     parts = [(file_id, part) for file_id, path in files.items() for part in filesystem.data_files(spark, path)]
     listing = [{"file_id": file_id, "file_path": filesystem.file_uri(spark, part)} for file_id, part in parts]
-    ids = literal_table(spark, listing, "file_id bigint, file_path string")
-    known_id = F.coalesce("file_id", F.raise_error(F.concat(F.lit("Read a file that is not listed: "), "file_path")))
     blocks = scan_blocks(spark.read, sorted({filesystem.literal(part) for _, part in parts}))
-    return number_lines(blocks, lambda paths: paths.join(ids, "file_path", "left").withColumn("file_id", known_id))
+    return blocks, literal_table(spark, listing, "file_id bigint, file_path string")
 
 
 def scan_blocks(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
@@ -47,17 +49,20 @@ def scan_blocks(reader: DataFrameReader | DataStreamReader, paths: str | list[st
     )
 
 
-def number_lines(blocks: DataFrame, add_file_id: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Number the lines from ``scan_blocks`` from 1 within each ``file_id``, without shuffling them.
+def with_places(blocks: DataFrame) -> DataFrame:
+    """Add a ``place`` that counts up by one within each block.
 
-    A line's number is its place in its block plus the lines of the blocks before it. The places are stored
-    first, because a second scan may cut the files differently once executors have come or gone.
-    ``add_file_id`` adds a ``file_id`` to a small table that has a ``file_path``.
+    Places can be compared only within one scan, because the next may cut the files differently.
     """
-    block = ["file_path", "block_start"]
-    placed = blocks.withColumn("place", F.monotonically_increasing_id())
-    placed = save_table(placed, scratch_path(blocks.sparkSession, "lines"))
-    sizes = placed.groupBy(*block).agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy(*block))
-    shifts = add_file_id(sizes).select("file_id", *block, (lines_so_far - F.col("last_place")).alias("shift"))
-    return lookup(placed, shifts, block).selectExpr("file_id", "file_path", "place + shift AS line_no", "line_text")
+    return blocks.withColumn("place", F.monotonically_increasing_id())
+
+
+def _files_at(spark: SparkSession, path: str) -> list[str]:
+    if filesystem.is_file(spark, path):
+        return [path]
+    members = filesystem.data_files(spark, path)
+    if members and all(map(_PART.search, members)):
+        return [path]
+    if any(map(_PART.search, members)):
+        raise ValueError(f"{path} mixes the parts of one file with other files; give each its own folder")
+    return [file for member in members for file in _files_at(spark, member)]

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.csv_fields import bare_line, has_open_quote, split_fields, unquote
 from farelens.keys import PERIOD, RECORD
-from farelens.operators.lookup import lookup
+from farelens.operators.lookup import Lookup, lookup
+from farelens.sources import filesystem
 from farelens.sources.tables import RECORD_SCHEMA, nan_as_null
-from farelens.sources.text_files import read_lines
+from farelens.sources.text_files import scan_files, with_places
 
 log = logging.getLogger(__name__)
 
@@ -32,10 +35,16 @@ NEEDED_HEADERS = (
 MISSING_NUMBERS = ("", "NA", "N/A", "NULL", "NaN")
 NUMBER_FORMATS = {"int": r"\A-?[0-9]++\z", "double": r"\A-?[0-9]++(?:\.[0-9]++)?\z"}
 
+# A later part of a file brings its own header if its first line has at least this many of the needed names.
+_NAMES_IN_A_HEADER = 3
+
+# Lines are stored by their place in their block. A row of kind "block" has, as its place, what to add to get line
+# numbers, and says which of its lines is a header. Rows of kind "skipped" only hold the places of the other lines.
 STORED_SCHEMA = (
-    f"file_id bigint, file_path string, line_no bigint, {RECORD_SCHEMA}, "
+    f"file_id bigint, file_path string, block_start bigint, place bigint, header_line bigint, {RECORD_SCHEMA}, "
     "fault string, line_text string, kind string"
 )
+_BLOCK = ["file_id", "file_path", "block_start"]
 
 
 @dataclass(frozen=True)
@@ -49,11 +58,18 @@ class ParsedFiles:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> ParsedFiles:
-        return cls(spark.read.schema(STORED_SCHEMA).parquet(path))
+        """The files that ``store_blocks`` has put in a folder."""
+        return cls.from_stored(spark.read.schema(STORED_SCHEMA).parquet(filesystem.literal(path)))
 
-    def write(self, path: str) -> None:
-        """Store the ticket table, the quarantine and the headers in one pass, as a folder for each kind."""
-        self.lines.write.partitionBy("kind").parquet(path)
+    @classmethod
+    def from_stored(cls, stored: DataFrame) -> ParsedFiles:
+        """Give stored lines their ``line_no``, counted from 1 in each file, without shuffling them."""
+        blocks = stored.where("kind = 'block'").selectExpr(*_BLOCK, "place AS shift", "header_line")
+        data = lookup(stored.where("kind IN ('ticket', 'bad')").drop("header_line"), blocks, _BLOCK)
+        data = data.withColumn("line_no", F.expr("place + shift")).where("line_no IS DISTINCT FROM header_line")
+        headers = stored.where("kind = 'header'").withColumnRenamed("header_line", "line_no")
+        columns = ["file_id", "file_path", "line_no", *RECORD, "fault", "line_text", "kind"]
+        return cls(data.select(columns).union(headers.select(columns)))
 
     def records(self) -> DataFrame:
         """The readable data lines, typed."""
@@ -113,60 +129,124 @@ class ParsedFiles:
 
 def load_ticket_files(spark: SparkSession, files: Mapping[int, str], output: str) -> ParsedFiles:
     """Parse files, given by their ids, into the new folder ``output``. See ``text_files.list_files``."""
-    parse_lines(read_lines(spark, files)).write(output)
+    blocks, ids = scan_files(spark, files)
+    known_id = F.coalesce("file_id", F.raise_error(F.concat(F.lit("Read a file that is not listed: "), "file_path")))
+    store_blocks(blocks, lambda paths: paths.join(ids, "file_path", "left").withColumn("file_id", known_id), output)
     loaded = ParsedFiles.read(spark, output)
     loaded.log_faults()
     return loaded
 
 
+def store_blocks(blocks: DataFrame, add_file_id: Callable[[DataFrame], DataFrame], output: str) -> None:
+    """Parse the lines from ``scan_blocks`` into a new folder: typed tickets, bad lines with their text, and headers.
+
+    One scan finds the headers and a second parses; no line is sorted, shuffled or copied as text unless it is bad.
+    ``add_file_id`` adds a ``file_id`` to a small table that has a ``file_path``. Paths with the same id are the
+    parts of one file. A part is bound by its own header if it has one, and otherwise by that of the part before.
+    """
+    layouts = Lookup.of(_part_layouts(blocks, add_file_id))
+    lines = layouts.attach(_with_text(with_places(blocks)), ["file_path"])
+    kind = F.when(F.expr("text = '' OR missing_columns IS NOT NULL"), "skipped")
+    _typed(lines, [*_BLOCK, "place"], kind).write.partitionBy("kind").parquet(output)
+
+    stored = blocks.sparkSession.read.schema(STORED_SCHEMA).parquet(filesystem.literal(output))
+    _blocks_and_headers(stored, layouts.values).write.partitionBy("kind").parquet(output, mode="append")
+
+
 def parse_lines(lines: DataFrame) -> ParsedFiles:
     """Parse a table of ``file_id``, ``line_no`` and ``line_text``, each file by its own header."""
-    is_header, is_ticket = F.expr("line_no = header_line"), F.expr("kind = 'ticket'")
-    kind = F.when(is_header, "header").when(F.col("fault").isNull(), "ticket").otherwise("bad")
-    return ParsedFiles(
-        lookup(lines.withColumn("text", bare_line(F.col("line_text"))), _layouts(lines), ["file_id"])
-        .where(is_header | F.expr("missing_columns IS NULL AND text <> ''"))
-        .withColumn("fields", split_fields(F.col("text")))
+    layouts = _with_layout(_first_lines(lines, "file_id", ["line_no"])).withColumnRenamed("line_no", "header_line")
+    is_header = F.expr("line_no = header_line")
+    bound = lookup(_with_text(lines), layouts.drop("header"), ["file_id"])
+    wanted = bound.where(is_header | F.expr("missing_columns IS NULL AND text <> ''"))
+    return ParsedFiles(_typed(wanted, lines.drop("line_text").columns, F.when(is_header, "header")))
+
+
+def _with_text(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("text", bare_line(F.col("line_text")))
+
+
+def _typed(lines: DataFrame, kept: list[str], other_kind: Column) -> DataFrame:
+    """Read lines that carry their layout as tickets or bad lines, except where ``other_kind`` names their kind."""
+    is_ticket = F.expr("kind = 'ticket'")
+    kind = F.coalesce(other_kind, F.when(F.col("fault").isNull(), "ticket").otherwise("bad"))
+    return (
+        lines.withColumn("fields", split_fields(F.col("text")))
         .withColumn("cells", F.transform("places", lambda place: unquote(F.get("fields", place))))
-        .withColumn("fault", F.when(is_header, F.col("missing_columns")).otherwise(_line_fault()))
+        .withColumn("fault", F.when(other_kind.isNull(), _line_fault()).otherwise(F.col("missing_columns")))
         # Spark pushes no filter below a generator, where a filter on the kind would parse the line again.
         .withColumn("kind", F.explode(F.array(kind)))
         .select(
-            *lines.drop("line_text").columns,
+            *kept,
             *(
                 F.when(is_ticket, F.expr(f"try_cast(nullif(cells[{place}], '') AS {data_type})")).alias(name)
                 for place, (_, name, data_type) in enumerate(NEEDED_HEADERS)
             ),
             "fault",
-            F.when(~is_ticket, F.col("line_text")).alias("line_text"),
+            F.expr("if(kind IN ('header', 'bad'), line_text, NULL) AS line_text"),
             "kind",
         )
         .transform(nan_as_null)
     )
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file: the line and width of its header, the place of each needed column, and those it lacks.
+def _first_lines(lines: DataFrame, file: str, order: list[str]) -> DataFrame:
+    """Per ``file``: its first line that is not empty as ``header``, and that line's last ``order`` column.
 
-    The header is the first line that is not empty. A file of empty lines lacks every column.
+    Spark would sort all lines to pick a text in an aggregate. Only the needed names matter in a header, so lines
+    that mention none are blanked, and the few texts that remain become grouping keys. Without any line that is not
+    empty, ``header`` is null.
     """
-    filled_line = F.when(F.col("text") != "", F.col("line_no"))
-    headers = (
-        lines.withColumn("text", bare_line(F.col("line_text")))
-        .groupBy("file_id")
-        .agg(
-            F.coalesce(F.min(filled_line), F.min("line_no")).alias("header_line"),
-            F.coalesce(F.min_by("text", filled_line), F.lit("")).alias("header"),
-        )
-        .withColumn("names", F.transform(split_fields(F.col("header")), unquote))
-    )
-    needed = F.lit([header for header, _, _ in NEEDED_HEADERS])
+    mentions_a_name = reduce(or_, (F.col("text").contains(header) for header, _, _ in NEEDED_HEADERS))
+    header = F.when(mentions_a_name, F.col("text")).when(F.col("text") != "", "").alias("header")
+    *block, place = order
+    candidates = _with_text(lines).groupBy(file, *block, header).agg(F.min(place).alias(place))
+    first = F.min_by(F.struct("header", place), F.struct(F.col("header").isNull(), *order))
+    return candidates.groupBy(file).agg(first.alias("first")).select(file, "first.*")
+
+
+def _with_layout(headers: DataFrame) -> DataFrame:
+    """Add the ``width`` of each ``header``, the ``places`` of the needed columns, and the ``missing_columns``."""
+    names, needed = _header_names(), F.lit([header for header, _, _ in NEEDED_HEADERS])
     return headers.select(
-        "file_id",
-        "header_line",
-        F.size("names").alias("width"),
-        F.nullif(F.array_join(F.array_except(needed, "names"), ","), F.lit("")).alias("missing_columns"),
-        F.transform(needed, lambda header: F.array_position("names", header).cast("int") - 1).alias("places"),
+        "*",
+        F.size(names).alias("width"),
+        F.nullif(F.array_join(F.array_except(needed, names), ","), F.lit("")).alias("missing_columns"),
+        F.transform(needed, lambda header: F.array_position(names, header).cast("int") - 1).alias("places"),
+    )
+
+
+def _header_names() -> Column:
+    return F.transform(split_fields(F.coalesce("header", F.lit(""))), unquote)
+
+
+def _part_layouts(blocks: DataFrame, add_file_id: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Per file and part: whether it is ``headed``, and the layout that binds it."""
+    in_order = Window.partitionBy("file_id").orderBy("file_path")
+    filled_first = Window.partitionBy("file_id").orderBy(F.col("header").isNull(), "file_path")
+    needed_names = F.array_intersect(_header_names(), F.lit([header for header, _, _ in NEEDED_HEADERS]))
+    return _with_layout(
+        add_file_id(_first_lines(with_places(blocks), "file_path", ["block_start", "place"]).drop("place"))
+        .withColumn("headed", (F.row_number().over(filled_first) == 1) | (F.size(needed_names) >= _NAMES_IN_A_HEADER))
+        .withColumn("header", F.last(F.when(F.col("headed"), F.col("header")), ignorenulls=True).over(in_order))
+    )
+
+
+def _blocks_and_headers(stored: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The rows of those two kinds. A line's number is its place in its block plus the lines of earlier blocks."""
+    sizes = stored.groupBy(*_BLOCK).agg(
+        F.count("*").alias("lines"),
+        F.max("place").alias("last_place"),
+        F.expr("min(if(kind = 'skipped', NULL, place)) AS first_filled"),
+    )
+    in_order = Window.partitionBy("file_id").orderBy("file_path", "block_start")
+    part = Window.partitionBy("file_id", "file_path")
+    return (
+        sizes.join(layouts, ["file_id", "file_path"])
+        .withColumn("place", F.sum("lines").over(in_order) - F.col("last_place"))
+        .withColumn("header_line", F.min(F.expr("if(headed, first_filled + place, NULL)")).over(part))
+        .withColumn("kind", F.expr("explode(if(headed AND block_start = 0, array('block', 'header'), array('block')))"))
+        .selectExpr(*_BLOCK, "place", "header_line", "missing_columns AS fault", "header AS line_text", "kind")
     )
 
 

@@ -1,23 +1,27 @@
 """Parquet folders that a job can update across runs, and be stopped at any moment without harm.
 
-Every write goes to a folder of its own and counts only once a marker file says that it is complete. Nothing
-is changed in place or deleted, so readers always see a whole version. One job at a time may write to a root.
+Every write goes to a folder of its own and counts only once its version's marker names it. Nothing is changed in
+place or deleted, so readers always see a whole version. Of two jobs that write the same version, the second fails.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.sources import filesystem
 from farelens.storage import empty_table
 
+log = logging.getLogger(__name__)
+
 MARKER = "_COMMITTED"
+BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -27,29 +31,51 @@ class Versions:
     spark: SparkSession
     root: str
 
-    def committed(self) -> dict[int, str]:
-        """The folder of each complete version, oldest first."""
-        markers = filesystem.glob(self.spark, f"{filesystem.literal(self.root)}/version=*/attempt=*/{MARKER}")
-        folders = [marker.removesuffix(f"/{MARKER}") for marker in markers]
-        return dict(sorted((int(folder.split("/")[-2].removeprefix("version=")), folder) for folder in folders))
+    def committed(self) -> list[int]:
+        """The numbers of the complete versions, oldest first."""
+        markers = filesystem.glob(self.spark, f"{filesystem.literal(self.root)}/version=*/{MARKER}")
+        return sorted(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
+
+    def folder(self, number: int) -> str:
+        """Where a complete version is."""
+        attempt = filesystem.read_file(self.spark, f"{self.root}/version={number}/{MARKER}", max_bytes=100)
+        return f"{self.root}/version={number}/{attempt.decode()}"
+
+    def latest(self) -> str | None:
+        """Where the newest version is, if there is one."""
+        numbers = self.committed()
+        return self.folder(numbers[-1]) if numbers else None
 
     def next_number(self) -> int:
+        """Take this before reading what the new version builds on, so that a write in between is noticed."""
         return max(self.committed(), default=-1) + 1
 
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[str]:
-        """Yield a new folder to write to. It becomes the version, by default the next, if the block succeeds."""
-        number = self.next_number() if number is None else number
-        folder = f"{self.root}/version={number}/attempt=a{uuid.uuid4().hex}"
-        yield folder
-        filesystem.create_file(self.spark, f"{folder}/{MARKER}")
+        """Yield a new folder to write to. It becomes the version, by default the next, if the block succeeds.
+
+        Raises ``FileExistsError`` if another job has committed that version first.
+        """
+        version = f"{self.root}/version={self.next_number() if number is None else number}"
+        attempt = f"attempt=a{uuid.uuid4().hex}"
+        yield f"{version}/{attempt}"
+        filesystem.publish_file(self.spark, f"{version}/{MARKER}", attempt.encode())
+
+    def save(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Commit tables as the next version, each in the subfolder of its name, and return them as stored."""
+        with self.commit() as folder:
+            for name, rows in tables.items():
+                rows.write.parquet(f"{folder}/{name}")
+        log.info("Stored %s under %s", ", ".join(tables), self.root)
+        stored = filesystem.literal(folder)
+        return {name: self.spark.read.schema(rows.schema).parquet(f"{stored}/{name}") for name, rows in tables.items()}
 
     def read_latest(self, **schemas: str) -> dict[str, DataFrame]:
         """The tables in the named subfolders, all from the same newest version; empty before the first."""
-        folders = list(self.committed().values())
-        if not folders:
+        newest = self.latest()
+        if newest is None:
             return {name: empty_table(self.spark, schema) for name, schema in schemas.items()}
-        newest = filesystem.literal(folders[-1])
+        newest = filesystem.literal(newest)
         return {name: self.spark.read.schema(schema).parquet(f"{newest}/{name}") for name, schema in schemas.items()}
 
     def read(self, folders: Sequence[str], schema: str) -> DataFrame:
@@ -59,29 +85,35 @@ class Versions:
         reader = self.spark.read.schema(f"{schema}, version bigint, attempt string")
         return reader.option("basePath", self.root).parquet(*map(filesystem.literal, folders)).drop("attempt")
 
+    def partitions(self, number: int, columns: Sequence[str]) -> dict[tuple[str, ...], str]:
+        """The folders of a version that was partitioned by ``columns``, by their ``column=value`` names."""
+        pattern = "/".join([filesystem.literal(self.folder(number)), *(f"{name}=*" for name in columns)])
+        return {tuple(path.split("/")[-len(columns) :]): path for path in filesystem.glob(self.spark, pattern)}
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table in which a write replaces, all at once, just the partitions that it has rows for."""
+    """A table in which a write replaces some partitions all at once. Partition values are integers."""
 
     spark: SparkSession
     root: str
     schema: str
     partitions: Sequence[str]
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, covered: DataFrame) -> None:
+        """Replace the partitions that ``rows`` or ``covered`` name. Those without rows become empty."""
         with Versions(self.spark, self.root).commit() as folder:
             rows.hint("rebalance", *self.partitions).write.partitionBy(*self.partitions).parquet(folder)
+            for values in covered.select(*self.partitions).distinct().collect():
+                partition = "/".join(f"{name}={values[name]}" for name in self.partitions)
+                filesystem.create_file(self.spark, f"{folder}/{partition}/_REPLACED")
 
     def read(self) -> DataFrame:
         """The newest version of every partition. A filter on the partition columns skips the other files."""
         versions = Versions(self.spark, self.root)
-        pattern = "/".join(f"{name}=*" for name in self.partitions)
-        newest = {
-            partition.removeprefix(folder): partition
-            for folder in versions.committed().values()
-            for partition in filesystem.glob(self.spark, f"{filesystem.literal(folder)}/{pattern}")
-        }
+        newest: dict[tuple[str, ...], str] = {}
+        for number in versions.committed():
+            newest |= versions.partitions(number, self.partitions)
         return versions.read(list(newest.values()), self.schema).drop("version")
 
 
@@ -89,6 +121,9 @@ class PartitionedTable:
 class UpsertTable:
     """A keyed table whose writes cost only as much as the rows that change.
 
+    Rows lie in ``buckets`` folders by a hash of the key columns ``bucket_by``, so a lookup opens only the files of
+    its own buckets. Both must stay the same for the life of the table.
+
     Readers take the newest row of each key. Every ``compact_every`` versions one holds the whole table, which
     bounds what they have to merge and makes all older folders obsolete.
     """
@@ -97,6 +132,8 @@ class UpsertTable:
     root: str
     schema: str
     keys: Sequence[str]
+    bucket_by: Sequence[str] = ()
+    buckets: int = BUCKETS
     compact_every: int = 16
 
     def upsert(self, changes: DataFrame, number: int) -> bool:
@@ -106,25 +143,41 @@ class UpsertTable:
             return False
         if number and number % self.compact_every == 0:
             changes = self._newest(self._history().unionByName(changes.withColumn("version", F.lit(number))))
+        changes = changes.withColumn("bucket", self._bucket())
+        if self.bucket_by:
+            changes = changes.hint("rebalance", "bucket")
         with versions.commit(number) as folder:
-            changes.write.parquet(folder)
+            changes.write.partitionBy("bucket").parquet(folder)
         return True
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching``, which has some key columns."""
-        history = self._history()
-        return self._newest(history if matching is None else history.join(matching, matching.columns, "left_semi"))
+        """The current rows, or only those that agree with a row of ``matching`` in the ``bucket_by`` columns."""
+        if matching is None:
+            return self._newest(self._history())
+        wanted = {f"bucket={bucket}" for (bucket,) in matching.select(self._bucket()).distinct().collect()}
+        return self._newest(self._history(wanted).join(matching, list(self.bucket_by), "left_semi"))
 
     def written_in(self, number: int) -> DataFrame:
         """The rows that a version holds: all that it changed, and possibly more."""
-        versions = Versions(self.spark, self.root)
-        return versions.read([versions.committed()[number]], self.schema).drop("version")
+        return self._rows_of([number]).drop("version")
 
-    def _history(self) -> DataFrame:
-        versions = Versions(self.spark, self.root)
-        committed = versions.committed()
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets)) if self.bucket_by else F.lit(0)
+
+    def _history(self, wanted: set[str] | None = None) -> DataFrame:
+        committed = Versions(self.spark, self.root).committed()
         last_whole = max((number for number in committed if number % self.compact_every == 0), default=0)
-        return versions.read([folder for number, folder in committed.items() if number >= last_whole], self.schema)
+        return self._rows_of([number for number in committed if number >= last_whole], wanted)
+
+    def _rows_of(self, numbers: Sequence[int], wanted: set[str] | None = None) -> DataFrame:
+        versions = Versions(self.spark, self.root)
+        folders = [
+            folder
+            for number in numbers
+            for (bucket,), folder in versions.partitions(number, ["bucket"]).items()
+            if wanted is None or bucket in wanted
+        ]
+        return versions.read(folders, f"{self.schema}, bucket int").drop("bucket")
 
     def _newest(self, history: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))

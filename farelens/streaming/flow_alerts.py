@@ -13,7 +13,7 @@ from farelens.keys import AIRPORT_PAIR, MARKET, PERIOD
 from farelens.operators.facts import period_at_first_line
 from farelens.operators.flows import compare_directions, direction_sums
 from farelens.settings import PLACEHOLDER_CARRIERS, FlowLimits
-from farelens.sources.versioned import Versions
+from farelens.sources.versioned import BUCKETS, UpsertTable
 from farelens.streaming.running_sums import RunningSums
 
 
@@ -21,17 +21,18 @@ class LiveFlowAlerts(RunningSums):
     """The routes whose two directions are uneven so far. An alert goes once the return traffic is in.
 
     A batch can bring a source's first line, and with it change the days behind all its flows. So all routes
-    of the sources in a batch are judged again, while the alerts of other sources are carried over.
+    of the sources in a batch are judged again. Only their buckets are read, and only changed alerts written.
     """
 
     KEYS = ("source_id", *AIRPORT_PAIR)
+    BUCKET_BY = ("source_id",)
     SCHEMA = (
         "source_id bigint, airport_x string, airport_y string, right_passengers double, "
         "left_passengers double, first_line bigint, period_year int, period_quarter int"
     )
     ALERTS = (
         "source_id bigint, airport_x string, airport_y string, route string, right_pax_day double, "
-        "left_pax_day double, diff_pax_day double, relative_diff double"
+        "left_pax_day double, diff_pax_day double, relative_diff double, flagged boolean"
     )
 
     def __init__(
@@ -40,11 +41,12 @@ class LiveFlowAlerts(RunningSums):
         root: str,
         limits: FlowLimits = FlowLimits(),
         invalid_carriers: Sequence[str] = PLACEHOLDER_CARRIERS,
+        buckets: int = BUCKETS,
     ):
-        super().__init__(spark, root)
+        super().__init__(spark, root, buckets)
         self.limits = limits
         self.invalid_carriers = invalid_carriers
-        self.alerts = Versions(spark, f"{root}/alerts")
+        self.alerts = UpsertTable(spark, f"{root}/alerts", self.ALERTS, self.KEYS, self.BUCKET_BY, buckets)
 
     def aggregate(self, tickets: DataFrame) -> DataFrame:
         # Tickets outside any flow are grouped under no airports, since they may hold the source's first line.
@@ -57,8 +59,6 @@ class LiveFlowAlerts(RunningSums):
 
     def store(self, changes: DataFrame, batch: int) -> None:
         super().store(changes, batch)
-        if batch in self.alerts.committed():
-            return
         touched = self.sums.written_in(batch).select("source_id").distinct()
         pairs = self.sums.read(matching=touched)
         sources = (
@@ -67,9 +67,10 @@ class LiveFlowAlerts(RunningSums):
             .withColumn("days", quarter_days(*PERIOD))
         )
         judged = compare_directions(pairs.where("airport_x IS NOT NULL"), sources, self.limits)
-        untouched = self.read().join(touched, "source_id", "left_anti")
-        with self.alerts.commit(batch) as folder:
-            untouched.unionByName(judged.where("flagged").drop("flagged")).write.parquet(f"{folder}/open")
+        alert = F.struct(*judged.columns)
+        still_open = self.alerts.read(matching=touched).where("flagged").select(*self.KEYS, alert.alias("before"))
+        differs = ~F.when(F.col("flagged"), alert).eqNullSafe(F.col("before"))
+        self.alerts.upsert(judged.join(still_open, list(self.KEYS), "left").where(differs).drop("before"), batch)
 
     def read(self) -> DataFrame:
-        return self.alerts.read_latest(open=self.ALERTS)["open"]
+        return self.alerts.read().where("flagged").drop("flagged")

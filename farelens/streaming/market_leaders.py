@@ -12,7 +12,7 @@ from farelens.functions.totals import busiest
 from farelens.keys import MARKET
 from farelens.operators.facts import ticket_sums, usable_tickets
 from farelens.settings import PLACEHOLDER_CARRIERS
-from farelens.sources.versioned import UpsertTable
+from farelens.sources.versioned import BUCKETS, UpsertTable
 from farelens.streaming.running_sums import RunningSums
 
 
@@ -20,16 +20,23 @@ class LiveMarketLeaders(RunningSums):
     """Per market with traffic: its largest carrier, with its share and its fare premium."""
 
     KEYS = (*MARKET, "carrier")
+    BUCKET_BY = MARKET
     SCHEMA = "origin string, dest string, carrier string, record_count bigint, passengers double, revenue double"
     LEADERS = (
         "origin string, dest string, passenger_sum double, carrier_count bigint, leader string, "
         "leader_share double, leader_fare_premium double"
     )
 
-    def __init__(self, spark: SparkSession, root: str, invalid_carriers: Sequence[str] = PLACEHOLDER_CARRIERS):
-        super().__init__(spark, root)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        invalid_carriers: Sequence[str] = PLACEHOLDER_CARRIERS,
+        buckets: int = BUCKETS,
+    ):
+        super().__init__(spark, root, buckets)
         self.invalid_carriers = invalid_carriers
-        self.leaders = UpsertTable(spark, f"{root}/leaders", self.LEADERS, MARKET)
+        self.leaders = UpsertTable(spark, f"{root}/leaders", self.LEADERS, MARKET, self.BUCKET_BY, buckets)
 
     def aggregate(self, tickets: DataFrame) -> DataFrame:
         return usable_tickets(tickets, self.invalid_carriers).groupBy(*self.KEYS).agg(*ticket_sums())

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from farelens.sources.versioned import UpsertTable
+from farelens.sources.versioned import BUCKETS, UpsertTable
 
 
 def start_batches(
@@ -24,14 +24,16 @@ class RunningSums(ABC):
     """A streaming aggregate of tickets whose changed rows are upserted after every batch.
 
     No ticket is ever too late, so there is no watermark. State grows with the keys, never with the tickets.
+    A table that looks sums up by ``BUCKET_BY`` keeps them in ``buckets`` folders, a number fixed for its life.
     """
 
     KEYS: tuple[str, ...]
+    BUCKET_BY: tuple[str, ...] = ()
     SCHEMA: str
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.root = root
-        self.sums = UpsertTable(spark, f"{root}/sums", self.SCHEMA, self.KEYS)
+        self.sums = UpsertTable(spark, f"{root}/sums", self.SCHEMA, self.KEYS, self.BUCKET_BY, buckets)
 
     def start(self, tickets: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of tickets, such as ``stream_tickets``. See ``start_batches`` for ``every``."""

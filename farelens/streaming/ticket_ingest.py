@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelens.sources.text_files import number_lines, scan_blocks
-from farelens.sources.ticket_csv import STORED_SCHEMA, ParsedFiles, parse_lines
+from farelens.sources.text_files import scan_blocks
+from farelens.sources.ticket_csv import STORED_SCHEMA, ParsedFiles, store_blocks
 from farelens.sources.versioned import Versions
 from farelens.streaming.running_sums import start_batches
 
@@ -17,17 +17,22 @@ class TicketIngest:
 
     Files must appear whole, for instance by being moved into the landing folder. ``file_id`` derives a file's
     id from the column ``file_path``; the default is a hash of it. Paths that get the same id are the parts of
-    one file and must be in the same batch, so move their folder in at once and leave ``files_per_batch`` unset.
+    one file, so move their folder in at once.
     """
 
     def __init__(self, spark: SparkSession, root: str, file_id: Column | None = None):
         self._spark = spark
         self._root = root
-        self._file_id = F.xxhash64("file_path") if file_id is None else file_id
+        self._file_id = file_id
         self._batches = Versions(spark, f"{root}/lines")
 
     def start(self, landing: str, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
-        """Follow the folder ``landing`` and its subfolders. See ``start_batches`` for ``every``."""
+        """Follow the folder ``landing`` and its subfolders. See ``start_batches`` for ``every``.
+
+        ``files_per_batch`` is refused together with a custom ``file_id``, as it could part a file from its header.
+        """
+        if files_per_batch and self._file_id is not None:
+            raise ValueError("files_per_batch could split the parts of a file over batches; it needs the default ids")
         reader = self._spark.readStream.option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -37,12 +42,12 @@ class TicketIngest:
         """Commit a batch's tickets, bad lines and rejected files together, unless that has happened."""
         if batch in self._batches.committed():
             return
-        lines = number_lines(blocks, lambda paths: paths.withColumn("file_id", self._file_id))
+        file_id = F.xxhash64("file_path") if self._file_id is None else self._file_id
         with self._batches.commit(batch) as folder:
-            parse_lines(lines).write(folder)
+            store_blocks(blocks, lambda paths: paths.withColumn("file_id", file_id), folder)
         ParsedFiles.read(self._spark, folder).log_faults()
 
     def read(self) -> ParsedFiles:
         """Everything loaded so far: tickets, quarantine and rejected files."""
-        folders = list(self._batches.committed().values())
-        return ParsedFiles(self._batches.read(folders, STORED_SCHEMA).drop("version"))
+        folders = list(map(self._batches.folder, self._batches.committed()))
+        return ParsedFiles.from_stored(self._batches.read(folders, STORED_SCHEMA))

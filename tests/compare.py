@@ -28,7 +28,9 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
     expected = connect(folder).execute(sql)
     assert actual.columns == [column[0] for column in expected.description]
-    assert_same_rows(actual.collect(), expected.fetchall())
+    rows = expected.fetchall()
+    assert rows, "A comparison of two empty results proves nothing"
+    assert_same_rows(actual.collect(), rows)
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
@@ -41,16 +43,22 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 
 @contextmanager
-def assert_scalable_plans(spark: SparkSession) -> Iterator[None]:
-    """Check the physical plan of every DataFrame that is checkpointed or collected within the block."""
-    frame = type(spark.range(0))
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the list holds the physical plan of every DataFrame that was checkpointed or collected in it."""
+    frame, plans = type(spark.range(0)), []
     with (
         mock.patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint) as checkpoints,
         mock.patch.object(frame, "collect", autospec=True, side_effect=frame.collect) as collects,
     ):
+        yield plans
+    plans += (physical_plan(call.args[0]) for call in checkpoints.call_args_list + collects.call_args_list)
+
+
+@contextmanager
+def assert_scalable_plans(spark: SparkSession) -> Iterator[None]:
+    with recorded_plans(spark) as plans:
         yield
-    for call in checkpoints.call_args_list + collects.call_args_list:
-        assert not UNSCALABLE.findall(physical_plan(call.args[0]))
+    assert not UNSCALABLE.findall("".join(plans))
 
 
 def physical_plan(rows: DataFrame) -> str:

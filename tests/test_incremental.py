@@ -5,13 +5,13 @@ import pytest
 
 from farelens.operators.incremental import CurrentQuarters, RouteTotals
 from farelens.sources.tables import SCHEMAS
-from farelens.sources.versioned import UpsertTable
+from farelens.sources.versioned import UpsertTable, Versions
 from tests.builders import Ticket, table, tickets
 from tests.compare import assert_same_rows
 
 
 def stopping_before_the_commit():
-    return mock.patch("farelens.sources.filesystem.create_file", side_effect=InterruptedError)
+    return mock.patch("farelens.sources.filesystem.publish_file", side_effect=InterruptedError)
 
 
 def test_each_source_is_merged_once_despite_repeats_and_stops(spark, tmp_path):
@@ -76,4 +76,12 @@ def test_an_upsert_table_keeps_the_newest_rows_across_compactions(spark, tmp_pat
         expected |= changes
         assert dict(store.read().collect()) == expected
     assert not store.upsert(table(spark, schema, [("a", 9)]), 3)
-    assert {path.split("/")[-3] for path in store.read().inputFiles()} == {"version=2", "version=3"}
+    assert {path.split("/")[-4] for path in store.read().inputFiles()} == {"version=2", "version=3"}
+
+
+def test_the_second_writer_of_a_version_fails(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    with pytest.raises(FileExistsError), versions.commit() as slower:
+        spark.range(1).write.parquet(f"{slower}/numbers")
+        versions.save(numbers=spark.range(2))
+    assert versions.read_latest(numbers="id bigint")["numbers"].count() == 2

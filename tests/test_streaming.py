@@ -5,9 +5,11 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from farelens.plans.facts import BUILD_FACTS_SQL, FACT_COLUMNS
 from farelens.sources.tables import read_standing_settings, stream_tickets
+from farelens.sources.versioned import Versions
 from farelens.streaming.facts import LiveFacts
 from farelens.streaming.flow_alerts import LiveFlowAlerts
 from farelens.streaming.market_leaders import LiveMarketLeaders
@@ -92,6 +94,17 @@ def test_a_running_stream_keeps_its_rows_when_its_tables_are_compacted(spark, la
     assert dict(live.read().select("dest", "passenger_sum").collect()) == {"B": 20, "C": 10, "D": 10}
 
 
+@pytest.mark.parametrize("live_table", [LiveFlowAlerts, LiveMarketLeaders])
+def test_a_batch_of_one_ticket_reads_one_bucket_and_writes_one_row_per_table(spark, tmp_path, root, deliver, live_table):
+    live = live_table(spark, root)
+    deliver(live, arrow_tickets(Ticket("A", f"D{number}", "AA", 90, source_id=number % 20) for number in range(60)))
+    with mock.patch.object(Versions, "read", autospec=True, side_effect=Versions.read) as reads:
+        assert deliver(live, arrow_tickets([Ticket("A", "D1", "AA")])).count() == 60
+    *in_batch, whole = ({folder.rsplit("/", 1)[1] for folder in call.args[1]} for call in reads.call_args_list)
+    assert len(set().union(*in_batch)) == 1 < len(whole)
+    assert [pq.read_metadata(file).num_rows for file in tmp_path.glob("store/*/version=1/**/part-*.parquet")] == [1, 1]
+
+
 def test_late_tickets_are_credited_to_their_own_quarter(spark, settings, root, deliver):
     live = LiveQuarterTraffic(spark, root, settings)
     deliver(live, arrow_tickets([Ticket("A", "B", "AA", 1, 100), Ticket("A", "B", "ZZ", 2, None, ticket_quarter=2)]))
@@ -118,3 +131,9 @@ def test_each_arriving_file_is_loaded_once_by_its_own_header(spark, landing, roo
     )
     assert [row.line_text for row in loaded.quarantine().collect()] == ["see remark"]
     assert [row.file_path.rsplit("/")[-1] for row in loaded.rejected_files().collect()] == ["third.csv"]
+
+
+def test_a_batch_limit_that_could_split_a_file_is_refused(spark, landing, root):
+    by_folder = F.xxhash64(F.regexp_extract("file_path", ".*/", 0))
+    with pytest.raises(ValueError, match="files_per_batch"):
+        TicketIngest(spark, root, by_folder).start(str(landing), files_per_batch=1)

@@ -1,17 +1,18 @@
 import csv
 import gzip
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
 
 from farelens.plans import files as jobs
 from farelens.sources.tables import SCHEMAS, read_tickets
-from farelens.sources.text_files import list_files, read_lines
+from farelens.sources.text_files import list_files
 from farelens.sources.ticket_csv import load_ticket_files, parse_lines
 from tests.builders import HEADER, table
 from tests.by_hand import read_by_hand
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, recorded_plans
 
 GOOD = "2023,1,AAA,BBB,QZ,2.00,214.50,740"
 # Made-up files, damaged on purpose.
@@ -113,15 +114,47 @@ def test_loading_stores_tickets_quarantine_and_rejections(spark, tmp_path, caplo
     assert "c.csv: it lacks NONSTOP_MILES" in caplog.text
 
 
+def load(spark, tmp_path, files, *inputs):
+    for name, lines in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
+    paths = [str(tmp_path / name) for name in inputs]
+    return load_ticket_files(spark, list_files(spark, paths), str(tmp_path / "loaded"))
+
+
 def test_lines_keep_their_numbers_across_blocks_and_parts(spark, tmp_path):
-    (tmp_path / "parts").mkdir()
-    for name, numbers in {"parts/a": range(1, 900), "parts/b": range(900, 2001), "whole": range(1, 2001)}.items():
-        (tmp_path / name).write_text("".join(f"{number}\n" for number in numbers))
-    (tmp_path / "parts" / "_SUCCESS").touch()
+    numbers = [number for number in range(2002, 3000) if number % 7]
+    lines = [""] * 2000 + [HEADER] + [f"2023,1,A,B,QZ,1,1,{number}" * (number % 7 > 0) for number in range(2002, 3000)]
+    files = {"q/part-00000": [], "q/part-00001": lines[:2400], "q/part-00002": lines[2400:], "q/_SUCCESS": []}
     spark.conf.set("spark.sql.files.maxPartitionBytes", 1500)
     try:
-        lines = read_lines(spark, list_files(spark, [str(tmp_path / "*")]))
+        loaded = load(spark, tmp_path, files | {"whole.csv": lines}, "q", "whole.csv")
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    expected = [(file_id, number, str(number)) for file_id in (1, 2) for number in range(1, 2001)]
-    assert_same_rows(lines.drop("file_path").collect(), expected)
+    expected = [(file_id, number, float(number)) for file_id in (1, 2) for number in numbers]
+    assert_same_rows(loaded.records().select("file_id", "line_no", "miles").collect(), expected)
+    assert loaded.quarantine().isEmpty()
+
+
+@pytest.mark.parametrize(("names", "file_ids"), [(("q1.csv", "q2.csv"), (1, 2)), (("part-00000", "part-00001"), (1, 1))])
+def test_every_member_of_a_folder_is_bound_by_its_own_header(spark, tmp_path, names, file_ids):
+    turned = [HEADER.replace("ORIGIN,DEST", "DEST,ORIGIN"), "2023,2,BBB,AAA,QZ,1,1,1"]
+    loaded = load(spark, tmp_path, {f"in/{names[0]}": [HEADER, GOOD], f"in/{names[1]}": turned}, "in")
+    found = loaded.records().select("file_id", "ticket_quarter", "origin").collect()
+    assert_same_rows(found, [(file_ids[0], 1, "AAA"), (file_ids[1], 2, "AAA")])
+    assert loaded.quarantine().isEmpty()
+
+
+def test_a_folder_that_mixes_parts_and_files_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="mixes the parts"):
+        load(spark, tmp_path, {"in/part-00000": [HEADER], "in/q2.csv": [HEADER]}, "in")
+
+
+def test_good_lines_are_neither_sorted_nor_stored_as_text(spark, tmp_path):
+    with recorded_plans(spark) as plans:
+        load(spark, tmp_path, {"q.csv": [HEADER, GOOD, "junk"]}, "q.csv")
+    stored = spark.read.parquet(str(tmp_path / "loaded")).select("line_text").dropna()
+    assert {text for (text,) in stored.collect()} == {HEADER, "junk"}
+    (header_scan,) = (plan for plan in plans if "FileScan text" in plan)
+    steps = re.findall(r"Sort|Exchange|HashAggregate", header_scan.partition("FileScan text")[0])
+    assert steps[-1] == "HashAggregate"
