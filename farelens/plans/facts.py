@@ -2,55 +2,55 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.calendar import year_and_quarter
-from farelens.functions.totals import MEASURES
 from farelens.keys import FACT_KEY, METRO_PAIR, PERIOD
 from farelens.operators import facts
 from farelens.operators.distance import with_distance_bucket
-from farelens.plans.inputs import WITH_FACTS, read_facts, read_quarterly, read_usable
+from farelens.plans.inputs import WITH_FACTS, quarterly_table, read_facts, read_settings, read_usable
 from farelens.sources.tables import read_standing_settings, read_tickets
-from farelens.sources.versioned import PartitionedTable
-from farelens.storage import save_table, scratch_path
+from farelens.sources.versioned import Versions
+from farelens.storage import materialize, scratch_path
+
+log = logging.getLogger(__name__)
 
 FACT_COLUMNS = (*FACT_KEY, *METRO_PAIR, *facts.DAILY_RATES)
-_QUARTERLY_SCHEMA = ", ".join(
-    [
-        "period_year int, period_quarter int, period bigint, days bigint, record_count bigint, ulcc boolean",
-        *(f"{name} string" for name in ("origin", "dest", "carrier", *METRO_PAIR)),
-        *(f"{name} double" for name in ("miles", *MEASURES, *facts.DAILY_RATES)),
-    ]
-)
 SELECT_FACT_COLUMNS = """
 SELECT origin, dest, carrier, miles, origin_metro, dest_metro,
        p AS pax_day, a AS adj_pax_day, r AS revenue_day, t AS total_revenue_day"""
 
 
 def build_facts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Daily passengers and revenue per carrier and route, stored as a new table at ``output``.
+    """Daily passengers and revenue per carrier and route, stored as the next version at ``output``.
 
-    The table also keeps the sample sums, so every operator on facts can start from it instead of the tickets.
+    The sample sums and the settings in force are stored too, so later jobs can take ``output`` as their folder.
     """
-    return save_table(read_facts(spark, folder), output or scratch_path(spark, "facts")).select(*FACT_COLUMNS)
+    settings = read_settings(spark, folder)
+    stored = Versions(spark, output or scratch_path(spark, "facts")).save(
+        facts=read_facts(spark, folder), carrier_rules=settings.carrier_rules, metro_areas=settings.metro_areas
+    )
+    return stored["facts"].select(*FACT_COLUMNS)
 
 
 BUILD_FACTS_SQL = f"{WITH_FACTS} {SELECT_FACT_COLUMNS} FROM facts"
 
 
-def quarterly_table(spark: SparkSession, root: str) -> PartitionedTable:
-    """The table that ``quarterly_facts`` keeps at ``root``. Trends and models can start from its rows."""
-    return PartitionedTable(spark, root, _QUARTERLY_SCHEMA, PERIOD)
-
-
 def quarterly_facts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The facts of each quarter, stored at ``output`` with one partition per period.
 
-    A run replaces the periods that its tickets cover and leaves the others as they are.
+    A run replaces the periods that its sources cover, even with nothing, and leaves the others as they are. Trends
+    and models can take ``output`` as their folder.
     """
     table = quarterly_table(spark, output or scratch_path(spark, "quarterly_facts"))
-    table.replace(read_quarterly(spark, folder).select("*", *year_and_quarter("period")))
+    tickets = read_tickets(spark, folder)
+    sources = materialize(facts.dated_sources(tickets))
+    rows = facts.quarterly_facts(tickets, read_standing_settings(spark, folder), sources)
+    table.replace(rows.select("*", *year_and_quarter("period")), sources.select(*year_and_quarter("period")))
+    log.info("Stored quarterly facts under %s", table.root)
     return table.read().select(*PERIOD, *FACT_COLUMNS)
 
 

@@ -1,11 +1,28 @@
-"""The starting points that most jobs share, and the same starting points as SQL."""
+"""The starting points that most jobs share, and the same starting points as SQL.
+
+A job that needs only facts can be given, in place of the folder of tables, the folder in which ``build_facts`` or
+``quarterly_facts`` has stored them. It then reads no ticket.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelens.operators.facts import build_facts, quarterly_facts, usable_tickets
-from farelens.sources.tables import read_standing_settings, read_tickets
+from farelens.functions.totals import MEASURES
+from farelens.keys import METRO_PAIR, PERIOD
+from farelens.operators.facts import DAILY_RATES, build_facts, quarterly_facts, usable_tickets
+from farelens.settings import Settings
+from farelens.sources import filesystem
+from farelens.sources.tables import SCHEMAS, read_standing_settings, read_tickets
+from farelens.sources.versioned import PartitionedTable, Versions
+
+_FACT_SCHEMA = ", ".join(
+    [
+        "days bigint, record_count bigint, ulcc boolean",
+        *(f"{name} string" for name in ("origin", "dest", "carrier", *METRO_PAIR)),
+        *(f"{name} double" for name in ("miles", *MEASURES, *DAILY_RATES)),
+    ]
+)
 
 
 def read_usable(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,15 +31,38 @@ def read_usable(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The facts of the folder's tickets under its standing settings."""
+    """The facts stored in the folder, or else those of its tickets under its standing settings."""
+    if holds_facts(spark, folder):
+        return Versions(spark, folder).read_latest(facts=_FACT_SCHEMA)["facts"]
     return build_facts(read_tickets(spark, folder), read_standing_settings(spark, folder))
 
 
+def read_settings(spark: SparkSession, folder: str) -> Settings:
+    """The settings behind ``read_facts``."""
+    if holds_facts(spark, folder):
+        schemas = {name: SCHEMAS[name] for name in ("carrier_rules", "metro_areas")}
+        return Settings(**Versions(spark, folder).read_latest(**schemas))
+    return read_standing_settings(spark, folder)
+
+
 def read_quarterly(spark: SparkSession, folder: str) -> DataFrame:
-    """The facts of each period of the folder's tickets."""
+    """The quarterly facts stored in the folder, or else those of each period of its tickets."""
+    if Versions(spark, folder).committed() and not holds_facts(spark, folder):
+        return quarterly_table(spark, folder).read().drop(*PERIOD)
     return quarterly_facts(read_tickets(spark, folder), read_standing_settings(spark, folder))
 
 
+def holds_facts(spark: SparkSession, root: str) -> bool:
+    """Whether ``build_facts`` has stored its result at ``root``."""
+    latest = Versions(spark, root).latest()
+    return latest is not None and filesystem.exists(spark, f"{latest}/facts")
+
+
+def quarterly_table(spark: SparkSession, root: str) -> PartitionedTable:
+    """The table that ``quarterly_facts`` keeps at ``root``."""
+    return PartitionedTable(spark, root, f"period_year int, period_quarter int, period bigint, {_FACT_SCHEMA}", PERIOD)
+
+
 # In facts and quarterly, p, a, r and t are daily passengers, adjusted passengers, revenue and total revenue.
 # Limits are tested on the decimal sample sums: heads (passengers), paid (fares) and paid_in_all (with fees).
 WITH_FACTS = """

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelens.operators import quality
 from farelens.plans.inputs import WITH_FACTS, read_usable
 from farelens.sources.tables import nan_as_null, read_table, read_tickets
+from farelens.sources.versioned import Versions
 from farelens.storage import scratch_path
 
 
@@ -32,10 +33,10 @@ GROUP BY source_id, file_path, period_year, period_quarter, days"""
 def excluded_tickets(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """How much of each file is lost to placeholder carriers and missing keys.
 
-    The lost rows go unchanged, with their ``outcome``, to the new table ``quarantine``.
+    The lost rows go unchanged, with their ``outcome``, to the table ``tickets`` in a new version at ``quarantine``.
     """
     judged = quality.with_outcome(read_table(spark, folder, "tickets"))
-    judged.where("outcome <> 'usable'").write.parquet(quarantine or scratch_path(spark, "quarantine"))
+    Versions(spark, quarantine or scratch_path(spark, "quarantine")).save(tickets=judged.where("outcome <> 'usable'"))
     return quality.outcome_totals(nan_as_null(judged))
 
 

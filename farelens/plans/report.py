@@ -6,14 +6,16 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farelens.functions.calendar import year_and_quarter
+from farelens.functions.calendar import quarter_days, year_and_quarter
+from farelens.keys import PERIOD
 from farelens.operators import report
-from farelens.operators.facts import build_facts, condense
+from farelens.operators.facts import condense, consolidate, facts_from_sums, usable_tickets
 from farelens.operators.flows import flow_summary
 from farelens.plans import distance, markets
 from farelens.plans.endpoints import SELECT_ENDPOINT_ALL_ROLES
-from farelens.plans.inputs import WITH_FACTS, read_facts, read_quarterly
+from farelens.plans.inputs import WITH_FACTS, holds_facts, read_facts, read_quarterly, read_settings
 from farelens.plans.pruning import WITH_SURVIVORS
 from farelens.settings import ReportLimits, Settings
 from farelens.sources import report_csv
@@ -53,15 +55,24 @@ def publish_report(tickets: DataFrame, settings: Settings, output: str) -> DataF
     """Log each source's uneven flows, write the report to ``output`` in place of an earlier one, and return it."""
     report_csv.check_report_path(tickets.sparkSession, output)
     tickets = materialize(condense(tickets))
-    for source in flow_summary(tickets, settings.flows, settings.invalid_carriers).collect():
+    summary = flow_summary(tickets, settings.flows, settings.invalid_carriers)
+    sources = summary.withColumn("days", quarter_days(*PERIOD)).collect()
+    for source in sources:
         log.log(
             logging.WARNING if source.flagged_count else logging.INFO,
             "Source %(source_id)d (%(period_year)s Q%(period_quarter)s): %(flagged_count)d of %(pair_count)d "
             "routes have uneven passenger flows (%(flagged_percent).2f%%)",
             source.asDict() | {"flagged_percent": source.flagged_percent or 0.0},
         )
-    rows = materialize(report.market_report(build_facts(tickets, settings), settings))
+    days = F.lit(sum(source.days for source in sources)).cast("bigint")
+    sums = consolidate(usable_tickets(tickets, settings.invalid_carriers)).withColumn("days", days)
+    return _write_report(facts_from_sums(sums, settings), settings, output)
+
+
+def _write_report(facts: DataFrame, settings: Settings, output: str) -> DataFrame:
+    rows = materialize(report.market_report(facts, settings))
     report_csv.write_report_csv(rows, output)
+    log.info("The report is in %s", output)
     return rows
 
 
@@ -83,7 +94,7 @@ REPORT_FILTER_SQL = WITH_FACTS + _SELECT_REPORT_FILTER
 
 def enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Every metric of every reportable fact, with nothing pruned."""
-    return report.enrich(read_facts(spark, folder), read_standing_settings(spark, folder))
+    return report.enrich(read_facts(spark, folder), read_settings(spark, folder))
 
 
 _SELECT_ENRICHED = f"""
@@ -107,7 +118,7 @@ ENRICH_SQL = WITH_FACTS + _SELECT_ENRICHED
 
 def blend_populations(spark: SparkSession, folder: str) -> DataFrame:
     """Every metric of every reportable fact, with yields and premiums taken over the survivors of pruning."""
-    return report.blend_populations(read_facts(spark, folder), read_standing_settings(spark, folder))
+    return report.blend_populations(read_facts(spark, folder), read_settings(spark, folder))
 
 
 _OF_SURVIVORS = "regexp_matches(name, '(yield|premium|premium_miles)$') AND name <> 'carrier_yield'"
@@ -123,6 +134,8 @@ BLEND_POPULATIONS_SQL = f"{_WITH_BLENDED} SELECT * FROM blended"
 def market_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each carrier's traffic, fares, yields and premiums per route, also written as CSV to ``output``."""
     output = output or scratch_path(spark, "market_report.csv")
+    if holds_facts(spark, folder):
+        return _write_report(read_facts(spark, folder), read_settings(spark, folder), output)
     return publish_report(read_tickets(spark, folder), read_standing_settings(spark, folder), output)
 
 

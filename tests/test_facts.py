@@ -1,11 +1,13 @@
 import pytest
 
+from farelens import cli
 from farelens.keys import FACT_KEY, PERIOD
 from farelens.operators import facts, markets
 from farelens.operators.distance import with_distance_bucket
 from farelens.plans import facts as jobs
 from farelens.plans.inputs import read_facts
 from farelens.sources.tables import SCHEMAS
+from farelens.sources.versioned import Versions
 from tests.builders import Ticket, arrow_tickets, by_key, table, tickets, write_folder
 from tests.compare import assert_same_rows, physical_plan
 
@@ -53,11 +55,28 @@ def test_a_union_keeps_equal_source_ids_apart(spark):
     assert (sums.record_count, sums.days, sums.pax_day) == (2, 180, 1.0)
 
 
-def test_operators_can_start_from_the_stored_facts(spark, small, tmp_path):
-    path = str(tmp_path / "facts")
-    jobs.build_facts(spark, small, path)
-    stored, fresh = spark.read.parquet(path), read_facts(spark, small)
-    assert_same_rows(markets.metro_metrics(stored).collect(), markets.metro_metrics(fresh).collect())
+def test_large_amounts_cancel_exactly(spark, settings):
+    fares = {"AA": 673265518.58, "BB": -673265518, "CC": -0.58, "DD": 19999999999999.99, "EE": -2e13, "FF": 0.01}
+    rows = tickets(spark, *(Ticket("A", "B", carrier, 1, fare) for carrier, fare in fares.items()))
+    premiums = markets.market_premiums(facts.build_facts(rows, settings))
+    assert [row.carrier_market_fare_premium for row in premiums.collect()] == [None] * 6
+
+
+@pytest.mark.parametrize(
+    ("store", "job"), [(jobs.build_facts, "market_report"), (jobs.quarterly_facts, "fare_change_breakdown")]
+)
+def test_a_job_starts_from_the_newest_stored_facts_without_any_tickets(spark, small, tmp_path, store, job):
+    root = str(tmp_path / "store")
+    store(spark, write_folder(small, tmp_path, tickets=arrow_tickets([Ticket("A", "B", "AA", 900)])), root)
+    store(spark, small, root)
+    assert_same_rows(cli.jobs()[job](spark, root).collect(), cli.jobs()[job](spark, small).collect())
+
+
+@pytest.mark.parametrize("job", ["excluded_tickets", "approx_network_breadth"])
+def test_a_rerun_stores_its_side_table_as_a_new_version(spark, small, tmp_path, job):
+    for _ in range(2):
+        cli.jobs()[job](spark, small, str(tmp_path))
+    assert Versions(spark, str(tmp_path)).committed() == [0, 1]
 
 
 def test_a_backfill_replaces_only_its_own_periods(spark, small, tmp_path_factory):
@@ -68,6 +87,7 @@ def test_a_backfill_replaces_only_its_own_periods(spark, small, tmp_path_factory
     output = str(tmp_path_factory.mktemp("store") / "quarterly")
     assert backfill(Ticket("A", "B", "AA"), Ticket("A", "C", "AA", source_id=2, ticket_quarter=2)) == {1: "B", 2: "C"}
     assert backfill(Ticket("A", "D", "AA", ticket_quarter=2)) == {1: "B", 2: "D"}
+    assert backfill(Ticket("A", "B", "99")) == {2: "D"}
 
 
 @pytest.mark.parametrize("unneeded", ["line_no", "ticket_year", "listing_no"])
