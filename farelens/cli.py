@@ -9,13 +9,14 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
-from pathlib import Path
+from dataclasses import fields, is_dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelens import plans
 from farelens.plans.report import report_from_files
 from farelens.session import get_session
+from farelens.sources.settings_json import find_document
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -27,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("farelens").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, FileExistsError) as error:
         print(f"farelens: {error}", file=sys.stderr)
         return 1
     return 0
@@ -52,14 +53,21 @@ def _parser() -> argparse.ArgumentParser:
 
     report = commands.add_parser("report", help="write the market report from quarterly CSV files")
     report.add_argument("output", help="folder for the report, ending in .csv; an earlier report is replaced")
-    report.add_argument("inputs", nargs="+", help="CSV files of one quarter each, or glob patterns")
-    report.add_argument("--settings", type=Path, required=True, help="settings document in JSON")
+    report.add_argument("inputs", nargs="+", help="CSV files of one quarter each, folders of them, or glob patterns")
+    report.add_argument("--settings", help="settings document; by default ./settings.json, or else a toy example")
     report.add_argument("--loaded", help="new folder in which to keep the typed tickets and the bad lines")
     report.set_defaults(command=_report)
 
     run = commands.add_parser("run", help="run a job over a folder of Parquet tables")
     run.add_argument("job", choices=sorted(jobs()), metavar="job", help="a name from 'farelens jobs'")
-    run.add_argument("folder", help="folder with tickets.parquet and the other tables")
+    run.add_argument("folder", help="folder with tickets.parquet and the other tables, or with stored facts")
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of the job, such as output=/data/facts or limits.carrier_floor=2",
+    )
     run.add_argument("--output", help="new Parquet table for the result; without it, the first rows are shown")
     run.set_defaults(command=_run)
 
@@ -68,18 +76,40 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _report(options: argparse.Namespace) -> None:
-    document = options.settings.read_text(encoding="utf-8-sig")
+    _, document = find_document(options.settings)
     report_from_files(get_session(), options.output, options.inputs, document, options.loaded)
 
 
 def _run(options: argparse.Namespace) -> None:
-    result = jobs()[options.job](get_session(), options.folder)
+    job = jobs()[options.job]
+    arguments = _job_arguments(job, options.set)
+    result = job(get_session(), options.folder, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=False)
 
 
+def _job_arguments(job: Job, assignments: Sequence[str]) -> dict[str, object]:
+    """A job's optional arguments. Each value is read as the type of its default, or as text if that is None."""
+    _, _, *optional = inspect.signature(job).parameters.values()
+    arguments = {parameter.name: parameter.default for parameter in optional}
+    defaults = {}
+    for name, default in arguments.items():
+        if is_dataclass(default):
+            defaults |= {f"{name}.{field.name}": getattr(default, field.name) for field in fields(default)}
+        else:
+            defaults[name] = default
+    for assignment in assignments:
+        target, equals, text = assignment.partition("=")
+        if not equals or target not in defaults:
+            raise ValueError(f"Cannot set {assignment}: {job.__name__} takes {', '.join(defaults) or 'no parameters'}")
+        value = text if defaults[target] is None else type(defaults[target])(text)
+        name, _, field = target.partition(".")
+        arguments[name] = replace(arguments[name], **{field: value}) if field else value
+    return arguments
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in sorted(jobs().items()):
         print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import fields
+from importlib import resources
+from pathlib import Path
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.settings import FlowLimits, PruningLimits, ReportLimits, Settings
 from farelens.sources.tables import SCHEMAS
 from farelens.storage import literal_table, materialize
 
+log = logging.getLogger(__name__)
+
+LOCAL_DOCUMENT = Path("settings.json")
+EXAMPLE_DOCUMENT = resources.files("farelens") / "example_settings.json"
+
 
 class SettingsError(ValueError):
     """A settings document is absent, unreadable or invalid."""
@@ -155,8 +163,8 @@ def metro_areas(profiles: DataFrame) -> DataFrame:
     return profiles.select("profile", F.posexplode("airports_by_metro").alias("listing_no", "metro", "airports"))
 
 
-def settings_from_profile(settings_files: DataFrame, name: str) -> Settings:
-    """The settings of one profile. Raises ``SettingsError``, naming the offending keys, unless it is valid."""
+def valid_profile(settings_files: DataFrame, name: str) -> tuple[DataFrame, Row]:
+    """One parsed profile and its row. Raises ``SettingsError``, naming the offending keys, unless it is valid."""
     profile = materialize(parse_profiles(settings_files.where(F.col("profile") == name)))
     values = profile.first()
     if values is None:
@@ -165,7 +173,12 @@ def settings_from_profile(settings_files: DataFrame, name: str) -> Settings:
         raise SettingsError(f"The settings {name!r} are not a JSON object")
     if values.status == "invalid":
         raise SettingsError(f"Missing or wrong in the settings {name!r}: {'; '.join(values.offending_keys)}")
+    return profile, values
 
+
+def settings_from_profile(settings_files: DataFrame, name: str) -> Settings:
+    """The settings of one profile, which must be a ``valid_profile``."""
+    profile, values = valid_profile(settings_files, name)
     named = "array_distinct(concat(map_keys(ancillary_by_carrier), map_keys(extra_seats_by_carrier), ulccs))"
     carriers = profile.withColumn("carrier", F.explode(F.expr(named))).withColumns(carrier_values())
     return Settings(
@@ -183,8 +196,22 @@ def settings_from_profile(settings_files: DataFrame, name: str) -> Settings:
 
 def settings_from_json(spark: SparkSession, document: str, name: str = "settings") -> Settings:
     """The settings in a JSON text; ``name`` identifies it in error messages."""
-    rows = [{"profile": name, "settings_json": document}]
-    return settings_from_profile(literal_table(spark, rows, SCHEMAS["settings_files"]), name)
+    return settings_from_profile(document_table(spark, name, document), name)
+
+
+def document_table(spark: SparkSession, name: str, document: str) -> DataFrame:
+    """One document, shaped like the ``settings_files`` table."""
+    return literal_table(spark, [{"profile": name, "settings_json": document}], SCHEMAS["settings_files"])
+
+
+def find_document(path: str | Path | None = None) -> tuple[str, str]:
+    """The name and text of the document at ``path``, or else of the local one, or else of the bundled example."""
+    if path is None and not LOCAL_DOCUMENT.is_file():
+        log.warning("No %s here: using the bundled example, a toy whose lists fit no real data", LOCAL_DOCUMENT)
+        return "bundled example", EXAMPLE_DOCUMENT.read_text(encoding="utf-8")
+    path = Path(path or LOCAL_DOCUMENT)
+    log.info("Using the settings in %s", path.resolve())
+    return path.name, path.read_text(encoding="utf-8-sig")
 
 
 def _walk(layout: dict, path: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], _Entry | None]]:

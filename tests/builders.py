@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from farelens.sources.settings_json import EXAMPLE_DOCUMENT
 from farelens.sources.tables import SCHEMAS
 
-EXAMPLE_SETTINGS = Path(__file__).parent.parent / "examples" / "settings.json"
+EXAMPLE_SETTINGS = Path(str(EXAMPLE_DOCUMENT))
 HEADER = "YEAR,QUARTER,ORIGIN,DEST,TICKET_CARRIER,PASSENGERS,MARKET_FARE,NONSTOP_MILES"
 TICKET_SCHEMA = pa.schema(
     [("source_id", pa.int64()), ("line_no", pa.int64()), ("ticket_year", pa.int32()), ("ticket_quarter", pa.int32())]

@@ -1,4 +1,5 @@
 from farelens import cli
+from farelens.plans.inputs import holds_facts
 from tests.builders import EXAMPLE_SETTINGS
 
 
@@ -17,3 +18,13 @@ def test_a_job_writes_its_result(spark, small, tmp_path):
 def test_a_mistake_is_explained_in_one_line(spark, capsys):
     assert cli.main(["report", "report.txt", "input.csv", "--settings", str(EXAMPLE_SETTINGS)]) == 1
     assert capsys.readouterr().err == "farelens: The report path must end in .csv: report.txt\n"
+
+
+def test_paths_and_limits_reach_the_job(spark, small, tmp_path, capsys):
+    facts, kept = str(tmp_path / "facts"), str(tmp_path / "kept")
+    assert cli.main(["run", "build_facts", small, "--set", f"output={facts}"]) == 0
+    assert holds_facts(spark, facts)
+    assert cli.main(["run", "prune_thin_traffic", facts, "--set", "limits.carrier_floor=5", "--output", kept]) == 0
+    assert spark.read.parquet(kept).selectExpr("min(pax_day)").first()[0] >= 5
+    assert cli.main(["run", "build_facts", small, "--set", "limits=5"]) == 1
+    assert "build_facts takes output" in capsys.readouterr().err
