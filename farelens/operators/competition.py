@@ -10,6 +10,7 @@ from farelens.functions.totals import OWN, Totals, busiest
 from farelens.keys import MARKET, METRO_PAIR
 from farelens.operators.distance import IN_BUCKET, ORIGIN_BAND, with_bucket_totals, with_distance_bucket
 from farelens.operators.facts import totals_by, traffic_by
+from farelens.operators.lookup import Lookup, lookup
 from farelens.operators.markets import IN_METRO, with_metro_totals
 from farelens.operators.rivalry import head_to_head
 from farelens.settings import BUCKET_SIZE, SERVICE_FLOOR
@@ -108,7 +109,7 @@ def hub_premiums(facts: DataFrame, bucket_size: float = BUCKET_SIZE) -> DataFram
         "elsewhere_index": F.expr("try_divide(network_revenue - total_revenue, network_expected - expected)"),
     }
     return (
-        stations.join(networks, "carrier")
+        lookup(stations, networks, ["carrier"])
         .withColumns(indexes)
         .groupBy("origin", "days")
         .agg(exact_sum("passengers").alias("total"), busiest("carrier", *indexes).alias("top"))
@@ -230,25 +231,27 @@ def route_opportunities(
     """Per carrier: the largest metro pairs that it does not serve, although it is present at both ends."""
     carriers = materialize(totals_by(facts, *METRO_PAIR, "carrier", "days"))
     serves = OWN.pax_day() >= service_floor
-    served = carriers.where(serves).select(*METRO_PAIR, "carrier")
-    present = served.select("carrier", F.explode(F.array(*METRO_PAIR)).alias("metro")).distinct()
+    stations = carriers.where(serves).select("carrier", F.explode(F.array(*METRO_PAIR)).alias("metro"))
+    present = Lookup.of(stations.groupBy("metro").agg(F.collect_set("carrier").alias("carriers")))
     pairs = (
         carriers.groupBy(*METRO_PAIR, "days")
-        .agg(*aliased(IN_METRO.sums()), F.count_if(serves).alias("rival_count"))
+        .agg(*aliased(IN_METRO.sums()), F.collect_list(F.when(serves, F.col("carrier"))).alias("rivals"))
         .where((IN_METRO.pax_day() >= min_pax_day) & F.expr("origin_metro <> dest_metro"))
     )
+    # A pair becomes one row per carrier only once the lists of its two ends have been intersected.
+    for end in METRO_PAIR:
+        pairs = present.part(lambda rows: rows.toDF(end, f"at_{end}")).attach(pairs, [end])
+    candidates = F.array_except(F.array_intersect("at_origin_metro", "at_dest_metro"), "rivals")
     by_traffic = Window.partitionBy("carrier").orderBy(F.desc("metro_passengers"), *METRO_PAIR)
     return (
-        pairs.join(present.withColumnRenamed("metro", "origin_metro"), "origin_metro")
-        .join(present.withColumnRenamed("metro", "dest_metro"), ["carrier", "dest_metro"], "left_semi")
-        .join(served, [*METRO_PAIR, "carrier"], "left_anti")
+        pairs.withColumn("carrier", F.explode(candidates))
         .select(
             "carrier",
             *METRO_PAIR,
             F.row_number().over(by_traffic).alias("opportunity_rank"),
             IN_METRO.pax_day().alias("pax_day"),
             IN_METRO.yields().total.alias("total_yield"),
-            "rival_count",
+            F.size("rivals").cast("bigint").alias("rival_count"),
         )
         .where(F.col("opportunity_rank") <= count)
     )

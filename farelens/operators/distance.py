@@ -1,8 +1,8 @@
 """Yields compared with trips of similar length.
 
 Yield falls steeply with distance, so a raw yield says little about pricing power. Dividing it by the yield
-of the distance band does. Bands are few and can be very uneven, so their totals are aggregated and joined
-back; no window runs over a band.
+of the distance band does. Bands are few and can be very uneven, so their totals are aggregated and looked
+up; no rows are shuffled by band.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from farelens.functions.arithmetic import aliased, distance_bucket, per_day, pla
 from farelens.functions.totals import OWN, Totals
 from farelens.keys import FACT_KEY, METRO_PAIR
 from farelens.operators.facts import totals_by
+from farelens.operators.lookup import lookup
 from farelens.operators.markets import IN_MARKET, IN_METRO, with_market_totals, with_metro_totals
 from farelens.settings import BUCKET_SIZE
 from farelens.storage import materialize
@@ -39,12 +40,12 @@ def mean_distance_bucket(totals: Totals, size: float) -> Column:
 def with_bucket_totals(rows: DataFrame, facts: DataFrame, *scope: str) -> DataFrame:
     """Attach to ``rows`` the totals of all ``facts`` in the same ``distance_bucket``."""
     bucket = [*scope, "distance_bucket"]
-    return rows.join(totals_by(facts, *bucket, into=IN_BUCKET), bucket, "left")
+    return lookup(rows, totals_by(facts, *bucket, into=IN_BUCKET), bucket, "left")
 
 
 def with_metro_bucket_totals(rows: DataFrame, facts: DataFrame, *scope: str) -> DataFrame:
     """Attach to ``rows`` the totals of all ``facts`` in the same ``metro_distance_bucket``."""
-    return rows.join(_metro_bucket_totals(facts, *scope), [*scope, "metro_distance_bucket"], "left")
+    return lookup(rows, _metro_bucket_totals(facts, *scope), [*scope, "metro_distance_bucket"], "left")
 
 
 def with_origin_premiums(rows: DataFrame, facts: DataFrame, *scope: str) -> DataFrame:
@@ -54,7 +55,7 @@ def with_origin_premiums(rows: DataFrame, facts: DataFrame, *scope: str) -> Data
     average = F.try_divide(weighted, plain_sum("adj_pax_miles", at_origin))
     bands = _compared_with_band(totals_by(facts, *scope, *ORIGIN_BAND), facts, *scope)
     premiums = bands.withColumn(ORIGIN_AVERAGE, average).drop(*OWN.names)
-    return rows.join(premiums, [*scope, *ORIGIN_BAND], "left")
+    return lookup(rows, premiums, [*scope, *ORIGIN_BAND], "left")
 
 
 def distance_premium_columns() -> dict[str, Column]:

@@ -16,6 +16,7 @@ from farelens.functions.arithmetic import aliased
 from farelens.functions.totals import OWN, Totals
 from farelens.keys import FACT_KEY, METRO_PAIR
 from farelens.operators.facts import totals_by
+from farelens.operators.lookup import Lookup
 from farelens.storage import materialize
 
 ROLES = ("origin", "dest", "origin_metro", "dest_metro")
@@ -49,6 +50,14 @@ class EndpointMetrics:
             .withColumnsRenamed(dict(zip(OWN.names, self.carrier.names)))
         )
 
+    def of_role(self, totals: DataFrame) -> DataFrame:
+        """The rows of this role among the ``totals`` of ``ANY_ROLE``, under this role's column names."""
+        names = {"endpoint": self.label} | dict(zip(ANY_ROLE._total_names(), self._total_names()))
+        return totals.where(F.col("endpoint_role") == self.label).drop("endpoint_role").withColumnsRenamed(names)
+
+    def _total_names(self) -> list[str]:
+        return [*self.carrier.names, *self.everyone.names, *self.full_service.names]
+
     def carrier_columns(self) -> dict[str, Column]:
         """The carrier's own traffic, fares and yields."""
         return _zero_filled(_levels(self.carrier, f"carrier_{self.label}"))
@@ -108,16 +117,17 @@ def attach_endpoints(
     rows: DataFrame, facts: DataFrame, roles: Sequence[str], *scope: str
 ) -> tuple[DataFrame, dict[str, Column]]:
     """Attach to ``rows`` the totals of ``facts`` at their endpoints. Also returns the metrics that these allow."""
+    totals = Lookup.of(ANY_ROLE.totals(_once_per_role(facts, roles, scope), *ENDPOINT, *scope).drop("ulcc"))
     columns = {}
     for role in roles:
         metrics = EndpointMetrics(role)
-        rows = rows.join(metrics.totals(facts, role, *scope), [role, *scope, "carrier", "ulcc"], "left")
+        rows = totals.part(metrics.of_role).attach(rows, [role, *scope, "carrier"], "left")
         columns |= metrics.all_columns()
     return rows, columns
 
 
-def _once_per_role(facts: DataFrame) -> DataFrame:
-    return facts.unpivot(["carrier", "ulcc", "days", *OWN.names], list(ROLES), *ENDPOINT)
+def _once_per_role(facts: DataFrame, roles: Sequence[str] = ROLES, scope: Sequence[str] = ()) -> DataFrame:
+    return facts.unpivot([*scope, "carrier", "ulcc", "days", *OWN.names], list(roles), *ENDPOINT)
 
 
 def _per_carrier(facts: DataFrame, columns: dict[str, Column], *carried: str) -> DataFrame:

@@ -8,9 +8,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelens.operators.lookup import lookup
 from farelens.storage import materialize
 
 STEPS_PER_CHECKPOINT = 10
+# The links of a node that has more are split over several tasks.
+LINKS_PER_TASK = 100
 
 
 def solve_fixed_point(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-10) -> DataFrame:
@@ -23,10 +26,14 @@ def solve_fixed_point(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-
     clusters. So after a few steps the residuals are combined by least squares (restarted GMRES), and the
     combination replaces the last step whenever it leaves less.
     """
+    degrees = links.groupBy(F.col("source").alias("node")).agg(F.ceil(F.count("*") / LINKS_PER_TASK).alias("salts"))
+    nodes = materialize(nodes.join(degrees, "node", "left").fillna({"salts": 1}))
+    salted = lookup(links, nodes.selectExpr("node AS source", "salts"), ["source"]).selectExpr(
+        "source", "pmod(xxhash64(target), salts) AS salt", "target", "weight", "false AS is_loop"
+    )
     # The link from a node to itself carries its columns through a step, so each step reads its input once.
-    loops = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "true AS is_loop")
-    links = materialize(links.selectExpr("source", "target", "weight", "false AS is_loop").unionByName(loops))
-    state = nodes.selectExpr("node", "0D AS value", "base AS residual_0")
+    links = materialize(salted.union(nodes.selectExpr("node", "0", "node", "0D", "true")))
+    state = nodes.selectExpr("node", "salts", "0D AS value", "base AS residual_0")
     remaining = nodes.agg(F.sum(F.abs("base"))).first()[0] or 0.0
     enough = tolerance * remaining
     while remaining > enough:
@@ -36,19 +43,19 @@ def solve_fixed_point(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-
         mixes = [np.ones(STEPS_PER_CHECKPOINT), _least_squares_mix(state)]
         left = state.agg(*(F.sum(F.abs(_residual_after(mix))) for mix in mixes)).first()
         remaining, mix = min(zip(left, mixes), key=lambda outcome: outcome[0])
-        state = state.select(
-            "node", (F.col("value") + _combination(mix)).alias("value"), _residual_after(mix).alias("residual_0")
-        )
+        value = F.col("value") + _combination(mix)
+        state = state.select("node", "salts", value.alias("value"), _residual_after(mix).alias("residual_0"))
     return state.select("node", "value")
 
 
 def _pass_on(state: DataFrame, links: DataFrame, step: int) -> DataFrame:
-    carried = ["value", *(f"residual_{earlier}" for earlier in range(step + 1))]
+    carried = ["salts", "value", *(f"residual_{earlier}" for earlier in range(step + 1))]
+    sources = state.selectExpr("node AS source", "explode(sequence(0, salts - 1)) AS salt", *carried)
     return (
-        links.join(state.withColumnRenamed("node", "source").hint("shuffle_hash"), "source")
+        links.join(sources.hint("shuffle_hash"), ["source", "salt"])
         .groupBy(F.col("target").alias("node"))
         .agg(
-            *(F.expr(f"sum(if(is_loop, {name}, 0D)) AS {name}") for name in carried),
+            *(F.expr(f"sum(if(is_loop, {name}, 0)) AS {name}") for name in carried),
             F.expr(f"sum(weight * residual_{step}) AS residual_{step + 1}"),
         )
     )

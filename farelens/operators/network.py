@@ -9,11 +9,14 @@ from farelens.functions.arithmetic import exact_sum, plain_sum
 from farelens.functions.totals import OWN, busiest
 from farelens.keys import MARKET
 from farelens.operators.facts import totals_by, traffic_by
-from farelens.operators.fixed_point import solve_fixed_point
+from farelens.operators.fixed_point import LINKS_PER_TASK, solve_fixed_point
+from farelens.operators.lookup import Lookup
 from farelens.settings import SERVICE_FLOOR
 from farelens.storage import materialize
 
 FITTINGS_PER_CHECKPOINT = 5
+# Every market of a hub can bring as many candidates as the hub has legs, so few of them fill a task.
+MARKETS_PER_TASK = 200
 
 
 def airport_centrality(sums: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -52,20 +55,22 @@ def balance_airport_flows(sums: DataFrame, fittings: int = 10) -> DataFrame:
     if fittings < 1:
         raise ValueError("At least one fitting is needed")
     markets = _flown_markets(sums)
-    targets = _at_both_ends(markets).groupBy("airport").agg((F.sum("pax_day") / 2).alias("target"))
+    targets = _at_both_ends(markets).groupBy("airport").agg(F.sum("pax_day") / 2, F.ceil(F.count("*") / LINKS_PER_TASK))
+    targets = Lookup.of(targets.toDF("airport", "target", "salts"))
     for end in MARKET:
-        markets = markets.join(targets.toDF(end, f"{end}_target"), end)
+        markets = targets.part(lambda rows: rows.toDF(end, f"{end}_target", f"{end}_salts")).attach(markets, [end])
+        markets = markets.withColumn(f"{end}_salt", F.pmod(F.xxhash64(*MARKET), f"{end}_salts"))
     markets = materialize(markets)
 
-    dests = markets.select("dest").distinct().withColumn("dest_factor", F.lit(1.0))
+    dests = markets.select("dest", "dest_salt").distinct().withColumn("dest_factor", F.lit(1.0))
     for fitting in range(1, fittings + 1):
         origins = _scaling_factors(markets, "origin", dests, "dest")
         if (fittings - fitting) % FITTINGS_PER_CHECKPOINT == 0:
             origins = materialize(origins)
         dests = _scaling_factors(markets, "dest", origins, "origin")
     return (
-        markets.join(origins, "origin")
-        .join(dests, "dest")
+        markets.join(origins, ["origin", "origin_salt"])
+        .join(dests, ["dest", "dest_salt"])
         .withColumn("adjustment", F.expr("origin_factor * dest_factor"))
         .selectExpr(*MARKET, "pax_day", "pax_day * adjustment AS balanced_pax_day", "adjustment")
     )
@@ -116,13 +121,23 @@ def split_ticket_savings(facts: DataFrame, service_floor: float = SERVICE_FLOOR)
     legs = _legs(facts, service_floor).select(*MARKET, "fare")
     first = legs.toDF("origin", "via_airport", "first_fare")
     second = legs.toDF("via_airport", "dest", "second_fare")
+    degrees = Lookup.of(
+        legs.selectExpr("stack(2, origin, true, dest, false) AS (airport, departing)")
+        .groupBy("airport")
+        .agg(F.count_if("departing").alias("origin_legs"), F.expr("count_if(NOT departing) AS dest_legs"))
+    )
     markets = legs.select(*MARKET)
     for end in MARKET:
-        markets = markets.join(legs.groupBy(end).agg(F.count("*").alias(f"{end}_legs")), end)
+        markets = degrees.part(lambda rows: rows.selectExpr(f"airport AS {end}", f"{end}_legs")).attach(markets, [end])
     # A fixed number of tasks, since Spark would size them by the few markets and not by their many candidates.
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    from_origin = markets.where("origin_legs <= dest_legs").repartition(tasks, "origin").join(first, "origin")
-    from_dest = markets.where("origin_legs > dest_legs").repartition(tasks, "dest").join(second, "dest")
+    markets = markets.repartition(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), *MARKET)
+    all_legs = Lookup.of(legs)
+    from_origin = all_legs.part(lambda rows: rows.toDF(*first.columns)).attach(
+        markets.where("origin_legs <= dest_legs"), ["origin"], rows_per_task=MARKETS_PER_TASK
+    )
+    from_dest = all_legs.part(lambda rows: rows.toDF(*second.columns)).attach(
+        markets.where("origin_legs > dest_legs"), ["dest"], rows_per_task=MARKETS_PER_TASK
+    )
     splits = (
         from_origin.join(second, ["via_airport", "dest"])
         .unionByName(from_dest.join(first, ["origin", "via_airport"]))
@@ -159,9 +174,13 @@ def _legs(facts: DataFrame, service_floor: float, *keys: str) -> DataFrame:
 
 
 def _scaling_factors(markets: DataFrame, end: str, opposite: DataFrame, opposite_end: str) -> DataFrame:
-    """The factors that bring one end of the markets to its targets, given those of the opposite end."""
+    """The factors that bring one end of the markets to its targets, given those of the opposite end.
+
+    A hub's factor comes once per salt, so that its markets meet it in several tasks.
+    """
     return (
-        markets.join(opposite.hint("shuffle_hash"), opposite_end)
-        .groupBy(end)
+        markets.join(opposite.hint("shuffle_hash"), [opposite_end, f"{opposite_end}_salt"])
+        .groupBy(end, f"{end}_salts")
         .agg(F.expr(f"max({end}_target) / sum(pax_day * {opposite_end}_factor) AS {end}_factor"))
+        .selectExpr(end, f"{end}_factor", f"explode(sequence(0, {end}_salts - 1)) AS {end}_salt")
     )

@@ -1,5 +1,7 @@
 import csv
 import logging
+import re
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +14,7 @@ from farelens.sources import report_csv
 from farelens.sources.settings_json import SettingsError
 from farelens.sources.tables import read_standing_settings, read_tickets
 from tests.builders import EXAMPLE_SETTINGS, HEADER, daily, table, tickets
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, recorded_plans
 
 # A made-up quarter of 90 days, small enough to work out by hand.
 QUARTER = f"""{HEADER}
@@ -84,7 +86,7 @@ def test_the_command_writes_the_worked_example(spark, quarter, tmp_path, caplog)
     assert "3 of 4 routes have uneven passenger flows (75.00%)" in caplog.text
 
     rows = written_rows(output)
-    assert tuple(rows[0]) == report_csv.HEADERS and len(rows[0]) == 52
+    assert list(rows[0]) == Path(__file__).with_name("report_headers.txt").read_text().splitlines()
     assert [f"{row['Origin']}-{row['Destination']} {row['Carrier']}" for row in rows] == [
         "ORD-JFK AA",
         "JFK-ORD AA",
@@ -159,3 +161,10 @@ def test_the_two_adjusted_yields_differ_where_cabins_and_distances_mix(spark, se
     assert distance.bucket_yields(facts).first().distance_bucket_adj_yield == pytest.approx(0.753968, abs=1e-6)
     assert markets.metro_metrics(facts).first().metro_adj_yield == pytest.approx(0.740057, abs=1e-6)
     assert distance.bucket_yields(facts, size=125).count() == 2
+
+
+@pytest.mark.parametrize("job", ["market_report", "metro_distance_premiums", "distance_premiums", "endpoint_all_roles"])
+def test_no_join_shuffles_facts_by_band_or_hub(spark, small, job):
+    with recorded_plans(spark) as plans:
+        cli.jobs()[job](spark, small).collect()
+    assert not re.findall(r"(?:SortMerge|ShuffledHash)Join \[[^]]*(?:bucket|origin|dest)", "".join(plans))
