@@ -59,14 +59,17 @@ def predict_exits(quarterly: DataFrame, service_floor: float = SERVICE_FLOOR) ->
 def ranking_quality(predictions: DataFrame, steps: int = 10_000) -> Row:
     """The chance that an exit got a higher risk than a route that stayed (``auc``); chance alone gives 0.5.
 
-    Risks are counted into ``steps`` equal bins, within which they tie, so no task sorts the predictions.
+    The value is exact, and equal risks count half. Risks are ordered only inside each of ``steps`` equal bins, so
+    no task sorts all predictions.
     """
-    bins = predictions.groupBy(F.floor(F.col("exit_risk") * steps).alias("bin")).agg(
+    risks = predictions.groupBy(F.floor(F.col("exit_risk") * steps).alias("bin"), "exit_risk").agg(
         F.count_if("exited").alias("exits"), F.expr("count_if(NOT exited) AS stays")
     )
-    _, exits, stays = np.array(sorted(bins.collect()), dtype=float).reshape(-1, 3).T
+    beaten = F.sum("stays").over(Window.partitionBy("bin").orderBy("exit_risk")) - F.col("stays") / 2
+    bins = risks.withColumn("wins", F.col("exits") * beaten).groupBy("bin").sum("exits", "stays", "wins")
+    _, exits, stays, wins = np.array(sorted(bins.collect()), dtype=float).reshape(-1, 4).T
     comparisons = exits.sum() * stays.sum()
-    return Row(auc=float(exits @ (stays.cumsum() - stays / 2) / comparisons) if comparisons else None)
+    return Row(auc=float((wins.sum() + exits @ (stays.cumsum() - stays)) / comparisons) if comparisons else None)
 
 
 def _route_histories(quarterly: DataFrame, service_floor: float) -> DataFrame:
