@@ -8,17 +8,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.functions.arithmetic import aliased, exact_sum, per_day
+from farelens.functions.arithmetic import aliased, exact_sum, per_day, share
 from farelens.functions.totals import OWN
 from farelens.keys import MARKET, METRO_PAIR
 from farelens.operators import pruning
 from farelens.operators.competition import carrier_yields
 from farelens.operators.distance import with_distance_bucket
-from farelens.operators.facts import assign_metros, route_sums, totals_by, with_measures
+from farelens.operators.facts import assign_metros, route_sums, totals_by, usable_tickets, with_measures
 from farelens.settings import PruningLimits
 from farelens.sources import settings_json
 from farelens.storage import materialize
 
+# The sections of a document that list codes: whether those are airports, and the codes as SQL over a profile.
+_CODE_SECTIONS = {
+    "Ancillary revenue per passenger": (False, "array_remove(map_keys(ancillary_by_carrier), 'Default')"),
+    "Extra seats": (False, "array_remove(map_keys(extra_seats_by_carrier), 'Default')"),
+    "ULCCs": (False, "ulccs"),
+    "Metro areas": (True, "flatten(map_values(airports_by_metro))"),
+}
+
 
 def carrier_lookup(tickets: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per profile and carrier in the tickets: its fees, seats and flags, and which of them are defaults."""
@@ -78,6 +86,43 @@ def pruning_scenarios(tickets: DataFrame, profiles: DataFrame) -> DataFrame:
     return profiles.select("profile").join(before, "profile", "left").join(after, "profile", "left").fillna(0)
 
 
+def settings_coverage(tickets: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per profile and section that lists codes: how well the list fits the profile's usable tickets."""
+    traffic = (
+        usable_tickets(tickets, invalid_carriers=())
+        .groupBy("carrier", *MARKET)
+        .agg(exact_sum("passengers").alias("passengers"))
+        .selectExpr("carrier", "passengers", "stack(3, false, carrier, true, origin, true, dest) AS (airports, code)")
+        .groupBy("carrier", "airports", "code")
+        .agg(exact_sum("passengers").alias("passengers"))
+    )
+    seen = _valid_per_profile(traffic, profiles).groupBy("profile", "airports", "code")
+    lists = (f"'{name}', {airports}, array_distinct({codes})" for name, (airports, codes) in _CODE_SECTIONS.items())
+    stacked = f"stack({len(_CODE_SECTIONS)}, {', '.join(lists)}) AS (section, airports, codes)"
+    return (
+        profiles.selectExpr("profile", stacked)
+        .join(seen.agg(exact_sum("passengers").alias("passengers")), ["profile", "airports"], "left")
+        .withColumn("listed", F.expr("array_contains(codes, code)"))
+        .groupBy("profile", "section", F.size("codes").cast("bigint").alias("listed_count"))
+        .agg(
+            F.count_if("listed").alias("matched"),
+            F.expr("count_if(NOT listed) AS unlisted_count"),
+            exact_sum("if(listed, passengers, NULL)").alias("covered"),
+            exact_sum("passengers").alias("total"),
+            F.expr("min(if(NOT listed, struct(-passengers, code), NULL)).code AS largest_unlisted"),
+        )
+        .select(
+            "profile",
+            "section",
+            "listed_count",
+            F.expr("listed_count - matched AS unseen_count"),
+            "unlisted_count",
+            share("covered", "total").alias("listed_share"),
+            "largest_unlisted",
+        )
+    )
+
+
 def _per_profile(sums: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each row once for every profile, with that profile's values. Profiles are few: people write them."""
     names = profiles.agg(F.collect_list("profile")).scalar()

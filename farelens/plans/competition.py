@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelens.operators import competition
+from farelens.operators import competition, mergers
 from farelens.plans.distance import PER_BUCKET
 from farelens.plans.inputs import WITH_FACTS, read_facts
 from farelens.plans.markets import PER_METRO_PAIR
@@ -202,3 +202,34 @@ SELECT origin, dest, count(*) AS carrier_count,
 FROM offers
 NATURAL JOIN (SELECT origin, dest, min(base) AS least_base, min(total) AS least_total FROM offers GROUP BY ALL)
 GROUP BY 1, 2 HAVING count(*) > 1"""
+
+
+def merger_screen(spark: SparkSession, folder: str, max_hhi: int = 1800, max_rise: int = 100) -> DataFrame:
+    """For every merger of two carriers, the metro pairs that it would concentrate too far.
+
+    A pair of at least 10 passengers a day is listed if its index would exceed ``max_hhi`` and rise by more than
+    ``max_rise``. ``strongest_rival`` is who is left there, and ``affected_pax_day`` adds up the merger's pairs.
+    """
+    return mergers.merger_screen(read_facts(spark, folder), max_hhi=max_hhi, max_rise=max_rise)
+
+
+MERGER_SCREEN_SQL = f"""{WITH_FACTS},
+sizes AS (
+    SELECT origin_metro, dest_metro, carrier, days, (sum(heads) * 10000)::HUGEINT AS size
+    FROM facts GROUP BY ALL HAVING size > 0),
+carriers AS (
+    SELECT *, sum(size) OVER pair AS total, sum(size * size) OVER pair AS squares
+    FROM sizes WINDOW pair AS (PARTITION BY origin_metro, dest_metro)),
+flagged AS (
+    SELECT a.carrier AS carrier_a, b.carrier AS carrier_b, a.origin_metro, a.dest_metro,
+           a.total / 1000 / a.days AS pax_day, (a.size + b.size) / a.total AS combined_share,
+           10000 * a.squares / (a.total * a.total) AS hhi_before,
+           10000 * (a.squares + 2 * a.size * b.size) / (a.total * a.total) AS hhi_after,
+           first(r.carrier ORDER BY r.size DESC, r.carrier) AS strongest_rival, max(r.size / r.total) AS rival_share
+    FROM carriers a JOIN carriers b USING (origin_metro, dest_metro)
+    LEFT JOIN carriers r ON r.origin_metro = a.origin_metro AND r.dest_metro = a.dest_metro
+        AND r.carrier <> a.carrier AND r.carrier <> b.carrier
+    WHERE a.carrier < b.carrier AND a.total >= 10000 * a.days AND 200 * a.size * b.size > a.total * a.total
+        AND 50 * (a.squares + 2 * a.size * b.size) > 9 * a.total * a.total
+    GROUP BY ALL)
+SELECT *, sum(pax_day) OVER (PARTITION BY carrier_a, carrier_b) AS affected_pax_day FROM flagged"""

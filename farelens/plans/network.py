@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import json
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from farelens.operators import network
-from farelens.operators.facts import route_sums
-from farelens.plans.inputs import WITH_FACTS, read_facts
-from farelens.sources.tables import read_tickets
+from farelens.operators import neighbours, network
+from farelens.plans.inputs import WITH_FACTS, read_facts, read_usable
+from farelens.sources import filesystem
+from farelens.sources.tables import read_table
+from farelens.sources.versioned import Versions
+from farelens.storage import materialize, scratch_path
+
+log = logging.getLogger(__name__)
 
 _WITH_LINKS = f"""{WITH_FACTS},
 links AS MATERIALIZED (
@@ -26,7 +33,7 @@ def airport_centrality(spark: SparkSession, folder: str) -> DataFrame:
     It is the share of time that a traveller who follows the passenger flows at random would spend there (PageRank),
     so the scores add up to 1.
     """
-    return network.airport_centrality(route_sums(read_tickets(spark, folder)))
+    return network.airport_centrality(read_facts(spark, folder))
 
 
 AIRPORT_CENTRALITY_SQL = f"""{_WITH_LINKS},
@@ -48,7 +55,7 @@ def balance_airport_flows(spark: SparkSession, folder: str) -> DataFrame:
     Over time as many people leave an airport as reach it, so a gap is sampling noise or lost records.
     ``adjustment`` shows which markets had to move most.
     """
-    return network.balance_airport_flows(route_sums(read_tickets(spark, folder)))
+    return network.balance_airport_flows(read_facts(spark, folder))
 
 
 BALANCE_AIRPORT_FLOWS_SQL = f"""{_WITH_LINKS},
@@ -104,3 +111,46 @@ splits AS (
 SELECT origin, dest, fare AS direct_fare, count(via) AS via_count, first(via ORDER BY price, via) AS via_airport,
        min(price) AS split_fare, min(price) / fare AS fare_ratio
 FROM legs LEFT JOIN splits USING (origin, dest) GROUP BY 1, 2, 3"""
+
+
+def suggest_metro_areas(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """A metro for every airport, drafted from the tickets' own mileages, beside the one that is listed.
+
+    Airports within 50 miles are grouped under the busiest, also where nobody flies between them. The groups of two
+    or more go to ``metro_areas.json`` in a new version at ``output``, ready to paste into a settings document.
+    """
+    listed = read_table(spark, folder, "metro_areas")
+    suggestions = materialize(neighbours.suggest_metro_areas(read_usable(spark, folder), listed))
+    document = {"Metro areas": dict(sorted(neighbours.metro_groups(suggestions).collect()))}
+    with Versions(spark, output or scratch_path(spark, "metro_areas")).commit() as version:
+        filesystem.create_file(spark, f"{version}/metro_areas.json", json.dumps(document, indent=2).encode())
+    log.info("The suggested metros are in %s/metro_areas.json", version)
+    return suggestions
+
+
+SUGGEST_METRO_AREAS_SQL = f"""{WITH_FACTS},
+both_ways AS (
+    SELECT origin AS airport, dest AS other, origin_metro AS metro, miles, passengers FROM usable
+    UNION ALL SELECT dest, origin, dest_metro, miles, passengers FROM usable),
+airports AS (
+    SELECT airport, metro, coalesce(sum(passengers::DECIMAL(18, 4)), 0) AS size FROM both_ways GROUP BY ALL),
+distances AS (
+    SELECT airport, other, miles FROM both_ways WHERE airport <> other AND miles > 0 GROUP BY airport, other, miles
+    QUALIFY row_number() OVER (PARTITION BY airport, other ORDER BY count(*) DESC, miles DESC) = 1),
+near AS (
+    SELECT a.airport, b.airport AS other FROM distances a JOIN distances b USING (other) GROUP BY 1, 2
+    HAVING count(*) >= 10 AND round(max(abs(a.miles - b.miles)), 6) <= 50
+    EXCEPT SELECT airport, other FROM distances
+    UNION SELECT airport, other FROM distances WHERE miles <= 50
+    UNION SELECT airport, airport FROM airports),
+pointers AS (
+    SELECT near.airport, count(*) - 1 AS near_count, first(other ORDER BY size DESC, other) AS target
+    FROM near JOIN airports ON airports.airport = other GROUP BY 1),
+chains AS (
+    SELECT *, 0 AS steps FROM pointers
+    UNION ALL
+    SELECT c.airport, c.near_count, p.target, steps + 1
+    FROM chains c JOIN pointers p ON p.airport = c.target WHERE p.target <> c.target)
+SELECT airport, size::DOUBLE AS passenger_sum, metro AS listed_metro, near_count,
+       arg_max(target, steps) AS suggested_metro
+FROM airports JOIN chains USING (airport) GROUP BY ALL"""

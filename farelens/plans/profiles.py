@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens.operators import scenarios
 from farelens.operators.facts import airport_metros
-from farelens.sources import settings_json
+from farelens.sources import filesystem, settings_json
 from farelens.sources.tables import read_table, read_tickets
 from farelens.storage import materialize
 
@@ -43,5 +43,22 @@ def pruning_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     return scenarios.pruning_scenarios(read_tickets(spark, folder), _valid(spark, folder))
 
 
+def settings_coverage(spark: SparkSession, folder: str, settings: str | None = None) -> DataFrame:
+    """Whether the lists in each profile fit the tickets: how much traffic they cover, and what they miss.
+
+    ``settings`` is the path of a document to check in place of the saved profiles. With neither, the document that
+    a report would take by default is checked. A section whose codes match no ticket gets a warning.
+    """
+    if settings is None and filesystem.exists(spark, f"{folder}/settings_files.parquet"):
+        profiles = _valid(spark, folder)
+    else:
+        name, document = settings_json.find_document(settings)
+        profiles, _ = settings_json.valid_profile(settings_json.document_table(spark, name, document), name)
+    coverage = materialize(scenarios.settings_coverage(read_tickets(spark, folder), profiles))
+    for row in coverage.where("listed_count > 0 AND unseen_count = listed_count").collect():
+        log.warning("No ticket matches any code under %r in the settings %r", row.section, row.profile)
+    return coverage
+
+
 def _valid(spark: SparkSession, folder: str) -> DataFrame:
     return settings_json.valid_profiles(read_table(spark, folder, "settings_files"))

@@ -20,13 +20,16 @@ STEPWISE_JOBS = (
     "balance_airport_flows",
     "carrier_fare_effects",
     "cheapest_routings",
+    "demand_elasticity",
     "fare_prediction",
     "gravity_demand_model",
     "market_segments",
+    "market_share_prediction",
     "pruning_scenarios",
     "quarterly_facts",
     "reporting_anomalies",
     "route_exit_risk",
+    "suggest_metro_areas",
     "traffic_forecast",
     "write_report_csv",
 )

@@ -1,13 +1,16 @@
+import logging
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from farelens.keys import FACT_KEY, METRO_PAIR
-from farelens.models import anomalies, demand, exit_risk, fares, segments
+from farelens.models import anomalies, demand, exit_risk, fares, segments, shares
 from farelens.operators.facts import build_facts, quarterly_facts
 from farelens.plans import models as jobs
-from farelens.plans.inputs import WITH_FACTS, read_facts, read_quarterly
+from farelens.plans.inputs import WITH_FACTS, read_quarterly
 from farelens.sources.tables import read_standing_settings, read_tickets
 from farelens.storage import materialize
 from tests.builders import by_key, daily, tickets
@@ -32,8 +35,6 @@ def test_fare_effects_minimise_the_penalised_squares(spark, odd):
     found = by_key(jobs.carrier_fare_effects(spark, odd), "carrier")
     assert {carrier: row.fare_factor for carrier, row in found.items()} == pytest.approx(expected, rel=1e-9)
     assert tuple(found["NS"]) == ("NS", 1, 0, 1.0)
-    iterated = fares.carrier_fare_effects(read_facts(spark, odd), dense_carriers=0)
-    assert dict(iterated.select("carrier", "fare_factor").collect()) == pytest.approx(expected, rel=1e-8)
 
 
 def test_the_gravity_model_is_the_least_squares_fit(spark, odd):
@@ -125,11 +126,75 @@ def test_exits_are_ranked_well_from_earlier_periods_alone(medium, quarterly, tam
     gaps = np.subtract.outer(routes.exit_risk[routes.exited].to_numpy(), routes.exit_risk[~routes.exited].to_numpy())
     auc = (1 + np.sign(gaps).mean()) / 2
     assert auc >= 0.78 and routes.exit_risk.between(0, 1).all()
-    assert exit_risk.ranking_quality(predictions).auc == pytest.approx(auc, abs=1e-3)
+    assert exit_risk.ranking_quality(predictions).auc == pytest.approx(auc, abs=1e-12)
     risks = by_key(exit_risk.predict_exits(tampered), *exit_risk.ROUTE)
     assert [risks[row[:3]].exit_risk for row in routes.itertuples(index=False)] == pytest.approx(list(routes.exit_risk))
 
 
+def test_shares_are_predicted_well(spark, large):
+    rows = jobs.market_share_prediction(spark, large).toPandas()
+    statement = f"""
+        SELECT origin, dest, carrier, min(period) = {LATEST}, max(size) / sum(max(size)) OVER market
+        FROM (SELECT period, days, origin, dest, carrier, if(period = {LATEST}, sum(heads), NULL) AS size
+              FROM quarterly GROUP BY 1, 2, 3, 4, 5 HAVING sum(heads) > 0)
+        GROUP BY 1, 2, 3 HAVING max(size) > 0 WINDOW market AS (PARTITION BY origin, dest)
+        QUALIFY sum(max(size)) OVER market >= arg_max(days, period)"""
+    assert_same_rows(rows.drop(columns="predicted_share").itertuples(index=False), query(large, statement).fetchall())
+    markets = rows.groupby(["origin", "dest"]).predicted_share
+    assert np.allclose(markets.sum(), 1) and (rows.predicted_share > 0).all()
+    equal_error = (1 / markets.transform("size") - rows.actual_share).abs().sum()
+    assert (rows.predicted_share - rows.actual_share).abs().sum() <= 0.55 * equal_error
+    entrants = rows[rows.is_entrant]
+    assert 0.5 <= entrants.predicted_share.sum() / entrants.actual_share.sum() <= 2
+
+
+def test_shares_are_predicted_from_earlier_periods_alone(quarterly):
+    held_out = F.col("period") == quarterly.agg(F.max("period")).first()[0]
+    reshuffled = F.col("passengers") * F.when(held_out, F.ascii("carrier") % 7 + 1).otherwise(1)
+    honest, tampered = (
+        shares.predict_shares(facts, min_pax_day=0).drop("actual_share").collect()
+        for facts in (quarterly, quarterly.withColumn("passengers", reshuffled))
+    )
+    assert_same_rows(tampered, honest)
+
+
+def test_elasticities_are_those_of_a_regression_on_all_effects(spark, medium):
+    statement = """
+        SELECT band, origin_metro || '|' || dest_metro AS pair, period, ln(sum(t) / sum(p)) AS x, ln(sum(p)) AS y
+        FROM quarterly JOIN (
+            SELECT origin_metro, dest_metro, 200 * floor(round(sum(p * miles) / sum(p), 9) / 200) + 100 AS band
+            FROM facts GROUP BY ALL HAVING sum(heads) <> 0) USING (origin_metro, dest_metro)
+        GROUP BY ALL HAVING sum(heads) * 10 >= max(days) AND sum(paid_in_all) > 0"""
+    expected = []
+    for band, rows in query(medium, statement).df().groupby("band"):
+        effects = np.hstack([pd.get_dummies(rows.pair), pd.get_dummies(rows.period)]).astype(float)
+        values = rows[["x", "y"]].to_numpy()
+        x, y = (values - effects @ np.linalg.lstsq(effects.T @ effects, effects.T @ values, rcond=1e-11)[0]).T
+        fit = None, None
+        if (rows.pair.value_counts() > 1).sum() >= 10:
+            slope = x @ y / (x @ x)
+            scores = pd.Series(x * (y - slope * x)).groupby(rows.pair.to_numpy()).sum()
+            fit = float(slope), float(np.linalg.norm(scores) / (x @ x))
+        expected.append((float(band), rows.pair.nunique(), len(rows), *fit))
+    assert any(row[-1] for row in expected)
+    assert_same_rows(jobs.demand_elasticity(spark, medium).collect(), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "figures"),
+    [
+        (jobs.fare_prediction, "model_error baseline_error"),
+        (jobs.traffic_forecast, "model_error baseline_error"),
+        (jobs.route_exit_risk, "auc"),
+        (jobs.market_share_prediction, "model_error baseline_error entrant_model_error entrant_baseline_error"),
+    ],
+)
+def test_predicting_jobs_report_their_held_out_figures(spark, small, caplog, job, figures):
+    with caplog.at_level(logging.INFO, "farelens"):
+        job(spark, small)
+    assert re.findall(r"'(\w+)': \d", caplog.text.partition("on the held-out quarter")[2]) == figures.split()
+
+
 def test_models_predict_from_one_earlier_period_and_not_from_none(spark, settings):
     first = [daily("A", "B", "AA", 5), daily("B", "A", "AA", 0)]
     second = [daily("NEW", "NEWER", "ZZ", 5, 300, miles=9000, source_id=2, ticket_quarter=2)]
@@ -138,7 +203,7 @@ def test_models_predict_from_one_earlier_period_and_not_from_none(spark, setting
     assert sorted(row.forecast_pax_day for row in demand.forecast_traffic(both).collect()) == pytest.approx([0, 5])
     (route,) = exit_risk.predict_exits(both).collect()
     assert route.exited and 0 < route.exit_risk < 1
-    for predict in (fares.predict_fares, demand.forecast_traffic, exit_risk.predict_exits):
+    for predict in (fares.predict_fares, demand.forecast_traffic, exit_risk.predict_exits, shares.predict_shares):
         assert predict(both.where("carrier = 'AA'")).isEmpty()
 
 

@@ -1,10 +1,13 @@
+import json
+
 import numpy as np
 import pytest
 
 from farelens.operators import network
 from farelens.operators.facts import build_facts, route_sums
 from farelens.operators.fixed_point import solve_fixed_point
-from tests.builders import by_key, daily, table, tickets
+from farelens.plans import network as jobs
+from tests.builders import Ticket, arrow_tickets, by_key, daily, table, tickets, write_folder
 from tests.compare import assert_same_rows
 
 
@@ -41,3 +44,22 @@ def test_balanced_traffic_stays_as_it_is(spark):
     rows = tickets(spark, *(daily(*leg, "ZZ", pax) for leg, pax in {"AB": 7, "BC": 3, "CA": 3, "BA": 4}.items()))
     balanced = by_key(network.balance_airport_flows(route_sums(rows), fittings=2), "origin", "dest")
     assert [row.adjustment for row in balanced.values()] == pytest.approx([1] * 4)
+
+
+def test_metros_are_suggested_from_short_hops_and_from_witnesses(spark, small, tmp_path):
+    chain = [Ticket(f"C{step}", f"C{step + 1}", "AA", 2**step, miles=50) for step in range(6)]
+    # P and Q agree at all ten witnesses. R is off at one of them, and S has only nine.
+    offsets = {"P": [0] * 10, "Q": [50, -50] * 5, "R": [0] * 9 + [51], "S": [0] * 9}
+    seen = [
+        Ticket(f"W{witness}", airport, "AA", 1, miles=500 + 133 * witness + offset)
+        for airport, listed in offsets.items()
+        for witness, offset in enumerate(listed)
+    ]
+    tied = [Ticket("X", "Y", "AA", miles=40), Ticket("Y", "X", "AA", miles=60)]
+    folder = write_folder(small, tmp_path, tickets=arrow_tickets(chain + seen + tied))
+
+    found = by_key(jobs.suggest_metro_areas(spark, folder, str(tmp_path / "draft")), "airport")
+
+    assert [found[airport].near_count for airport in ("C0", "C1", "P", "R", "S", "X")] == [1, 2, 1, 0, 0, 0]
+    (written,) = tmp_path.glob("draft/**/metro_areas.json")
+    assert json.loads(written.read_text()) == {"Metro areas": {"C5": [f"C{n}" for n in range(7)], "P": ["P", "Q"]}}

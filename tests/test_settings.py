@@ -10,7 +10,7 @@ from farelens.operators.facts import airport_metros, build_facts
 from farelens.plans import profiles as jobs
 from farelens.sources.settings_json import SettingsError, parse_profiles, settings_from_json, settings_from_profile
 from farelens.sources.tables import SCHEMAS, read_table, read_tickets
-from tests.builders import EXAMPLE_SETTINGS, by_key, table
+from tests.builders import EXAMPLE_SETTINGS, Ticket, arrow_tickets, by_key, table
 from tests.by_hand import prune_by_hand
 from tests.compare import assert_same_rows
 
@@ -140,6 +140,11 @@ def test_a_scenario_is_the_same_as_a_run_under_its_profile_alone(spark, odd, sce
     assert sum(row.revenue_share for row in own) == pytest.approx(1)
 
     full = facts.collect()
+    for row in own:
+        flown = [fact for fact in full if fact.carrier == row.carrier]
+        miles = sum((fact.adj_pax_day or 0) * fact.miles for fact in flown)
+        assert row.adj_yield == (pytest.approx(row.total_revenue_day / miles) if miles else None)
+
     removed = prune_by_hand(full, settings.pruning)
     kept = [fact for fact in full if fact not in removed]
     assert tuple(prunings[name])[1:] == pytest.approx(
@@ -153,3 +158,32 @@ def test_a_scenario_is_the_same_as_a_run_under_its_profile_alone(spark, odd, sce
             max(sweep for _, sweep in removed.values()),
         )
     )
+
+
+def test_coverage_agrees_with_the_documents(spark, small, documents):
+    usable = pq.read_table(f"{small}/tickets.parquet").to_pandas().dropna(subset=["origin", "dest", "carrier", "miles"])
+    expected = []
+    for name, document in documents.items():
+        own = usable[~usable.carrier.isin(document["Filters at beginning"]["Invalid carriers"])]
+        by_carrier = own.groupby("carrier").passengers.sum()
+        by_airport = own.melt("passengers", ["origin", "dest"]).groupby("value").passengers.sum()
+        carrier_sections = ("Ancillary revenue per passenger", "Extra seats", "ULCCs")
+        sections = {section: (set(document[section]) - {"Default"}, by_carrier) for section in carrier_sections}
+        sections["Metro areas"] = set().union(*document["Metro areas"].values()), by_airport
+        for section, (listed, traffic) in sections.items():
+            others = traffic[~traffic.index.isin(listed)]
+            counts = len(listed), len(listed - set(traffic.index)), len(others)
+            expected.append((name, section, *counts, float(1 - others.sum() / traffic.sum()), others.idxmax()))
+    assert_same_rows(jobs.settings_coverage(spark, small).collect(), expected)
+
+
+def test_without_settings_the_local_document_comes_before_the_example(spark, tmp_path, monkeypatch, caplog):
+    pq.write_table(arrow_tickets([Ticket("JFK", "BOS", "AA")]), tmp_path / "tickets.parquet")
+    monkeypatch.chdir(tmp_path)
+    coverage = by_key(jobs.settings_coverage(spark, str(tmp_path)), "section")
+    assert tuple(coverage["Metro areas"]) == ("bundled example", "Metro areas", 5, 4, 1, 0.5, "BOS")
+    assert "using the bundled example" in caplog.text
+    assert "any code under 'ULCCs'" in caplog.text and "'Metro areas'" not in caplog.text
+
+    (tmp_path / "settings.json").write_text(EXAMPLE)
+    assert jobs.settings_coverage(spark, str(tmp_path)).first().profile == "settings.json"
