@@ -76,7 +76,8 @@ WORKED_OUT = {
 @pytest.fixture(scope="module")
 def facts(spark, settings):
     rules = table(spark, SCHEMAS["carrier_rules"], [("L", 50.0, None, True)])
-    return materialize(build_facts(tickets(spark, *NETWORK), replace(settings, carrier_rules=rules, default_ancillary=0)))
+    own_rules = replace(settings, carrier_rules=rules, default_ancillary=0)
+    return materialize(build_facts(tickets(spark, *NETWORK), own_rules))
 
 
 @pytest.mark.parametrize("operator", WORKED_OUT, ids=lambda operator: operator.__name__)

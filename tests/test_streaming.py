@@ -95,7 +95,7 @@ def test_a_running_stream_keeps_its_rows_when_its_tables_are_compacted(spark, la
 
 
 @pytest.mark.parametrize("live_table", [LiveFlowAlerts, LiveMarketLeaders])
-def test_a_batch_of_one_ticket_reads_one_bucket_and_writes_one_row_per_table(spark, tmp_path, root, deliver, live_table):
+def test_one_ticket_reads_one_bucket_and_writes_one_row_per_table(spark, tmp_path, root, deliver, live_table):
     live = live_table(spark, root)
     deliver(live, arrow_tickets(Ticket("A", f"D{number}", "AA", 90, source_id=number % 20) for number in range(60)))
     with mock.patch.object(Versions, "read", autospec=True, side_effect=Versions.read) as reads:

@@ -136,7 +136,9 @@ def test_lines_keep_their_numbers_across_blocks_and_parts(spark, tmp_path):
     assert loaded.quarantine().isEmpty()
 
 
-@pytest.mark.parametrize(("names", "file_ids"), [(("q1.csv", "q2.csv"), (1, 2)), (("part-00000", "part-00001"), (1, 1))])
+@pytest.mark.parametrize(
+    ("names", "file_ids"), [(("q1.csv", "q2.csv"), (1, 2)), (("part-00000", "part-00001"), (1, 1))]
+)
 def test_every_member_of_a_folder_is_bound_by_its_own_header(spark, tmp_path, names, file_ids):
     turned = [HEADER.replace("ORIGIN,DEST", "DEST,ORIGIN"), "2023,2,BBB,AAA,QZ,1,1,1"]
     loaded = load(spark, tmp_path, {f"in/{names[0]}": [HEADER, GOOD], f"in/{names[1]}": turned}, "in")
