@@ -13,7 +13,7 @@ from farelens.storage import materialize
 
 STEPS_PER_CHECKPOINT = 10
 # The links of a node that has more are split over several tasks.
-LINKS_PER_TASK = 100
+LINKS_PER_TASK = 20_000
 
 
 def solve_fixed_point(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-10) -> DataFrame:
@@ -34,11 +34,13 @@ def solve_fixed_point(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-
     # The link from a node to itself carries its columns through a step, so each step reads its input once.
     links = materialize(salted.union(nodes.selectExpr("node", "0", "node", "0D", "true")))
     state = nodes.selectExpr("node", "salts", "0D AS value", "base AS residual_0")
-    remaining = nodes.agg(F.sum(F.abs("base"))).first()[0] or 0.0
+    remaining, has_hubs = nodes.selectExpr("coalesce(sum(abs(base)), 0D)", "max(salts) > 1").first()
+    # Joining on the salt costs a second shuffle per step, which a graph without such hubs is spared.
+    keys = ["source", "salt"] if has_hubs else ["source"]
     enough = tolerance * remaining
     while remaining > enough:
         for step in range(STEPS_PER_CHECKPOINT):
-            state = _pass_on(state, links, step)
+            state = _pass_on(state, links, keys, step)
         state = materialize(state)
         mixes = [np.ones(STEPS_PER_CHECKPOINT), _least_squares_mix(state)]
         left = state.agg(*(F.sum(F.abs(_residual_after(mix))) for mix in mixes)).first()
@@ -48,11 +50,11 @@ def solve_fixed_point(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-
     return state.select("node", "value")
 
 
-def _pass_on(state: DataFrame, links: DataFrame, step: int) -> DataFrame:
+def _pass_on(state: DataFrame, links: DataFrame, keys: list[str], step: int) -> DataFrame:
     carried = ["salts", "value", *(f"residual_{earlier}" for earlier in range(step + 1))]
     sources = state.selectExpr("node AS source", "explode(sequence(0, salts - 1)) AS salt", *carried)
     return (
-        links.join(sources.hint("shuffle_hash"), ["source", "salt"])
+        links.join(sources.hint("shuffle_hash"), keys)
         .groupBy(F.col("target").alias("node"))
         .agg(
             *(F.expr(f"sum(if(is_loop, {name}, 0)) AS {name}") for name in carried),

@@ -61,13 +61,14 @@ def balance_airport_flows(sums: DataFrame, fittings: int = 10) -> DataFrame:
         markets = targets.part(lambda rows: rows.toDF(end, f"{end}_target", f"{end}_salts")).attach(markets, [end])
         markets = markets.withColumn(f"{end}_salt", F.pmod(F.xxhash64(*MARKET), f"{end}_salts"))
     markets = materialize(markets)
+    has_hubs = not targets.values.where("salts > 1").isEmpty()
 
     dests = markets.select("dest", "dest_salt").distinct().withColumn("dest_factor", F.lit(1.0))
     for fitting in range(1, fittings + 1):
-        origins = _scaling_factors(markets, "origin", dests, "dest")
+        origins = _scaling_factors(markets, "origin", dests, "dest", has_hubs)
         if (fittings - fitting) % FITTINGS_PER_CHECKPOINT == 0:
             origins = materialize(origins)
-        dests = _scaling_factors(markets, "dest", origins, "origin")
+        dests = _scaling_factors(markets, "dest", origins, "origin", has_hubs)
     return (
         markets.join(origins, ["origin", "origin_salt"])
         .join(dests, ["dest", "dest_salt"])
@@ -173,13 +174,13 @@ def _legs(facts: DataFrame, service_floor: float, *keys: str) -> DataFrame:
     return materialize(served.select(*keys, *MARKET, "passengers", OWN.fares().total.alias("fare")))
 
 
-def _scaling_factors(markets: DataFrame, end: str, opposite: DataFrame, opposite_end: str) -> DataFrame:
+def _scaling_factors(markets: DataFrame, end: str, opposite: DataFrame, opposite_end: str, salted: bool) -> DataFrame:
     """The factors that bring one end of the markets to its targets, given those of the opposite end.
 
     A hub's factor comes once per salt, so that its markets meet it in several tasks.
     """
     return (
-        markets.join(opposite.hint("shuffle_hash"), [opposite_end, f"{opposite_end}_salt"])
+        markets.join(opposite.hint("shuffle_hash"), [opposite_end, f"{opposite_end}_salt"] if salted else opposite_end)
         .groupBy(end, f"{end}_salts")
         .agg(F.expr(f"max({end}_target) / sum(pax_day * {opposite_end}_factor) AS {end}_factor"))
         .selectExpr(end, f"{end}_factor", f"explode(sequence(0, {end}_salts - 1)) AS {end}_salt")

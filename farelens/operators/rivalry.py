@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# With all 1296 two-character carrier codes in use, a block's matrix takes 20 MB.
+# A block with more carriers than this is halved, so its matrices stay small however many stray codes there are.
+CARRIERS_PER_BLOCK = 1000
 PLACES_PER_BLOCK = 2000
 
 
@@ -22,6 +23,14 @@ def head_to_head(rows: DataFrame, place: Sequence[str], products: Mapping[str, t
     """
     columns = sorted({column for factors in products.values() for column in factors})
 
+    def small_blocks(block: pa.ListArray) -> Iterator[pa.ListArray]:
+        too_large = len(block) > PLACES_PER_BLOCK or len(block.flatten().field("carrier").unique()) > CARRIERS_PER_BLOCK
+        if too_large and len(block) > 1:
+            yield from small_blocks(block[: len(block) // 2])
+            yield from small_blocks(block[len(block) // 2 :])
+        else:
+            yield block
+
     def multiply(block: pa.ListArray) -> pa.RecordBatch:
         cells = block.flatten()
         carriers = cells.field("carrier").dictionary_encode()
@@ -43,8 +52,7 @@ def head_to_head(rows: DataFrame, place: Sequence[str], products: Mapping[str, t
 
     def multiply_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), PLACES_PER_BLOCK):
-                yield multiply(batch["cells"].slice(start, PLACES_PER_BLOCK))
+            yield from map(multiply, small_blocks(batch["cells"]))
 
     schema = ", ".join(["carrier string, rival string", *(f"{name} double" for name in ("meetings", *products))])
     return (

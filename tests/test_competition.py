@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from farelens.operators import competition, mergers
+from farelens.operators import competition, mergers, rivalry
 from farelens.operators.facts import build_facts
 from farelens.sources.tables import SCHEMAS
 from farelens.storage import materialize
@@ -85,6 +85,11 @@ def test_the_worked_example(facts, operator):
     assert_same_rows(operator(facts).collect(), WORKED_OUT[operator])
 
 
+def test_overlaps_are_the_same_when_blocks_are_cut_for_having_many_carriers(facts, monkeypatch):
+    monkeypatch.setattr(rivalry, "CARRIERS_PER_BLOCK", 2)
+    assert_same_rows(competition.carrier_overlap(facts).collect(), WORKED_OUT[competition.carrier_overlap])
+
+
 def test_a_rise_of_exactly_the_limit_is_not_flagged(spark, settings):
     rows = tickets(spark, daily("A", "B", "F", 50), daily("A", "B", "G", 49), daily("A", "B", "H", 1))
     assert [row[:2] for row in mergers.merger_screen(build_facts(rows, settings)).collect()] == [("F", "G")]

@@ -1,9 +1,10 @@
 import json
+from functools import partial
 
 import numpy as np
 import pytest
 
-from farelens.operators import network
+from farelens.operators import fixed_point, network
 from farelens.operators.facts import build_facts, route_sums
 from farelens.operators.fixed_point import solve_fixed_point
 from farelens.plans import network as jobs
@@ -63,3 +64,13 @@ def test_metros_are_suggested_from_short_hops_and_from_witnesses(spark, small, t
     assert [found[airport].near_count for airport in ("C0", "C1", "P", "R", "S", "X")] == [1, 2, 1, 0, 0, 0]
     (written,) = tmp_path.glob("draft/**/metro_areas.json")
     assert json.loads(written.read_text()) == {"Metro areas": {"C5": [f"C{n}" for n in range(7)], "P": ["P", "Q"]}}
+
+
+@pytest.mark.parametrize("operator", [network.airport_centrality, partial(network.balance_airport_flows, fittings=2)])
+def test_splitting_a_hub_over_tasks_changes_nothing(spark, monkeypatch, operator):
+    spokes = [daily(*ends, "AA", size) for size, spoke in enumerate("BCDEF", 1) for ends in (f"A{spoke}", f"{spoke}A")]
+    sums = route_sums(tickets(spark, *spokes, daily("B", "C", "AA", 7)))
+    whole = operator(sums).collect()
+    for module in (network, fixed_point):
+        monkeypatch.setattr(module, "LINKS_PER_TASK", 2)
+    assert_same_rows(operator(sums).collect(), whole)
