@@ -26,11 +26,12 @@ _CLOSED_BY_NEXT["tr"] = ("td", "th", "tr")
 
 # Elements, and words in class, id and role attributes, that set a part of a page aside from its article.
 _ASIDE_TAGS = _names("aside dialog footer menu nav")
-_ASIDE_WORDS = _names(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply respond search share
-    sharing side sidebar signup social sponsor sponsored subscribe teaser toolbar topbar widget"""
+_ADVERT_WORDS = _names("ad ads advert advertisement adverts promo sponsor sponsored")
+_ASIDE_WORDS = _ADVERT_WORDS | _names(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright
+    dialog disclaimer discussion foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager
+    pagination popup recommended related replies reply respond search share sharing side sidebar signup social
+    subscribe teaser toolbar topbar widget"""
 )
 _HEADER_WORDS = _names("head header")
 _CONTENT_WORDS = _names("article content entry post story")
@@ -158,12 +159,14 @@ def _describe(tag: str, attributes: dict[str, str | None], around: Element, bloc
     if tag in ("html", "body"):
         return element
     if tag not in _BLOCKS:
-        element.hidden |= tag in ("span", "ins", "small") and not words.isdisjoint(_ASIDE_WORDS)
+        element.hidden |= tag in ("span", "ins", "small") and not words.isdisjoint(_ADVERT_WORDS)
         return element
 
     page_header = around.landmark == NO_LANDMARK and (tag == "header" or not words.isdisjoint(_HEADER_WORDS))
+    # The standard reserves an article inside another for comments on it.
+    comment = tag == "article" and around.landmark == ARTICLE
     element.aside = tag in _ASIDE_TAGS
-    element.named_aside = page_header or tag == "form" or not words.isdisjoint(_ASIDE_WORDS)
+    element.named_aside = page_header or comment or tag == "form" or not words.isdisjoint(_ASIDE_WORDS)
     element.holds_title = tag in ("h1", "main")
     if tag == "article" or attributes.get("itemprop") == "articleBody":
         element.landmark = ARTICLE

@@ -28,13 +28,14 @@ SAMPLE_PAGES = 500
 SAMPLE_BLOCKS = 50_000
 # The features of a block, with the weights that hold until pages teach otherwise.
 PRIOR_WEIGHTS = {
-    "intercept": -3.0,
+    "intercept": -3.5,
     "log_words": 0.5,
     "link_share": -2.0,
     "ends_sentence": 0.5,
     "paragraph": 1.0,
     "heading": 1.5,
     "share_of_page_beside_it": 3.0,
+    "title_beside_it": 0.5,
 }
 # Log odds. The classifier's are clipped, so that clear markup outweighs them.
 _TEXT_LIMIT = 3.0
@@ -112,6 +113,7 @@ def _features(blocks: list[Block]) -> np.ndarray:
                 block.element.tag in ("p", "pre", "blockquote"),
                 block.element.tag in HEADINGS,
                 beside[block.element.parent] / page,
+                block.element.depth > 0 and block.element.parent.holds_title,
             )
             for block in blocks
         ]

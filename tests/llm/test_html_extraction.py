@@ -26,12 +26,17 @@ LAYOUTS = {
         <section id="comments"><article><p>{CHATTER}</p></article></section></main>
         <aside><p>{CHATTER}</p></aside><form><p>{CHATTER}</p></form><footer>{CHATTER}</footer>""",
     "named divs": f"""<div class="cookieNotice"><p>{CHATTER}</p></div><div id="top-menu">{MENU}</div>
-        <div class="page with-sidebar"><div class="post">{BODY}</div><div class="sidebar"><p>About us.</p></div></div>""",
+        <div class="page with-sidebar"><div class="post">{BODY}</div>
+        <div class="sidebar"><p>About us.</p></div></div>""",
     "no names": f"<div>{MENU}</div><div><div>{BODY}</div></div><div><div>{MENU}</div><div>All rights kept</div></div>",
     "table": f"<form><table><tr><td>{MENU}<td>{BODY}<tr><td><a href='/'>Home</a></table></form>",
     "interrupted": f"""<article><header><h1>A title</h1></header><p>{FIRST}</p><div class="ad">{CHATTER}</div>
         <p>Yes</p><p hidden>{CHATTER}</p><!-- {CHATTER} --><p>{SECOND}</p>{MENU}</article>""",
+    "nested comments": f"<article>{BODY}<article><p>{CHATTER}</p></article></article>",
+    "named spans": f"""<main><h1>A <span class="comment">title</span></h1><p>{FIRST}<span class="ad">Buy</span><p>Yes
+        <p>{SECOND}</main>""",
 }
+FRAGMENTS = "< > </ <! <![ <!-- <? &# & ; = ' x 9 p li <p> </p> <a> </a> <td> </div> <div>".split()
 
 
 def pages(spark, rows):
@@ -68,7 +73,7 @@ def test_references_inline_markup_and_white_space():
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ <!-- <? &# & ; = ' x 9 p li <p> </p> <a> </a> <td> </div> <div>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_broken_markup_is_read(pieces):
     text = BlockClassifier().main_text("<article>" + "".join(pieces))
     assert text == " ".join(text.split())

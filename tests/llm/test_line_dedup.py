@@ -15,6 +15,10 @@ def common_prefix(one, other):
     return next((at for at, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
 
 
+def longest_match(suffix, others):
+    return max((common_prefix(suffix, other) for other in others), default=0)
+
+
 def brute_force(rows, min_chars, min_lines):
     earlier, result = [], Counter()
     for doc_id, text in sorted(rows):
@@ -23,7 +27,7 @@ def brute_force(rows, min_chars, min_lines):
         filled = [lines[number].strip(" \t\r") for number in numbers]
         deleted = set()
         for start in range(len(filled)):
-            length = max((common_prefix(filled[start:], suffix) for suffix in earlier), default=0)
+            length = longest_match(filled[start:], earlier)
             if length >= min_lines and sum(map(len, filled[start : start + length])) >= min_chars:
                 deleted.update(range(numbers[start], numbers[start + length - 1] + 1))
             earlier.append(filled[start:])
@@ -45,7 +49,7 @@ def test_suffixes_are_sorted_and_matched_as_by_brute_force(spark):
     array = SuffixArray.build(table(spark, rows, "pos long, start long, end long, rank long, tied boolean"))
 
     assert dict(array.ranks().collect()) == {pos: sorted(suffixes).index(own) for pos, own in enumerate(suffixes)}
-    depths = [max((common_prefix(own, other) for other in suffixes[:pos]), default=0) for pos, own in enumerate(suffixes)]
+    depths = [longest_match(own, suffixes[:pos]) for pos, own in enumerate(suffixes)]
     assert dict(array.longest_earlier_matches().collect()) == {pos: depth for pos, depth in enumerate(depths) if depth}
 
 
@@ -61,7 +65,8 @@ def test_later_copies_go_as_by_brute_force(spark, min_chars, min_lines):
     pool = ["ok", "no", " ok\r", "", " ", "a line long enough", "medium", "naïve"]
 
     def text():
-        return "\n".join(rng.choice(pool) if rng.random() < 0.85 else str(rng.random()) for _ in range(rng.randint(1, 12)))
+        lines = range(rng.randint(1, 12))
+        return "\n".join(rng.choice(pool) if rng.random() < 0.85 else str(rng.random()) for _ in lines)
 
     rows = [(doc_id, text()) for doc_id in rng.sample(range(-20, 200), 60)]
     rows += [(300, rows[0][1]), (301, rows[1][1] + "\nwith an ending of its own")]

@@ -25,7 +25,8 @@ def counter(spark):
 
 @pytest.fixture(scope="module")
 def model():
-    return sentencepiece.SentencePieceProcessor(model_proto=Path(tokenizer_file(SCORED_PIECES)).read_bytes() + AS_UNIGRAM)
+    stored = Path(tokenizer_file(SCORED_PIECES)).read_bytes()
+    return sentencepiece.SentencePieceProcessor(model_proto=stored + AS_UNIGRAM)
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +56,8 @@ def test_sentences_count_as_in_sentencepiece(counter, model):
 
 def test_odd_and_very_long_rows(spark, counter, expected_count):
     rows = [*ODD_DOCUMENTS, (1, prose(random.Random(0), 50_000)), (2, "ab" * 50_000)]
-    assert bag(count_tokens(documents(spark, rows), counter)) == Counter((key, expected_count(text)) for key, text in rows)
+    expected = Counter((doc_id, expected_count(text)) for doc_id, text in rows)
+    assert bag(count_tokens(documents(spark, rows), counter)) == expected
     assert count_tokens(documents(spark, []), counter).isEmpty()
 
 

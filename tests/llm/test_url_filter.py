@@ -57,7 +57,7 @@ def test_new_hosts_are_judged_by_their_words(spark, vocabulary):
     known = [("http://freecasino.test/bonus", True), ("http://gardentips.test/", False), ("http://x.test/", None)]
     rows = [(1, "http://bestcasino.test/bonus"), (2, "http://gardennews.test/"), (3, "http://news.test/bonus")]
     examples = table(spark, known, "url string, blocked boolean")
-    judged = judge_urls(urls(spark, rows), [Rule("allow", "news.test")], vocabulary, examples).orderBy("page_id").collect()
+    judged = sorted(judge_urls(urls(spark, rows), [Rule("allow", "news.test")], vocabulary, examples).collect())
 
     assert [(row.rule, row.verdict) for row in judged] == [(None, "block"), (None, "allow"), ("news.test", "allow")]
     # Seven distinct words, used 4 times in one blocked url and 6 times in two allowed ones; "best" is not among them.
