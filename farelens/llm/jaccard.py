@@ -142,8 +142,11 @@ class JaccardJoin:
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         pairs = candidates.selectExpr("least(one, other) AS one", "greatest(one, other) AS other", "components")
-        texts = self.sets.select("node", "text")
-        both = pairs.distinct().join(texts.toDF("one", "first"), "one").join(texts.toDF("other", "second"), "other")
+        pairs = stash(pairs.distinct(), "pairs")
+        # Only the texts that some pair needs are shuffled, which in later waves are few.
+        needed = broadcast_if_small(pairs.select(F.explode(F.array("one", "other")).alias("node")))
+        texts = self.sets.select("node", "text").join(needed, "node", "left_semi")
+        both = pairs.join(texts.toDF("one", "first"), "one").join(texts.toDF("other", "second"), "other")
         # A text's length comes first, so that one binary value holds both and bounds the size of a batch.
         joined = F.concat(F.format_string("%d ", F.length("first")).cast("binary"), "first", "second")
         measure = partial(_overlaps, self.similarity)
@@ -224,9 +227,10 @@ def _list_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
         return map_batches(sets.select("node", "text"), work, schema)
 
     def lengths(entries: DataFrame, name: str) -> DataFrame:
-        return broadcast_if_small(stash(entries.groupBy("signature").agg(F.count("*").alias(name)), name))
+        return stash(entries.groupBy("signature").agg(F.count("*").alias(name)), name)
 
-    # A subset less one shingle matters only if it is the whole subset of some other set.
+    # A subset less one shingle matters only if it is the whole subset of some other set. The tables of list
+    # lengths grow with the corpus, so they are joined by a shuffle; being stored lets Spark split their hot keys.
     index = stash(signatures(True).join(lengths(signatures(False), "whole"), "signature"), "index")
     index = index.join(lengths(index.where("deleted"), "shortened"), "signature", "left").fillna({"shortened": 0})
 
