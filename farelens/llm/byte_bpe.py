@@ -89,6 +89,17 @@ def decode(encoded: DataFrame, tokenizer: ByteBpe, keep: Sequence[str] = ("doc_i
     return map_values(encoded, keep, token_ids, lambda ids: [shared.value.decode_batch(ids)], "decoded binary")
 
 
+def round_trip(docs: DataFrame, tokenizer: ByteBpe, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns of ``encode`` and then ``decoded``, from one Python worker per task where chaining takes two."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def both_ways(texts: pa.Array) -> list[pa.Array]:
+        n_tokens, token_ids = shared.value.encode_batch(texts)
+        return [n_tokens, token_ids, shared.value.decode_batch(token_ids)]
+
+    return map_values(docs, keep, utf8("text"), both_ways, "n_tokens bigint, token_ids binary, decoded binary")
+
+
 def _cut_into_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """All texts cut before each space that has visible ASCII beside it, and the offsets of each text's words.
 

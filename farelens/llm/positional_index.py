@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm.frames import broadcast_if_small, document_key, merge_small_partitions, stash
-from farelens.llm.tasks import CHUNK_BYTES, chunks, map_batches, offsets, packed, regroup, utf8
+from farelens.llm.tasks import chunks, map_batches, offsets, packed, regroup, utf8
 from farelens.storage import scratch_path
 
+SHARD_BYTES = 8 * 2**20
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _IN_WORD = np.array([re.fullmatch(WORD, chr(byte)) is not None for byte in range(256)])
 # A row is a posting list (``positions`` are gaps, as 32-bit integers) or describes a document.
@@ -50,7 +51,7 @@ class PositionalIndex:
     table: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, path: str | None = None, shard_bytes: int = CHUNK_BYTES) -> PositionalIndex:
+    def build(cls, docs: DataFrame, path: str | None = None, shard_bytes: int = SHARD_BYTES) -> PositionalIndex:
         """Index every word of every ``text`` into a new Parquet table, by default in the shared folder."""
         spark = docs.sparkSession
         path = path or scratch_path(spark, "postings")

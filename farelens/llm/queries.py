@@ -157,8 +157,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of byte-level BPE tokens, with digests of its ids and of the bytes they decode to."""
     tokenizer = byte_bpe.ByteBpe.load(spark, tokenizer_file(BPE_RANKS, tokenizers))
-    encoded = byte_bpe.encode(read_table(spark, folder, "documents"), tokenizer)
-    return byte_bpe.decode(encoded, tokenizer, keep=encoded.columns).select(
+    return byte_bpe.round_trip(read_table(spark, folder, "documents"), tokenizer).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

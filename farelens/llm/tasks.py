@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from farelens.sources.filesystem import create_file
 from farelens.storage import scratch_path
 
-CHUNK_BYTES = 8 * 2**20
+CHUNK_BYTES = 4 * 2**20
 
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
