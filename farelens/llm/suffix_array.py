@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from farelens.llm.frames import stash
 from farelens.storage import empty_table
 
-# No window sees more than 2**20 of an interval's continuations.
-_SLICE_BITS = 20
 # What a suffix is within an LCP interval.
 _ALONE, _EARLIEST, _LATER = range(3)
 
@@ -57,9 +55,10 @@ class SuffixArray:
     def build(cls, ranked: DataFrame) -> SuffixArray:
         """Sort all suffixes, from a stored table of ``pos``, ``start``, ``end``, ``rank`` and ``tied`` at width 1."""
         levels = [ranked.select("pos", "start", "end", "rank", "tied")]
-        width = 1
+        # With slices of about the square root of all ranks, no window over an interval sees more rows than that.
+        width, slice_bits = 1, ranked.count().bit_length() // 2
         while not levels[-1].where(F.col("tied") & (F.col("pos") + width < F.col("end"))).isEmpty():
-            levels.append(stash(_double(levels[-1], width), "suffixes"))
+            levels.append(stash(_double(levels[-1], width, slice_bits), "suffixes"))
             width *= 2
         return cls(tuple(levels))
 
@@ -79,7 +78,7 @@ class SuffixArray:
         return found.where(F.col("role") == _LATER).select("pos", "depth")
 
 
-def _double(level: DataFrame, width: int) -> DataFrame:
+def _double(level: DataFrame, width: int, slice_bits: int) -> DataFrame:
     """Split every interval by the rank of what follows ``width`` symbols on. The end of a sequence sorts first."""
     sequence = Window.partitionBy("start")
     paired = (
@@ -88,7 +87,7 @@ def _double(level: DataFrame, width: int) -> DataFrame:
         .where("unfinished")
     )
     pairs = paired.where("tied").groupBy("rank", "following").agg(F.count("*").alias("size"))
-    placed = count_smaller(pairs, ["rank"], "following", F.shiftright("following", _SLICE_BITS))
+    placed = count_smaller(pairs, ["rank"], "following", F.shiftright("following", slice_bits))
     return paired.join(placed, ["rank", "following"], "left").select(
         "pos",
         "start",
