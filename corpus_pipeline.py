@@ -46,10 +46,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, packed ``token_ids``, and whether they decode to the text. Null counts as empty."""
     tokenizer = byte_bpe.ByteBpe.load(spark, tokenizer_file(BPE_RANKS))
     texts = docs.select("doc_id", "text", F.sha2(utf8("text"), 256).alias("text_sha256"))
-    encoded = byte_bpe.encode(texts, tokenizer, keep=["doc_id", "text_sha256"])
+    encoded = byte_bpe.round_trip(texts, tokenizer, keep=["doc_id", "text_sha256"])
     round_trips = F.sha2("decoded", 256) == F.col("text_sha256")
-    decoded = byte_bpe.decode(encoded, tokenizer, keep=encoded.columns)
-    return decoded.select("doc_id", "n_tokens", "token_ids", round_trips.alias("round_trips"))
+    return encoded.select("doc_id", "n_tokens", "token_ids", round_trips.alias("round_trips"))
 
 
 STAGES = [
