@@ -1,7 +1,11 @@
 """From raw documents to token ids: filter by quality, remove repeats, near copies and benchmark text, then encode.
 
 Each stage takes the documents that the one before it kept, and the folder that holds the other tables. All stages
-but the last return the columns that they were given.
+but the last return the columns that they were given, whatever their names.
+
+No stage refuses a row. A text of any length is read whole, a null text counts as empty, and other nulls pass through.
+Repeated rows share their fate until the near-duplicate stage keeps one of them. Where documents tie, the lower
+``doc_id`` is the original. An empty table stays empty.
 """
 
 from __future__ import annotations
