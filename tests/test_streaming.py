@@ -117,6 +117,7 @@ def test_late_tickets_are_credited_to_their_own_quarter(spark, settings, root, d
 
 def test_each_arriving_file_is_loaded_once_by_its_own_header(spark, landing, root):
     ingest = TicketIngest(spark, root)
+    assert ingest.read().records().isEmpty()
     (landing / "first.csv").write_text(f"{HEADER}\n2023,1,A,B,NA,1,100,740\nsee remark\n")
     with stopping_after_the_batch_is_stored(ingest), pytest.raises(StreamingQueryException):
         ingest.start(str(landing)).awaitTermination()
