@@ -2,6 +2,9 @@
 
 Both directions are map-only. A task takes a few megabytes of text at a time, splits each distinct word once, merges
 each distinct piece once (see ``merge_trees``) and gathers the ids of every document from those.
+
+Which characters are letters follows the installed ``regex`` module, so code points newer than tiktoken's Unicode
+tables can be split differently.
 """
 
 from __future__ import annotations

@@ -61,20 +61,21 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """For every row: ``doc``, ``doc_id``, ``n_shingles``, and ``component_id``, the lowest id that links reach.
 
-        Null ids are not counted in that minimum. ``leader`` is the key of the document that holds it.
+        ``set_id`` is the lowest id among the documents with the same set, by which ``links`` names them all. Null
+        ids are not counted in either minimum. ``leader`` is the key of the document that holds ``component_id``.
         """
         members = self.sets.select("node", "fingerprint", "doc").join(self._connect(), "node")
         leaders = stash(members.groupBy("component").agg(_first_document().alias("leader")), "leaders")
-        led = members.join(broadcast_if_small(leaders), "component").select("fingerprint", "leader")
-        leader = F.coalesce("leader", "doc")
-        return self.profiles.join(led, "fingerprint", "left").select(
-            "doc", "doc.doc_id", "n_shingles", leader["doc_id"].alias("component_id"), leader.alias("leader")
+        led = members.join(broadcast_if_small(leaders), "component").selectExpr("fingerprint", "doc AS first", "leader")
+        rows = self.profiles.join(led, "fingerprint", "left")
+        return rows.withColumns({name: F.coalesce(name, "doc") for name in ("first", "leader")}).selectExpr(
+            "doc", "doc.doc_id", "n_shingles", "leader.doc_id AS component_id", "first.doc_id AS set_id", "leader"
         )
 
     def links(self) -> DataFrame:
         """Every pair of different, similar sets: ``doc_id``, ``other_id``, and their ``shared`` and ``union`` sizes.
 
-        A set is named by the lowest id among its copies. The result grows with the square of a group of near copies.
+        A set is named by its ``set_id``. The result grows with the square of a group of near copies.
         """
         entries, _ = _open_lists(self.entries, self._singletons())
         pairs = self._verified(self._candidates(entries, F.col("length")))
@@ -147,11 +148,9 @@ class JaccardJoin:
         needed = broadcast_if_small(pairs.select(F.explode(F.array("one", "other")).alias("node")))
         texts = self.sets.select("node", "text").join(needed, "node", "left_semi")
         both = pairs.join(texts.toDF("one", "first"), "one").join(texts.toDF("other", "second"), "other")
-        # A text's length comes first, so that one binary value holds both and bounds the size of a batch.
-        joined = F.concat(F.format_string("%d ", F.length("first")).cast("binary"), "first", "second")
-        measure = partial(_overlaps, self.similarity)
+        schema = "one bigint, other bigint, components array<bigint>, shared bigint, union bigint"
+        measured = map_batches(both, partial(_overlaps, self.similarity), schema)
         wanted, of = self.similarity.threshold.as_integer_ratio()
-        measured = map_values(both, pairs.columns, joined, measure, "shared bigint, union bigint")
         return measured.where(of * F.col("shared") >= wanted * F.col("union"))
 
 
@@ -313,7 +312,8 @@ def _signature_rows(parts: list[tuple], names: list[str]) -> Iterator[pa.RecordB
         yield pa.record_batch([*columns, signatures.view(np.int64)], names=names)
 
 
-def _overlaps(similarity: Similarity, pairs: pa.Array) -> list[pa.Array]:
-    split = (value.split(b" ", 1) for value in pairs.to_pylist())
-    sizes = [similarity.overlap(texts[: int(length)], texts[int(length) :]) for length, texts in split]
-    return [pa.array(column, pa.int64()) for column in zip(*sizes)]
+def _overlaps(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches):
+        shared, union = zip(*map(similarity.overlap, chunk["first"].to_pylist(), chunk["second"].to_pylist()))
+        pairs = chunk.select(["one", "other", "components"])
+        yield pairs.append_column("shared", pa.array(shared)).append_column("union", pa.array(union))

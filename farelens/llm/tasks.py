@@ -20,6 +20,7 @@ from farelens.sources.filesystem import create_file
 from farelens.storage import scratch_path
 
 CHUNK_BYTES = 4 * 2**20
+_SIZED_TYPES = (pa.binary(), pa.string())
 
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
@@ -35,9 +36,10 @@ def strings(values: pa.Array) -> Iterator[str]:
 
 
 def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the last column, a binary one, holds at most ``chunk_bytes`` plus one value."""
+    """Cut batches so that their binary and text columns hold at most ``chunk_bytes`` plus one row."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch.columns[-1]).to_numpy(), dtype=np.int64)
+        sized = (column for column in batch.columns if column.type in _SIZED_TYPES)
+        ends = np.cumsum(sum(pc.binary_length(column).fill_null(0).to_numpy() for column in sized), dtype=np.int64)
         _, starts, sizes = np.unique(ends // chunk_bytes, return_index=True, return_counts=True)
         yield from map(batch.slice, starts, sizes)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import ahocorasick
 import pyarrow as pa
@@ -101,7 +101,7 @@ class UnigramCounter:
                 best[last], counts[last], last_unknown = total, counts[last - 1] + added, last
         return counts[len(text) - 1]
 
-    def _steps(self, text: str):
+    def _steps(self, text: str) -> Iterable[tuple[int, tuple[int, float]]]:
         """The matches by end, longest first, as the automaton gives them. Unknown characters have length 0."""
         matches = self._pieces.iter(text)
         if self._characters.issuperset(text):

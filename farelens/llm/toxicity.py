@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
 import numpy as np
@@ -154,7 +154,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A text that is null or has no words gets the score of the intercept. Repeated rows repeat, null ids pass
     through, an empty table stays empty, and other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ToxicityModel(model.grams, model.coordinates, model.weights))
+    # A copy holds only the sparse weights; each worker builds its own lookup table from them.
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model))
 
     def score(texts: pa.Array) -> list[pa.Array]:
         return [pa.array([shared.value.score(text) for text in strings(texts)], pa.float64())]

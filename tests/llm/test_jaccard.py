@@ -57,8 +57,8 @@ def test_links_and_components_match_brute_force(spark, similarity):
     join = JaccardJoin.build(documents(spark, enumerate(texts)), similarity)
 
     assert bag(join.links()) == Counter(links)
-    expected = Counter((doc_id, len(own), lowest[doc_id]) for doc_id, own in enumerate(sets))
-    assert bag(join.components(), "doc_id", "n_shingles", "component_id") == expected
+    expected = Counter((key, len(own), lowest[key], dict(copies).get(key, key)) for key, own in enumerate(sets))
+    assert bag(join.components(), "doc_id", "n_shingles", "component_id", "set_id") == expected
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
