@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from farelens.functions.arithmetic import exact_sum, pax_per_day, share
+from farelens.functions.arithmetic import exact_sum, pax_per_day, per_day, share
 from farelens.keys import MARKET
 from farelens.storage import materialize
 
-# What a quarter's traffic may still count one quarter later. The earlier periods choose among these.
+# What a quarter's bookings may still count one quarter later. The earlier periods choose among these.
 MEMORIES = (0.5, 0.7, 0.85, 1.0)
-# Daily passengers that every incumbent is credited with, so that none is ever ruled out.
-PRIOR_PAX_DAY = 0.02
+# Daily bookings that every incumbent is credited with, so that none is ever ruled out.
+PRIOR_BOOKINGS = 0.2
 
 
 def predict_shares(quarterly: DataFrame, min_pax_day: float = 10.0) -> DataFrame:
     """Predict the shares in the latest period's markets of ``min_pax_day``, knowing only who serves them.
 
-    Incumbents divide a market by their fading past traffic in it, and a newcomer gets a part of an equal share.
-    Replaying the earlier periods shows how fast traffic should fade, and what part newcomers have won.
+    Incumbents divide a market by their fading past bookings in it, which vary less than passengers because a large
+    party counts once. A newcomer gets a part of an equal share. Replaying the earlier periods shows how fast
+    bookings should fade, and what part newcomers have won.
     """
     routes = materialize(_replayed(quarterly).withColumn("large", pax_per_day("total") >= min_pax_day))
     first, latest = routes.agg(F.min("period"), F.max("period")).first()
@@ -59,20 +60,20 @@ def share_errors(predictions: DataFrame) -> Row:
 
 
 def _replayed(quarterly: DataFrame) -> DataFrame:
-    """Per period, market and carrier: its share, and its part of the incumbents' earlier traffic ``by_memory``."""
+    """Per period, market and carrier: its share, and its part of the incumbents' earlier bookings ``by_memory``."""
     market_now = Window.partitionBy(*MARKET, "period")
     before = Window.partitionBy(*MARKET, "carrier").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
     remembered = (
-        f"if(is_entrant, 0, aggregate(past, {PRIOR_PAX_DAY}D,"
-        f" (total, was) -> total + was.pax_day * pow({memory}D, period - 1 - was.period)))"
+        f"if(is_entrant, 0, aggregate(past, {PRIOR_BOOKINGS}D,"
+        f" (total, was) -> total + was.bookings * pow({memory}D, period - 1 - was.period)))"
         for memory in MEMORIES
     )
     return (
         quarterly.repartition(*MARKET)
         .groupBy(*MARKET, "carrier", "period", "days")
-        .agg(exact_sum("passengers").alias("passengers"))
+        .agg(exact_sum("passengers").alias("passengers"), F.sum("record_count").alias("records"))
         .where("passengers > 0")
-        .withColumn("past", F.collect_list(F.struct("period", pax_per_day("passengers").alias("pax_day"))).over(before))
+        .withColumn("past", F.collect_list(F.struct("period", per_day("records").alias("bookings"))).over(before))
         .withColumn("is_entrant", F.size("past") == 0)
         .withColumn("remembered", F.array(*map(F.expr, remembered)))
         .drop("past")

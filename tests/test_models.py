@@ -150,10 +150,11 @@ def test_shares_are_predicted_well(spark, large):
 
 def test_shares_are_predicted_from_earlier_periods_alone(quarterly):
     held_out = F.col("period") == quarterly.agg(F.max("period")).first()[0]
-    reshuffled = F.col("passengers") * F.when(held_out, F.ascii("carrier") % 7 + 1).otherwise(1)
+    factor = F.when(held_out, F.ascii("carrier") % 7 + 1).otherwise(1)
+    reshuffled = quarterly.withColumns({name: F.col(name) * factor for name in ("passengers", "record_count")})
     honest, tampered = (
         shares.predict_shares(facts, min_pax_day=0).drop("actual_share").collect()
-        for facts in (quarterly, quarterly.withColumn("passengers", reshuffled))
+        for facts in (quarterly, reshuffled)
     )
     assert_same_rows(tampered, honest)
 
