@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 QUARTERS_PER_YEAR = 4
+QUARTER_LENGTHS = range(90, 93)
 
 
 def quarter_days(year: str, quarter: str) -> Column:

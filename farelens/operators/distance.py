@@ -43,19 +43,24 @@ def with_bucket_totals(rows: DataFrame, facts: DataFrame, *scope: str) -> DataFr
     return lookup(rows, totals_by(facts, *bucket, into=IN_BUCKET), bucket, "left")
 
 
-def with_metro_bucket_totals(rows: DataFrame, facts: DataFrame, *scope: str) -> DataFrame:
-    """Attach to ``rows`` the totals of all ``facts`` in the same ``metro_distance_bucket``."""
-    return lookup(rows, _metro_bucket_totals(facts, *scope), [*scope, "metro_distance_bucket"], "left")
+def metro_bucket_totals(facts: DataFrame, *scope: str) -> DataFrame:
+    """The totals per ``metro_distance_bucket``. Facts of one metro pair that differ only in airports count once."""
+    look_alike = (*METRO_PAIR, "carrier", "miles", F.col("passengers").alias("size"), F.round("revenue", 2))
+    distinct = (
+        facts.where("metro_distance_bucket IS NOT NULL")
+        .groupBy(*scope, "metro_distance_bucket", *look_alike)
+        .agg(*(F.min(measure).alias(measure) for measure in OWN.names))
+    )
+    return totals_by(distinct, *scope, "metro_distance_bucket", into=IN_METRO_BUCKET)
 
 
-def with_origin_premiums(rows: DataFrame, facts: DataFrame, *scope: str) -> DataFrame:
-    """Attach the band's totals, and the carrier's premium at the origin: in that band and over all bands."""
+def origin_premiums(facts: DataFrame, *scope: str) -> DataFrame:
+    """Per ``ORIGIN_BAND``: the band's totals, and the carrier's premium at the origin, in that band and in all."""
     at_origin = Window.partitionBy("origin", "carrier", *scope)
     weighted = plain_sum(f"adj_pax_miles * {ORIGIN_PREMIUM}", at_origin)
     average = F.try_divide(weighted, plain_sum("adj_pax_miles", at_origin))
     bands = _compared_with_band(totals_by(facts, *scope, *ORIGIN_BAND), facts, *scope)
-    premiums = bands.withColumn(ORIGIN_AVERAGE, average).drop(*OWN.names)
-    return lookup(rows, premiums, [*scope, *ORIGIN_BAND], "left")
+    return bands.withColumn(ORIGIN_AVERAGE, average).drop(*OWN.names)
 
 
 def distance_premium_columns() -> dict[str, Column]:
@@ -109,13 +114,13 @@ def metro_distance_bucket(facts: DataFrame, size: float = BUCKET_SIZE) -> DataFr
 def metro_bucket_yields(facts: DataFrame, size: float = BUCKET_SIZE) -> DataFrame:
     """Per distance band: the benchmark yields when whole metro pairs are placed by their mean distance."""
     yields = IN_METRO_BUCKET.yields().as_yields("metro_distance_bucket")
-    return _metro_bucket_totals(_metro_banded(facts, size)).select("metro_distance_bucket", *aliased(yields))
+    return metro_bucket_totals(_metro_banded(facts, size)).select("metro_distance_bucket", *aliased(yields))
 
 
 def metro_distance_premiums(facts: DataFrame, size: float = BUCKET_SIZE) -> DataFrame:
     """Per fact: its own yields and its metro pair's, against those of metro pairs of similar length."""
     facts = materialize(_metro_banded(facts.select(*FACT_KEY, *METRO_PAIR, *OWN.names), size))
-    rows = with_metro_bucket_totals(facts, facts)
+    rows = lookup(facts, metro_bucket_totals(facts), ["metro_distance_bucket"], "left")
     return rows.select(*FACT_KEY, "metro_distance_bucket", *aliased(metro_distance_premium_columns()))
 
 
@@ -128,7 +133,7 @@ def origin_distance_premium(facts: DataFrame, size: float = BUCKET_SIZE) -> Data
 def yield_miles(facts: DataFrame, size: float = BUCKET_SIZE) -> DataFrame:
     """Per fact: its daily adjusted passenger miles, weighted by its carrier's premium at origin and band."""
     facts = _banded(facts, size, "days")
-    rows = with_origin_premiums(facts, facts)
+    rows = lookup(facts, origin_premiums(facts), ORIGIN_BAND, "left")
     return rows.select(*FACT_KEY, "distance_bucket", *aliased(yield_mile_columns()))
 
 
@@ -159,17 +164,6 @@ def _metro_banded(facts: DataFrame, size: float) -> DataFrame:
     return with_metro_totals(facts).withColumn("metro_distance_bucket", mean_distance_bucket(IN_METRO, size))
 
 
-def _metro_bucket_totals(facts: DataFrame, *scope: str) -> DataFrame:
-    """Facts of one metro pair that differ in nothing but their airports count once in this benchmark."""
-    look_alike = (*METRO_PAIR, "carrier", "miles", F.col("passengers").alias("size"), F.round("revenue", 2))
-    distinct = (
-        facts.where("metro_distance_bucket IS NOT NULL")
-        .groupBy(*scope, "metro_distance_bucket", *look_alike)
-        .agg(*(F.min(measure).alias(measure) for measure in OWN.names))
-    )
-    return totals_by(distinct, *scope, "metro_distance_bucket", into=IN_METRO_BUCKET)
-
-
 def _compared_with_band(bands: DataFrame, facts: DataFrame, *scope: str) -> DataFrame:
     own, benchmark = OWN.yields().adjusted, IN_BUCKET.yields().adjusted
     metrics = zip(ORIGIN_BAND_METRICS, (own, benchmark, F.try_divide(own, benchmark)))

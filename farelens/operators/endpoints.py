@@ -109,15 +109,19 @@ def endpoint_ex_ulcc(facts: DataFrame) -> DataFrame:
 def endpoint_all_roles(facts: DataFrame) -> DataFrame:
     """Per fact: every endpoint metric, for each of its four endpoints."""
     facts = materialize(facts.select(*FACT_KEY, *METRO_PAIR, "ulcc", "days", *OWN.names))
-    rows, columns = attach_endpoints(facts, facts, ROLES)
+    rows, columns = attach_endpoints(facts, Lookup.of(role_totals(facts, ROLES)), ROLES)
     return rows.withColumns(columns).select(*FACT_KEY, *columns)
 
 
+def role_totals(facts: DataFrame, roles: Sequence[str], *scope: str) -> DataFrame:
+    """The ``totals`` of every endpoint and carrier in all of ``roles``, from one aggregate."""
+    return ANY_ROLE.totals(_once_per_role(facts, roles, scope), *ENDPOINT, *scope).drop("ulcc")
+
+
 def attach_endpoints(
-    rows: DataFrame, facts: DataFrame, roles: Sequence[str], *scope: str
+    rows: DataFrame, totals: Lookup, roles: Sequence[str], *scope: str
 ) -> tuple[DataFrame, dict[str, Column]]:
-    """Attach to ``rows`` the totals of ``facts`` at their endpoints. Also returns the metrics that these allow."""
-    totals = Lookup.of(ANY_ROLE.totals(_once_per_role(facts, roles, scope), *ENDPOINT, *scope).drop("ulcc"))
+    """Attach to ``rows`` the ``role_totals`` at their endpoints. Also returns the metrics that these allow."""
     columns = {}
     for role in roles:
         metrics = EndpointMetrics(role)

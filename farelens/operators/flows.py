@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions.arithmetic import exact_add, exact_sum, pax_per_day, share
-from farelens.functions.tickets import airport_pair
+from farelens.functions.calendar import QUARTER_LENGTHS, quarter_days
+from farelens.functions.tickets import airport_pair, has_invalid_carrier
 from farelens.keys import AIRPORT_PAIR, MARKET, PERIOD
-from farelens.operators.facts import drop_invalid_carriers, source_periods
+from farelens.operators.facts import drop_invalid_carriers, period_at_first_line, source_periods
 from farelens.settings import PLACEHOLDER_CARRIERS, FlowLimits
-from farelens.storage import materialize
 
 
 def directional_flows(tickets: DataFrame, invalid_carriers: Sequence[str] = PLACEHOLDER_CARRIERS) -> DataFrame:
@@ -45,20 +45,18 @@ def compare_directions(pair_sums: DataFrame, sources: DataFrame, limits: FlowLim
     A pair is flagged when it exceeds both limits. The fraction is taken of the left direction, and counts
     as exceeded where that direction is empty.
     """
-    diff, relative = pax_per_day("gap"), share("gap", "left_passengers")
-    lopsided = (F.col("left_passengers") == 0) | (F.abs(relative) > limits.fraction)
     return (
         pair_sums.join(sources.select("source_id", "days"), "source_id", "left")
-        .withColumn("gap", exact_add("right_passengers", "-left_passengers"))
+        .transform(_with_gap)
         .select(
             "source_id",
             *AIRPORT_PAIR,
             F.concat_ws("-", *AIRPORT_PAIR).alias("route"),
             pax_per_day("right_passengers").alias("right_pax_day"),
             pax_per_day("left_passengers").alias("left_pax_day"),
-            diff.alias("diff_pax_day"),
-            relative.alias("relative_diff"),
-            ((F.abs(diff) > limits.quantity) & lopsided).alias("flagged"),
+            pax_per_day("gap").alias("diff_pax_day"),
+            share("gap", "left_passengers").alias("relative_diff"),
+            _is_uneven(limits).alias("flagged"),
         )
     )
 
@@ -94,21 +92,48 @@ def flow_summary(
     limits: FlowLimits = FlowLimits(),
     invalid_carriers: Sequence[str] = PLACEHOLDER_CARRIERS,
 ) -> DataFrame:
-    """Per source: its period, its number of routes, and how many of them are flagged."""
-    sources = materialize(source_periods(tickets))
-    counts = (
-        compare_directions(_pair_sums(tickets, invalid_carriers), sources, limits)
+    """Per source: its period, its number of routes, and how many of them are flagged.
+
+    Routes are judged under every length that a quarter can have. The source's period then picks one of those
+    counts, so the tickets are read once and nothing is joined.
+    """
+    flagged = (F.count_if(F.expr("airport_x IS NOT NULL") & _is_uneven(limits, str(days))) for days in QUARTER_LENGTHS)
+    return (
+        dated_pair_sums(tickets, invalid_carriers)
+        .transform(_with_gap)
         .groupBy("source_id")
-        .agg(F.count("*").alias("pair_count"), F.count_if("flagged").alias("flagged_count"))
+        .agg(
+            *(F.min_by(name, "first_line").alias(name) for name in PERIOD),
+            F.count("airport_x").alias("pair_count"),
+            F.array(*flagged).alias("flagged_count"),
+        )
+        .withColumn("flagged_count", F.get("flagged_count", quarter_days(*PERIOD) - QUARTER_LENGTHS.start))
+        .withColumn("flagged_percent", F.expr("rint(try_divide(10000 * flagged_count, pair_count)) / 100"))
     )
+
+
+def dated_pair_sums(tickets: DataFrame, invalid_carriers: Sequence[str]) -> DataFrame:
+    """Per source and airport pair: its direction sums, its ``first_line`` and the period on that line.
+
+    Tickets outside any flow are grouped under no airports, since they may hold the source's first line.
+    """
+    in_flow = F.expr("origin <> dest") & ~has_invalid_carrier(invalid_carriers)
     return (
-        sources.select("source_id", *PERIOD)
-        .join(counts, "source_id", "left")
-        .fillna(0, ["pair_count", "flagged_count"])
-        .withColumn("flagged_percent", F.expr("rint(try_divide(10000 * flagged_count, pair_count)) / 100"))
+        tickets.withColumns({end: F.when(in_flow, F.col(end)) for end in MARKET})
+        .groupBy("source_id", *airport_pair())
+        .agg(*direction_sums(), F.min("line_no").alias("first_line"), *period_at_first_line())
     )
 
 
+def _with_gap(pair_sums: DataFrame) -> DataFrame:
+    return pair_sums.withColumn("gap", exact_add("right_passengers", "-left_passengers"))
+
+
+def _is_uneven(limits: FlowLimits, days: str = "days") -> Column:
+    lopsided = (F.col("left_passengers") == 0) | (F.abs(share("gap", "left_passengers")) > limits.fraction)
+    return (F.abs(pax_per_day("gap", days)) > limits.quantity) & lopsided
+
+
 def _pair_sums(tickets: DataFrame, invalid_carriers: Sequence[str]) -> DataFrame:
     flown = drop_invalid_carriers(tickets, invalid_carriers).where("origin <> dest")
     return flown.groupBy("source_id", *airport_pair()).agg(*direction_sums())

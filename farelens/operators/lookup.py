@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,14 @@ class Lookup:
         values = materialize(values)
         return cls(values, _fits(values, broadcast_bytes))
 
+    @classmethod
+    def of_each(cls, *tables: DataFrame) -> list[Lookup]:
+        """Compute several tables side by side, in one job, and measure them together."""
+        numbered = (rows.withColumn("table_no", F.lit(number)) for number, rows in enumerate(tables))
+        whole = cls.of(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered))
+        parts = (whole.values.where(f"table_no = {number}").select(rows.columns) for number, rows in enumerate(tables))
+        return [replace(whole, values=values) for values in parts]
+
     def part(self, select: Callable[[DataFrame], DataFrame]) -> Lookup:
         """Some of the rows or columns, which need no new measurement."""
         return replace(self, values=select(self.values))

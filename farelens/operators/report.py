@@ -16,6 +16,7 @@ from farelens.functions.arithmetic import aliased
 from farelens.functions.totals import OWN, Totals
 from farelens.keys import FACT_KEY, METRO_PAIR
 from farelens.operators import distance, endpoints, markets, pruning
+from farelens.operators.lookup import Lookup
 from farelens.operators.markets import CARRIER_IN_METRO, IN_METRO
 from farelens.settings import ReportLimits, Settings
 from farelens.sources.report_csv import COLUMNS
@@ -103,10 +104,15 @@ def _reportable(
     banded = distance.with_distance_bucket(totalled, settings.bucket_size)
     facts = materialize(banded.withColumn("metro_distance_bucket", metro_bucket))
 
+    at_endpoints, at_origin, in_metro_band = Lookup.of_each(
+        endpoints.role_totals(facts, roles, *scope),
+        distance.origin_premiums(facts, *scope),
+        distance.metro_bucket_totals(facts, *scope),
+    )
     rows = facts.where(_report_tests(settings.report)["kept"])
-    rows, endpoint_metrics = endpoints.attach_endpoints(rows, facts, roles, *scope)
-    rows = distance.with_origin_premiums(rows, facts, *scope)
-    rows = distance.with_metro_bucket_totals(rows, facts, *scope)
+    rows, endpoint_metrics = endpoints.attach_endpoints(rows, at_endpoints, roles, *scope)
+    rows = at_origin.attach(rows, [*scope, *distance.ORIGIN_BAND], "left")
+    rows = in_metro_band.attach(rows, [*scope, "metro_distance_bucket"], "left")
     return rows, _route_metrics() | endpoint_metrics | _distance_metrics()
 
 

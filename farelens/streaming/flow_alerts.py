@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.calendar import quarter_days
-from farelens.functions.tickets import airport_pair, has_invalid_carrier
-from farelens.keys import AIRPORT_PAIR, MARKET, PERIOD
-from farelens.operators.facts import period_at_first_line
-from farelens.operators.flows import compare_directions, direction_sums
+from farelens.keys import AIRPORT_PAIR, PERIOD
+from farelens.operators.flows import compare_directions, dated_pair_sums
 from farelens.settings import PLACEHOLDER_CARRIERS, FlowLimits
 from farelens.sources.versioned import BUCKETS, UpsertTable
 from farelens.streaming.running_sums import RunningSums
@@ -49,13 +47,7 @@ class LiveFlowAlerts(RunningSums):
         self.alerts = UpsertTable(spark, f"{root}/alerts", self.ALERTS, self.KEYS, self.BUCKET_BY, buckets)
 
     def aggregate(self, tickets: DataFrame) -> DataFrame:
-        # Tickets outside any flow are grouped under no airports, since they may hold the source's first line.
-        in_flow = F.expr("origin <> dest") & ~has_invalid_carrier(self.invalid_carriers)
-        return (
-            tickets.withColumns({end: F.when(in_flow, F.col(end)) for end in MARKET})
-            .groupBy("source_id", *airport_pair())
-            .agg(*direction_sums(), F.min("line_no").alias("first_line"), *period_at_first_line())
-        )
+        return dated_pair_sums(tickets, self.invalid_carriers)
 
     def store(self, changes: DataFrame, batch: int) -> None:
         super().store(changes, batch)
