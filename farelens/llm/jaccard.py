@@ -77,15 +77,15 @@ class JaccardJoin:
 
         A set is named by its ``set_id``. The result grows with the square of a group of near copies.
         """
-        entries, _ = _open_lists(self.entries, self._singletons())
-        pairs = self._verified(self._candidates(entries, F.col("length")))
+        pairs = self._verified(self._candidates(self._unlinked_entries(), F.col("length")))
         ids = self.sets.select("node", "doc.doc_id")
         named = pairs.join(ids.toDF("one", "first"), "one").join(ids.toDF("other", "second"), "other")
         in_order = F.array_sort(F.array("first", "second"))
         return named.select(in_order[0].alias("doc_id"), in_order[1].alias("other_id"), "shared", "union")
 
-    def _singletons(self) -> DataFrame:
-        return self.sets.select("node", F.col("node").alias("component"))
+    def _unlinked_entries(self) -> DataFrame:
+        """Every set as its own component. Probes count as the main one, so that they meet all members."""
+        return self.entries.withColumns({"component": F.col("node"), "in_main": F.col("probe")})
 
     def _connect(self) -> DataFrame:
         """The ``component`` of every ``node``, without verifying the pairs inside a group that is known to connect.
@@ -93,21 +93,25 @@ class JaccardJoin:
         Early waves offer a few members of each list and try only each set's closest candidates, which already
         joins most of a large group. The last wave takes every pair that is still apart, so no link is lost.
         """
-        labels, entries, offered = self._singletons(), self.entries, _FIRST_WAVE
-        while True:
-            entries, longest = _open_lists(entries, labels)
-            if not longest:
-                return labels
-            candidates = self._candidates(entries, F.least("length", F.lit(offered)))
-            if longest > offered:
-                closeness = Window.partitionBy("one").orderBy("distance", "other")
-                candidates = candidates.withColumn("try", F.dense_rank().over(closeness))
-                candidates = candidates.where(F.col("try") <= _TRIES_PER_WAVE)
-            links = self._verified(candidates).selectExpr("components[0] AS one", "components[1] AS other")
-            labels = stash(merge_components(labels, links), "labels")
-            if longest <= offered:
-                return labels
+        labels = self.sets.select("node", F.col("node").alias("component"))
+        if self.entries.isEmpty():
+            return labels
+        labels = self._wave(self._unlinked_entries(), labels, _FIRST_WAVE, is_last=False)
+        entries, longest = _open_lists(self.entries, labels)
+        offered, is_last = _FIRST_WAVE, not longest
+        while not is_last:
             offered *= _WAVE_GROWTH
+            is_last = offered >= longest
+            labels = self._wave(_labelled(entries, labels), labels, offered, is_last)
+        return labels
+
+    def _wave(self, entries: DataFrame, labels: DataFrame, offered: int, is_last: bool) -> DataFrame:
+        candidates = self._candidates(entries, F.least("length", F.lit(offered)))
+        if not is_last:
+            closeness = F.dense_rank().over(Window.partitionBy("one").orderBy("distance", "other"))
+            candidates = candidates.withColumn("try", closeness).where(F.col("try") <= _TRIES_PER_WAVE)
+        links = self._verified(candidates).selectExpr("components[0] AS one", "components[1] AS other")
+        return stash(merge_components(labels, links), "labels")
 
     def _candidates(self, entries: DataFrame, offered: Column) -> DataFrame:
         """Each probe with the first ``offered`` members of its list that lie in other components and may be similar.
@@ -218,7 +222,7 @@ def _distinct_sets(texts: DataFrame, profiles: DataFrame, similarity: Similarity
 
 
 def _list_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of the inverted lists, and the probes into them that the allocation chooses."""
+    """The members of the inverted lists, and the probes into them that the allocation chooses, with list lengths."""
 
     def signatures(neighbourhoods: bool) -> DataFrame:
         work = partial(_index_signatures, similarity, neighbourhoods)
@@ -247,24 +251,31 @@ def _list_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("total_cost", F.sum("cost").over(Window.partitionBy("node", "segment").orderBy("unit")))
         .withColumn("choice", F.dense_rank().over(cheapest))
         .where("choice <= units AND cost > 0")
-        .select(*_LIST, "node", F.lit(True).alias("probe"))
+        .selectExpr(*_LIST, "cost + int(unit = 1) AS length", "node", "true AS probe")
     )
-    members = index.where("whole + shortened > 1").select(*_LIST, "node", F.lit(False).alias("probe"))
+    members = index.where("whole + shortened > 1").selectExpr(*_LIST, "if(deleted, shortened, whole)", "node", "false")
     return stash(probes.union(members), "entries")
 
 
 def _open_lists(entries: DataFrame, labels: DataFrame) -> tuple[DataFrame, int]:
-    """The entries of the probed lists that still span several components, and the length of the longest."""
-    labelled = entries.select(*_LIST, "node", "probe").join(broadcast_if_small(labels), "node")
-    parts = labelled.groupBy(*_LIST, "component").agg(F.count("*").alias("all"), F.count_if("probe").alias("probes"))
+    """The entries of the probed lists that still span several components, and the length of the longest.
+
+    ``main`` names the list's largest component, and ``in_main`` says whether the entry's set belongs to it.
+    """
+    labelled = entries.join(broadcast_if_small(labels), "node")
+    parts = labelled.groupBy(*_LIST, "component").agg(F.count("*").alias("entries"), F.bool_or("probe").alias("probed"))
     lists = parts.groupBy(*_LIST).agg(
-        F.sum(F.col("all") - F.col("probes")).alias("length"),
-        F.max_by("component", "all").alias("main"),
-        ((F.count("*") > 1) & (F.sum("probes") > 0)).alias("open"),
+        F.max_by("component", "entries").alias("main"), ((F.count("*") > 1) & F.bool_or("probed")).alias("open")
     )
-    lists = stash(lists.where("open").drop("open"), "lists")
-    remaining = labelled.join(broadcast_if_small(lists), _LIST).withColumn("in_main", F.expr("component = main"))
-    return stash(remaining.drop("main"), "entries"), lists.agg(F.max("length")).first()[0] or 0
+    open_lists = broadcast_if_small(stash(lists.where("open").drop("open"), "lists"))
+    remaining = labelled.join(open_lists, _LIST).withColumn("in_main", F.expr("component = main")).drop("component")
+    remaining = stash(remaining, "entries")
+    return remaining, remaining.agg(F.max("length")).first()[0] or 0
+
+
+def _labelled(entries: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add each entry's current ``component``. A large one mostly keeps its name, so its new sets join ``in_main``."""
+    return entries.join(broadcast_if_small(labels), "node").withColumn("in_main", F.expr("in_main OR component = main"))
 
 
 def _profile(similarity: Similarity, texts: pa.Array) -> list[pa.Array]:
