@@ -6,7 +6,7 @@ each occupies the positions from its ``start`` to just before its ``end``.
 A suffix's ``rank`` is the number of suffixes known to be smaller. Suffixes that agree in their first ``width``
 symbols therefore share a rank: the slot at which their longest-common-prefix interval begins in the suffix array.
 Ranks of this kind stay valid once a suffix is alone (Larsson and Sadakane, 2007), so a sequence leaves the doubling
-as soon as all its suffixes are placed, and later rounds see only what is repeated at length.
+as soon as all its suffixes are placed, and later steps see only what is repeated at length.
 """
 
 from __future__ import annotations

@@ -20,7 +20,7 @@ from farelens.sources.filesystem import create_file
 from farelens.storage import scratch_path
 
 CHUNK_BYTES = 4 * 2**20
-_SIZED_TYPES = (pa.binary(), pa.string())
+_SIZED_TYPES = (pa.binary(), pa.string(), pa.large_binary(), pa.large_string())
 
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
