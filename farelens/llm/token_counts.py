@@ -10,9 +10,11 @@ double precision within a word.
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from operator import itemgetter
 
 import ahocorasick
 import pyarrow as pa
@@ -106,8 +108,8 @@ class UnigramCounter:
         matches = self._pieces.iter(text)
         if self._characters.issuperset(text):
             return matches
-        unknown = [(at, (0, self._unknown_score)) for at, char in enumerate(text) if char not in self._characters]
-        return sorted([*matches, *unknown], key=lambda step: step[0])
+        unknown = ((at, (0, self._unknown_score)) for at, char in enumerate(text) if char not in self._characters)
+        return heapq.merge(matches, unknown, key=itemgetter(0))
 
 
 def count_tokens(docs: DataFrame, counter: UnigramCounter, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
