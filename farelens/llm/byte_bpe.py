@@ -3,8 +3,7 @@
 Both directions are map-only. A task takes a few megabytes of text at a time, splits each distinct word once, merges
 each distinct piece once (see ``merge_trees``) and gathers the ids of every document from those.
 
-Which characters are letters follows the installed ``regex`` module, so code points newer than tiktoken's Unicode
-tables can be split differently.
+Letters and numbers are those of Unicode 16, as in tiktoken, although the ``regex`` module knows later ones.
 """
 
 from __future__ import annotations
@@ -25,7 +24,20 @@ from farelens.llm.vocabulary import read_vocabulary_file
 
 # The split pattern of the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_PIECE = regex.compile(SPLIT_PATTERN)
+# The letters and numbers that were added after Unicode 16.
+_NEWER = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1"
+    r"\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    r"\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF3\U00016FF4-\U00016FF6\U000187F8-\U000187FF"
+    r"\U00018CD6-\U00018CDA\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2"
+    r"\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96"
+    r"\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED"
+    r"\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+    r"\U000323B0-\U00033479\U0003D000-\U0003FC3F"
+)
+_ASCII_PIECE = regex.compile(SPLIT_PATTERN)
+_PIECE = regex.compile(regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{_NEWER}]]", SPLIT_PATTERN), regex.V1)
 ID_TYPE = np.dtype("<u4")
 
 
@@ -52,7 +64,7 @@ class ByteBpe:
         """The number of tokens and the packed ids of each text."""
         words, words_of_text = _cut_into_words(texts.to_pylist())
         words = words.dictionary_encode()
-        split = pa.array(map(_PIECE.findall, strings(words.dictionary)), pa.list_(pa.binary()))
+        split = pa.array(map(_split, strings(words.dictionary)), pa.list_(pa.binary()))
         pieces = split.flatten().dictionary_encode()
         ids, bounds = self._merger.merge(pieces.dictionary.to_pylist())
         ids, bounds = _assemble(ids, bounds, pieces.indices, split.offsets.to_numpy())
@@ -103,6 +115,11 @@ def round_trip(docs: DataFrame, tokenizer: ByteBpe, keep: Sequence[str] = ("doc_
     return map_values(docs, keep, utf8("text"), both_ways, "n_tokens bigint, token_ids binary, decoded binary")
 
 
+def _split(word: str) -> list[str]:
+    """The matches of the split pattern. Both forms of it agree on ASCII, where the plain one is faster."""
+    return (_ASCII_PIECE if word.isascii() else _PIECE).findall(word)
+
+
 def _cut_into_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """All texts cut before each space that has visible ASCII beside it, and the offsets of each text's words.
 

@@ -46,11 +46,19 @@ def assert_same_ids_and_round_trip(tokenizers, texts):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(AWKWARD | st.text(st.characters(exclude_categories=["Cn", "Cs"])), min_size=1, max_size=6))
+@given(st.lists(AWKWARD | st.text(st.characters(exclude_categories=["Cs"])), min_size=1, max_size=6))
 def test_any_texts_encode_as_tiktoken_does(tokenizers, texts):
     assert_same_ids_and_round_trip(tokenizers, texts)
 
 
+def test_every_code_point_is_split_as_tiktoken_splits_it():
+    # A letter or digit merges with the next byte exactly if the split leaves the two in one piece.
+    pairs = (first + bytes([byte]) for first in (b"a", b"1") for byte in range(256))
+    probes = both_tokenizers(SINGLE_BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)})
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    assert_same_ids_and_round_trip(probes, [f"a{character} 1{character}" for character in characters])
+
+
 def test_long_pieces_and_tied_pairs(tokenizers):
     texts = [unit * length for unit in ("a", " ", "ab", "0", "=", "語") for length in (*range(1, 70), 5000)]
     assert_same_ids_and_round_trip(tokenizers, [*texts, "x  ", "y", "<|endoftext|>"])
