@@ -33,6 +33,12 @@ _ASIDE_WORDS = _ADVERT_WORDS | _names(
     pagination popup recommended related replies reply respond search share sharing side sidebar signup social
     subscribe teaser toolbar topbar widget"""
 )
+# Headings that open a part of a page which is not its article.
+_ASIDE_HEADING = re.compile(
+    r"((\d+|no|one|reader|user) )?(comments?|replies)( \(\d+\))?:?|\d+ responses?|(leave|add|post) a (comment|reply)"
+    r"|(related|recent|popular|more) (articles|posts|stories)|you (may|might) also like|advertisement|share this:?",
+    re.IGNORECASE,
+)
 _HEADER_WORDS = _names("head header")
 _CONTENT_WORDS = _names("article content entry post story")
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -56,6 +62,7 @@ class Element:
     aside: bool = False
     named_aside: bool = False
     holds_title: bool = False
+    central: bool = False
     chars: int = 0
 
 
@@ -76,14 +83,47 @@ def read_blocks(html: str) -> list[Block]:
     reader.end_block()
 
     root, *elements = reader.elements
+    _mark_asides(root, elements)
+    _core([block for block in reader.blocks if not block.element.aside], root).central = True
+    for element in elements:
+        element.central |= element.parent.central
+    return reader.blocks
+
+
+def text_by_parent(blocks: list[Block]) -> Counter[Element | None]:
+    """How many characters outside links the blocks directly under each element have."""
+    chars: Counter[Element | None] = Counter()
+    for block in blocks:
+        chars[block.element.parent] += len(block.text) * (1 - block.link_share)
+    return chars
+
+
+def _mark_asides(root: Element, elements: list[Element]) -> None:
+    """Hand ``aside`` down the tree. A wrapper such as <div class="with-sidebar"> or a page-wide form is not one.
+
+    A wrapper is known by holding a title and most of the text that lies in no other aside.
+    """
     for element in reversed(elements):
-        element.parent.chars += element.chars
+        element.aside |= element.named_aside and not element.holds_title
+        element.parent.chars += 0 if element.aside else element.chars
         element.parent.holds_title |= element.holds_title
     for element in elements:
-        # A wrapper such as <div class="with-sidebar"> or a page-wide form is not itself an aside.
-        wraps_page = element.holds_title and 2 * element.chars > root.chars
-        element.aside |= element.parent.aside or (element.named_aside and not wraps_page)
-    return reader.blocks
+        element.aside |= element.parent.aside or (element.named_aside and 2 * element.chars <= root.chars)
+
+
+def _core(blocks: list[Block], root: Element) -> Element:
+    """The smallest element that holds all titles and the largest body of text, widened to the landmark around it."""
+    titles = [block.element for block in blocks if block.element.tag == "h1"]
+    bodies = text_by_parent([block for block in blocks if block.element.tag not in HEADINGS])
+    if not titles or not bodies:
+        return root
+    core = max(bodies, key=bodies.get) or root
+    for title in (titles[0], titles[-1]):
+        while core is not title:
+            core, title = (core.parent, title) if core.depth >= title.depth else (core, title.parent)
+    while core.landmark != NO_LANDMARK and core.parent.landmark == core.landmark:
+        core = core.parent
+    return core
 
 
 class _Reader(HTMLParser):
@@ -143,10 +183,15 @@ class _Reader(HTMLParser):
         if text := " ".join("".join(self._pieces).split()):
             element = self._open_blocks[-1]
             element.chars += len(text)
+            if element.tag in HEADINGS and self._opens_its_parent(element) and _ASIDE_HEADING.fullmatch(text):
+                element.parent.named_aside = True
             self.blocks.append(Block(text, min(self._linked_chars / len(text), 1.0), element))
         self._pieces.clear()
         self._linked_chars = 0
 
+    def _opens_its_parent(self, element: Element) -> bool:
+        return self.elements[-2] is element.parent and not element.parent.chars
+
 
 def _describe(tag: str, attributes: dict[str, str | None], around: Element, block: Element) -> Element:
     element = Element(tag, block, block.depth + 1, around.landmark, around.hidden or tag in _UNSEEN)

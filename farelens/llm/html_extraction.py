@@ -12,6 +12,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.llm.frames import bounded_sample
-from farelens.llm.html_blocks import ARTICLE, HEADINGS, MAIN, NAMED_CONTENT, NO_LANDMARK, Block, read_blocks
+from farelens.llm.html_blocks import (
+    ARTICLE,
+    HEADINGS,
+    MAIN,
+    NAMED_CONTENT,
+    NO_LANDMARK,
+    Block,
+    read_blocks,
+    text_by_parent,
+)
 from farelens.llm.labels import probability
 from farelens.llm.min_cut import source_side
 from farelens.llm.tasks import map_batches, map_values, strings, utf8
@@ -41,6 +51,7 @@ PRIOR_WEIGHTS = {
 _TEXT_LIMIT = 3.0
 _ASIDE = -12.0
 _ALL_LINKS = -7.0
+_OUTLYING = -2.5
 _LANDMARKS = {NO_LANDMARK: 0.0, NAMED_CONTENT: 2.0, MAIN: 3.5, ARTICLE: 6.0}
 _ADJACENT = 1.5
 _SAME_PARENT = 0.75
@@ -76,7 +87,9 @@ class BlockClassifier:
         blocks = read_blocks(html)
         if not blocks:
             return ""
-        from_text = np.clip(_features(blocks) @ self.weights, -_TEXT_LIMIT, _TEXT_LIMIT)
+        # Known asides are left out of the page's size, so that a long discussion cannot dwarf a short article.
+        beside = text_by_parent([block for block in blocks if not block.element.aside])
+        from_text = np.clip(_features(blocks, beside) @ self.weights, -_TEXT_LIMIT, _TEXT_LIMIT)
         terminals = np.rint((from_text + _markup_odds(blocks)) * _RESOLUTION).astype(int).tolist()
         content = source_side(terminals, _smoothness_edges(blocks))
         return " ".join(block.text for block, keep in zip(blocks, content) if keep)
@@ -98,10 +111,7 @@ def extract_main_text(
     return map_values(pages, keep, utf8("html"), extract, "text string")
 
 
-def _features(blocks: list[Block]) -> np.ndarray:
-    beside: Counter = Counter()
-    for block in blocks:
-        beside[block.element.parent] += len(block.text) * (1 - block.link_share)
+def _features(blocks: list[Block], beside: Counter) -> np.ndarray:
     page = max(beside.total(), 1)
     return np.array(
         [
@@ -121,17 +131,32 @@ def _features(blocks: list[Block]) -> np.ndarray:
 
 
 def _markup_odds(blocks: list[Block]) -> list[float]:
-    """The page's surest kind of landmark speaks for the blocks inside it and as much against all others."""
-    surest = max((block.element.landmark for block in blocks if not block.element.aside), default=NO_LANDMARK)
+    """The surest kind of landmark in the page's core speaks for the blocks inside it and as much against all others.
+
+    A title that stands just above such blocks is not held against, so that it can go with them.
+    """
+    elements = (block.element for block in blocks)
+    surest = max((each.landmark for each in elements if each.central and not each.aside), default=NO_LANDMARK)
 
     def odds(block: Block) -> float:
-        if block.element.aside:
+        element = block.element
+        if element.aside:
             return _ASIDE
-        sign = 1 if block.element.landmark == surest else -1
-        linked = 0.0 if block.element.tag == "h1" else block.link_share
-        return sign * _LANDMARKS[surest] + _ALL_LINKS * linked**4
+        from_links = 0.0 if element.tag == "h1" else _ALL_LINKS * block.link_share**4
+        if not element.central:
+            return min(-_LANDMARKS[surest], _OUTLYING) + from_links
+        return (1 if element.landmark == surest else -1) * _LANDMARKS[surest] + from_links
+
+    all_odds = list(map(odds, blocks))
+    for number, pair in enumerate(pairwise(blocks)):
+        if _is_title_of(*pair):
+            all_odds[number] = max(all_odds[number], min(all_odds[number + 1], 0.0))
+    return all_odds
+
 
-    return list(map(odds, blocks))
+def _is_title_of(block: Block, following: Block) -> bool:
+    title, text = block.element, following.element
+    return title.tag == "h1" and text.tag not in HEADINGS and not (title.aside or text.aside)
 
 
 def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
@@ -141,7 +166,10 @@ def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
         if number:
             previous = blocks[number - 1].element
             apart = 0 if previous.parent is element.parent else 1 + abs(previous.depth - element.depth)
-            yield number - 1, number, round(_RESOLUTION * _ADJACENT / (1 + apart))
+            # A title is tied to its text like a sibling, wherever it stands in the tree.
+            heads = apart and _is_title_of(blocks[number - 1], block)
+            strength = _ADJACENT + _SAME_PARENT if heads else _ADJACENT / (1 + apart)
+            yield number - 1, number, round(_RESOLUTION * strength)
         if element.parent in last_under and not element.aside:
             yield last_under[element.parent], number, round(_RESOLUTION * _SAME_PARENT)
         if not element.aside:
@@ -152,7 +180,8 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for blocks in filter(None, map(read_blocks, strings(batch.column(0)))):
             telling = [block.element.aside or block.element.landmark == ARTICLE for block in blocks]
-            rows = {"features": list(_features(blocks)), "content": [not block.element.aside for block in blocks]}
+            features = _features(blocks, text_by_parent(blocks))
+            rows = {"features": list(features), "content": [not block.element.aside for block in blocks]}
             yield pa.record_batch(rows).filter(pa.array(telling))
 
 

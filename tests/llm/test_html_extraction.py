@@ -35,6 +35,20 @@ LAYOUTS = {
     "nested comments": f"<article>{BODY}<article><p>{CHATTER}</p></article></article>",
     "named spans": f"""<main><h1>A <span class="comment">title</span></h1><p>{FIRST}<span class="ad">Buy</span><p>Yes
         <p>{SECOND}</main>""",
+    "tagged article, long discussion": f"""<article class="post has-comments">{BODY}</article>
+        <div id="comments">{f"<p>{CHATTER}</p>" * 9}</div>""",
+    "wrapper, long footer": f"""<div class="has-sidebar"><div>{BODY}</div></div><footer>{CHATTER * 9}</footer>""",
+    "unnamed neighbours": f"""<div><p>{CHATTER}</p></div><div><div>{BODY}</div>
+        <div><h3>About</h3><p>{CHATTER}</p></div></div><div>{f"<div><b>Ann</b><p>{CHATTER}</p></div>" * 3}</div>""",
+    "other articles": f"<main><article>{BODY}</article><div>{f'<article><p>{CHATTER}</p></article>' * 3}</div></main>",
+    "only teasers are articles": f"<div>{BODY}</div><div><article><h3>Next</h3><p>{CHATTER}</p></article></div>",
+    "headed discussion": f"<main>{BODY}<section><h2>9 Comments</h2>{f'<p>{CHATTER}</p>' * 9}</section></main>",
+    "title in a section": f"""<article><section><h1>A title</h1><p>{FIRST}<p>Yes</section>
+        <section><p>{SECOND}</p></section></article>""",
+    "title above the body": f"{MENU}<div><div><h1>A title</h1></div><div><p>{FIRST}<p>Yes<p>{SECOND}</div></div>",
+    "title above a named body": f"""{MENU}<div><h1>A title</h1>
+        <div itemprop="articleBody"><p>{FIRST}<p>Yes<p>{SECOND}</div></div>""",
+    "site name as a title": f"<div><h1>Site</h1></div>{MENU}<article>{BODY.replace('h1', 'h2')}</article>",
 }
 FRAGMENTS = "< > </ <! <![ <!-- <? &# & ; = ' x 9 p li <p> </p> <a> </a> <td> </div> <div>".split()
 
@@ -67,6 +81,11 @@ def test_neighbours_keep_a_link_that_would_go_alone():
     assert "the source" in BlockClassifier().main_text(f"<article><p>{FIRST}</p>{link}<p>{SECOND}</p></article>")
 
 
+def test_a_section_about_comments_is_part_of_the_article():
+    page = f"<article>{BODY}<section><h2>Comments on the method</h2><p>{CHATTER}</p></section></article>"
+    assert BlockClassifier().main_text(page) == f"{TEXT} Comments on the method {CHATTER}"
+
+
 def test_references_inline_markup_and_white_space():
     page = "<article><p> Fish &amp;amp;\n\tchi<b>ps</b> &#8364;5<br>&lt;b&gt;</p><![odd]><ul><li>one<li>two"
     assert BlockClassifier().main_text(page) == "Fish &amp; chips €5 <b> one two"
