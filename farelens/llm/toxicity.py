@@ -2,6 +2,9 @@
 
 A text is the set of its hashed words, word n-grams and skip-grams. Every coordinate has its own learning rate, and
 the L1 term holds all but a few weights at exactly zero, so the model that goes to the executors is small.
+
+No gram gets a negative weight: a text is toxic for what it contains, and no amount of harmless text around an insult
+lowers the score.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from farelens.llm.tasks import map_batches, map_values, strings, utf8
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 20_000
+ORDERS = 4
 _WORD = re.compile(r"\w+")
 
 
@@ -67,13 +71,18 @@ class HashedGrams:
 
 @dataclass(frozen=True)
 class Ftrl:
-    """A coordinate learns at the rate ``alpha / (beta + root of its summed squared gradients)``."""
+    """A coordinate learns at the rate ``alpha / (beta + root of its summed squared gradients)``.
+
+    ``monotone`` restricts the proximal step to weights of 0 or more, and leaves the intercept, which then has to
+    offset all of them, free of that limit and of both penalties.
+    """
 
     alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 5.0
+    l1: float = 3.0
     l2: float = 0.1
     epochs: int = 3
+    monotone: bool = True
 
     def learn(self, examples: Iterable[tuple[np.ndarray, int]], grams: HashedGrams) -> tuple[np.ndarray, np.ndarray]:
         """The coordinates that have a weight after one update per example, and those weights."""
@@ -85,11 +94,19 @@ class Ftrl:
             grown = squares + gradient**2
             pull = pull + gradient - (np.sqrt(grown) - np.sqrt(squares)) / self.alpha * weights
             state[coordinates] = np.column_stack([pull, grown])
-        active = np.flatnonzero((state[:, 0] > self.l1) | (state[:, 0] < -self.l1))
-        return active, self._weights(*state[active].T)
+        pull = state[:-1, 0]
+        active = np.append(np.flatnonzero((pull > self.l1) | (pull < -self.l1)), grams.size - 1)
+        weights = self._weights(*state[active].T)
+        return active[weights != 0], weights[weights != 0]
 
     def _weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
-        return (np.clip(pull, -self.l1, self.l1) - pull) / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
+        """The weights of some coordinates, of which the last is the intercept."""
+        inverse_rate = (self.beta + np.sqrt(squares)) / self.alpha
+        weights = (np.clip(pull, -self.l1, self.l1) - pull) / (inverse_rate + self.l2)
+        if self.monotone:
+            np.maximum(weights, 0, out=weights)
+            weights[-1] = -pull[-1] / inverse_rate[-1]
+        return weights
 
 
 @dataclass(frozen=True)
@@ -117,12 +134,14 @@ def fit_toxicity(
     max_examples: int = MAX_EXAMPLES,
     grams: HashedGrams = HashedGrams(),
     learner: Ftrl = Ftrl(),
+    orders: int = ORDERS,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` ids of ``labels`` (``doc_id``, ``label``).
 
-    The sample is the ids with the lowest hash, in that order, so the model does not depend on partitioning. Texts
-    are hashed in parallel; the updates are sequential by nature, and one task streams through them. An id with
-    several texts gives one example. Without examples every text scores 0.5.
+    Which of a text's insults gets the credit depends on the order of the updates, so ``orders`` tasks each stream
+    through the sample in an order of their own, and their weights are averaged. The sample and the orders go by
+    hashes of the ids, so the model does not depend on partitioning. An id with several texts gives one example.
+    Without examples every text scores 0.5.
     """
     present = agreed_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
     sample = present.withColumn("turn", F.xxhash64("doc_id")).orderBy("turn").limit(max_examples)
@@ -142,10 +161,16 @@ def fit_toxicity(
         yield pa.record_batch({"coordinate": coordinates, "weight": weights.astype(np.float64)})
 
     examples = stash(map_values(shuffled, ["turn", "label"], utf8("text"), hashed, "coordinates binary"), "examples")
-    one_epoch = examples.coalesce(1).sortWithinPartitions("turn")
-    stream = reduce(DataFrame.union, [one_epoch] * learner.epochs).coalesce(1)
-    learnt = map_batches(stream, learn, "coordinate long, weight double").toArrow()
-    return ToxicityModel(grams, learnt["coordinate"].to_numpy(), learnt["weight"].to_numpy())
+
+    def learnt_in(order: int) -> DataFrame:
+        one_epoch = examples.coalesce(1).sortWithinPartitions(F.xxhash64("turn", F.lit(order)))
+        stream = reduce(DataFrame.union, [one_epoch] * learner.epochs).coalesce(1)
+        # Spark would run a union of single partitions as one task; the exchange keeps the learners apart.
+        return map_batches(stream, learn, "coordinate long, weight double").repartition("coordinate")
+
+    learnt = reduce(DataFrame.union, map(learnt_in, range(orders))).toArrow().sort_by("weight")
+    coordinates, places = np.unique(learnt["coordinate"].to_numpy(), return_inverse=True)
+    return ToxicityModel(grams, coordinates, np.bincount(places, learnt["weight"].to_numpy()) / orders)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -58,12 +58,18 @@ def test_poor_documents_go_and_the_others_keep_their_columns(spark):
     assert quality.drop_poor_documents(docs, labels(spark, [])).count() == 200
 
 
-def test_ftrl_matches_the_published_update():
-    rng, grams, learner = random.Random(0), toxicity.HashedGrams(bits=6), toxicity.Ftrl(0.5, 1.0, 0.8, 0.1)
+@pytest.mark.parametrize("monotone", [False, True])
+def test_ftrl_matches_the_published_update(monotone):
+    rng, grams = random.Random(0), toxicity.HashedGrams(bits=6)
+    learner = toxicity.Ftrl(0.5, 1.0, 0.8, 0.1, monotone=monotone)
     examples = [(grams.coordinates(prose(rng, 5)), rng.randint(0, 1)) for _ in range(60)]
     z, n = defaultdict(float), defaultdict(float)
 
     def weight(i):
+        if monotone and i == grams.size - 1:
+            return -z[i] / ((1 + math.sqrt(n[i])) / 0.5)
+        if monotone and z[i] > 0:
+            return 0.0
         return 0.0 if abs(z[i]) <= 0.8 else -(z[i] - math.copysign(0.8, z[i])) / ((1 + math.sqrt(n[i])) / 0.5 + 0.1)
 
     for coordinates, label in examples:
@@ -94,6 +100,15 @@ def test_toxicity_is_learnt_from_a_bounded_sample_in_any_partitioning(spark):
     assert all((score >= toxicity.THRESHOLD) == (doc_id % 4 == 0) for doc_id, score in scores)
 
 
+def test_padding_with_clean_text_cannot_hide_toxicity():
+    rng, grams = random.Random(0), toxicity.HashedGrams(bits=18)
+    texts = [f"{prose(rng, 20)} {'kind regards' if key % 4 else rng.choice(RUDE)}" for key in range(600)]
+    examples = [(grams.coordinates(text), int(key % 4 == 0)) for key, text in enumerate(texts)]
+    model = toxicity.ToxicityModel(grams, *toxicity.Ftrl().learn(examples * 3, grams))
+    assert model.score(f"{RUDE[0]} {prose(rng, 5000)} kind regards") >= model.score(RUDE[0]) >= toxicity.THRESHOLD
+    assert model.score(prose(rng, 5000)) < toxicity.THRESHOLD
+
+
 @pytest.mark.parametrize("classify", [quality.classify_quality, toxicity_of])
 @pytest.mark.parametrize("known", [[], [(903, 1)], [(900, 0), (903, 1), (904, 1), (None, 0), (905, None)]])
 def test_odd_and_very_long_rows_get_a_score_with_any_labels(spark, classify, known):
