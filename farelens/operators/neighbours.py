@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.functions.arithmetic import exact_sum
+from farelens.functions.arithmetic import aliased, exact_sum
 from farelens.functions.tickets import airport_pair
 from farelens.functions.totals import busiest
 from farelens.keys import AIRPORT_PAIR
@@ -15,6 +17,8 @@ from farelens.storage import materialize
 
 NEAR_MILES = 50.0
 MIN_WITNESSES = 10
+# So many of an airport's largest witnesses are heard before the rest. The result does not depend on it.
+SCREENING_WITNESSES = 12
 
 
 def suggest_metro_areas(
@@ -73,37 +77,88 @@ def metro_groups(suggestions: DataFrame) -> DataFrame:
 def _near_by_witnesses(distances: DataFrame, near_miles: float, min_witnesses: int) -> DataFrame:
     """The pairs without a distance that their common witnesses place close together.
 
-    Pairing all airports that a hub reaches would be quadratic in its size. But a near pair agrees at every witness,
-    so it is enough to pair airports in adjacent rings around the rarest one. That witness is never among an
-    airport's ``min_witnesses - 1`` largest, so the largest hubs propose no pairs at all.
+    One dissenting witness rules a pair out. So a few large witnesses are heard first, and all of them only for the
+    pairs that remain.
+    """
+    seen = _ranked_witnesses(distances, min_witnesses)
+    pairs = _candidates(seen, near_miles, min_witnesses).join(distances, list(AIRPORT_PAIR), "left_anti")
+    screened = _undisputed(pairs, seen.where(F.col("place") <= SCREENING_WITNESSES), seen, near_miles)
+    confirmed = _undisputed(screened, seen, seen, near_miles)
+    return confirmed.where(F.col("witnesses") >= min_witnesses).select(*AIRPORT_PAIR)
+
+
+def _ranked_witnesses(distances: DataFrame, min_witnesses: int) -> DataFrame:
+    """Per ``airport`` with enough witnesses and ``witness``: their ``miles``, and the witness's ``place`` by size.
+
+    ``hubs`` are the airport's two largest witnesses, which are ``first_miles`` and ``second_miles`` away.
     """
     seen = distances.selectExpr("stack(2, airport_x, airport_y, airport_y, airport_x) AS (airport, witness)", "miles")
     largest_first = Window.partitionBy("airport").orderBy(F.desc("reach"), "witness")
-    proposing = (
-        lookup(seen, seen.groupBy("witness").agg(F.count("*").alias("reach")), ["witness"])
-        .withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") >= min_witnesses)
-        .select("witness", F.rint(F.col("miles") / (near_miles + 1)).alias("ring"), "airport", "miles")
+    whole = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = lookup(seen, seen.groupBy("witness").agg(F.count("*").alias("reach")), ["witness"]).select(
+        *seen.columns,
+        F.row_number().over(largest_first).alias("place"),
+        F.count("*").over(whole).alias("witnesses"),
+        F.array(F.first("witness").over(whole), F.nth_value("witness", 2).over(whole)).alias("hubs"),
+        F.first("miles").over(whole).alias("first_miles"),
+        F.coalesce(F.nth_value("miles", 2).over(whole), "miles").alias("second_miles"),
     )
-    one, other = (proposing.toDF("witness", "ring", name, f"{name}_miles") for name in AIRPORT_PAIR)
+    return materialize(ranked.where(F.col("witnesses") >= min_witnesses).drop("witnesses"))
+
+
+def _candidates(seen: DataFrame, near_miles: float, min_witnesses: int) -> DataFrame:
+    """Pairs of airports, among which is every pair that is near by its witnesses.
 
-    def agree(first: Column, second: Column) -> Column:
-        return F.abs(first - second) <= near_miles + 1e-9
+    In a dense network nearly any two airports are equally far from some witness, so one witness proves little. But
+    a near pair agrees at every witness. Airports that share their hubs are therefore paired only if they agree at both.
 
-    candidates = (
-        one.join(other.withColumn("ring", F.expr("explode(array(ring - 1, ring, ring + 1))")), ["witness", "ring"])
-        .where(F.expr("airport_x < airport_y") & agree(F.col("airport_x_miles"), F.col("airport_y_miles")))
-        .select(*AIRPORT_PAIR)
-        .distinct()
-        .join(distances, list(AIRPORT_PAIR), "left_anti")
+    Airports with different hubs are found at their rarest common witness, which is never among the
+    ``min_witnesses - 1`` largest of either. At least one of the two lacks the hubs that are usual at that witness, so
+    only such strays look for partners there.
+    """
+    located = seen.where("place = 1")
+    at_hubs = _agreeing(located, located, "hubs", ["first_miles", "second_miles"], near_miles)
+
+    proposing = seen.where(F.col("place") >= min_witnesses)
+    counts = proposing.groupBy("witness", "hubs").count()
+    usual = counts.groupBy("witness").agg(F.max_by("hubs", "count").alias("usual"))
+    strays = lookup(proposing, usual, ["witness"]).where("hubs <> usual")
+    return at_hubs.union(_agreeing(proposing, strays, "witness", ["miles"], near_miles)).distinct()
+
+
+def _agreeing(one: DataFrame, other: DataFrame, key: str, mileages: Sequence[str], near_miles: float) -> DataFrame:
+    """The pairs of airports with the same ``key`` that agree in all ``mileages``. Only adjacent rings are compared."""
+    rings = {f"{name}_ring": F.rint(F.col(name) / (near_miles + 1)) for name in mileages}
+    one = one.select(key, F.struct("airport", *mileages).alias("one"), *aliased(rings))
+    other = other.select(key, F.struct("airport", *mileages).alias("other"), *aliased(rings))
+    for ring in rings:
+        other = other.withColumn(ring, F.expr(f"explode(array({ring} - 1, {ring}, {ring} + 1))"))
+    pairs = one.join(other, [key, *rings]).where("one.airport <> other.airport")
+    for name in mileages:
+        pairs = pairs.where(_agree(f"one.{name}", f"other.{name}", near_miles))
+    ends = ("one.airport", "other.airport")
+    return pairs.select(F.least(*ends), F.greatest(*ends)).toDF(*AIRPORT_PAIR)
+
+
+def _undisputed(pairs: DataFrame, heard: DataFrame, seen: DataFrame, near_miles: float) -> DataFrame:
+    """The pairs that no ``heard`` witness of the first airport finds apart, and how many ``witnesses`` see both."""
+    of_x = heard.selectExpr("airport AS airport_x", "witness", "miles AS miles_x")
+    of_y = seen.selectExpr("airport AS airport_y", "witness", "miles AS miles_y")
+    return (
+        pairs.join(of_x, "airport_x")
+        .join(of_y, ["airport_y", "witness"], "left")
+        .groupBy(*AIRPORT_PAIR)
+        .agg(
+            F.count("miles_y").alias("witnesses"),
+            F.count_if(~_agree("miles_x", "miles_y", near_miles)).alias("dissenters"),
+        )
+        .where("dissenters = 0")
+        .drop("dissenters")
     )
-    by_witness = F.map_from_entries(F.collect_list(F.struct("witness", "miles")))
-    views = Lookup.of(seen.groupBy("airport").agg(by_witness.alias("view")))
-    for name in AIRPORT_PAIR:
-        candidates = views.part(lambda rows: rows.toDF(name, f"{name}_view")).attach(candidates, [name])
-    compared = F.map_zip_with("airport_x_view", "airport_y_view", lambda _, first, second: agree(first, second))
-    verdicts = F.array_compact(F.map_values(compared))
-    return candidates.where((F.size(verdicts) >= min_witnesses) & F.array_min(verdicts)).select(*AIRPORT_PAIR)
+
+
+def _agree(first: str, second: str, near_miles: float) -> Column:
+    return F.abs(F.col(first) - F.col(second)) <= near_miles + 1e-9
 
 
 def _followed_to_the_end(pointers: DataFrame) -> DataFrame:

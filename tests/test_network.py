@@ -1,10 +1,12 @@
 import json
 from functools import partial
+from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from farelens.operators import fixed_point, network
+from farelens.operators import fixed_point, neighbours, network
 from farelens.operators.facts import build_facts, route_sums
 from farelens.operators.fixed_point import solve_fixed_point
 from farelens.plans import network as jobs
@@ -66,6 +68,41 @@ def test_metros_are_suggested_from_short_hops_and_from_witnesses(spark, small, t
     assert json.loads(written.read_text()) == {"Metro areas": {"C5": [f"C{n}" for n in range(7)], "P": ["P", "Q"]}}
 
 
+def scattered_distances(airports, flown, extent):
+    """The mileages of a made-up network on a square, in which a share of all pairs is flown, but no short hop."""
+    random = np.random.default_rng(7)
+    places = {f"A{number:03}": random.uniform(0, extent, 2) for number in range(airports)}
+    miles = {(x, y): float(np.rint(np.linalg.norm(places[x] - places[y]))) for x, y in combinations(places, 2)}
+    return [(*pair, length) for pair, length in miles.items() if length > 60 and random.random() < flown]
+
+
+def assert_finds_the_near_pairs(spark, distances, min_witnesses):
+    views = {}
+    for x, y, miles in distances:
+        views.setdefault(x, {})[y] = views.setdefault(y, {})[x] = miles
+    expected = []
+    for x, y in combinations(sorted(views), 2):
+        gaps = [abs(views[x][witness] - views[y][witness]) for witness in views[x].keys() & views[y].keys()]
+        if y not in views[x] and len(gaps) >= min_witnesses and max(gaps) <= 50:
+            expected.append((x, y))
+    assert expected
+    rows = table(spark, "airport_x string, airport_y string, miles double", distances)
+    assert_same_rows(neighbours._near_by_witnesses(rows, 50, min_witnesses).collect(), expected)
+    return expected
+
+
+@pytest.mark.parametrize(("flown", "min_witnesses"), [(0.04, 1), (0.4, 10)])
+def test_neighbours_are_found_without_common_hubs(spark, flown, min_witnesses):
+    assert_finds_the_near_pairs(spark, scattered_distances(80, flown, 600), min_witnesses)
+
+
+def test_a_dense_network_compares_few_pairs_at_all_their_witnesses(spark):
+    distances = scattered_distances(200, 0.8, 1500)
+    with mock.patch.object(neighbours, "_undisputed", wraps=neighbours._undisputed) as hearings:
+        near = assert_finds_the_near_pairs(spark, distances, 10)
+    assert hearings.call_args.args[0].count() <= 2 * len(near)
+
+
 @pytest.mark.parametrize("operator", [network.airport_centrality, partial(network.balance_airport_flows, fittings=2)])
 def test_splitting_a_hub_over_tasks_changes_nothing(spark, monkeypatch, operator):
     spokes = [daily(*ends, "AA", size) for size, spoke in enumerate("BCDEF", 1) for ends in (f"A{spoke}", f"{spoke}A")]
