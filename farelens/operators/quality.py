@@ -13,6 +13,7 @@ from farelens.functions.tickets import airport_pair, has_invalid_carrier
 from farelens.keys import AIRPORT_PAIR, PERIOD, RECORD
 from farelens.operators.facts import period_at_first_line, source_periods
 from farelens.operators.lookup import lookup
+from farelens.partitioning import spread
 from farelens.settings import BUCKET_SIZE, PLACEHOLDER_CARRIERS
 from farelens.storage import materialize
 
@@ -135,9 +136,12 @@ def reissue_differences(tickets: DataFrame, delivery_log: DataFrame) -> DataFram
         .where("old_source_id IS NOT NULL")
         .withColumn("source_id", F.explode(F.array("old_source_id", "new_source_id")))
     )
+    records = lookup(tickets, compared, ["source_id"])
+    key = ("old_source_id", "new_source_id", *RECORD)
+    # Few records of a delivery are alike, so counting them before the shuffle would fill memory and save nothing.
     return (
-        lookup(tickets, compared, ["source_id"])
-        .groupBy("old_source_id", "new_source_id", *RECORD)
+        spread(records, records.count(), *key)
+        .groupBy(*key)
         .agg(
             F.expr("count_if(source_id = old_source_id) AS old_count"),
             F.expr("count_if(source_id = new_source_id) AS new_count"),

@@ -10,6 +10,7 @@ from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelens.sources.tables import SCHEMAS
 
@@ -61,6 +62,10 @@ def assert_scalable_plans(spark: SparkSession) -> Iterator[None]:
     assert not UNSCALABLE.findall("".join(plans))
 
 
+def largest_partition(rows: DataFrame) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().sparkPlan().toString()
 
