@@ -16,6 +16,7 @@ from farelens.keys import FACT_KEY, METRO_PAIR
 from farelens.operators.facts import totals_by
 from farelens.operators.lookup import lookup
 from farelens.operators.markets import IN_MARKET, IN_METRO, with_market_totals, with_metro_totals
+from farelens.partitioning import spread
 from farelens.settings import BUCKET_SIZE
 from farelens.storage import materialize
 
@@ -44,10 +45,13 @@ def with_bucket_totals(rows: DataFrame, facts: DataFrame, *scope: str) -> DataFr
 
 
 def metro_bucket_totals(facts: DataFrame, *scope: str) -> DataFrame:
-    """The totals per ``metro_distance_bucket``. Facts of one metro pair that differ only in airports count once."""
+    """The totals per ``metro_distance_bucket``. Facts of one metro pair that differ only in airports count once.
+
+    The facts are counted to size their shuffle, so they should be stored.
+    """
     look_alike = (*METRO_PAIR, "carrier", "miles", F.col("passengers").alias("size"), F.round("revenue", 2))
     distinct = (
-        facts.where("metro_distance_bucket IS NOT NULL")
+        spread(facts.where("metro_distance_bucket IS NOT NULL"), facts.count(), *scope, *METRO_PAIR)
         .groupBy(*scope, "metro_distance_bucket", *look_alike)
         .agg(*(F.min(measure).alias(measure) for measure in OWN.names))
     )
@@ -114,7 +118,8 @@ def metro_distance_bucket(facts: DataFrame, size: float = BUCKET_SIZE) -> DataFr
 def metro_bucket_yields(facts: DataFrame, size: float = BUCKET_SIZE) -> DataFrame:
     """Per distance band: the benchmark yields when whole metro pairs are placed by their mean distance."""
     yields = IN_METRO_BUCKET.yields().as_yields("metro_distance_bucket")
-    return metro_bucket_totals(_metro_banded(facts, size)).select("metro_distance_bucket", *aliased(yields))
+    facts = materialize(_metro_banded(facts.select(*FACT_KEY, *METRO_PAIR, *OWN.names), size))
+    return metro_bucket_totals(facts).select("metro_distance_bucket", *aliased(yields))
 
 
 def metro_distance_premiums(facts: DataFrame, size: float = BUCKET_SIZE) -> DataFrame:

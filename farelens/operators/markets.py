@@ -12,6 +12,7 @@ from farelens.functions.arithmetic import aliased
 from farelens.functions.totals import OWN, Totals
 from farelens.keys import FACT_KEY, MARKET, METRO_PAIR
 from farelens.operators.facts import totals_by
+from farelens.partitioning import spread
 
 IN_MARKET = Totals("market_")
 IN_METRO = Totals("metro_")
@@ -69,10 +70,11 @@ def with_metro_totals(rows: DataFrame) -> DataFrame:
 def with_route_totals(facts: DataFrame, *scope: str) -> DataFrame:
     """Add the totals of each fact's market, its metro pair, and its carrier in that pair.
 
-    All three groups nest in a metro pair, so one shuffle serves them.
+    All three groups nest in a metro pair, so one shuffle serves them. The facts are counted to size that shuffle, so
+    they should be stored.
     """
     pair = (*METRO_PAIR, *scope)
-    return facts.repartition(*pair).withColumns(
+    return spread(facts, facts.count(), *pair).withColumns(
         IN_MARKET.sums(Window.partitionBy(*pair, *MARKET))
         | IN_METRO.sums(Window.partitionBy(*pair))
         | CARRIER_IN_METRO.sums(Window.partitionBy(*pair, "carrier"))

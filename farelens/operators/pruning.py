@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions.arithmetic import exact_sum, pax_per_day, share
 from farelens.keys import MARKET, METRO_PAIR
+from farelens.partitioning import spread
 from farelens.settings import PruningLimits
 from farelens.storage import materialize
 
@@ -69,10 +70,11 @@ def sweep_until_stable(facts: DataFrame, limits: PruningLimits, *scope: str) ->
     """
     pair = (*METRO_PAIR, *scope)
     undecided = {"outcome": F.lit("kept"), "removed_in_round": F.lit(None).cast("int")}
-    pending = carrier_floor(facts, limits.carrier_floor).withColumns(undecided)
+    pending = materialize(carrier_floor(facts, limits.carrier_floor)).withColumns(undecided)
+    size = pending.count()
     decided = []
     for first in count(1, SWEEPS_PER_SHUFFLE):
-        swept = pending.repartition(*pair)
+        swept = spread(pending, size, *pair)
         for number in range(first, first + SWEEPS_PER_SHUFFLE):
             swept = _sweep(swept, limits, number, scope)
         if _settles_in_two_sweeps(limits):
@@ -81,7 +83,8 @@ def sweep_until_stable(facts: DataFrame, limits: PruningLimits, *scope: str) ->
         swept = materialize(swept.withColumn("undecided", F.expr(SURVIVES) & pair_changed))
         decided.append(swept.where("NOT undecided").drop("undecided"))
         pending = swept.where("undecided").drop("undecided")
-        if pending.isEmpty():
+        size = pending.count()
+        if size == 0:
             return reduce(DataFrame.unionByName, decided)
 
 

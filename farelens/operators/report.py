@@ -18,6 +18,7 @@ from farelens.keys import FACT_KEY, METRO_PAIR
 from farelens.operators import distance, endpoints, markets, pruning
 from farelens.operators.lookup import Lookup
 from farelens.operators.markets import CARRIER_IN_METRO, IN_METRO
+from farelens.partitioning import spread
 from farelens.settings import ReportLimits, Settings
 from farelens.sources.report_csv import COLUMNS
 from farelens.storage import materialize
@@ -36,7 +37,7 @@ _INPUTS = (*ROUTE, "ulcc", "days", *OWN.names)
 
 def report_filter(facts: DataFrame, limits: ReportLimits = ReportLimits()) -> DataFrame:
     """Per fact: which of the report's three limits it reaches, and whether it is therefore ``kept``."""
-    return markets.with_route_totals(facts).select(
+    return markets.with_route_totals(materialize(facts)).select(
         *FACT_KEY,
         OWN.pax_day().alias("pax_day"),
         IN_METRO.pax_day().alias("metro_pax_day"),
@@ -51,7 +52,7 @@ def enrich(facts: DataFrame, settings: Settings, *scope: str) -> DataFrame:
     Totals and benchmarks include the facts that are not. Facts that differ in the ``scope`` columns are
     analysed apart, so quarterly facts can be enriched in one go with the scope ``period``.
     """
-    rows, metrics = _reportable(facts, settings, endpoints.ROLES, scope)
+    rows, metrics, _ = _reportable(materialize(facts.select(*scope, *_INPUTS)), settings, endpoints.ROLES, scope)
     return rows.withColumns(metrics).select(*scope, *ROUTE, *metrics)
 
 
@@ -60,15 +61,16 @@ def blend_populations(facts: DataFrame, settings: Settings, *scope: str) -> Data
 
     These come last, and are null for a fact that is pruned or too small to report among the survivors.
     """
-    rows, metrics = _reportable(_populations(facts, settings, scope), settings, endpoints.ROLES, (*scope, "pruned"))
-    return _blend(rows, {name: metrics[name] for name in sorted(metrics, key=_is_of_survivors)}, scope)
+    populations = _populations(facts, settings, scope)
+    rows, metrics, size = _reportable(populations, settings, endpoints.ROLES, (*scope, "pruned"))
+    return _blend(rows, size, {name: metrics[name] for name in sorted(metrics, key=_is_of_survivors)}, scope)
 
 
 def market_report(facts: DataFrame, settings: Settings, *scope: str) -> DataFrame:
     """The 52 published columns of ``blend_populations``."""
     names = [_INTERNAL_NAMES.get(name, name) for name in COLUMNS]
-    rows, metrics = _reportable(_populations(facts, settings, scope), settings, _REPORT_ROLES, (*scope, "pruned"))
-    blended = _blend(rows, {name: metrics[name] for name in names if name not in ROUTE}, scope)
+    rows, metrics, size = _reportable(_populations(facts, settings, scope), settings, _REPORT_ROLES, (*scope, "pruned"))
+    blended = _blend(rows, size, {name: metrics[name] for name in names if name not in ROUTE}, scope)
     return blended.select(*scope, *names).toDF(*scope, *COLUMNS)
 
 
@@ -91,14 +93,14 @@ def pruning_effect(facts: DataFrame, settings: Settings) -> DataFrame:
 def _populations(facts: DataFrame, settings: Settings, scope: Sequence[str]) -> DataFrame:
     """All facts, and the survivors of pruning once more with ``pruned`` set."""
     facts = materialize(facts.select(*scope, *_INPUTS))
-    survivors = pruning.prune_thin_traffic(facts, settings.pruning, *scope)
+    survivors = materialize(pruning.prune_thin_traffic(facts, settings.pruning, *scope))
     return facts.withColumn("pruned", F.lit(False)).unionByName(survivors.withColumn("pruned", F.lit(True)))
 
 
 def _reportable(
     facts: DataFrame, settings: Settings, roles: Sequence[str], scope: Sequence[str]
-) -> tuple[DataFrame, dict[str, Column]]:
-    """The facts to report with the totals of all their groups attached, and the metrics over those totals."""
+) -> tuple[DataFrame, dict[str, Column], int]:
+    """The stored facts to report, with the totals of all their groups; the metrics over those; and the row count."""
     totalled = markets.with_route_totals(facts.select(*scope, *_INPUTS), *scope)
     metro_bucket = distance.mean_distance_bucket(IN_METRO, settings.bucket_size)
     banded = distance.with_distance_bucket(totalled, settings.bucket_size)
@@ -110,17 +112,18 @@ def _reportable(
         distance.metro_bucket_totals(facts, *scope),
     )
     rows = facts.where(_report_tests(settings.report)["kept"])
+    size = rows.count()
     rows, endpoint_metrics = endpoints.attach_endpoints(rows, at_endpoints, roles, *scope)
     rows = at_origin.attach(rows, [*scope, *distance.ORIGIN_BAND], "left")
     rows = in_metro_band.attach(rows, [*scope, "metro_distance_bucket"], "left")
-    return rows, _route_metrics() | endpoint_metrics | _distance_metrics()
+    return rows, _route_metrics() | endpoint_metrics | _distance_metrics(), size
 
 
-def _blend(rows: DataFrame, metrics: dict[str, Column], scope: Sequence[str]) -> DataFrame:
+def _blend(rows: DataFrame, size: int, metrics: dict[str, Column], scope: Sequence[str]) -> DataFrame:
     """Fold each fact's two rows into one, taking every metric from its population."""
     picks = (F.expr(f"max(if(pruned = {_is_of_survivors(name)}, {name}, NULL)) AS {name}") for name in metrics)
     return (
-        rows.withColumns(metrics)
+        spread(rows.withColumns(metrics), size, *scope, *ROUTE)
         .groupBy(*scope, *ROUTE)
         .agg(F.expr("bool_or(NOT pruned) AS reported"), *picks)
         .where("reported")

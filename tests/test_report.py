@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from farelens import cli
+from farelens import cli, partitioning
 from farelens.keys import PERIOD
 from farelens.operators import distance, markets, report
 from farelens.operators.facts import build_facts, source_periods, union_sources
@@ -14,7 +14,7 @@ from farelens.sources import report_csv
 from farelens.sources.settings_json import SettingsError
 from farelens.sources.tables import read_standing_settings, read_tickets
 from tests.builders import EXAMPLE_SETTINGS, HEADER, daily, table, tickets
-from tests.compare import assert_matches_sql, assert_same_rows, recorded_plans
+from tests.compare import assert_matches_sql, assert_same_rows, largest_partition, recorded_plans
 
 # A made-up quarter of 90 days, small enough to work out by hand.
 QUARTER = f"""{HEADER}
@@ -147,6 +147,17 @@ def test_each_quarterly_report_is_the_report_of_its_own_sources(spark, small):
     assert_same_rows(jobs.quarterly_market_report(spark, small).where(in_period).drop(*PERIOD).collect(), expected)
 
 
+def test_more_facts_make_more_partitions_and_the_same_reports(spark, small, monkeypatch):
+    expected = jobs.quarterly_market_report(spark, small).collect()
+    monkeypatch.setattr(partitioning, "ROWS_PER_PARTITION", 200)
+    with recorded_plans(spark) as plans:
+        reports = jobs.quarterly_market_report(spark, small).checkpoint()
+    assert_same_rows(reports.collect(), expected)
+    assert largest_partition(reports) <= 400 < len(expected)
+    by_metro_pair = re.findall(r"Exchange hashpartitioning\([^)]*origin_metro#\d+, dest_metro.*", "".join(plans))
+    assert len(by_metro_pair) == 4 and all("REPARTITION_BY_NUM" in shuffle for shuffle in by_metro_pair)
+
+
 def test_look_alike_facts_count_once_in_the_metro_benchmark_only(spark, settings):
     rows = daily("JFK", "ORD", "AA", 10), daily("JFK", "MDW", "AA", 10), daily("ATL", "DFW", "AA", 10, fare=300)
     facts = build_facts(tickets(spark, *rows), settings)
