repeated_records: shuffle tickets before counting their repeats

Symptom: repeated_records spilled to disk on large ticket tables, both before and after its shuffles.
Evidence: Nearly all keys are unique, so the aggregates before the shuffles held whole input splits and still passed on 9.78 and 9.98 of 10 million rows; the largest task grew from 84 MB at 1 million tickets to 151 MB at 10 million.
Fix: A counting pass sizes each shuffle and finds heavy keys; only those are still combined before the shuffle, and all other rows are aggregated after it, in partitions of bounded size.
Effect: at 1 GB of input CPU 1250 -> 729 s, shuffle 2.65 -> 2.88 GB, spill 1.18 -> 0.00 GB, read 0.97 -> 1.89 GB, longest task 52 -> 9 s, peak JVM execution memory of a task 738 -> 168 MB; at 6 GB of input CPU 5756 -> 3802 s, shuffle 16.06 -> 18.29 GB, spill 7.20 -> 0.00 GB, read 5.82 -> 11.39 GB, longest task 53 -> 13 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 1240 -> 671 s, shuffle 2.69 -> 2.87 GB, spill 1.24 -> 0.00 GB, read 0.96 -> 1.87 GB, longest task 51 -> 7 s, peak JVM execution memory of a task 738 -> 168 MB.

@@ -13,7 +13,7 @@ from farelens.functions.tickets import airport_pair, has_invalid_carrier
 from farelens.keys import AIRPORT_PAIR, PERIOD, RECORD
 from farelens.operators.facts import period_at_first_line, source_periods
 from farelens.operators.lookup import lookup
-from farelens.partitioning import spread
+from farelens.partitioning import spread, spread_aggregate
 from farelens.settings import BUCKET_SIZE, PLACEHOLDER_CARRIERS
 from farelens.storage import materialize
 
@@ -89,14 +89,12 @@ def mileage_conflicts(usable: DataFrame, bucket_size: float = BUCKET_SIZE) -> Da
 def repeated_records(tickets: DataFrame) -> DataFrame:
     """Per source: records and passengers counted over all rows, once per line, and once per distinct record."""
     lines = (
-        tickets.groupBy("source_id", "line_no")
-        .agg(F.max("passengers").alias("passengers"))
+        spread_aggregate(tickets, ["source_id", "line_no"], F.max("passengers").alias("passengers"))
         .groupBy("source_id")
         .agg(F.count("*").alias("distinct_lines"), exact_sum("passengers").alias("line_passenger_sum"))
     )
     records = (
-        tickets.groupBy("source_id", *RECORD)
-        .agg(F.count("*").alias("copies"))
+        spread_aggregate(tickets, ["source_id", *RECORD], F.count("*").alias("copies"))
         .groupBy("source_id")
         .agg(
             F.sum("copies").alias("record_count"),

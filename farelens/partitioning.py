@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 ROWS_PER_PARTITION = 200_000
+KEY_COUNTERS = 1024
+MAX_OVERFILL = 3
 
 
 def spread(rows: DataFrame, size: int, *keys: str) -> DataFrame:
@@ -20,3 +24,29 @@ def spread(rows: DataFrame, size: int, *keys: str) -> DataFrame:
         return rows.repartition(*keys)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(max(math.ceil(size / ROWS_PER_PARTITION), cores), *keys)
+
+
+def spread_aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``rows.groupBy(*keys).agg(*aggregates)``, for keys of which most occur only once.
+
+    Aggregating such rows before the shuffle holds a whole input split in memory and saves nothing, so they are spread
+    first. That would give all rows of a heavy key to one task. A first pass therefore hashes the keys onto a fixed
+    number of counters, and the rows on overfull counters, if there are any, are aggregated in the usual way.
+    """
+    counter = F.pmod(F.xxhash64(*keys), F.lit(KEY_COUNTERS))
+    sizes = dict(rows.groupBy(counter).count().collect())
+    limit = max(ROWS_PER_PARTITION, 2 * sum(sizes.values()) / KEY_COUNTERS)
+    is_heavy = counter.isin([number for number, size in sizes.items() if size > limit])
+    light = _spread_unbuffered(rows.where(~is_heavy), sum(size for size in sizes.values() if size <= limit), *keys)
+    heavy = rows.where(is_heavy)
+    return light.groupBy(*keys).agg(*aggregates).unionByName(heavy.groupBy(*keys).agg(*aggregates))
+
+
+def _spread_unbuffered(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """``spread``, with partitions up to ``MAX_OVERFILL`` times as full where that spares the shuffle its buffer.
+
+    Up to a threshold of partitions, a task streams its rows to the shuffle files. Beyond it, it gathers and sorts them.
+    """
+    threshold = int(rows.sparkSession.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    streamed = threshold * ROWS_PER_PARTITION
+    return spread(rows, streamed if streamed < size <= MAX_OVERFILL * streamed else size, *keys)

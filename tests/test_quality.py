@@ -1,8 +1,13 @@
+import re
+
+import pytest
+from pyspark.sql import functions as F
+
 from farelens import partitioning
 from farelens.operators import quality
 from farelens.sources.tables import SCHEMAS
 from tests.builders import Ticket, table, tickets
-from tests.compare import assert_same_rows, largest_partition
+from tests.compare import assert_same_rows, largest_partition, physical_plan
 
 
 def test_a_large_reissue_is_compared_in_small_partitions(spark, monkeypatch):
@@ -20,3 +25,54 @@ def test_a_large_reissue_is_compared_in_small_partitions(spark, monkeypatch):
         [(0.0, 2, 1), *((float(fare), int(fare < 500), int(fare >= 500)) for fare in range(1, 999))],
     )
     assert largest_partition(found) <= 100
+
+
+def spread_partitions(rows):
+    """The number of partitions of each shuffle that the plan sizes itself."""
+    return [int(count) for count in re.findall(r"(\d+)\), REPARTITION_BY_NUM", physical_plan(rows))]
+
+
+@pytest.mark.parametrize(("size", "partitions"), [(1000, 100), (2000, 200), (5000, 200), (7000, 700)])
+def test_repeats_are_counted_after_a_shuffle_that_grows_with_the_tickets(spark, monkeypatch, size, partitions):
+    monkeypatch.setattr(partitioning, "ROWS_PER_PARTITION", 10)
+    monkeypatch.setattr(partitioning, "KEY_COUNTERS", 16)
+
+    found = quality.repeated_records(tickets(spark, *(Ticket("A", "B", "AA", market_fare=n) for n in range(size))))
+
+    assert spread_partitions(found) == [max(partitions, spark.sparkContext.defaultParallelism)] * 2
+    assert not re.search(r"REPARTITION_BY_NUM.*\n.*Aggregate|Union", physical_plan(found))
+
+
+def test_the_copies_of_a_heavy_record_or_line_are_not_sent_to_one_task(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_PARTITION", 50)
+    spread, shuffled = partitioning.spread, []
+
+    def recorded_spread(*arguments):
+        shuffled.append(spread(*arguments))
+        return shuffled[-1]
+
+    monkeypatch.setattr(partitioning, "spread", recorded_spread)
+    single = [Ticket("A", "B", "AA", 1, fare) for fare in range(500)]
+    heavy_record = [Ticket("A", None, "AA", 2, fare) for fare in (0.0, -0.0)] * 200
+    heavy_line = [Ticket("B", "A", "AA", 3, line_no=7)] * 300
+
+    found = quality.repeated_records(tickets(spark, *single, *heavy_record, *heavy_line))
+
+    assert found.collect() == [(1, 1200, 901, 502, 2200, 1303, 505, 400)]
+    assert [largest_partition(rows) <= 100 for rows in shuffled] == [True, True]
+
+
+@pytest.mark.parametrize("rows_per_partition", [1, 2, 1000])
+def test_repeats_among_null_keys_and_conflicting_lines(spark, monkeypatch, rows_per_partition):
+    monkeypatch.setattr(partitioning, "ROWS_PER_PARTITION", rows_per_partition)
+    empty = Ticket(None, None, None, None, None, None, source_id=2, ticket_year=None, ticket_quarter=None)
+    rows = tickets(
+        spark,
+        *(Ticket("A", "B", "AA", passengers, line_no=1) for passengers in (1, 1, 4)),
+        *(Ticket("A", "B", "aa", 2, fare, line_no=-1) for fare in (0.0, -0.0)),
+        *[empty] * 3,
+        Ticket("A", "B", "AA", source_id=None),
+    ).withColumn("line_no", F.expr("nullif(line_no, -1)"))
+
+    assert sorted(quality.repeated_records(rows).collect()) == [(1, 5, 2, 3, 10, 6, 7, 2), (2, 3, 3, 1, 0, 0, 0, 3)]
+    assert quality.repeated_records(tickets(spark)).isEmpty()
