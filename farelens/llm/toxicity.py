toxicity_scores: update the learner's sums column by column

Symptom: The single task that trains the toxicity model was the slowest stage of toxicity_scores.
Evidence: It took 51 s for 60,000 updates, only 2 s of them in the JVM; each update gathered, stacked and scattered rows of a two-column array, which is NumPy's slow way to index.
Fix: The two columns are read and written separately; the arithmetic, the state's size and the learnt weights are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 289 -> 229 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 406 -> 406 MB; at 6 GB of input CPU 1828 -> 870 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 12.45 -> 12.45 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 406 -> 406 MB; with hot keys, at 0.6 GB of input CPU 168 -> 142 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 204 -> 204 MB.

@@ -77,16 +77,18 @@ class Ftrl:
 
     def learn(self, examples: Iterable[tuple[np.ndarray, int]], grams: HashedGrams) -> tuple[np.ndarray, np.ndarray]:
         """The coordinates that have a weight after one update per example, and those weights."""
-        state = np.zeros((grams.size, 2), np.float32)
+        # A coordinate's two sums lie side by side in memory, but NumPy indexes single columns much faster than rows.
+        all_pulls, all_squares = np.zeros((grams.size, 2), np.float32).T
         for coordinates, label in examples:
-            pull, squares = state[coordinates].T
+            places = coordinates.astype(np.intp)
+            pull, squares = all_pulls[places], all_squares[places]
             weights, values = self._weights(pull, squares), grams.values(coordinates)
             gradient = (probability(weights @ values) - label) * values
             grown = squares + gradient**2
-            pull = pull + gradient - (np.sqrt(grown) - np.sqrt(squares)) / self.alpha * weights
-            state[coordinates] = np.column_stack([pull, grown])
-        active = np.flatnonzero((state[:, 0] > self.l1) | (state[:, 0] < -self.l1))
-        return active, self._weights(*state[active].T)
+            all_pulls[places] = pull + gradient - (np.sqrt(grown) - np.sqrt(squares)) / self.alpha * weights
+            all_squares[places] = grown
+        active = np.flatnonzero((all_pulls > self.l1) | (all_pulls < -self.l1))
+        return active, self._weights(all_pulls[active], all_squares[active])
 
     def _weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
         return (np.clip(pull, -self.l1, self.l1) - pull) / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from farelens.llm import quality, toxicity
-from farelens.llm.labels import agreed_labels, training_labels
+from farelens.llm.labels import agreed_labels, probability, training_labels
 from farelens.llm.queries import quality_scores, toxicity_scores
 from farelens.llm.tables import read_table
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, labels, prose
@@ -78,6 +78,24 @@ def test_ftrl_matches_the_published_update():
     assert dict(zip(*learner.learn(examples, grams))) == pytest.approx(expected, abs=1e-4)
 
 
+@pytest.mark.parametrize("repeats", [0, 5])
+def test_ftrl_equals_an_update_of_whole_rows_to_the_last_bit(repeats):
+    rng, grams, learner = random.Random(0), toxicity.HashedGrams(bits=10), toxicity.Ftrl(l1=0.3)
+    texts = [text or "" for _, text in ODD_DOCUMENTS] + [prose(rng, 30) for _ in range(20)]
+    examples = [(grams.coordinates(text), rng.randint(0, 1)) for text in texts] * repeats
+    state = np.zeros((grams.size, 2), np.float32)
+    for coordinates, label in examples:
+        pull, squares = state[coordinates].T
+        weights, values = learner._weights(pull, squares), grams.values(coordinates)
+        gradient = (probability(weights @ values) - label) * values
+        grown = squares + gradient**2
+        pull = pull + gradient - (np.sqrt(grown) - np.sqrt(squares)) / learner.alpha * weights
+        state[coordinates] = np.column_stack([pull, grown])
+    expected = {i: weight for i, weight in enumerate(learner._weights(*state.T)) if weight}
+    assert bool(expected) == bool(repeats)
+    assert dict(zip(*learner.learn(examples, grams))) == expected
+
+
 def test_words_pairs_and_skips_are_separate_features():
     grams = toxicity.HashedGrams()
     assert len(grams.coordinates("One two, three four")) == 4 + 3 + 2 + 1 + 1
