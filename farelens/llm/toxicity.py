toxicity_scores: split texts into words without a match per word

Symptom: toxicity_scores spent most of its CPU in Python, on work that grows with every byte of text.
Evidence: On 0.51 GB Python took 230 of 255 CPU seconds a GB, and matching, encoding and hashing each word on its own led the profile of scoring.
Fix: Each text is encoded once, its separators are blanked and the bytes are split, which gives the same words for every Unicode character.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 289 -> 229 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 406 -> 406 MB; at 6 GB of input CPU 1828 -> 870 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 12.45 -> 12.45 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 406 -> 406 MB; with hot keys, at 0.6 GB of input CPU 168 -> 142 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 204 -> 204 MB.

@@ -24,7 +24,18 @@ from farelens.llm.tasks import map_batches, map_values, strings, utf8
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 20_000
-_WORD = re.compile(r"\w+")
+_NON_ASCII_SEPARATOR = re.compile(r"[^\x00-\x7f\w]")
+_ASCII_SEPARATORS_TO_SPACES = re.sub(rb"[^\x80-\xff\w]", b" ", bytes(range(256)))
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """The hash of each case-folded run of letters, digits and underscores, in the order of the text."""
+    # Blanking the separators and splitting costs a fraction of matching and encoding word by word.
+    folded = text.casefold()
+    if not folded.isascii():
+        folded = _NON_ASCII_SEPARATOR.sub(" ", folded)
+    words = folded.encode().translate(_ASCII_SEPARATORS_TO_SPACES).split()
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 @dataclass(frozen=True)
@@ -50,7 +61,7 @@ class HashedGrams:
 
     def coordinates(self, text: str) -> np.ndarray:
         """The distinct coordinates that a text sets, in order."""
-        words = np.fromiter(map(xxh3_64_intdigest, map(str.encode, _WORD.findall(text.casefold()))), np.uint64)
+        words = word_hashes(text)
         grams = [words]
         for length in range(2, self.longest + 1):
             grams.append(combine(grams[-1][:-1], words[length - 1 :]))

@@ -2,11 +2,14 @@
 
 import math
 import random
+import re
+import sys
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from farelens.llm import quality, toxicity
 from farelens.llm.labels import agreed_labels, probability, training_labels
@@ -96,6 +99,13 @@ def test_ftrl_equals_an_update_of_whole_rows_to_the_last_bit(repeats):
     assert dict(zip(*learner.learn(examples, grams))) == expected
 
 
+def test_words_are_the_case_folded_runs_of_word_characters_in_any_script():
+    every_character = ["".join(f"a{chr(code)}" for code in range(end)) for end in (128, sys.maxunicode + 1)]
+    for text in [*every_character, *(text or "" for _, text in ODD_DOCUMENTS)]:
+        expected = [xxh3_64_intdigest(word.encode()) for word in re.findall(r"\w+", text.casefold())]
+        assert toxicity.word_hashes(text).tolist() == expected
+
+
 def test_words_pairs_and_skips_are_separate_features():
     grams = toxicity.HashedGrams()
     assert len(grams.coordinates("One two, three four")) == 4 + 3 + 2 + 1 + 1
