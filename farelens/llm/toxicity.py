toxicity_scores: score many texts at a time

Symptom: Scoring was still the costliest stage of toxicity_scores, although the model has few weights.
Evidence: On 0.51 GB it took 77 s, only 6 s of them in the JVM; every text paid for dozens of small NumPy calls and for a sort of all its grams.
Fix: Grams are built for about 128 kB of text at once, and only those that have a weight are sorted and summed; the scores are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 289 -> 229 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 406 -> 406 MB; at 6 GB of input CPU 1828 -> 870 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 12.45 -> 12.45 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 406 -> 406 MB; with hot keys, at 0.6 GB of input CPU 168 -> 142 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 204 -> 204 MB.

@@ -7,7 +7,7 @@ the L1 term holds all but a few weights at exactly zero, so the model that goes
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
@@ -20,10 +20,12 @@ from xxhash import xxh3_64_intdigest
 from farelens.llm.frames import broadcast_if_small, stash
 from farelens.llm.hashing import combine
 from farelens.llm.labels import agreed_labels, probability
-from farelens.llm.tasks import map_batches, map_values, strings, utf8
+from farelens.llm.tasks import chunks, map_batches, map_values, strings, utf8
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 20_000
+# Enough text to share the cost of each NumPy call, and little enough that its arrays stay small.
+SCORING_BYTES = 2**17
 _NON_ASCII_SEPARATOR = re.compile(r"[^\x00-\x7f\w]")
 _ASCII_SEPARATORS_TO_SPACES = re.sub(rb"[^\x80-\xff\w]", b" ", bytes(range(256)))
 
@@ -61,15 +63,20 @@ class HashedGrams:
 
     def coordinates(self, text: str) -> np.ndarray:
         """The distinct coordinates that a text sets, in order."""
-        words = word_hashes(text)
-        grams = [words]
-        for length in range(2, self.longest + 1):
-            grams.append(combine(grams[-1][:-1], words[length - 1 :]))
-        grams += [combine(~words[: -skip - 1], words[skip + 1 :]) for skip in range(1, self.skips + 1)]
-        found = (np.concatenate(grams) >> np.uint64(65 - self.bits)).astype(np.int32)
-        found[len(words) :] += 2 ** (self.bits - 1)
-        found = np.sort(np.append(found, np.int32(self.size - 1)))
-        return found[np.diff(found, prepend=-1) > 0]
+        found = [coordinates for _, coordinates in self.by_kind(word_hashes(text))]
+        return _distinct(np.concatenate([*found, [self.size - 1]], dtype=np.int32))
+
+    def by_kind(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Per kind of gram: how far its last word is from its first, and the coordinate that starts at each word."""
+        shift, upper_half = np.uint64(65 - self.bits), 2 ** (self.bits - 1)
+        yield 0, (words >> shift).astype(np.intp)
+        runs = words
+        for reach in range(1, self.longest):
+            runs = combine(runs[:-1], words[reach:])
+            yield reach, (runs >> shift).astype(np.intp) + upper_half
+        for reach in range(2, self.skips + 2):
+            pairs = combine(~words[:-reach], words[reach:])
+            yield reach, (pairs >> shift).astype(np.intp) + upper_half
 
     def values(self, coordinates: np.ndarray) -> np.ndarray:
         """What each coordinate counts. Combinations count less, so that they need more evidence to get a weight."""
@@ -119,9 +126,23 @@ class ToxicityModel:
         table[self.coordinates] = self.weights * self.grams.values(self.coordinates)
         return table
 
-    def score(self, text: str) -> float:
-        """The probability that a text is toxic."""
-        return float(probability(self._contributions[self.grams.coordinates(text)].sum(dtype=np.float64)))
+    def score(self, text: str | Iterable[str]) -> float | np.ndarray:
+        """The probability that a text is toxic, or that of each of several texts, which is cheaper than one by one."""
+        if isinstance(text, str):
+            return float(self.score([text])[0])
+        words, size = [word_hashes(one) for one in text], self.grams.size
+        if not words:
+            return np.empty(0)
+        text_numbers = np.arange(len(words))
+        text_of_word = np.repeat(text_numbers, [len(hashes) for hashes in words])
+        # Cells of a table of texts by coordinates: the intercept, and the grams with a weight that lie within one text.
+        cells = [text_numbers * size + size - 1]
+        for reach, coordinates in self.grams.by_kind(np.concatenate(words)):
+            starts = np.flatnonzero(self._contributions[coordinates] != 0)
+            starts = starts[text_of_word[starts] == text_of_word[starts + reach]]
+            cells.append(text_of_word[starts] * size + coordinates[starts])
+        text_of_cell, coordinates = np.divmod(_distinct(np.concatenate(cells)), size)
+        return probability(np.bincount(text_of_cell, self._contributions[coordinates]))
 
 
 def fit_toxicity(
@@ -171,6 +192,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(replace(model))
 
     def score(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array([shared.value.score(text) for text in strings(texts)], pa.float64())]
+        groups = chunks([pa.record_batch({"text": texts})], SCORING_BYTES)
+        return [pa.array(np.concatenate([shared.value.score(strings(group["text"])) for group in groups]))]
 
     return map_values(docs, ["doc_id"], utf8("text"), score, "score double")
+
+
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """The distinct values among non-negative numbers, in order."""
+    ordered = np.sort(numbers)
+    return ordered[np.diff(ordered, prepend=-1) > 0]

@@ -112,6 +112,35 @@ def test_words_pairs_and_skips_are_separate_features():
     assert len(np.intersect1d(grams.coordinates("you utter fool"), grams.coordinates("YOU total fool!"))) == 2 + 1 + 1
 
 
+def random_model(grams):
+    """Half of the coordinates have a weight, the intercept among them."""
+    coordinates = np.arange(0, grams.size, 2)
+    return toxicity.ToxicityModel(grams, coordinates, np.random.default_rng(0).normal(0, 0.2, len(coordinates)))
+
+
+def score_alone(model, text):
+    contributions = np.float32(model.weights * model.grams.values(model.coordinates))
+    present = np.isin(model.coordinates, model.grams.coordinates(text or ""))
+    return float(probability(math.fsum(contributions[present])))
+
+
+@pytest.mark.parametrize(("longest", "skips"), [(1, 0), (2, 2), (4, 5)])
+def test_texts_scored_together_share_no_grams_and_count_each_of_their_own_once(longest, skips):
+    rng, model = random.Random(0), random_model(toxicity.HashedGrams(longest, skips, bits=8))
+    texts = [text or "" for _, text in ODD_DOCUMENTS] + [prose(rng, n) for n in range(12)] + ["so so " * 9, ""]
+    expected = [score_alone(model, text) for text in texts]
+    assert [model.score(text) for text in texts] == expected
+    for count in (0, 3, len(texts)):
+        assert model.score(texts[:count]).tolist() == expected[:count]
+
+
+def test_every_row_keeps_its_own_score_among_odd_and_long_neighbours(spark):
+    rng, model = random.Random(0), random_model(toxicity.HashedGrams(bits=8))
+    rows = [*ODD_DOCUMENTS, *((key, prose(rng, 15_000 if key % 2 else 5)) for key in range(8)), *ODD_DOCUMENTS]
+    scored = toxicity.score_toxicity(documents(spark, rows).coalesce(1), model)
+    assert bag(scored) == Counter((doc_id, score_alone(model, text)) for doc_id, text in rows)
+
+
 def test_toxicity_is_learnt_from_a_bounded_sample_in_any_partitioning(spark):
     rng = random.Random(0)
     rows = [(key, f"{prose(rng, 20)} {rng.choice(RUDE) * (key % 4 == 0)} {prose(rng, 20)}") for key in range(1200)]
